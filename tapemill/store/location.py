@@ -1,0 +1,78 @@
+"""Paths on whatever file system Spark is configured for (HDFS, an object store, a local disk)."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, for the few small things that DataFrame readers and writers cannot do."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        statuses = self._fs.listStatus(self._path)
+        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+
+    def size(self) -> int:
+        """The number of bytes in this file or below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a name that is not taken yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name, removed when the Spark application exits at the latest.
+
+    It is the only kind of location that can be removed, so the library never deletes what it did not make.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tapemill-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,0 +1,55 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tapemill.store.location import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts as long as the Spark application."""
+    return TemporaryFolder(spark, shared_root(spark))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return the stored rows. Fails if ``path`` exists."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage.
+
+    Unlike a cache, the written table survives the loss of executors, and it tells the optimizer its true size,
+    so Spark broadcasts it only if it really is small.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession).path}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for long-running jobs: the table is removed at the end of the ``with`` block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield write_table(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove()
