@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import TRADE
-from tapemill.functions.json import EXACT_TIMESTAMPS, is_json_value, parse_exact
+from tapemill.functions.json import EXACT_TIMESTAMPS, is_json_value, parse_object
 from tapemill.functions.trades import is_finite
 from tapemill.sources.topic import record_columns
 
@@ -19,7 +19,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     A frame is decodable if its body is exactly one JSON value. Heartbeats, for one, are bare strings.
     """
     body, header = F.col("body"), F.col("_header")
-    parsed = parse_exact(body, "table string, action string, info string")
+    parsed = parse_object(body, "table string, action string, info string")
     return frames.withColumn("_header", F.explode(F.array(parsed))).select(
         *frames.columns,
         (header.isNotNull() | is_json_value(body)).alias("decodable"),

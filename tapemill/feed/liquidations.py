@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.feed.messages import LIQUIDATION, carries_trades, decode_messages, explode_elements
+from tapemill.feed.messages import LIQUIDATION, inserted_elements
 from tapemill.functions.time import MINUTE, shift
 from tapemill.operators.joins import totals_until
 from tapemill.store.scratch import materialize
@@ -17,19 +17,13 @@ _MEMBERS = {"orderID": "string", "symbol": "string", "side": "string", "price":
 def sightings(records: DataFrame) -> DataFrame:
     """Every report of a liquidation in the topic."""
     return (
-        explode_elements(decode_messages(records.where(_may_hold_one()), _MEMBERS).where(carries_trades([LIQUIDATION])))
+        inserted_elements(records, [LIQUIDATION], _MEMBERS)
         .select("appended_at", "msg_id", "element_no", "tag", "element.*")
         .withColumnsRenamed({"orderID": "order_ref", "leavesQty": "leaves_qty"})
         .where(F.col("order_ref").isNotNull())
     )
 
 
-def _may_hold_one() -> Column:
-    """Spares most payloads the parse: the channel's name must be in the text, plainly or with an escape."""
-    text = F.col("payload").cast("string")
-    return text.contains(LIQUIDATION) | text.contains("\\u")
-
-
 def distinct_liquidations(records: DataFrame) -> DataFrame:
     """Each liquidation once, as first seen, with its numbers of ``sightings`` and of ``connections``."""
     details = ("symbol", "side", "price", "leaves_qty")

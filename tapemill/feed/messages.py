@@ -7,11 +7,13 @@ functions are stateless, so they serve batches and streams alike.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json import is_json_object, iso_instant, parse_exact, parse_lenient, with_value
+from tapemill.functions.json import is_json_object, iso_instant, parse_lenient, parse_object, with_value
 
 # The feed's channel names.
 TRADE, ORDER_BOOK, LIQUIDATION, INSTRUMENT = CHANNELS = ("trade", "orderBookL2_25", "liquidation", "instrument")
@@ -48,23 +50,24 @@ def decode_messages(records: DataFrame, members: Mapping[str, str] | None = ELEM
 
 
 def _message(text: Column, members: Mapping[str, str] | None) -> Column:
-    """Sound messages take one pass. Only the few with a flaw are checked and decoded element by element."""
+    """An element that is no object makes Spark drop the whole list, which is then decoded item by item."""
 
     def fields(element: str) -> str:
         return f"tag string, data struct<table string, action string, data array<{element}>>"
 
-    flawed = parse_lenient(text, fields("string"))
-    if members is None:
-        return F.coalesce(parse_exact(text, fields("string")), F.when(is_json_object(text), flawed))
+    def has_list(message: Column) -> Column:
+        return message["data"]["data"].isNotNull()
 
-    element = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in members.items()))
+    element, item_by_item = "string", parse_lenient(text, fields("string"))
+    if members is not None:
+        element = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in members.items()))
 
-    def decode_elements(message: Column) -> Column:
-        decoded = F.transform(message["data"]["data"], lambda item: parse_lenient(item, element))
-        return message.withField("data.data", decoded)
+        def decode_items(message: Column) -> Column:
+            items = F.transform(message["data"]["data"], lambda item: parse_lenient(item, element))
+            return message.withField("data.data", items)
 
-    salvaged = F.when(is_json_object(text), with_value(flawed, decode_elements))
-    return F.coalesce(parse_exact(text, fields(element)), salvaged)
+        item_by_item = with_value(item_by_item, decode_items)
+    return F.coalesce(parse_object(text, fields(element), has_list), F.when(is_json_object(text), item_by_item))
 
 
 def explode_elements(messages: DataFrame) -> DataFrame:
@@ -76,20 +79,31 @@ def explode_elements(messages: DataFrame) -> DataFrame:
     )
 
 
-def carries_trades(channels: Sequence[str] | None = None) -> Column:
-    """Whether a decoded message counts for the rollups: an insert on any channel but the instrument one.
+def inserted_elements(
+    records: DataFrame, channels: Sequence[str] | None = None, members: Mapping[str, str] = ELEMENT_MEMBERS
+) -> DataFrame:
+    """The elements of the insert messages on ``channels``; by default on all but the instrument channel."""
+    candidates, on_channel = records.where(_may_say(["insert"])), F.col("channel") != INSTRUMENT
+    if channels is not None:
+        candidates, on_channel = candidates.where(_may_say(channels)), F.col("channel").isin(*channels)
+    inserts = decode_messages(candidates, members).where(on_channel & (F.col("feed_action") == "insert"))
+    return explode_elements(inserts)
 
-    That includes order-book and liquidation inserts; pass ``channels=[TRADE]`` for real trades only.
-    """
-    on_channel = F.col("channel") != INSTRUMENT if channels is None else F.col("channel").isin(*channels)
-    return on_channel & (F.col("feed_action") == "insert")
+
+def _may_say(words: Sequence[str]) -> Column:
+    """Spares payloads the parse if none of ``words`` can be in them, either plainly or written with an escape."""
+    text = F.col("payload").cast("string")
+    return reduce(or_, [text.contains(word) for word in (*words, "\\")])
 
 
 def flatten_trades(records: DataFrame, channels: Sequence[str] | None = None) -> DataFrame:
-    """One typed row per inserted element with a size and a price. Its symbol and time may still be null."""
+    """One typed row per inserted element with a size and a price. Its symbol and time may still be null.
+
+    Order-book and liquidation inserts count as trades too; pass ``channels=[TRADE]`` for real trades only.
+    """
     element = F.col("element")
     return (
-        explode_elements(decode_messages(records).where(carries_trades(channels)))
+        inserted_elements(records, channels)
         .where(element["size"].isNotNull() & element["price"].isNotNull())
         .select(
             "msg_id",

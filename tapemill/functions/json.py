@@ -30,18 +30,22 @@ def parse_lenient(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def parse_exact(text: Column, fields: str) -> Column:
-    """Parse a text that is exactly one JSON object whose declared ``fields`` all have their declared types.
+def parse_object(text: Column, fields: str, trust_partial: Callable[[Column], Column] | None = None) -> Column:
+    """Parse a text that is exactly one JSON object by its declared ``fields``; anything else gives null.
 
-    Anything else gives null. One pass over the text both checks and decodes it.
+    One pass both checks and decodes a sound text. If a member has the wrong type, the result is null too, unless
+    ``trust_partial`` holds for what could be read; then only that member is null.
     """
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damaged string"
     parsed = F.from_json(sealed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"})
 
     def unseal(result: Column) -> Column:
-        items = result[_SEAL]
-        return F.when(result["damaged"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0).dropFields(_SEAL))
+        content, seal = F.get(result[_SEAL], 0), F.get(result[_SEAL], 1)[_SEAL]
+        usable = result["damaged"].isNull()
+        if trust_partial is not None:
+            usable |= trust_partial(content) & is_json_value(text)
+        return F.when(seal & usable, content.dropFields(_SEAL))
 
     return with_value(parsed, unseal)
 

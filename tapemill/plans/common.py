@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.market.trades import countable_trades, priced_trades
-from tapemill.sources.tables import read_table
+from tapemill.sources.tables import read_table, read_texts
 from tapemill.store.scratch import scratch_folder
 from tapemill.store.write_logs import rollup_table
 
@@ -28,6 +28,10 @@ def hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_table(read_table(spark, data_dir, "hour_writes"))
 
 
+def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_texts(spark, data_dir, "topic_messages")
+
+
 def archived_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return countable_trades(read_table(spark, data_dir, "trade_ticks"))
 

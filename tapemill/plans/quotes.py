@@ -10,7 +10,7 @@ from tapemill.feed.messages import topic_trades
 from tapemill.market import book, quotes
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.joins import timeline_blocks
-from tapemill.plans.common import AS_OF, archived_prices
+from tapemill.plans.common import AS_OF, archived_prices, topic_records
 from tapemill.plans.common_sql import PRICED_TRADES, QUOTE_TABLE, TOPIC_TRADES
 from tapemill.sources.tables import read_table
 from tapemill.store.write_logs import quote_table
@@ -18,7 +18,7 @@ from tapemill.store.write_logs import quote_table
 
 def quotes_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buy paired with every sell of the same symbol and instant; trades without a partner stay."""
-    return quotes.paired_prices(topic_trades(read_table(spark, data_dir, "topic_messages")))
+    return quotes.paired_prices(topic_trades(topic_records(spark, data_dir)))
 
 
 QUOTES_OUTER_JOIN_SQL = f"""
@@ -32,7 +32,7 @@ USING (symbol, quote_ts)
 
 def quotes_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quote per symbol and instant of the topic, with each side's highest price."""
-    return quotes.highest_quotes(topic_trades(read_table(spark, data_dir, "topic_messages")))
+    return quotes.highest_quotes(topic_trades(topic_records(spark, data_dir)))
 
 
 QUOTES_PIVOT_SQL = f"""

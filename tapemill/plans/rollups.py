@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.feed.messages import topic_trades
 from tapemill.functions.time import HOUR, MINUTE
 from tapemill.market import rollups
-from tapemill.plans.common import archived_prices, archived_trades, hour_table, minute_table
+from tapemill.plans.common import archived_prices, archived_trades, hour_table, minute_table, topic_records
 from tapemill.plans.common_sql import (
     COUNTABLE_TRADES,
     HOUR_ROLLUP,
@@ -17,12 +17,11 @@ from tapemill.plans.common_sql import (
     PRICED_TRADES,
     TOPIC_TRADES,
 )
-from tapemill.sources.tables import read_table
 
 
 def rollup_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's trades per symbol and minute in one batch: what the streamed minute table must equal."""
-    return rollups.rollup(topic_trades(read_table(spark, data_dir, "topic_messages")), MINUTE)
+    return rollups.rollup(topic_trades(topic_records(spark, data_dir)), MINUTE)
 
 
 ROLLUP_MINUTE_SQL = f"WITH {TOPIC_TRADES} {MINUTE_ROLLUP}"
@@ -30,7 +29,7 @@ ROLLUP_MINUTE_SQL = f"WITH {TOPIC_TRADES} {MINUTE_ROLLUP}"
 
 def rollup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's trades per symbol and hour in one batch: what the streamed hour table must equal."""
-    return rollups.rollup(topic_trades(read_table(spark, data_dir, "topic_messages")), HOUR)
+    return rollups.rollup(topic_trades(topic_records(spark, data_dir)), HOUR)
 
 
 ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
@@ -38,7 +37,7 @@ ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
 
 def rollup_trade_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals of real trades, beside those of the order-book and liquidation inserts that inflate them."""
-    return rollups.rollup_by_channel(topic_trades(read_table(spark, data_dir, "topic_messages")))
+    return rollups.rollup_by_channel(topic_trades(topic_records(spark, data_dir)))
 
 
 ROLLUP_TRADE_CHANNEL_SQL = f"""

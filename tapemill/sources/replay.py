@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.operators.blocks import BLOCK, Blocks
-from tapemill.sources.tables import SCHEMAS, batch_bytes, read_table, table_path
+from tapemill.sources.tables import SCHEMAS, batch_bytes, read_table, spread_texts, table_path
 from tapemill.store.location import Location
 from tapemill.store.scratch import scratch_folder
 
@@ -38,7 +38,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, min_legs: int = 2) ->
     waiting, released = folder / "waiting", folder / "released"
     legs.assign(rows, order).withColumnRenamed(BLOCK, "leg").write.partitionBy("leg").parquet(waiting.path)
     released.make_folder()
-    stream = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(released.path)
+    files = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(released.path)
+    stream = spread_texts(files, data_dir, table)
 
     numbers = sorted(int(name.removeprefix("leg=")) for name in waiting.names() if name.startswith("leg="))
     if not numbers:
