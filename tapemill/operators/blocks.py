@@ -26,6 +26,8 @@ BLOCKS_PER_CORE = 8
 # Beyond this number the blocks grow instead, which bounds the sample that is collected to place the cuts.
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 24
+# From here on, one double stands for several integers, whose order a cut by the next column would break.
+_INEXACT = 2.0**53
 
 
 def in_day_blocks(rows: DataFrame, ts: str) -> DataFrame:
@@ -73,7 +75,7 @@ class Blocks:
             if len(sample) <= stride:
                 break
             values, repeats = np.unique(sample[:, column], return_counts=True)
-            crowded = values[repeats > stride]
+            crowded = values[(repeats > stride) & (np.abs(values) < _INEXACT)]
             quantiles = np.sort(sample[:, column])[stride::stride]
             points = np.unique(np.concatenate([quantiles, crowded, np.nextafter(crowded, math.inf)]))
             levels.append(_Cuts(points[np.isfinite(points)].tolist(), crowded.tolist()))

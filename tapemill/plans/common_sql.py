@@ -37,8 +37,8 @@ trades AS (
 
 TOPIC_MESSAGES = """
 documents AS (
-    SELECT *, CASE WHEN json_valid(try(decode(payload))) THEN decode(payload)::JSON END AS document
-    FROM topic_messages
+    SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS document
+    FROM (SELECT *, try(decode(payload)) AS text FROM topic_messages)
 ),
 messages AS (
     SELECT *, document ->> '$.tag' AS tag, document ->> '$.data.table' AS channel,

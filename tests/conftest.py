@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tapemill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_market import odd_tables
+from tests.support import write_data
 
 
 @pytest.fixture(scope="session")
@@ -20,16 +20,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """A realistic data folder. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[tuple]]:
+    return odd_tables()
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_data(spark, tmp_path_factory, odd_rows) -> str:
+    return write_data(tmp_path_factory.mktemp("odd"), odd_rows)
 
 
 @pytest.fixture(scope="session")
-def sample_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample_data", "odd_data"])
+def data(request) -> str:
+    """The realistic data folder and the odd one, in turn."""
+    return request.getfixturevalue(request.param)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapemill.sources.tables import SCHEMAS, table_path
+from tapemill.sources.tables import SCHEMAS, stream_files, table_path
 
 START = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
@@ -32,10 +36,51 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_data(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write a data folder; tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for table in SCHEMAS:
+        pq.write_table(arrow_table(table, tables.get(table, [])), table_path(folder, table))
+    return str(folder)
+
+
+class Inbox:
+    """A folder that a test fills file by file, and the ``stream`` of its rows."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str):
+        folder.mkdir()
+        self.path, self._table, self._files = str(folder), table, 0
+        self.stream = stream_files(spark, self.path, SCHEMAS[table])
+
+    def add(self, rows: Iterable[Sequence]) -> DataFrame:
+        """Deliver ``rows`` as one file, which appears all at once, and return the stream."""
+        self._files += 1
+        draft = Path(self.path, "_draft")
+        pq.write_table(arrow_table(self._table, rows), draft)
+        draft.rename(draft.with_name(f"{self._files}.parquet"))
+        return self.stream
+
+
+def tick(tick_id: int, event_ts: datetime | None, price: float | None = 1.0, **changes) -> tuple:
+    """A row of the trade archive: by default a buy of one contract of A, received when it happened."""
+    row = {"trade_id": tick_id, "symbol": "A", "side": "Buy", "size": 1, "price": price, "event_ts": event_ts}
+    return tick_id, *{**row, "received_at": event_ts, **changes}.values()
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order and with timestamps in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(result).columns)), key=_sort_key)
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -68,8 +113,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, abs_tol: float = 1e-12) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str, abs_tol: float = 1e-12) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _as_arrow(result), run_sql(data_dir, statement)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected), abs_tol)
