@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import TRADE
+from tapemill.functions.evaluation import once_per_row
 from tapemill.functions.json import EXACT_TIMESTAMPS, is_json_value, parse_object
 from tapemill.functions.trades import is_finite
+from tapemill.sources.tables import SCHEMAS
 from tapemill.sources.topic import record_columns
 
 REPLAY_TAG = "replay"
 
+# What `wrap_frames` returns, and so what a topic folder of wrapped frames holds.
+WRAPPED_FRAME_SCHEMA = f"{SCHEMAS['topic_messages']}, tag string, channel string, feed_action string"
+
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Add ``decodable``, ``channel``, ``feed_action`` and ``is_greeting`` to socket frames.
@@ -20,7 +25,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     """
     body, header = F.col("body"), F.col("_header")
     parsed = parse_object(body, "table string, action string, info string")
-    return frames.withColumn("_header", F.explode(F.array(parsed))).select(
+    return frames.withColumn("_header", once_per_row(parsed)).select(
         *frames.columns,
         (header.isNotNull() | is_json_value(body)).alias("decodable"),
         header["table"].alias("channel"),

@@ -13,7 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.json import is_json_object, iso_instant, parse_lenient, parse_object, with_value
+from tapemill.functions.evaluation import once_per_row, with_value
+from tapemill.functions.json import is_json_object, iso_instant, parse_lenient, parse_object
 
 # The feed's channel names.
 TRADE, ORDER_BOOK, LIQUIDATION, INSTRUMENT = CHANNELS = ("trade", "orderBookL2_25", "liquidation", "instrument")
@@ -36,8 +37,7 @@ def decode_messages(records: DataFrame, members: Mapping[str, str] | None = ELEM
     type is null, as is an element that is no object; neither harms its neighbours. A payload that is not exactly
     one JSON object in UTF-8 gives nulls throughout.
     """
-    # Exploding a one-item array keeps later filters from being pushed below the parse, which would repeat it.
-    decoded = F.explode(F.array(_message(F.try_validate_utf8(F.col("payload").cast("string")), members)))
+    decoded = once_per_row(_message(F.try_validate_utf8(F.col("payload").cast("string")), members))
     message = F.col("_message")
     return records.withColumn("_message", decoded).select(
         *records.columns,
@@ -110,7 +110,7 @@ def flatten_trades(records: DataFrame, channels: Sequence[str] | None = None) ->
             "element_no",
             "channel",
             *(element[name].alias(name) for name in ("symbol", "id", "side", "size", "price")),
-            F.explode(F.array(iso_instant(element["timestamp"]))).alias("event_ts"),
+            once_per_row(iso_instant(element["timestamp"])).alias("event_ts"),
         )
     )
 
@@ -134,38 +134,37 @@ def summarize_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """Everything that `topic_trades` leaves out, with the first ``reason`` that applies and the payload.
+def faulty_messages(records: DataFrame) -> DataFrame:
+    """The messages that `topic_trades` leaves out in whole or in part, with their payload and their ``faults``.
 
-    A whole message has ``element_no`` 0.
+    A fault has an ``element_no``, which is 0 for the whole message, and the first ``reason`` that applies. A
+    message is one row however many of its elements are bad, so its payload is not multiplied.
     """
-    channel, action, element = F.col("channel"), F.col("feed_action"), F.col("element")
-    message_fault = (
+    channel, action = F.col("channel"), F.col("feed_action")
+    message_reason = (
         F.when(~F.col("well_formed"), "malformed")
         .when(channel.isNull() | action.isNull(), "no_header")
         .when(channel == INSTRUMENT, "instrument")
         .when(action != "insert", "not_insert")
         .when(F.coalesce(F.array_size("elements"), F.lit(0)) == 0, "empty")
     )
-    element_fault = (
-        F.when(element["size"].isNull(), "bad_size")
-        .when(element["price"].isNull(), "bad_price")
-        .when(element["symbol"].isNull(), "no_symbol")
-        .when(iso_instant(element["timestamp"]).isNull(), "bad_time")
-    )
-    open_elements = F.when(F.col("message_fault").isNull(), F.col("elements"))
-    return (
-        decode_messages(records)
-        .withColumn("message_fault", message_fault)
-        .select("msg_id", "payload", "message_fault", F.posexplode_outer(open_elements).alias("place", "element"))
-        .select(
-            "msg_id",
-            F.coalesce(F.col("place") + 1, F.lit(0)).alias("element_no"),
-            F.coalesce("message_fault", element_fault).alias("reason"),
-            "payload",
+
+    def fault(element_no: Column, reason: Column) -> Column:
+        return F.struct(element_no.alias("element_no"), reason.alias("reason"))
+
+    def element_fault(element: Column, place: Column) -> Column:
+        reason = (
+            F.when(element["size"].isNull(), "bad_size")
+            .when(element["price"].isNull(), "bad_price")
+            .when(element["symbol"].isNull(), "no_symbol")
+            .when(iso_instant(element["timestamp"]).isNull(), "bad_time")
         )
-        .where(F.col("reason").isNotNull())
-    )
+        return fault(place + 1, reason)
+
+    element_faults = F.filter(F.transform("elements", element_fault), lambda found: found["reason"].isNotNull())
+    faults = F.when(message_reason.isNull(), element_faults).otherwise(F.array(fault(F.lit(0), message_reason)))
+    judged = decode_messages(records).select("msg_id", once_per_row(faults).alias("faults"), "payload")
+    return judged.where(F.array_size("faults") > 0)
 
 
 def subscribed_elements(records: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -8,23 +8,22 @@ in second place only if the text was exactly one value.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.functions.evaluation import with_value
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_tapemill_seal"
+# Random, so that no text can bring its own seal.
+_SEAL = f"seal{secrets.token_hex(5)}"
 
 # Writing options under which every instant survives a round trip; the default format stops at milliseconds.
 EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda item: body(item))[0]
-
-
 def parse_lenient(text: Column, schema: str) -> Column:
     """Parse standard JSON by ``schema``; a member of the wrong type becomes null."""
     return F.from_json(text, schema, _STANDARD_JSON)
@@ -66,7 +65,7 @@ def iso_instant(text: Column) -> Column:
 
     A plain cast would also take a bare year or time of day, and read zoneless text in the session's zone.
     """
-    has_date_and_time = text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
+    has_date_and_time = (F.instr(text, "-") == len("2025-")) & (F.instr(text, ":") == len("2025-03-10T04:"))
     has_zone = text.endswith("Z") | ~text.rlike(r"^.{11}[\d:.]+\s*$")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(has_date_and_time, zoned.try_cast("timestamp"))

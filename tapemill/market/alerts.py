@@ -7,11 +7,16 @@ high or low of the block can be that. So:
 1. every block works out, for each of its new highs and lows, the anchor it would end with after an alert there;
 2. these short tables are chained in order, which gives each block the anchor that it really starts from;
 3. every block lists its alerts from that anchor.
+
+Steps 1 and 3 read the same shuffle, so the trades cross the network once.
 """
 
 from __future__ import annotations
 
+import bisect
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +25,14 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.time import DAY, period_index
 from tapemill.functions.trades import TRADE_ORDER
-from tapemill.operators.blocks import BLOCK, Blocks, in_blocks
-from tapemill.operators.tasks import map_sorted_groups, ship_with_tasks
+from tapemill.operators.blocks import BLOCK, Blocks
+from tapemill.operators.tasks import ship_with_tasks
 
-# Prices are searched in chunks of this many; a chunk whose extremes stay inside the band is skipped whole.
-_CHUNK = 512
+_GROUP = ["symbol", "day", BLOCK]
+_GROUP_SCHEMA = f"symbol string, day bigint, {BLOCK} bigint"
+_OUTCOME_SCHEMA = f"{_GROUP_SCHEMA}, records array<double>, exits array<double>"
+_ALERT_SCHEMA = "tick_id bigint, symbol string, event_ts timestamp, price double, anchor_price double"
+_IN_ORDER = [(name, "ascending") for name in TRADE_ORDER]
 
 ship_with_tasks(__name__)
 
@@ -32,52 +40,52 @@ ship_with_tasks(__name__)
 def move_alerts(trades: DataFrame, move: float = 0.01, blocks: Blocks | None = None) -> DataFrame:
     """The priced trades that lie ``move`` or more from the anchor, which each UTC day starts at its first price."""
     band = _Band(1 - move, 1 + move)
-    group = ["symbol", "day", BLOCK]
-    blocked = in_blocks(trades, TRADE_ORDER, blocks).select(
-        "symbol", period_index("event_ts", DAY).alias("day"), BLOCK, *TRADE_ORDER, "price"
-    )
-    header = f"symbol string, day bigint, {BLOCK} bigint"
-    outcomes = map_sorted_groups(
-        blocked, group, TRADE_ORDER, band.outcomes, f"{header}, records array<double>, exits array<double>"
+    # Every group costs a call into Python, so small inputs get no more blocks than there are cores.
+    blocks = blocks or Blocks.fit(trades.select(*TRADE_ORDER), trades.sparkSession.sparkContext.defaultParallelism)
+    by_block = (
+        blocks.assign(trades, TRADE_ORDER)
+        .withColumn("day", period_index("event_ts", DAY))
+        .select(*_GROUP, *TRADE_ORDER, "price")
+        .groupBy(*_GROUP)
     )
     anchors = (
-        outcomes.repartition("symbol", "day")
-        .sortWithinPartitions(*group)
-        .mapInArrow(band.chain, f"{header}, price double")
+        by_block.applyInArrow(lambda block: band.outcomes(block), _OUTCOME_SCHEMA)
+        .repartition("symbol", "day")
+        .sortWithinPartitions(*_GROUP)
+        .mapInArrow(band.chain, f"{_GROUP_SCHEMA}, anchor double")
+    )
+    alerts = by_block.cogroup(anchors.groupBy(*_GROUP)).applyInArrow(
+        lambda block, start: band.alerts(block, start["anchor"][0].as_py()), _ALERT_SCHEMA
     )
-    # A block's starting anchor joins it as a row without a time, which sorts first.
-    anchored = blocked.unionByName(anchors, allowMissingColumns=True)
-    schema = "tick_id bigint, symbol string, event_ts timestamp, price double, anchor_price double"
     direction = F.when(F.col("price") >= F.col("anchor_price") * band.up, "up").otherwise("down")
-    return map_sorted_groups(anchored, group, TRADE_ORDER, band.alerts, schema).withColumn("direction", direction)
+    return alerts.withColumn("direction", direction)
 
 
+@dataclass(frozen=True)
 class _Band:
     """The three steps for one pair of factors, ``down`` and ``up``, around the anchor."""
 
-    def __init__(self, down: float, up: float):
-        self.down, self.up = down, up
+    down: float
+    up: float
 
-    def breaks(self, lows: np.ndarray, highs: np.ndarray, anchor: float) -> int | None:
-        """The first place at which the prices leave the band around ``anchor``."""
-        outside = np.flatnonzero((lows <= anchor * self.down) | (highs >= anchor * self.up))
-        return int(outside[0]) if len(outside) else None
-
-    def outcomes(self, block: pa.RecordBatch) -> pa.RecordBatch:
+    def outcomes(self, block: pa.Table) -> pa.Table:
         """Step 1: a block's new highs and lows as ``records``, and the final anchor after each as ``exits``."""
-        prices = block["price"].to_numpy()
-        path = _Path(prices, self)
+        prices = block.sort_by(_IN_ORDER)["price"].to_numpy()
         highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
         is_record = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
         # Once the prices so far span more than a band, every anchor has had its first alert.
         still_open = highs[:-1] * self.down <= lows[:-1] * self.up * (1 + 1e-9)
-        records = np.concatenate([[0], np.flatnonzero(is_record & still_open) + 1])
-        exits = prices[[path.last_alert(start) for start in records.tolist()]]
-        header = block.select(["symbol", "day", BLOCK]).slice(0, 1)
-        return header.append_column("records", [prices[records]]).append_column("exits", [exits])
+        records = [0, *(np.flatnonzero(is_record & still_open) + 1).tolist()]
+
+        last_alert: dict[int, int] = {}
+        for place, following in reversed(self._next_alerts(prices.tolist(), set(records)).items()):
+            last_alert[place] = last_alert.get(following, following)
+        exits = prices[[last_alert.get(place, place) for place in records]]
+        group = block.select(_GROUP).slice(0, 1)
+        return group.append_column("records", [[prices[records]]]).append_column("exits", [[exits]])
 
     def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step 2: the anchor before each block. Only one block's table is looked at at a time."""
+        """Step 2: the ``anchor`` before each block. Only one block's table is looked at at a time."""
         current_day, anchor = None, 0.0
         for batch in batches:
             days = zip(batch["symbol"].to_pylist(), batch["day"].to_pylist())
@@ -87,55 +95,35 @@ class _Band:
                 if day != current_day:
                     current_day, anchor = day, prices[0]
                 anchors.append(anchor)
-                if (first := self.breaks(prices, prices, anchor)) is not None:
-                    anchor = exits[first].as_py()
-            yield batch.select(["symbol", "day", BLOCK]).append_column("price", pa.array(anchors, pa.float64()))
-
-    def alerts(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Step 3: the alerts of a block whose first row is its starting anchor."""
-        prices = block["price"].to_numpy()
-        places = np.array([0, *_Path(prices, self).alerts_after(0)])
-        found = block.select(["tick_id", "symbol", "event_ts", "price"]).take(places[1:])
-        return found.append_column("anchor_price", pa.array(prices[places[:-1]]))
-
-
-class _Path:
-    """Follows the alerts through one block's prices."""
-
-    def __init__(self, prices: np.ndarray, band: _Band):
-        starts = np.arange(0, len(prices), _CHUNK)
-        self._prices, self._band = prices, band
-        self._lows, self._highs = np.minimum.reduceat(prices, starts), np.maximum.reduceat(prices, starts)
-        self._last_alerts: dict[int, int] = {}
-
-    def alerts_after(self, place: int) -> Iterator[int]:
-        """The places of all alerts that follow if the price at ``place`` is the anchor."""
-        while (place := self._next_alert(place)) is not None:
-            yield place
-
-    def last_alert(self, start: int) -> int:
-        """Where the anchor ends up from ``start``. Paths soon run together, so each place is followed once."""
-        visited = [start]
-        if start not in self._last_alerts:
-            for place in self.alerts_after(start):
-                visited.append(place)
-                if place in self._last_alerts:
-                    break
-        last = self._last_alerts.get(visited[-1], visited[-1])
-        self._last_alerts.update(dict.fromkeys(visited, last))
-        return last
-
-    def _next_alert(self, place: int) -> int | None:
-        anchor, next_chunk = self._prices[place], place // _CHUNK + 1
-        if (near := self._search(place + 1, next_chunk * _CHUNK, anchor)) is not None:
-            return near
-        skipped = self._band.breaks(self._lows[next_chunk:], self._highs[next_chunk:], anchor)
-        if skipped is None:
-            return None
-        start = (next_chunk + skipped) * _CHUNK
-        return self._search(start, start + _CHUNK, anchor)
-
-    def _search(self, start: int, stop: int, anchor: float) -> int | None:
-        prices = self._prices[start:stop]
-        found = self._band.breaks(prices, prices, anchor)
-        return None if found is None else start + found
+                outside = np.flatnonzero((prices <= anchor * self.down) | (prices >= anchor * self.up))
+                if len(outside):
+                    anchor = exits[outside[0]].as_py()
+            yield batch.select(_GROUP).append_column("anchor", pa.array(anchors, pa.float64()))
+
+    def alerts(self, block: pa.Table, anchor: float) -> pa.Table:
+        """Step 3: the alerts of a block that starts from ``anchor``."""
+        trades = block.select(["tick_id", "symbol", "event_ts", "price"]).sort_by(_IN_ORDER)
+        prices = [anchor, *trades["price"].to_numpy().tolist()]
+        steps = self._next_alerts(prices, {0})
+        found = trades.take(pa.array([place - 1 for place in steps.values()], pa.int64()))
+        return found.append_column("anchor_price", pa.array([prices[place] for place in steps], pa.float64()))
+
+    def _next_alerts(self, prices: list[float], starts: set[int]) -> dict[int, int]:
+        """Follow an anchor from each place in ``starts``, all in one pass.
+
+        Maps the place of each anchor to that of the alert that ends it, in the order of the alerts. A price ends
+        the lowest or the highest of the standing anchors, which go on as one from there.
+        """
+        standing: list[tuple[float, int]] = []
+        next_alert: dict[int, int] = {}
+        floor, ceiling = -math.inf, math.inf
+        for place, price in enumerate(prices):
+            if floor < price < ceiling and place not in starts:
+                continue
+            while standing and price >= standing[0][0] * self.up:
+                next_alert[standing.pop(0)[1]] = place
+            while standing and price <= standing[-1][0] * self.down:
+                next_alert[standing.pop()[1]] = place
+            bisect.insort(standing, (price, place))
+            floor, ceiling = standing[-1][0] * self.down, standing[0][0] * self.up
+        return next_alert

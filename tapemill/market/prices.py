@@ -28,7 +28,7 @@ def closes(trades: DataFrame, period: int) -> DataFrame:
 
 def smoothed_closes(trades: DataFrame, spans: Mapping[str, int] = EMA_SPANS) -> DataFrame:
     """Minute closes with one exponential moving average per entry of ``spans``; quiet minutes are no steps."""
-    minutes = in_day_blocks(closes(trades, MINUTE), "bucket_ts")
+    minutes = in_day_blocks(materialize(closes(trades, MINUTE)), "bucket_ts")
     weights = {name: 2 / (span + 1) for name, span in spans.items()}
     return exponential_averages(minutes, "symbol", "bucket_ts", "close_price", weights)
 

@@ -20,7 +20,8 @@ from tapemill.functions.trades import (
 )
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.scan import running_total, scan
-from tapemill.operators.windows import trailing
+from tapemill.operators.windows import lagged, sliding_hours, trailing, with_reached_hours
+from tapemill.store.scratch import materialize
 
 
 def bucket(period: int, ts: str = "event_ts") -> Column:
@@ -84,29 +85,32 @@ def buying_pressure(trades: DataFrame) -> DataFrame:
         (F.sum(size) - bought - sold).alias("other_size"),
         (bought - sold).alias("net_size"),
     )
-    return scan(
-        in_day_blocks(minutes, "bucket_ts"), ["symbol"], ["bucket_ts"], running_net=running_total(F.col("net_size"))
-    ).select(*minutes.columns, "running_net")
+    blocked = in_day_blocks(materialize(minutes), "bucket_ts")
+    running = scan(blocked, ["symbol"], ["bucket_ts"], running_net=running_total(F.col("net_size")))
+    return running.select(*minutes.columns, "running_net")
 
 
 def dense_minutes(minutes: DataFrame) -> DataFrame:
     """Every minute of each day on which a symbol trades, with its own totals and those of the trailing hour."""
-    minute_of_day = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(DAY // MINUTE - 1)))
+    # An empty row at the start of an hour lies in the trailing hour of exactly that hour's sixty minutes.
     calendar = (
         minutes.select("symbol", bucket(DAY, "bucket_ts"))
         .distinct()
-        .withColumn("minute", minute_of_day)
-        .select("symbol", shift("bucket_ts", F.col("minute") * MINUTE), F.lit(0), F.lit(0.0))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(DAY - HOUR), F.lit(HOUR))))
+        .select("symbol", shift("bucket_ts", F.col("offset")).alias("bucket_ts"), F.lit(True).alias("on_calendar"))
     )
-    filled = coarsen(minutes.select("symbol", "bucket_ts", "total_trades", "trades_volume").union(calendar), MINUTE)
-    return trailing(
-        filled.withColumnRenamed("bucket_ts", "minute_ts"),
+    is_own = floor_to("bucket_ts", MINUTE) == F.col("minute_ts")
+    totals = sliding_hours(
+        with_reached_hours(minutes.unionByName(calendar, allowMissingColumns=True), "bucket_ts"),
         "symbol",
-        "minute_ts",
-        HOUR - MINUTE,
-        hour_trades=F.sum("total_trades"),
-        hour_volume=F.sum("trades_volume"),
+        "bucket_ts",
+        sum_or_zero(F.when(is_own, F.col("total_trades"))).alias("total_trades"),
+        sum_or_zero(F.when(is_own, F.col("trades_volume"))).alias("trades_volume"),
+        sum_or_zero("total_trades").alias("hour_trades"),
+        sum_or_zero("trades_volume").alias("hour_volume"),
+        F.bool_or("on_calendar").alias("on_calendar"),
     )
+    return totals.where("on_calendar").drop("on_calendar")
 
 
 def spikes(minutes: DataFrame, min_trades: int = 20, factor: int = 5) -> DataFrame:
@@ -114,7 +118,7 @@ def spikes(minutes: DataFrame, min_trades: int = 20, factor: int = 5) -> DataFra
     hourly_pace, prior = F.col("total_trades") * 60, F.col("prior_trades")
     counts = minutes.select("symbol", "bucket_ts", "total_trades")
     return (
-        trailing(counts, "symbol", "bucket_ts", HOUR, include_current=False, prior_trades=F.sum("total_trades"))
+        trailing(counts, "symbol", "bucket_ts", HOUR, until=1, prior_trades=F.sum("total_trades"))
         .fillna({"prior_trades": 0})
         .where((F.col("total_trades") >= min_trades) & (hourly_pace > factor * prior))
         .withColumn("ratio", F.try_divide(hourly_pace, prior))
@@ -132,7 +136,4 @@ def leaderboard(hours: DataFrame) -> DataFrame:
             "share": F.try_divide(volume, F.sum(volume).over(same_hour)),
         }
     )
-    earlier = ranked.select(
-        shift("hour_start", HOUR).alias("hour_start"), "symbol", F.col("rank").alias("previous_rank")
-    )
-    return ranked.join(earlier, ["hour_start", "symbol"], "left")
+    return lagged(ranked, "symbol", "hour_start", HOUR, previous_rank="rank")

@@ -11,12 +11,12 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.time import DAY, HOUR, shift, utc_moment
+from tapemill.functions.time import DAY, HOUR, utc_moment
 from tapemill.functions.trades import is_finite
-from tapemill.operators.windows import trailing
+from tapemill.operators.windows import lagged, trailing
 from tapemill.store.scratch import materialize
 
 FEATURES = ("volume_surprise", "count_surprise", "market_surprise", "day_sine", "day_cosine")
@@ -37,20 +37,25 @@ def forecast_examples(hours: DataFrame) -> DataFrame:
         F.log(volume).alias("actual"),
         F.log(F.greatest("total_trades", F.lit(1))).alias("log_count"),
     )
-    hour_before = trailing(
-        series, "symbol", "hour_start", DAY, usual_volume=F.avg("actual"), usual_count=F.avg("log_count")
-    ).select(
-        "symbol",
-        shift("hour_start", HOUR).alias("hour_start"),
-        F.col("actual").alias("previous"),
-        (F.col("actual") - F.col("usual_volume")).alias("volume_surprise"),
-        (F.col("log_count") - F.col("usual_count")).alias("count_surprise"),
+    usual = trailing(series, "symbol", "hour_start", DAY, usual_volume=F.avg("actual"), usual_count=F.avg("log_count"))
+    surprise = F.col("actual") - F.col("usual_volume")
+    surprises = usual.withColumns(
+        {
+            "own_volume": surprise,
+            "own_count": F.col("log_count") - F.col("usual_count"),
+            "market": F.avg(surprise).over(Window.partitionBy("hour_start")),
+        }
     )
-    market = hour_before.groupBy("hour_start").agg(F.avg("volume_surprise").alias("market_surprise"))
+    from_hour_before = {
+        "previous": "actual",
+        "volume_surprise": "own_volume",
+        "count_surprise": "own_count",
+        "market_surprise": "market",
+    }
     angle = F.pmod(F.unix_micros("hour_start"), F.lit(DAY)) * (2 * math.pi / DAY)
     return (
-        series.join(hour_before, ["symbol", "hour_start"])
-        .join(market, "hour_start")
+        lagged(surprises, "symbol", "hour_start", HOUR, **from_hour_before)
+        .where(F.col("previous").isNotNull())
         .withColumns({"day_sine": F.sin(angle), "day_cosine": F.cos(angle)})
         .select("symbol", "hour_start", "actual", "previous", *FEATURES)
     )

@@ -1,15 +1,16 @@
 """Telling buys from sells by prices and timing alone.
 
-A buyer pays the ask, so a buy order tends to be dearer than the orders around it, and its fills climb. Each trade
-is reduced to a *pattern* of five such comparisons, and the model is the smoothed share of buys per pattern. It has
-about two hundred rows at most, whatever it was trained on, and can be stored like any other table.
+The fills of one order share their instant and their side. A buyer pays the ask, so a buy order tends to be dearer
+than the orders around it, and its fills climb. Each order is reduced to a *pattern* of four such comparisons, and
+the model is the smoothed share of buys per pattern. It has at most 256 rows, whatever it was trained on, and can be
+stored like any other table.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.time import utc_moment
@@ -18,45 +19,41 @@ from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import following, previous, scan
 from tapemill.store.scratch import materialize
 
+_ORDER_KEY = ["symbol", "event_ts"]
 
-def with_patterns(trades: DataFrame) -> DataFrame:
-    """Add each priced trade's ``pattern``, which never looks at any side, and its ``known_side``."""
-    opening = F.col("opening")
-    # The fills of one order share their instant.
-    orders = trades.groupBy("symbol", "event_ts").agg(
-        F.min_by("price", "tick_id").alias("opening"), F.min("price").alias("low"), F.max("price").alias("high")
+
+def order_patterns(trades: DataFrame) -> DataFrame:
+    """Each order's ``pattern``, which never looks at a side, and its numbers of ``buys`` and ``sells``."""
+    orders = trades.groupBy(*_ORDER_KEY).agg(
+        F.min_by("price", "tick_id").alias("opening"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.count_if(F.col("side") == BUY).alias("buys"),
+        F.count_if(F.col("side") == SELL).alias("sells"),
     )
+    opening, pattern = F.col("opening"), F.lit(0)
+    for other in ("low", "high", "before", "after"):
+        # One base-4 digit: lower, equal, higher, or nothing to compare with.
+        pattern = pattern * 4 + F.coalesce(F.signum(opening - F.col(other)).cast("int") + 1, F.lit(3))
     blocked = Blocks.fit(trades.select("event_ts")).assign(orders, ["event_ts"])
     neighboured = scan(blocked, ["symbol"], ["event_ts"], before=previous(opening), after=following(opening))
-    shape = F.lit(0)
-    for other in ("low", "high", "before", "after"):
-        shape = _extended(shape, opening, F.col(other))
-    shapes = materialize(neighboured.select("symbol", "event_ts", opening, shape.alias("shape")))
-    return trades.join(shapes, ["symbol", "event_ts"]).select(
-        *trades.columns,
-        _extended(F.col("shape"), F.col("price"), opening).alias("pattern"),
-        F.when(F.col("side").isin(BUY, SELL), F.col("side")).alias("known_side"),
-    )
-
+    return neighboured.select(*_ORDER_KEY, pattern.alias("pattern"), "buys", "sells")
 
-def _extended(pattern: Column, price: Column, other: Column) -> Column:
-    """Append one base-4 digit to a pattern: lower, equal, higher, or nothing to compare with."""
-    return pattern * 4 + F.coalesce(F.signum(price - other).cast("int") + 1, F.lit(3))
 
-
-def fit_sides(patterned: DataFrame) -> DataFrame:
+def fit_sides(orders: DataFrame) -> DataFrame:
     """The model: each pattern's ``buy_probability`` among the labelled trades, with Laplace smoothing."""
-    share = (F.count_if(F.col("known_side") == BUY) + 1) / (F.count("known_side") + 2)
-    return patterned.groupBy("pattern").agg(share.alias("buy_probability"))
+    share = (F.sum("buys") + 1) / (F.sum("buys") + F.sum("sells") + 2)
+    return orders.groupBy("pattern").agg(share.alias("buy_probability"))
 
 
-def apply_sides(model: DataFrame, patterned: DataFrame) -> DataFrame:
-    """Each trade's ``buy_probability`` and ``predicted_side``; an unseen pattern is a toss-up."""
+def apply_sides(model: DataFrame, orders: DataFrame, trades: DataFrame) -> DataFrame:
+    """Each trade's ``known_side``, ``buy_probability`` and ``predicted_side``; an unseen pattern is a toss-up."""
     probability = F.coalesce("buy_probability", F.lit(0.5))
-    # Five base-4 digits bound the model at 1,024 rows.
+    patterned = trades.join(orders, _ORDER_KEY)
+    # Four base-4 digits bound the size of the model.
     return patterned.join(F.broadcast(model), "pattern", "left").select(
         "tick_id",
-        "known_side",
+        F.when(F.col("side").isin(BUY, SELL), F.col("side")).alias("known_side"),
         probability.alias("buy_probability"),
         F.when(probability >= 0.5, BUY).otherwise(SELL).alias("predicted_side"),
     )
@@ -64,5 +61,5 @@ def apply_sides(model: DataFrame, patterned: DataFrame) -> DataFrame:
 
 def predict_sides(trades: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the labelled trades before ``train_before``, and predict the sides of all later trades."""
-    patterned, is_past = with_patterns(trades), F.col("event_ts") < utc_moment(train_before)
-    return apply_sides(fit_sides(patterned.where(is_past)), patterned.where(~is_past))
+    orders, is_past = materialize(order_patterns(trades)), F.col("event_ts") < utc_moment(train_before)
+    return apply_sides(fit_sides(orders.where(is_past)), orders.where(~is_past), trades.where(~is_past))

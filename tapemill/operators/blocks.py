@@ -22,10 +22,11 @@ from tapemill.functions.time import DAY, period_index
 BLOCK = "_block"
 
 ROWS_PER_BLOCK = 1_000_000
-BLOCKS_PER_CORE = 8
+BLOCKS_PER_CORE = 4
 # Beyond this number the blocks grow instead, which bounds the sample that is collected to place the cuts.
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 24
+MIN_SAMPLES = 1_000
 # From here on, one double stands for several integers, whose order a cut by the next column would break.
 _INEXACT = 2.0**53
 
@@ -52,19 +53,18 @@ class Blocks:
     """
 
     levels: tuple[_Cuts, ...]
+    rows_per_block: int
 
     @classmethod
-    def fit(cls, positions: DataFrame, count: int | None = None) -> Blocks:
+    def fit(cls, positions: DataFrame, at_least: int | None = None, max_rows: int = ROWS_PER_BLOCK) -> Blocks:
         """Place the cuts by a sample of ``positions``, whose numeric or timestamp columns are the order.
 
-        By default the number of blocks follows the number of rows and the size of the cluster.
+        The aim is blocks of up to ``max_rows`` rows, and ``at_least`` so many; by default a few for each core.
         """
         total = positions.count()
-        if count is None:
-            cores = positions.sparkSession.sparkContext.defaultParallelism
-            count = max(BLOCKS_PER_CORE * cores, total // ROWS_PER_BLOCK)
-        count = min(count, MAX_BLOCKS)
-        fraction = min(1.0, SAMPLES_PER_BLOCK * count / max(total, 1))
+        at_least = at_least or BLOCKS_PER_CORE * positions.sparkSession.sparkContext.defaultParallelism
+        count = min(max(at_least, math.ceil(total / max_rows)), MAX_BLOCKS)
+        fraction = min(1.0, max(SAMPLES_PER_BLOCK * count, MIN_SAMPLES) / max(total, 1))
         numbers = [_as_number(positions, name).alias(name) for name in positions.columns]
         sampled = positions.sample(fraction=fraction, seed=0).select(*numbers).collect()
         sample = np.array(sampled, dtype=float).reshape(len(sampled), len(numbers))
@@ -80,7 +80,7 @@ class Blocks:
             points = np.unique(np.concatenate([quantiles, crowded, np.nextafter(crowded, math.inf)]))
             levels.append(_Cuts(points[np.isfinite(points)].tolist(), crowded.tolist()))
             sample = sample[np.isin(sample[:, column], crowded)]
-        return cls(tuple(levels))
+        return cls(tuple(levels), math.ceil(total / count))
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add the block number to ``rows``, whose ``order`` columns correspond to the fitted ones."""

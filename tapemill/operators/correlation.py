@@ -44,7 +44,8 @@ def pairwise_correlation(series: DataFrame, name: str, step: str, value: str) ->
     moments = dealt.groupBy("stretch", "tile").applyInArrow(_tile_moments, schema)
 
     varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    correlation = F.try_divide(_pooled("a", "b"), F.sqrt(_pooled("a", "a") * _pooled("b", "b")))
+    ratio = F.try_divide(_pooled("a", "b"), F.sqrt(_pooled("a", "a") * _pooled("b", "b")))
+    correlation = F.nanvl(ratio, F.lit(None))
     return moments.groupBy("name_a", "name_b").agg(
         F.sum("n").cast("bigint").alias("n_steps"), F.when(varies, correlation).alias("correlation")
     )

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.time import micros_between, period_index
-from tapemill.operators.blocks import in_day_blocks
-from tapemill.operators.scan import running_max, scan
+from tapemill.functions.time import DAY, micros_between, period_index
 
 # The longest segments of `covering_max` have 2 ** _TOP_LEVEL points.
 _TOP_LEVEL = 10
@@ -20,17 +18,23 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, sums
 
     An event is a span whose start is its end. The result has the shape of the input, so earlier results can be
     merged with new events in any order.
+
+    Merging goes from fine to coarse. Spans that start in the same gap-long cell always merge, which happens before
+    the shuffle and leaves a bounded number of rows per key and day however many events there are. Each day is then
+    merged on its own, and only its finished spans meet those of the key's other days.
     """
     totals = [F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
-    # Spans that start in the same gap-long cell always merge. Merging them first, before the shuffle, leaves a
-    # bounded number of rows per key and day however many events there are.
-    cells = spans.groupBy(key, period_index(start, gap).alias("_cell")).agg(F.min(start).alias(start), *totals)
-    reached = scan(
-        in_day_blocks(cells, start), [key], [start], _reach=running_max(F.col(end), include_current=False)
-    )
-    opens = F.coalesce(micros_between("_reach", start) > gap, F.lit(True))
-    labelled = scan(reached, [key], [start], _opened=running_max(F.when(opens, F.col(start))))
-    return labelled.groupBy(key, F.col("_opened").alias(start)).agg(*totals)
+
+    def merged_within(rows: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(start)
+        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(micros_between("_reach", start) > gap, F.lit(True))
+        opened = F.max(F.when(opens, F.col(start))).over(in_order)
+        labelled = rows.withColumn("_reach", reach).withColumn("_opened", opened)
+        return labelled.groupBy(*group, F.col("_opened").alias(start)).agg(*totals)
+
+    cells = spans.groupBy(key, period_index(start, gap)).agg(F.min(start).alias(start), *totals)
+    return merged_within(merged_within(cells.withColumn("_day", period_index(start, DAY)), key, "_day"), key)
 
 
 def covering_max(

@@ -22,9 +22,13 @@ ROWS_PER_TILE = 2_000
 
 
 def _timeline(probes: DataFrame, probe_ts: str, probe_id: str, facts: DataFrame, fact_ts: str) -> DataFrame:
-    return probes.withColumns({"_at": F.col(probe_ts), "_probe": F.col(probe_id)}).unionByName(
-        facts.withColumn("_at", F.col(fact_ts)), allowMissingColumns=True
-    )
+    placed = probes.withColumns({"_at": F.col(probe_ts), "_probe": F.col(probe_id)})
+    return placed.unionByName(facts.withColumn("_at", F.col(fact_ts)), allowMissingColumns=True)
+
+
+def _matchable(facts: DataFrame, key: str, ts: str) -> DataFrame:
+    """As in SQL, a null key or time matches nothing."""
+    return facts.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
 
 
 def timeline_blocks(left: DataFrame, left_ts: str, left_id: str, right: DataFrame, right_ts: str) -> Blocks:
@@ -49,9 +53,10 @@ def as_of_join(
     ``right`` has at most one row per key and time, and shares no column but ``key`` with ``left``.
     """
     attached = [name for name in right.columns if name != key]
-    timeline = in_blocks(_timeline(left, left_ts, left_id, right, right_ts), _TIMELINE, blocks)
+    timeline = _timeline(left, left_ts, left_id, _matchable(right, key, right_ts), right_ts)
+    newest = latest(attached, where=F.col("_probe").isNull())
     return (
-        scan(timeline, [key], _TIMELINE, _match=latest(attached, where=F.col("_probe").isNull()))
+        scan(in_blocks(timeline, _TIMELINE, blocks), [key], _TIMELINE, _match=newest)
         .where(F.col("_probe").isNotNull())
         .select(*left.columns, "_match.*")
     )
@@ -65,7 +70,8 @@ def totals_until(
     The sum over a time range is the difference of two probes, which is exact for whole numbers.
     """
     numbered = probes.withColumn("_id", F.xxhash64(*probes.columns))
-    timeline = _timeline(numbered, probe_ts, "_id", facts.select(key, fact_ts, *measures), fact_ts)
+    counted = _matchable(facts, key, fact_ts).select(key, fact_ts, *measures)
+    timeline = _timeline(numbered, probe_ts, "_id", counted, fact_ts)
     totals = {f"_total_{name}": running_total(F.col(name)) for name in measures}
     return (
         scan(in_blocks(timeline, _TIMELINE), [key], _TIMELINE, **totals)

@@ -36,8 +36,8 @@ class Scan:
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per entry of ``scans``, computed for each ``key`` along ``order``.
 
-    ``rows`` must have block numbers for this order, and no null keys. The block column stays, so a further scan
-    needs no further shuffle of the rows.
+    ``rows`` must have block numbers for this order, and no null keys. They are read twice, so a small aggregate
+    of a large table is best materialized first. The block column stays, for a further scan.
     """
     group = [*key, BLOCK]
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])

@@ -2,51 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
 import sys
-from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-
-_RESULTS_PER_BATCH = 256
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-ship_with_tasks(__name__)
-
-
-def map_sorted_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    function: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Apply ``function`` to each group of bounded size, with its rows in ``order``. Group columns are not null.
-
-    Unlike ``applyInArrow``, this leaves the sorting to Spark and moves many small groups in one Arrow batch.
-    """
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
-        for batch in batches:
-            changed = [pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(False) for name in group]
-            starts = [0, *(np.flatnonzero(np.logical_or.reduce(changed)) + 1).tolist()]
-            keys = batch.select(group).take(starts).to_pylist()
-            for key, start, stop in zip(keys, starts, [*starts[1:], len(batch)]):
-                yield key, batch.slice(start, stop - start)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = itertools.groupby(pieces(batches), key=lambda piece: piece[0])
-        results = (function(pa.concat_batches([rows for _, rows in parts])) for _, parts in groups)
-        while some := list(itertools.islice(results, _RESULTS_PER_BATCH)):
-            yield pa.concat_batches(some)
-
-    return rows.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(apply, schema)

@@ -7,22 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.time import DAY, period_index, shift
+from tapemill.functions.time import DAY, HOUR, MINUTE, period_index, period_start, shift
 
+_MINUTES_PER_HOUR = HOUR // MINUTE
 
-def trailing(
-    series: DataFrame, key: str, ts: str, reach: int, *, include_current: bool = True, **aggregates: Column
-) -> DataFrame:
-    """Add ``aggregates`` over the key's rows from ``reach`` microseconds before each row up to the row.
+
+def trailing(series: DataFrame, key: str, ts: str, reach: int, *, until: int = 0, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over the key's rows from ``reach`` to ``until`` microseconds before each row, inclusive.
 
     For series with a bounded number of rows per key and day. Each day is a window partition of its own, and
     receives a copy of the earlier rows that it can see.
     """
     own_day = period_index(ts, DAY)
     seen_from = F.sequence(own_day, period_index(shift(ts, reach), DAY))
-    window = (
-        Window.partitionBy(key, "_day").orderBy("_micros").rangeBetween(-reach, 0 if include_current else -1)
-    )
+    window = Window.partitionBy(key, "_day").orderBy("_micros").rangeBetween(-reach, -until)
     return (
         series.select("*", F.unix_micros(ts).alias("_micros"), F.explode(seen_from).alias("_day"))
         .withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
@@ -31,6 +29,37 @@ def trailing(
     )
 
 
+def lagged(series: DataFrame, key: str, ts: str, lag: int, **columns: str) -> DataFrame:
+    """Add ``columns`` of the key's row exactly ``lag`` microseconds earlier, under new names; null without one."""
+    return trailing(series, key, ts, lag, until=lag, **{name: F.max(source) for name, source in columns.items()})
+
+
+def with_reached_hours(series: DataFrame, ts: str) -> DataFrame:
+    """Each row once for every clock ``hour``, by number, that has a minute whose trailing hour holds the row."""
+    reached = F.sequence(period_index(ts, HOUR), period_index(shift(ts, HOUR - MINUTE), HOUR))
+    return series.withColumn("hour", F.explode(reached))
+
+
+def sliding_hours(reached: DataFrame, key: str, ts: str, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per key and ``minute_ts`` over that minute and the 59 before, wherever these have rows.
+
+    It takes the rows of `with_reached_hours`, so a caller can leave out hours that it does not need. Unlike a
+    sliding ``window``, it makes the sixty copies of a row after the shuffle, in the task that aggregates them.
+    """
+    own, opening, span = period_index(ts, MINUTE), F.col("hour") * _MINUTES_PER_HOUR, _MINUTES_PER_HOUR - 1
+    minutes = F.sequence(F.greatest(own, opening), F.least(own, opening) + span)
+    # Left to itself, Spark would size the tasks by the few bytes that go in rather than by the copies.
+    tasks = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        reached.repartition(tasks, key, "hour")
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("minute_ts", period_start(F.col("minute"), MINUTE))
+        .groupBy(key, "hour", "minute_ts")
+        .agg(*aggregates)
+        .drop("hour")
+    )
+
+
 def top_ranks(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
 ) -> DataFrame:

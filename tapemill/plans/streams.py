@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.feed.envelopes import WRAPPED_FRAME_SCHEMA
 from tapemill.functions.time import EPOCH
 from tapemill.market.trades import countable_trades
 from tapemill.plans.common import AS_OF, hour_table, output_folder
@@ -25,17 +26,18 @@ from tapemill.plans.common_sql import (
     TOPIC_MESSAGES,
     TOPIC_TRADES,
 )
+from tapemill.plans.feed import TRADES_FLAT_SQL
 from tapemill.plans.quotes import LEVEL_HISTORY, QUOTES_PIVOT_SQL
 from tapemill.reports.desk import ReportDesk
 from tapemill.sources.replay import replay
-from tapemill.sources.tables import stream_table
+from tapemill.sources.tables import SCHEMAS, stream_files, stream_table
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import HOURS, as_rollup_writes
 from tapemill.store.scratch import scratch_folder
 from tapemill.store.write_logs import as_totals
 from tapemill.streaming import activity, dedup, final, ingest, prices
-from tapemill.streaming.rollups import maintain_rollups
+from tapemill.streaming.rollups import maintain_rollups, run_rollups
 from tapemill.streaming.runner import append_stream
 
 
@@ -51,10 +53,20 @@ def _trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the socket frames into a topic folder, wrapping each decodable one with its connection's tag."""
-    frames = stream_table(spark, data_dir, "socket_frames")
-    topic = ingest.publish_frames(frames, *_locations(spark, out_dir, "frames", "topic"))
+    topic, progress = _locations(spark, out_dir, "frames", "topic")
+    ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, progress)
+    records = spark.read.schema(WRAPPED_FRAME_SCHEMA).parquet(topic)
     envelope = F.col("payload").cast("string").alias("envelope")
-    return topic.select(F.col("msg_id").alias("frame_id"), "tag", "channel", "feed_action", envelope)
+    return records.select(F.col("msg_id").alias("frame_id"), "tag", "channel", "feed_action", envelope)
+
+
+def stream_trades_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topic from its earliest record into a table of typed trade rows, in folders by day."""
+    records = stream_table(spark, data_dir, "topic_messages")
+    return ingest.land_trades(records, *_locations(spark, out_dir, "trades", "streamed_trades"))
+
+
+STREAM_TRADES_SOURCE_SQL = f"SELECT *, event_ts::DATE AS trade_date FROM ({TRADES_FLAT_SQL})"
 
 
 def stream_rollup_minute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,8 +92,8 @@ STREAM_ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
 def stream_rollups_restart(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
     """Keep both rollup tables current from one topic, stopping and resuming in mid-stream."""
     store_root, progress = _locations(spark, None, "rollups")
-    for records in replay(spark, data_dir, "topic_messages", legs):
-        store = maintain_rollups(records, store_root, progress)
+    for topic in replay(spark, data_dir, "topic_messages", legs):
+        store = run_rollups(spark, topic, store_root, progress)
     minutes, hours = as_totals(store.minutes.read()), as_totals(store.hours.read())
     return minutes.select(F.lit("minute").alias("grain"), "*").union(hours.select(F.lit("hour"), "*"))
 
@@ -131,8 +143,8 @@ GROUP BY ALL
 def stream_topic_archive(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
     """Land every topic record exactly once in folders by day and channel, stopping and resuming on the way."""
     folder, progress = _locations(spark, None, "archive", "archive")
-    for records in replay(spark, data_dir, "topic_messages", legs):
-        archive = ingest.archive_topic(records, folder, progress)
+    for topic in replay(spark, data_dir, "topic_messages", legs):
+        archive = ingest.archive_topic(stream_topic(spark, topic), folder, progress)
     payload_bytes = F.octet_length("payload").alias("payload_bytes")
     return archive.select("topic_partition", "topic_offset", "archive_date", "channel", payload_bytes)
 
@@ -259,7 +271,9 @@ def _final_rows(
     spark: SparkSession, data_dir: str, legs: int, job: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     table, progress = _locations(spark, None, job.__name__, job.__name__)
-    for ticks in replay(spark, data_dir, "trade_ticks", legs):
+    for folder in replay(spark, data_dir, "trade_ticks", legs):
+        # The files of a leg are in no order, so the watermark must not move before all of them are read.
+        ticks = stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False)
         rows = append_stream(job(countable_trades(ticks)), table, progress)
     return rows
 

@@ -10,6 +10,7 @@ from tapemill.functions.trades import sum_or_zero
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.joins import as_of_join, totals_until
 from tapemill.reports.recent import rank_by_volume
+from tapemill.store.scratch import materialize
 
 # The request paths of the six reports.
 ROUTES = {
@@ -63,8 +64,9 @@ def answer_trade_counts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
     edges = asked.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
         "until", F.when(sign > 0, last).otherwise(before_first)
     )
+    counts = materialize(minutes.select("symbol", "bucket_ts", "total_trades"))
     return (
-        totals_until(edges, minutes, "symbol", probe_ts="until", fact_ts="bucket_ts", measures=["total_trades"])
+        totals_until(edges, counts, "symbol", probe_ts="until", fact_ts="bucket_ts", measures=["total_trades"])
         .groupBy("request_id", "symbol", "n_minutes")
         .agg(F.sum(sign * F.col("total_trades")).alias("total_trades"))
     )
@@ -93,7 +95,7 @@ def answer_top_volumes(
     Requests that see the same rows of the minute table share one *view*, and each view is ranked only once.
     """
     candidates = watchlists.where(F.col("list_name") == list_name).select("symbol")
-    watched = minutes.join(candidates, "symbol", "left_semi")
+    watched = materialize(minutes.join(candidates, "symbol", "left_semi"))
     asked = _with_views(requests_for(requests, "top_volume").where(F.col("n") > 0), watched)
     views = asked.select("view").distinct()
 

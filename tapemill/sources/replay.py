@@ -1,7 +1,8 @@
 """Replaying an archived table as a stream, in the order in which its rows first arrived.
 
 An archive's files follow no order, so a job with a lateness limit that streamed them directly would take most
-rows for late ones. A replay cuts the table by arrival time into legs and releases them one after another.
+rows for late ones. A replay cuts the table by arrival time into legs and releases them one after another. The
+rows themselves stay exactly as they are.
 """
 
 from __future__ import annotations
@@ -9,11 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tapemill.operators.blocks import BLOCK, Blocks
-from tapemill.sources.tables import SCHEMAS, batch_bytes, read_table, spread_texts, table_path
-from tapemill.store.location import Location
+from tapemill.sources.tables import read_table
 from tapemill.store.scratch import scratch_folder
 
 ARRIVAL_ORDER = {
@@ -22,28 +22,32 @@ ARRIVAL_ORDER = {
     "trade_ticks": ("received_at", "tick_id"),
 }
 
+# A stream join holds all rows of a micro-batch in its state, so this bounds the memory that a core needs.
+LEG_ROWS_PER_CORE = 500_000
+_MIN_ROWS_PER_FILE = 2_000
 
-def replay(spark: SparkSession, data_dir: str, table: str, min_legs: int = 2) -> Iterator[DataFrame]:
-    """Release the table leg by leg, yielding the stream after each release.
 
-    The caller runs its job until the stream is drained and then asks for the next leg, so the job stops and
-    resumes from its saved progress between any two legs. A leg is one micro-batch: a large table gets as many
-    legs as it takes to keep them within the batch size.
+def replay(spark: SparkSession, data_dir: str, table: str, min_legs: int = 2) -> Iterator[str]:
+    """Release the table into a scratch folder leg by leg, yielding that folder after each release.
+
+    The caller streams the folder until it is drained and then asks for the next leg, so its job stops and resumes
+    from saved progress between any two legs. The folder is removed when the replay ends.
     """
     rows, order = read_table(spark, data_dir, table), ARRIVAL_ORDER[table]
-    size = Location(spark, table_path(data_dir, table)).size()
-    legs = Blocks.fit(rows.select(*order), max(min_legs, math.ceil(size / batch_bytes(spark))))
-
-    folder = scratch_folder(spark)
-    waiting, released = folder / "waiting", folder / "released"
-    legs.assign(rows, order).withColumnRenamed(BLOCK, "leg").write.partitionBy("leg").parquet(waiting.path)
-    released.make_folder()
-    files = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(released.path)
-    stream = spread_texts(files, data_dir, table)
-
-    numbers = sorted(int(name.removeprefix("leg=")) for name in waiting.names() if name.startswith("leg="))
-    if not numbers:
-        yield stream
-    for number in numbers:
-        (waiting / f"leg={number}").move_to(released / f"leg-{number}")
-        yield stream
+    cores = spark.sparkContext.defaultParallelism
+    legs = Blocks.fit(rows.select(*order), min_legs, LEG_ROWS_PER_CORE * cores)
+    # Every leg gets a file for each core, also if few tasks wrote it.
+    rows_per_file = max(math.ceil(legs.rows_per_block / cores), _MIN_ROWS_PER_FILE)
+
+    with scratch_folder(spark) as folder:
+        waiting, released = folder / "waiting", folder / "released"
+        numbered = legs.assign(rows, order).withColumnRenamed(BLOCK, "leg")
+        numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("leg").parquet(waiting.path)
+        released.make_folder()
+
+        numbers = sorted(int(name.removeprefix("leg=")) for name in waiting.names() if name.startswith("leg="))
+        if not numbers:
+            yield released.path
+        for number in numbers:
+            (waiting / f"leg={number}").move_to(released / f"leg-{number}")
+            yield released.path

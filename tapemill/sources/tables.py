@@ -82,14 +82,15 @@ def spread_texts(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
     return rows.repartition(parts, _TEXT_IDS[table]) if parts >= 2 * math.ceil(size / _LEAST_SPLIT_BYTES) > 0 else rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files that are or will be at ``path`` as a stream, in micro-batches of bounded size."""
+def stream_files(spark: SparkSession, path: str, schema: str, rationed: bool = True) -> DataFrame:
+    """The Parquet files that are or will be at or below ``path``, as a stream.
+
+    A backlog is ``rationed`` into micro-batches of bounded size, or else taken as one.
+    """
     if Location(spark, path).is_file():
         # The file source takes only folders and patterns, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
-
-
-def batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of input one micro-batch may take on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if rationed:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.parquet(path)

@@ -1,4 +1,7 @@
-"""The message topic: a Kafka topic, or a folder of Parquet files with the same records."""
+"""The message topic: a Kafka topic, or a folder of Parquet files with the same records.
+
+A topic's ``location`` is a folder, or ``kafka://host:port,host:port/topic``, which needs Spark's Kafka package.
+"""
 
 from __future__ import annotations
 
@@ -6,36 +9,49 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapemill.sources.tables import SCHEMAS, stream_files
 
+# A backlog in Kafka is worked off in micro-batches of this many records per core.
 RECORDS_PER_CORE = 1_000_000
 _OFFSET_BITS = 48
 
 
 def stream_topic(spark: SparkSession, location: str) -> DataFrame:
-    """The topic as a stream of records, from the earliest on.
-
-    ``location`` is a folder, or ``kafka://host:port,host:port/topic``, which needs Spark's Kafka package.
-    """
-    if urlsplit(location).scheme != "kafka":
+    """The topic as a stream of records, from the earliest on."""
+    if not is_kafka(location):
         return stream_files(spark, location, SCHEMAS["topic_messages"])
-    options = kafka_options(location, RECORDS_PER_CORE * spark.sparkContext.defaultParallelism)
+    servers, topic = kafka_address(location)
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
-def kafka_options(location: str, records_per_batch: int) -> dict[str, str]:
-    """The reader options for a ``kafka://`` location."""
+def topic_sink(records: DataFrame, location: str) -> DataStreamWriter:
+    """The writer of a stream of records to the topic: exactly once to a folder, at least once to Kafka."""
+    if not is_kafka(location):
+        return records.writeStream.format("parquet").option("path", location)
+    servers, topic = kafka_address(location)
+    values = records.select(F.col("payload").alias("value"))
+    return values.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+
+
+def is_kafka(location: str) -> bool:
+    return location.startswith("kafka://")
+
+
+def kafka_address(location: str) -> tuple[str, str]:
+    """The bootstrap servers and the topic name of a ``kafka://`` location."""
     address = urlsplit(location)
     topic = address.path.strip("/")
     if not address.netloc or not topic:
         raise ValueError(f"expected kafka://host:port/topic, got {location!r}")
-    return {
-        "kafka.bootstrap.servers": address.netloc,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(records_per_batch),
-    }
+    return address.netloc, topic
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

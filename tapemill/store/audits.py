@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tapemill.functions.time import HOUR, floor_to
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import following, previous, running_total, scan
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER
+from tapemill.store.scratch import materialize
+from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER, keyed_writes
 
 
 def preview(tables: Mapping[str, DataFrame], rows: int = 15) -> DataFrame:
@@ -63,11 +64,12 @@ def version_history(writes: DataFrame) -> DataFrame:
     Rewrites that change nothing begin no version. ``went_down`` marks counts that fell, as they do in a replay.
     """
     # Copies of a write are removed before the shuffle; one key's writes may then still span many blocks.
-    blocked = Blocks.fit(writes.select(*WRITE_ORDER)).assign(writes.distinct(), WRITE_ORDER)
+    distinct = keyed_writes(writes, ROLLUP_KEY).distinct()
+    blocked = Blocks.fit(writes.select(*WRITE_ORDER)).assign(distinct, WRITE_ORDER)
     measures, before = F.struct(*MEASURES), F.col("before")
     compared = scan(blocked, ROLLUP_KEY, WRITE_ORDER, before=previous(measures))
     versions = scan(
-        compared.where(~measures.eqNullSafe(before)),
+        materialize(compared.where(~measures.eqNullSafe(before))),
         ROLLUP_KEY,
         WRITE_ORDER,
         version_no=running_total(F.lit(1)),

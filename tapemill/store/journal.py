@@ -1,0 +1,38 @@
+"""Small state that has to survive a crash, kept as a folder of numbered JSON files."""
+
+from __future__ import annotations
+
+import json
+
+from tapemill.store.location import Location
+
+
+class Journal:
+    """A series of entries, of which the latest is the current state. No entry is ever changed."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._known = 0
+
+    def latest(self) -> dict | None:
+        """The entry with the highest number, or ``None`` if there is none yet."""
+        # Numbers have no holes, so the end is found by doubling and halving instead of listing a huge folder.
+        step = 1
+        while self._file(self._known + step).exists():
+            self._known += step
+            step *= 2
+        while step := step // 2:
+            if self._file(self._known + step).exists():
+                self._known += step
+        return json.loads(self._file(self._known).read_text()) if self._known else None
+
+    def publish(self, number: int, entry: dict) -> None:
+        """Add the entry that follows the latest, counting from 1.
+
+        Raises `FileExistsError` if another writer has taken that number meanwhile.
+        """
+        self._file(number).publish_text(json.dumps(entry))
+        self._known = number
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:012}.json"

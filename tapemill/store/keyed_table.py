@@ -1,10 +1,11 @@
 """A Parquet table with a primary key and upserts.
 
-Parquet files cannot be changed, so an upsert writes its rows as a new *layer*, and reading merges the layers by
-the table's rules. The cost of an upsert is that of its own rows, however large the table is. A small manifest
-lists the layers of each day; publishing it is the commit, so a writer that dies leaves the table as it was::
+Parquet files cannot be changed, so an upsert writes its rows as a new *layer*, and reading merges the layers with
+one aggregation by the table's rules. The cost of an upsert is that of its own rows, however large the table is. A
+small manifest lists the layers of each day; publishing it is the commit, so a writer that dies leaves the table as
+it was::
 
-    <table>/layers/<layer>/day=2025-03-10/part-*.parquet
+    <table>/layers/<tier>-<id>/day=2025-03-10/part-*.parquet
     <table>/commits/<version>.json
 
 A table takes one writer at a time and any number of readers. Files are never changed or removed, so a DataFrame
@@ -13,7 +14,7 @@ keeps showing the version that it was read from.
 
 from __future__ import annotations
 
-import json
+import itertools
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -26,13 +27,18 @@ from pyspark.sql.types import StructType
 
 from tapemill.functions.time import utc_date
 from tapemill.operators.keyed import Rule, merge_by_key
+from tapemill.store.journal import Journal
 from tapemill.store.location import Location
 
-# A day with more layers than this is compacted as part of the upsert.
-MAX_LAYERS = 16
+# This many layers of one day and tier are merged into one layer of the next tier. So a day that is written n times
+# has each of its rows rewritten only log(n) times.
+LAYERS_PER_TIER = 8
 
 _UNDATED = "all"
 
+# The names of some layers for each of some days.
+_Layers = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -66,13 +72,30 @@ class Receipt(NamedTuple):
 class _Manifest:
     schema: str
     key: list[str]
-    version: int = -1
-    layers: dict[str, list[str]] = field(default_factory=dict)
+    version: int = 0
+    layers: _Layers = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
 
     def has(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.number
 
+    def layers_of(self, days: Iterable[str] | None) -> _Layers:
+        return {day: self.layers[day] for day in (self.layers if days is None else days) if day in self.layers}
+
+    def crowded(self, at_least: int, prefix: str = "") -> _Layers:
+        """The layers whose names begin with ``prefix``, on the days that have ``at_least`` such layers."""
+        alike = {day: [name for name in names if name.startswith(prefix)] for day, names in self.layers.items()}
+        return {day: names for day, names in alike.items() if len(names) >= at_least}
+
+    def successor(self, dropped: _Layers, added: _Layers, receipt: Receipt | None) -> _Manifest:
+        layers = {
+            day: [name for name in self.layers.get(day, []) if name not in dropped.get(day, [])] + added.get(day, [])
+            for day in sorted({*self.layers, *added})
+        }
+        layers = {day: names for day, names in layers.items() if names}
+        receipts = self.receipts if receipt is None else {**self.receipts, receipt.writer: receipt.number}
+        return _Manifest(self.schema, self.key, self.version + 1, layers, receipts)
+
 
 class KeyedTable:
     """The table ``spec`` below the folder ``root``. It is created if absent, and left as it is otherwise."""
@@ -80,41 +103,37 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark, self.spec = spark, spec
         self._schema = StructType.fromDDL(spec.schema)
-        self._folder = Location(spark, root) / spec.name
-        self._commits = self._folder / "commits"
-        versions = [int(name.removesuffix(".json")) for name in self._commits.names() if name.endswith(".json")]
-        self._known_version = max(versions, default=0)
-
-        declared = _Manifest(self._schema.simpleString(), list(spec.key))
-        if not versions:
-            self._commit(declared)
-        elif ((stored := self._manifest()).schema, stored.key) != (declared.schema, declared.key):
-            raise ValueError(f"{self._folder.path} holds {stored.schema} by {stored.key}, not the declared table")
+        self._layer_folder = Location(spark, root) / f"{spec.name}/layers"
+        self._commits = Journal(Location(spark, root) / f"{spec.name}/commits")
 
-    def days(self, first: date = date.min, last: date = date.max) -> list[str]:
-        """The stored days from ``first`` to ``last``, as ISO dates."""
-        return sorted(day for day in self._manifest().layers if first.isoformat() <= day <= last.isoformat())
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` would be stored under."""
-        return sorted(row.day for row in rows.select(self._day().cast("string").alias("day")).distinct().collect())
+        declared, stored = _Manifest(self._schema.simpleString(), list(spec.key), version=1), self._commits.latest()
+        if stored is None:
+            self._commits.publish(declared.version, asdict(declared))
+        elif (stored["schema"], stored["key"]) != (declared.schema, declared.key):
+            raise ValueError(f"{root}/{spec.name} holds {stored['schema']} by {stored['key']}, not the declared table")
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """One row per key, of all or some days. Days that consist of one layer are read without a shuffle."""
-        layers = self._layers(days)
-        settled = {day: names for day, names in layers.items() if len(names) == 1}
+        layers = self._manifest().layers_of(days)
+        settled = self._scan({day: names for day, names in layers.items() if len(names) == 1})
         layered = {day: names for day, names in layers.items() if len(names) > 1}
-        if not layered:
-            return self._scan(settled)
-        return self._merged(self._scan(layered)).unionByName(self._scan(settled))
+        return self._merged(self._scan(layered)).unionByName(settled) if layered else settled
 
-    def read_unmerged(self, days: Iterable[str] | None = None) -> DataFrame:
+    def read_unmerged(self) -> DataFrame:
         """The rows of all layers as written, for callers that aggregate them anyway."""
-        return self._scan(self._layers(days))
+        return self._scan(self._manifest().layers)
+
+    def is_empty(self) -> bool:
+        return not self._manifest().layers
+
+    def days(self, first: date = date.min, last: date = date.max) -> list[str]:
+        """The stored days from ``first`` to ``last``, as ISO dates."""
+        return sorted(day for day in self._manifest().layers if first.isoformat() <= day <= last.isoformat())
 
-    def has(self, receipt: Receipt) -> bool:
-        """Whether the write of this receipt is committed."""
-        return self._manifest().has(receipt)
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that ``rows`` would be stored under."""
+        days = rows.select(self._day()).distinct().select(F.col("day").cast("string"))
+        return sorted(row.day for row in days.collect())
 
     def writers(self) -> list[str]:
         """The writers that have committed a write under a receipt."""
@@ -122,97 +141,83 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Merge ``rows`` into the table by key. Days without such rows are not touched."""
-        manifest = self._manifest()
-        if manifest.has(receipt):
-            return
-        layer, days = self._write_layer(self._merged(rows))
-        for day in days:
-            manifest.layers.setdefault(day, []).append(layer)
-        self._commit(manifest, receipt)
-        self.compact(MAX_LAYERS)
+        self.upsert_distinct(self._merged(rows), receipt)
+
+    def upsert_distinct(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """`upsert` for ``rows`` in which no key occurs twice, which spares an aggregation."""
+        self._commit(self._manifest(), {}, rows, receipt)
+        for tier in itertools.count():
+            manifest = self._manifest()
+            if not (full := manifest.crowded(LAYERS_PER_TIER, f"{tier}-")):
+                return
+            self._commit(manifest, full, self._merged(self._scan(full)), tier=tier + 1)
 
     def replace(self, days: Iterable[str] | None, rows: DataFrame | None, receipt: Receipt | None = None) -> None:
-        """In one commit, drop ``days`` (``None`` for all) and store ``rows``, which have one row per key."""
+        """In one commit, drop ``days`` (``None`` for all) and store ``rows``, in which no key occurs twice."""
         manifest = self._manifest()
-        if not manifest.has(receipt):
-            self._replace(manifest, list(manifest.layers if days is None else days), rows, receipt)
+        self._commit(manifest, manifest.layers_of(days), rows, receipt)
 
-    def compact(self, max_layers: int = 1) -> None:
-        """Rewrite the days that have more than ``max_layers`` layers to one stored row per key."""
+    def compact(self) -> None:
+        """Rewrite the days that have several layers to one stored row per key."""
         manifest = self._manifest()
-        layered = {day: names for day, names in manifest.layers.items() if len(names) > max_layers}
-        if layered:
-            self._replace(manifest, list(layered), self._merged(self._scan(layered)))
+        if layered := manifest.crowded(2):
+            self._commit(manifest, layered, self._merged(self._scan(layered)), tier="compact")
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read. They can go once no reader or writer is at work."""
         used = set(self._paths(self._manifest().layers))
-        layers = self._folder / "layers"
-        written = [self._paths({day: [layer] for day in self._days_in(layer)}) for layer in layers.names()]
-        return [path for paths in written for path in paths if path not in used]
+        written = [path for layer in self._layer_folder.names() for path in self._paths(self._contents(layer))]
+        return [path for path in written if path not in used]
 
-    def _replace(
-        self, manifest: _Manifest, days: list[str], rows: DataFrame | None, receipt: Receipt | None = None
+    def _manifest(self) -> _Manifest:
+        return _Manifest(**self._commits.latest())
+
+    def _commit(
+        self,
+        manifest: _Manifest,
+        dropped: _Layers,
+        rows: DataFrame | None,
+        receipt: Receipt | None = None,
+        tier: int | str = 0,
     ) -> None:
-        for day in days:
-            manifest.layers.pop(day, None)
-        if rows is not None:
-            layer, written = self._write_layer(rows)
-            for day in written:
-                manifest.layers.setdefault(day, []).append(layer)
-        self._commit(manifest, receipt)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._typed(merge_by_key(rows, self.spec.key, *self.spec.rules))
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
-
-    def _day(self) -> Column:
-        return utc_date(self.spec.dated_by) if self.spec.dated_by else F.lit(_UNDATED)
+        """Publish the version after ``manifest``. Fails if another writer has done so meanwhile."""
+        if manifest.has(receipt):
+            return
+        added = {} if rows is None else self._write_layer(rows, f"{tier}-{uuid.uuid4().hex}")
+        successor = manifest.successor(dropped, added, receipt)
+        self._commits.publish(successor.version, asdict(successor))
 
-    def _write_layer(self, rows: DataFrame) -> tuple[str, list[str]]:
-        layer = uuid.uuid4().hex
+    def _write_layer(self, rows: DataFrame, layer: str) -> _Layers:
         *coarse, finest = self.spec.key
         (
             self._typed(rows)
-            .withColumn("day", self._day())
+            .select("*", self._day())
             # Rebalancing gathers small days into one file each and splits large ones over many tasks.
             .hint("rebalance", "day")
             .sortWithinPartitions("day", *coarse, F.desc(finest) if self.spec.newest_first else finest)
             .write.partitionBy("day")
-            .parquet(f"{self._folder.path}/layers/{layer}")
+            .parquet(f"{self._layer_folder.path}/{layer}")
         )
-        return layer, self._days_in(layer)
-
-    def _days_in(self, layer: str) -> list[str]:
-        names = (self._folder / f"layers/{layer}").names()
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        return self._contents(layer)
 
-    def _layers(self, days: Iterable[str] | None) -> dict[str, list[str]]:
-        layers = self._manifest().layers
-        return layers if days is None else {day: layers[day] for day in days if day in layers}
+    def _contents(self, layer: str) -> _Layers:
+        names = (self._layer_folder / layer).names()
+        return {name.removeprefix("day="): [layer] for name in names if name.startswith("day=")}
 
-    def _paths(self, layers: dict[str, list[str]]) -> list[str]:
-        return [f"{self._folder.path}/layers/{name}/day={day}" for day, names in layers.items() for name in names]
+    def _paths(self, layers: _Layers) -> list[str]:
+        return [f"{self._layer_folder.path}/{name}/day={day}" for day, names in layers.items() for name in names]
 
-    def _scan(self, layers: dict[str, list[str]]) -> DataFrame:
+    def _scan(self, layers: _Layers) -> DataFrame:
         if not layers:
             nulls = [F.lit(None).alias(name) for name in self._schema.names]
             return self._typed(self.spark.range(0).select(nulls)).limit(0)
         return self.spark.read.schema(self._schema).parquet(*self._paths(layers))
 
-    def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:012}.json"
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._typed(merge_by_key(rows, self.spec.key, *self.spec.rules))
 
-    def _manifest(self) -> _Manifest:
-        while self._commit_file(self._known_version + 1).exists():
-            self._known_version += 1
-        return _Manifest(**json.loads(self._commit_file(self._known_version).read_text()))
-
-    def _commit(self, manifest: _Manifest, receipt: Receipt | None = None) -> None:
-        """Publish the next version. Fails if another writer has published one since ``manifest`` was read."""
-        manifest.version += 1
-        if receipt is not None:
-            manifest.receipts[receipt.writer] = receipt.number
-        self._commit_file(manifest.version).publish_text(json.dumps(asdict(manifest)))
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self._schema])
+
+    def _day(self) -> Column:
+        return (utc_date(self.spec.dated_by) if self.spec.dated_by else F.lit(_UNDATED)).alias("day")

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tapemill.functions.time import HOUR, MINUTE, floor_to, utc_date
 from tapemill.functions.trades import trade_totals
 from tapemill.market.rollups import hours_from_minutes, rollup
-from tapemill.operators.blocks import BLOCK, Blocks
 from tapemill.operators.keyed import added, greatest
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
 from tapemill.store.scratch import materialize, materialized
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER, as_totals
+from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, as_totals
 
 LOADED_HOURS = TableSpec(
     "loaded_hours",
@@ -27,13 +26,18 @@ LOADED_HOURS = TableSpec(
 
 
 def apply_write_log(table: KeyedTable, writes: DataFrame, batches: int) -> None:
-    """Upsert a log of rollup writes in about ``batches`` parts by write time, then compact the table.
+    """Upsert a log of rollup writes in ``batches`` equal stretches of write time, then compact the table.
 
-    Each part is a commit of its own, and applying a part again changes nothing.
+    Each stretch is a commit of its own, and applying one again changes nothing.
     """
-    parts = Blocks.fit(writes.select(*WRITE_ORDER), batches).assign(writes, WRITE_ORDER)
-    for part in sorted(row[BLOCK] for row in parts.select(BLOCK).distinct().collect()):
-        table.upsert(parts.where(F.col(BLOCK) == part))
+    written_at = F.col("written_at")
+    first, last = writes.agg(F.unix_micros(F.min(written_at)), F.unix_micros(F.max(written_at))).first()
+    if first is None:
+        return
+    length = (last - first) // batches + 1
+    for start in range(first, last + 1, length):
+        stretch = written_at.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + length - 1)))
+        table.upsert(writes.where(stretch))
     table.compact()
 
 
@@ -92,5 +96,5 @@ def load_new_days(table: KeyedTable, trades: DataFrame) -> list[date]:
     with materialized(increments) as due:
         days = sorted(row.last_load for row in due.select("last_load").distinct().collect())
         for day in days:
-            table.upsert(due.where(F.col("last_load") == day), Receipt(day.isoformat()))
+            table.upsert_distinct(due.where(F.col("last_load") == day), Receipt(day.isoformat()))
     return days

@@ -63,7 +63,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder with a unique name, removed when the Spark application exits at the latest.
+    """A new folder with a unique name, removed at the end of its ``with`` block or else of the Spark application.
 
     It is the only kind of location that can be removed, so the library never deletes what it did not make.
     """
@@ -73,6 +73,9 @@ class TemporaryFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

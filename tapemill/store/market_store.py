@@ -48,7 +48,7 @@ class MarketStore:
 
     def load_quote_log(self, writes: DataFrame) -> None:
         """Store the quotes that a log of quote writes leaves."""
-        self.quotes.upsert(as_quote_writes(quote_table(writes)))
+        self.quotes.upsert_distinct(as_quote_writes(quote_table(writes)))
 
     def enter_quotes(self, quotes: Iterable[Quote]) -> None:
         """Upsert quotes given by hand; each replaces both prices of its key."""

@@ -36,7 +36,7 @@ def fold_minutes_before(store: MarketStore, cutoff: date) -> None:
         return
     fold = f"fold {uuid.uuid4().hex}"
     daily = coarsen(as_totals(store.minutes.read(expired)), DAY).withColumn("fold", F.lit(fold))
-    KeyedTable(store.spark, store.root, FOLDED_DAYS).upsert(daily)
+    KeyedTable(store.spark, store.root, FOLDED_DAYS).upsert_distinct(daily)
     store.minutes.replace(expired, None, Receipt(fold))
 
 

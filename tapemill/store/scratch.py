@@ -48,8 +48,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for long-running jobs: the table is removed at the end of the ``with`` block."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
+    with scratch_folder(rows.sparkSession) as folder:
         yield write_table(rows, f"{folder.path}/rows")
-    finally:
-        folder.remove()

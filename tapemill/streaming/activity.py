@@ -5,20 +5,21 @@ Nothing is dropped for lateness. A batch revises just the stored days that its r
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_index, shift, utc_date
+from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_start, shift, utc_date
 from tapemill.functions.trades import trade_value
 from tapemill.market.rollups import rollup
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.intervals import merge_spans
 from tapemill.operators.keyed import added, greatest, greatest_row
 from tapemill.operators.scan import following, scan
-from tapemill.operators.windows import top_ranks
+from tapemill.operators.windows import sliding_hours, top_ranks, with_reached_hours
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
+from tapemill.store.scratch import materialized
 from tapemill.store.write_logs import MEASURES, ROLLUP_KEY
 from tapemill.streaming.runner import Batch, apply_batches
 
@@ -68,30 +69,24 @@ def maintain_rankings(
     rankings = KeyedTable(trades.sparkSession, store_root, RANKINGS)
 
     def apply(batch: Batch) -> None:
-        increments = rollup(batch.rows, MINUTE)
-        volumes.upsert(increments, batch.receipt)
-        touched = map(date.fromisoformat, volumes.days_of(increments))
-        near = {(day + timedelta(days=step)).isoformat() for day in touched for step in (-1, 0, 1)}
-        revised = _in_trailing_hours(increments.select("bucket_ts").distinct()).select("minute_ts").distinct()
-        # With an hour's minutes in one task, their sixty copies each are summed before the next shuffle.
-        stored = volumes.read(near).repartition("symbol", period_index("bucket_ts", HOUR))
-        totals = (
-            _in_trailing_hours(stored)
-            .groupBy("minute_ts", "symbol")
-            .agg(F.sum("trades_volume").alias("total_volume"))
-        )
-        ranked = top_ranks(totals, ["minute_ts"], [F.desc("total_volume"), "symbol"], n)
-        changes = ranked.join(revised, "minute_ts", "left_semi").withColumn("revised_at", F.lit(batch.staged_at))
-        rankings.upsert(changes, batch.receipt)
+        batch.claim(volumes)
+        with materialized(rollup(batch.rows, MINUTE)) as increments:
+            volumes.upsert_distinct(increments, batch.receipt)
+            revised = _revised_rankings(volumes, increments, n)
+            rankings.upsert_distinct(revised.withColumn("revised_at", F.lit(batch.written_at)), batch.receipt)
 
     apply_batches(trades.select("symbol", "event_ts", "size", "price"), apply, progress, every)
     return rankings.read().drop("revised_at")
 
 
-def _in_trailing_hours(minutes: DataFrame) -> DataFrame:
-    """Each row once for every ``minute_ts`` whose trailing hour holds it."""
-    later = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOUR // MINUTE - 1)))
-    return minutes.withColumn("later", later).withColumn("minute_ts", shift("bucket_ts", F.col("later") * MINUTE))
+def _revised_rankings(volumes: KeyedTable, increments: DataFrame, n: int) -> DataFrame:
+    """The rankings of all minutes in the clock hours that the ``increments`` reach."""
+    revised = with_reached_hours(increments, "bucket_ts").select("hour").distinct()
+    opening = period_start(F.col("hour"), HOUR)
+    days = volumes.days_of(revised.select(F.explode(F.array(shift(opening, -HOUR), opening)).alias("bucket_ts")))
+    reaching = with_reached_hours(volumes.read(days), "bucket_ts").join(revised, "hour", "left_semi")
+    totals = sliding_hours(reaching, "symbol", "bucket_ts", F.sum("trades_volume").alias("total_volume"))
+    return top_ranks(totals, ["minute_ts"], [F.desc("total_volume"), "symbol"], n)
 
 
 def maintain_bursts(
@@ -101,6 +96,7 @@ def maintain_bursts(
     bursts = KeyedTable(trades.sparkSession, store_root, BURSTS)
 
     def apply(batch: Batch) -> None:
+        batch.claim(bursts)
         events = batch.rows.withColumns({"burst_start": F.col("burst_end"), "total_trades": F.lit(1)})
         _extend_spans(bursts, events, "burst_start", pause, batch.receipt)
 
@@ -138,7 +134,7 @@ def _silences(spans: DataFrame, patience: int) -> DataFrame:
 def _extend_spans(table: KeyedTable, events: DataFrame, start: str, gap: int, receipt: Receipt) -> None:
     """Merge events into a table of spans, and replace the days that may hold superseded spans."""
     key, end = table.spec.key
-    first_day = events.agg(utc_date(shift(F.min(start), -gap))).first()[0] if table.days() else date.min
+    first_day = date.min if table.is_empty() else events.agg(utc_date(shift(F.min(start), -gap))).first()[0]
     days = table.days(first_day)
     sums = [name for name in events.columns if name not in (key, start, end)]
     table.replace(days, merge_spans(table.read(days).unionByName(events), key, start, end, gap, sums), receipt)

@@ -14,10 +14,12 @@ from tapemill.market.rollups import rollup
 from tapemill.market.trades import DELIVERY_ORDER
 from tapemill.operators.keyed import added, greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
-from tapemill.store.scratch import materialized
 from tapemill.store.write_logs import MEASURES, ROLLUP_KEY
 from tapemill.streaming.runner import Batch, apply_batches
 
+# The ids of a batch up to this size are broadcast, so that only the ledger rows that they match are shuffled.
+MAX_BROADCAST_IDS = 1_000_000
+
 _DETAILS = ("symbol", "event_ts", "size", "price")
 
 DISTINCT_HOURS = TableSpec(
@@ -32,52 +34,57 @@ DISTINCT_HOURS = TableSpec(
 LEDGER = TableSpec(
     "counted_deliveries",
     "trade_id bigint, tick_id bigint, received_at timestamp, symbol string, event_ts timestamp, size int,"
-    " price double, displaced boolean",
+    " price double, displaced boolean, written_at timestamp",
     ("trade_id", "tick_id"),
-    (greatest_row("displaced", "received_at", *_DETAILS),),
+    (greatest_row("written_at", "displaced", "received_at", *_DETAILS),),
     dated_by="event_ts",
 )
 
 
-def maintain_distinct_hours(
-    trades: DataFrame, store_root: str, progress: str, every: str | None = None
-) -> DataFrame:
+def maintain_distinct_hours(trades: DataFrame, store_root: str, progress: str, every: str | None = None) -> DataFrame:
     """Keep hourly totals of each trade's first delivery, and return them. Trades without an id all count."""
     hours = KeyedTable(trades.sparkSession, store_root, DISTINCT_HOURS)
     ledger = KeyedTable(trades.sparkSession, store_root, LEDGER)
 
     def apply(batch: Batch) -> None:
-        with materialized(_ledger_changes(ledger, batch.rows)) as changes:
-            accepted, displaced = changes.where(~F.col("displaced")), changes.where("displaced")
-            if displaced.isEmpty():
-                hours.upsert(rollup(accepted, HOUR), batch.receipt)
-            else:
-                # Subtracting a huge trade would leave rounding noise behind, so its days are counted afresh.
-                days = ledger.days_of(changes)
-                standing = ledger.read(days).where(~F.col("displaced")).join(displaced, "tick_id", "left_anti")
-                hours.replace(days, rollup(standing.unionByName(accepted), HOUR), batch.receipt)
-            # The ledger goes last: until it is committed, a retry works out the same changes again.
-            ledger.upsert(changes, batch.receipt)
+        batch.claim(ledger)
+        ledger.upsert_distinct(_ledger_changes(ledger, batch), batch.receipt)
+        changes = ledger.read_unmerged().where(F.col("written_at") == batch.written_at)
+        if changes.where("displaced").isEmpty():
+            hours.upsert_distinct(rollup(changes, HOUR), batch.receipt)
+        else:
+            # Subtracting a huge trade would leave rounding noise behind, so its days are counted afresh.
+            days = ledger.days_of(changes)
+            hours.replace(days, rollup(ledger.read(days).where(~F.col("displaced")), HOUR), batch.receipt)
 
     apply_batches(trades.select("trade_id", *DELIVERY_ORDER, *_DETAILS), apply, progress, every)
     return hours.read()
 
 
-def _ledger_changes(ledger: KeyedTable, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that count from now on, and the counted deliveries that they displace."""
+def _ledger_changes(ledger: KeyedTable, batch: Batch) -> DataFrame:
+    """The batch's deliveries that count from now on, and the counted deliveries that they displace."""
     trade_id, delivery = F.col("trade_id"), F.struct(*DELIVERY_ORDER, *_DETAILS)
-    least, greatest = arrivals.agg(F.min(trade_id), F.max(trade_id)).first()
-    known = ledger.read_unmerged().where(trade_id.between(least, greatest))
+    arrivals, anonymous = batch.rows.where(trade_id.isNotNull()), batch.rows.where(trade_id.isNull())
     new, old = F.col("new"), F.col("old")
     outcomes = F.array(new.withField("displaced", F.lit(False)), old.withField("displaced", F.lit(True)))
-    identified = (
-        arrivals.where(trade_id.isNotNull())
-        .select(trade_id, delivery.alias("new"))
-        .unionByName(known.select(trade_id, delivery.alias("old")), allowMissingColumns=True)
+    return (
+        arrivals.select(trade_id, delivery.alias("new"))
+        .unionByName(_rivals(ledger, arrivals).select(trade_id, delivery.alias("old")), allowMissingColumns=True)
         .groupBy(trade_id)
         .agg(F.min(new).alias("new"), F.min(old).alias("old"))
         .where(new.isNotNull() & (old.isNull() | (new < old)))
         .select(trade_id, F.inline(outcomes))
         .where(F.col("tick_id").isNotNull())
+        .unionByName(anonymous.withColumn("displaced", F.lit(False)))
+        .withColumn("written_at", F.lit(batch.written_at))
     )
-    return identified.unionByName(arrivals.where(trade_id.isNull()).withColumn("displaced", F.lit(False)))
+
+
+def _rivals(ledger: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """Ledger rows among which are all those that share a trade id with one of the ``arrivals``."""
+    known, ids = ledger.read_unmerged(), arrivals.select("trade_id")
+    if ledger.is_empty():
+        return known
+    least, greatest, count = ids.agg(F.min("trade_id"), F.max("trade_id"), F.count("*")).first()
+    in_range = known.where(F.col("trade_id").between(least, greatest))
+    return in_range.join(F.broadcast(ids), "trade_id", "left_semi") if count <= MAX_BROADCAST_IDS else in_range

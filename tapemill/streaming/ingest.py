@@ -1,4 +1,4 @@
-"""Getting the feed into the topic, and the topic into an archive."""
+"""Getting the feed into the topic, and the topic into append-only tables."""
 
 from __future__ import annotations
 
@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feed.envelopes import wrap_frames
-from tapemill.feed.messages import CHANNELS, decode_messages
+from tapemill.feed.messages import CHANNELS, decode_messages, flatten_trades
 from tapemill.functions.time import utc_date
-from tapemill.streaming.runner import append_stream
+from tapemill.sources.topic import topic_sink
+from tapemill.streaming.runner import append_stream, run_stream
 
 
-def publish_frames(frames: DataFrame, topic: str, progress: str, every: str | None = None) -> DataFrame:
-    """Write each decodable socket frame to the ``topic`` folder, wrapped with its connection's tag."""
-    return append_stream(wrap_frames(frames), topic, progress, every)
+def publish_frames(frames: DataFrame, topic: str, progress: str, every: str | None = None) -> None:
+    """Write each decodable socket frame to the ``topic``, wrapped with its connection's tag."""
+    run_stream(topic_sink(wrap_frames(frames), topic), progress, every)
 
 
 def archive_topic(records: DataFrame, archive: str, progress: str, every: str | None = None) -> DataFrame:
@@ -23,3 +24,9 @@ def archive_topic(records: DataFrame, archive: str, progress: str, every: str |
         *records.columns, utc_date("appended_at").alias("archive_date"), channel.alias("channel")
     )
     return append_stream(filed, archive, progress, every, partition_by=["archive_date", "channel"])
+
+
+def land_trades(records: DataFrame, table: str, progress: str, every: str | None = None) -> DataFrame:
+    """Append the topic's trades as typed rows to folders by ``trade_date``, so that later jobs need not parse JSON."""
+    trades = flatten_trades(records).withColumn("trade_date", utc_date("event_ts"))
+    return append_stream(trades, table, progress, every, partition_by=["trade_date"])

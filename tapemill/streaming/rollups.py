@@ -7,8 +7,9 @@ batch writes only the keys that it changes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import flatten_trades, is_placeable
@@ -16,10 +17,11 @@ from tapemill.functions.time import HOUR, MINUTE
 from tapemill.functions.trades import summed_totals
 from tapemill.market.rollups import rollup
 from tapemill.operators.keyed import greatest_row
+from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
 from tapemill.store.write_logs import ROLLUP_KEY
-from tapemill.streaming.runner import Batch, apply_batches
+from tapemill.streaming.runner import Batch, apply_batches, side_by_side
 
 GRAINS = ("minute", "hour")
 
@@ -27,13 +29,25 @@ _TRADE_COLUMNS = ("symbol", "event_ts", "size", "price")
 
 SET_ASIDE = TableSpec(
     "set_aside",
-    "staged_at timestamp, msg_id bigint, element_no int, symbol string, event_ts timestamp, size int, price double",
-    ("staged_at", "msg_id", "element_no"),
+    "written_at timestamp, msg_id bigint, element_no int, symbol string, event_ts timestamp, size int, price double",
+    ("written_at", "msg_id", "element_no"),
     (greatest_row(*_TRADE_COLUMNS),),
-    dated_by="staged_at",
+    dated_by="written_at",
 )
 
 
+def run_rollups(
+    spark: SparkSession,
+    topic: str,
+    store_root: str,
+    progress: str,
+    every: str | None = None,
+    channels: Sequence[str] | None = None,
+) -> MarketStore:
+    """The system's main job: keep both rollup tables of a store current from the topic at the location ``topic``."""
+    return maintain_rollups(stream_topic(spark, topic), store_root, progress, every, channels=channels)
+
+
 def maintain_rollups(
     records: DataFrame,
     store_root: str,
@@ -54,10 +68,12 @@ def maintain_rollups(
     targets = [{"minute": (store.minutes, MINUTE), "hour": (store.hours, HOUR)}[grain] for grain in grains]
 
     def apply(batch: Batch) -> None:
-        trades = batch.rows.where(is_placeable())
-        for table, period in targets:
-            _add_to_totals(table, rollup(trades, period), batch)
-        set_aside.upsert(batch.rows.where(~is_placeable()).withColumn("staged_at", F.lit(batch.staged_at)))
+        placed, unplaced = batch.rows.where(is_placeable()), batch.rows.where(~is_placeable())
+        side_by_side(
+            store.spark,
+            *(partial(_add_to_totals, table, rollup(placed, period), batch) for table, period in targets),
+            partial(set_aside.upsert, unplaced.withColumn("written_at", F.lit(batch.written_at)), batch.receipt),
+        )
 
     trades = flatten_trades(records, channels).select("msg_id", "element_no", *_TRADE_COLUMNS)
     apply_batches(trades, apply, progress, every)
@@ -66,10 +82,10 @@ def maintain_rollups(
 
 def _add_to_totals(table: KeyedTable, increments: DataFrame, batch: Batch) -> None:
     """Write the new totals of the batch's keys. Rows from before the stream began are not carried forward."""
-    days = table.days_of(increments) if table.days() else []
+    days = [] if table.is_empty() else table.days_of(increments)
     so_far = table.read(days).where(F.col("written_at") >= batch.stream_started_at)
     totals = (
-        as_rollup_writes(increments, batch.staged_at)
+        as_rollup_writes(increments, batch.written_at)
         .withColumn("in_batch", F.lit(True))
         .unionByName(so_far, allowMissingColumns=True)
         .groupBy(*ROLLUP_KEY)
@@ -80,4 +96,4 @@ def _add_to_totals(table: KeyedTable, increments: DataFrame, batch: Batch) -> No
             F.bool_or("in_batch").alias("in_batch"),
         )
     )
-    table.upsert(totals.where("in_batch"), batch.receipt)
+    table.upsert_distinct(totals.where("in_batch"), batch.receipt)

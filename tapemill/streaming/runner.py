@@ -1,4 +1,4 @@
-"""Running streams, either straight into a folder or batch by batch into keyed tables.
+"""Running streams, either straight into a sink or batch by batch into keyed tables.
 
 Both ways rest on Spark's file sink, which commits every micro-batch exactly once. For keyed tables the sink
 stages the parsed rows of each micro-batch, and a batch function applies them. Compared with ``foreachBatch``,
@@ -8,22 +8,30 @@ one is merged, a retry sees the very same rows, and no callback port has to be o
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapemill.functions.time import EPOCH
-from tapemill.store.keyed_table import Receipt
+from tapemill.functions.time import EPOCH, HOUR
+from tapemill.store.journal import Journal
+from tapemill.store.keyed_table import KeyedTable, Receipt
 from tapemill.store.location import Location
 
 _POLL_SECONDS = 0.25
+# Spark gives all rows of a micro-batch one timestamp, and keeps it when it runs that batch again.
 _STAMP = "staged_at"
+# New batches are looked for this far behind the newest applied one, in case the clock has been set back.
+_CLOCK_TOLERANCE = HOUR
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,21 +42,31 @@ class Batch:
         rows: its rows, which are cheap to read several times.
         receipt: names the stream and the batch. A keyed table ignores a second write under the same receipt.
         stream_started_at: when the stream with this progress folder staged its first batch.
-        staged_at: when it staged this one.
+        written_at: the write time for what it stores, later than that of any batch before.
     """
 
     rows: DataFrame
     receipt: Receipt
     stream_started_at: datetime
-    staged_at: datetime
+    written_at: datetime
+
+    def claim(self, table: KeyedTable) -> None:
+        """Refuse to add to a table that another stream has filled: a replay would count everything twice."""
+        if set(table.writers()) - {self.receipt.writer}:
+            raise ValueError(f"{table.spec.name} was filled under another progress folder; use that, or a new store")
+
+
+def run_stream(sink: DataStreamWriter, progress: str, every: str | None = None) -> None:
+    """Run a stream until its input is worked off or, with a trigger interval ``every``, until it is stopped."""
+    with _running(sink, progress, every) as query:
+        query.awaitTermination()
 
 
 def append_stream(
     rows: DataFrame, path: str, progress: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Append a stream to the Parquet folder ``path``, each row exactly once, and return the folder's rows."""
-    with _running(rows, path, progress, every, partition_by) as query:
-        query.awaitTermination()
+    run_stream(_to_folder(rows, path, partition_by), progress, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,52 +75,76 @@ def apply_batches(rows: DataFrame, apply: Callable[[Batch], None], progress: str
     stamped = rows.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
     staging = _Staging(stamped, progress)
     staging.hand_over(apply)
-    with _running(stamped, staging.folder.path, f"{progress}/stream", every, [_STAMP]) as query:
-        last_seen = None
-        while not query.awaitTermination(_POLL_SECONDS):
-            if (report := query.lastProgress) and report["batchId"] != last_seen:
-                last_seen = report["batchId"]
+    with _running(_to_folder(stamped, staging.folder.path, [_STAMP]), f"{progress}/stream", every) as query:
+        ended, last_trigger = False, None
+        while not ended:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            if (report := query.lastProgress) and report["timestamp"] != last_trigger:
+                last_trigger = report["timestamp"]
                 staging.hand_over(apply)
-    staging.hand_over(apply)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables at the same time. Once all have ended, the first failure is raised."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
+def _to_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataStreamWriter:
+    sink = rows.writeStream.format("parquet").option("path", path)
+    return sink.partitionBy(*partition_by) if partition_by else sink
 
 
 @contextmanager
-def _running(
-    rows: DataFrame, path: str, progress: str, every: str | None, partition_by: Sequence[str]
-) -> Iterator[StreamingQuery]:
+def _running(sink: DataStreamWriter, progress: str, every: str | None) -> Iterator[StreamingQuery]:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = rows.writeStream.trigger(**trigger).start(
-        path, "parquet", "append", list(partition_by) or None, checkpointLocation=progress
-    )
+    query = sink.trigger(**trigger).option("checkpointLocation", progress).start()
     try:
         yield query
     finally:
         query.stop()
 
 
+@dataclass(frozen=True)
+class _Applied:
+    """How many batches of a stream are applied, the write times of the first and the last, and the recent stamps."""
+
+    count: int = 0
+    first: int = 0
+    last: int = 0
+    recent: Sequence[int] = ()
+
+    def and_then(self, stamp: int) -> _Applied:
+        last = max(stamp, self.last + 1)
+        recent = [other for other in (*self.recent, stamp) if other > last - _CLOCK_TOLERANCE]
+        return _Applied(self.count + 1, self.first or last, last, recent)
+
+
 class _Staging:
-    """The staged micro-batches of one stream, and a marker file for each that has been applied."""
+    """The staged micro-batches of one stream, and a journal of those that have been applied."""
 
     def __init__(self, stamped: DataFrame, progress: str):
         self._spark, self._schema = stamped.sparkSession, stamped.schema
         self.folder = Location(self._spark, progress) / "staged"
-        self._markers = Location(self._spark, progress) / "applied"
-        self._applied = [int(name) for name in self._markers.names() if name.isdigit()]
+        self._journal = Journal(Location(self._spark, progress) / "applied")
 
     def hand_over(self, apply: Callable[[Batch], None]) -> None:
-        """Apply the committed batches that have no marker yet."""
+        """Apply the committed batches that are not in the journal yet."""
         if not self.folder.exists():
             return
+        applied, stamp = _Applied(**self._journal.latest() or {}), F.col(_STAMP)
         # The reader goes by the sink's commit log, so it never sees the files of a failed or running batch.
         staged = self._spark.read.schema(self._schema).parquet(self.folder.path)
-        stamps = {int(re.findall(rf"/{_STAMP}=(\d+)/", path)[-1]) for path in staged.inputFiles()}
-        for stamp in sorted(stamps.difference(self._applied)):
-            first = self._applied[0] if self._applied else stamp
-            receipt = Receipt(f"stream {first}", len(self._applied))
-            apply(Batch(staged.where(F.col(_STAMP) == stamp).drop(_STAMP), receipt, _moment(first), _moment(stamp)))
-            (self._markers / str(stamp)).publish_text("")
-            self._applied.append(stamp)
+        waiting = staged.where((stamp > applied.last - _CLOCK_TOLERANCE) & ~stamp.isin(*applied.recent))
+        for due in sorted(row[_STAMP] for row in waiting.select(stamp).distinct().collect()):
+            applied = applied.and_then(due)
+            rows, receipt = staged.where(stamp == due).drop(_STAMP), Receipt(f"stream {applied.first}", applied.count)
+            apply(Batch(rows, receipt, _moment(applied.first), _moment(applied.last)))
+            self._journal.publish(applied.count, asdict(applied))
+            _log.info("applied batch %d of %s", applied.count, self.folder.path)
 
 
-def _moment(stamp: int) -> datetime:
-    return EPOCH + timedelta(microseconds=stamp)
+def _moment(micros: int) -> datetime:
+    return EPOCH + timedelta(microseconds=micros)
