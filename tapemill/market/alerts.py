@@ -31,7 +31,7 @@ from tapemill.operators.tasks import ship_with_tasks
 _GROUP = ["symbol", "day", BLOCK]
 _GROUP_SCHEMA = f"symbol string, day bigint, {BLOCK} bigint"
 _OUTCOME_SCHEMA = f"{_GROUP_SCHEMA}, records array<double>, exits array<double>"
-_ALERT_SCHEMA = "tick_id bigint, symbol string, event_ts timestamp, price double, anchor_price double"
+_ALERT_SCHEMA = "tick_id bigint, symbol string, event_ts bigint, price double, anchor_price double"
 _IN_ORDER = [(name, "ascending") for name in TRADE_ORDER]
 
 ship_with_tasks(__name__)
@@ -44,7 +44,8 @@ def move_alerts(trades: DataFrame, move: float = 0.01, blocks: Blocks | None = N
     blocks = blocks or Blocks.fit(trades.select(*TRADE_ORDER), trades.sparkSession.sparkContext.defaultParallelism)
     by_block = (
         blocks.assign(trades, TRADE_ORDER)
-        .withColumn("day", period_index("event_ts", DAY))
+        # Times pass through Arrow as numbers, because its timestamps would take on the session's zone.
+        .withColumns({"day": period_index("event_ts", DAY), "event_ts": F.unix_micros("event_ts")})
         .select(*_GROUP, *TRADE_ORDER, "price")
         .groupBy(*_GROUP)
     )
@@ -58,7 +59,7 @@ def move_alerts(trades: DataFrame, move: float = 0.01, blocks: Blocks | None = N
         lambda block, start: band.alerts(block, start["anchor"][0].as_py()), _ALERT_SCHEMA
     )
     direction = F.when(F.col("price") >= F.col("anchor_price") * band.up, "up").otherwise("down")
-    return alerts.withColumn("direction", direction)
+    return alerts.withColumns({"event_ts": F.timestamp_micros("event_ts"), "direction": direction})
 
 
 @dataclass(frozen=True)

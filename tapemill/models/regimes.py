@@ -27,7 +27,8 @@ def hour_profiles(trades: DataFrame) -> DataFrame:
 def assign_regimes(trades: DataFrame, regimes: int = 4, seed: int = 0) -> DataFrame:
     """Each `hour_profiles` row with its ``regime``: its k-means cluster over the standardised features."""
     profiles = materialize(hour_profiles(trades))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if len(profiles.select(*FEATURES).distinct().head(2)) < 2:
         return profiles.withColumn("regime", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

@@ -76,10 +76,10 @@ def overall_total(value: Column) -> Scan:
     )
 
 
-def running_max(value: Column, include_current: bool = True) -> Scan:
+def running_max(value: Column) -> Scan:
     """The greatest value so far."""
     return Scan(
-        inside=lambda window: F.max(value).over(_so_far(window) if include_current else _before(window)),
+        inside=lambda window: F.max(value).over(_so_far(window)),
         summary=lambda _: F.max(value),
         across=lambda peaks, window: F.max(peaks).over(_before(window)),
         combine=F.greatest,

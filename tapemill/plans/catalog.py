@@ -19,6 +19,11 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def summary_of(name: str) -> str:
+    """The first line of a plan's description."""
+    return inspect.getdoc(PLANS[name]).splitlines()[0]
+
+
 def sql_of(name: str) -> str | None:
     """The SQL statement of a plan's result under its default parameters, if it has one."""
     return getattr(inspect.getmodule(PLANS[name]), f"{name.upper()}_SQL", None)

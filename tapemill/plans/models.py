@@ -13,22 +13,37 @@ from tapemill.sources.tables import read_table
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, train_before: datetime = CUTOFF) -> DataFrame:
-    """Forecasts of each symbol's log volume one hour ahead, for the hours that were not trained on."""
+    """Forecast each symbol's volume one hour ahead.
+
+    The model learns from the hours before ``train_before``. Each later hour gets its ``predicted`` log volume, beside
+    the ``actual`` one and that of the hour before, which is the forecast to beat.
+    """
     return forecast.forecast_volume(hour_table(spark, data_dir), train_before)
 
 
 def trade_side_model(spark: SparkSession, data_dir: str, train_before: datetime = CUTOFF) -> DataFrame:
-    """The likely side of each trade that was not trained on, for filling in missing or garbled sides."""
+    """Guess each trade's side from prices and timing, for filling in missing or garbled sides.
+
+    The model learns from the trades before ``train_before``. Each later trade gets a prediction that never looks at a
+    later side, so ``known_side`` measures its accuracy.
+    """
     return sides.predict_sides(archived_prices(spark, data_dir), train_before)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading hours of all symbols, clustered into four regimes."""
+    """Sort the trading hours of all symbols into four regimes, by activity, volume and price range.
+
+    One row per symbol and hour. The regimes are learned clusters, so their numbers carry no order.
+    """
     return regimes.assign_regimes(archived_prices(spark, data_dir))
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, how far net buying moves its price within a minute."""
+    """For each symbol, how far net buying moves its price within a minute.
+
+    ``slope`` is the log price change per net bought contract, and so a measure of how thin the market is. A symbol
+    needs ten minutes with two or more trades each.
+    """
     return impact.fit_price_impact(archived_prices(spark, data_dir))
 
 
@@ -50,6 +65,10 @@ HAVING count(*) >= 10 AND min(x) < max(x)
 
 
 def unusual_trading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for every symbol and minute that says how much it looks like manipulation or a feed fault."""
+    """Score every symbol and minute by how unlike the symbol's normal trading and order book it is.
+
+    ``leading_signal`` names what stands out most. For a high score, ``suspicion`` says whether that points to
+    manipulation or to a fault of the feed.
+    """
     ticks, deltas = (read_table(spark, data_dir, name) for name in ("trade_ticks", "book_deltas"))
     return anomalies.unusual_minutes(ticks, deltas)

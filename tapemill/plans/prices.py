@@ -10,7 +10,10 @@ from tapemill.plans.common_sql import PRICED_TRADES
 
 
 def price_outliers(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
-    """The trades priced far from the median of their symbol and hour."""
+    """The trades priced more than ``tolerance`` away from the median of their symbol and hour.
+
+    They would distort volumes and candles. The median is exact, and hours with fewer than five trades are not judged.
+    """
     return prices.outliers(archived_prices(spark, data_dir), tolerance)
 
 
@@ -24,7 +27,10 @@ QUALIFY count(*) OVER same_hour >= 5 AND abs(deviation) > 0.05
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's hourly volatility from trade-to-trade price changes."""
+    """How restless each symbol's price was in each hour.
+
+    Volatility is the root of the summed squares of the log returns from trade to trade. It is not annualised.
+    """
     return prices.hourly_volatility(archived_prices(spark, data_dir))
 
 
@@ -41,7 +47,10 @@ GROUP BY ALL
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's deepest fall from an earlier price peak."""
+    """Each symbol's deepest fall from an earlier peak, over its whole history, as a measure of risk.
+
+    One row per symbol, with the peak and the trough. Stray prices are not removed; `price_outliers` finds them.
+    """
     return prices.deepest_falls(archived_prices(spark, data_dir))
 
 
@@ -55,12 +64,19 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY 1 - price / peak DESC, e
 
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's minute closes with a fast and a slow exponential moving average."""
+    """Each symbol's minute closes with a fast and a slow exponential moving average, to show its trend.
+
+    The averages span 12 and 26 steps and start at the first close. A minute without trades is no step.
+    """
     return prices.smoothed_closes(archived_prices(spark, data_dir))
 
 
 def price_move_alerts(spark: SparkSession, data_dir: str, move: float = 0.01) -> DataFrame:
-    """The trades at which a symbol's price has moved by a given share since the day's previous alert."""
+    """The trades at which a price has moved by the share ``move`` since the previous alert.
+
+    Each symbol and day starts from its first price. An alert's price is the anchor for the next, so a jump of any
+    size is one alert.
+    """
     return alerts.move_alerts(archived_prices(spark, data_dir), move)
 
 
@@ -83,7 +99,11 @@ correlations AS (
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of hourly returns between symbols."""
+    """How closely the hourly returns of every two symbols follow each other.
+
+    One row per pair that has returns in five or more of the same hours. The correlation is null if either is
+    constant.
+    """
     return symbols.return_correlations(archived_prices(spark, data_dir))
 
 
@@ -91,7 +111,11 @@ RETURN_CORRELATION_SQL = f"WITH {PRICED_TRADES}, {_CORRELATIONS} SELECT * FROM c
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of symbols whose prices move together, directly or through other symbols."""
+    """The groups of symbols whose prices move together, and so carry the same risk.
+
+    Two symbols are linked by a correlation of 0.7 or more over at least twelve shared hours, and a group is all that
+    links connect. One row per symbol; a group is named by its least member.
+    """
     return symbols.moving_together(archived_prices(spark, data_dir))
 
 

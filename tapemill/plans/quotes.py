@@ -17,7 +17,11 @@ from tapemill.store.write_logs import quote_table
 
 
 def quotes_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buy paired with every sell of the same symbol and instant; trades without a partner stay."""
+    """Each buy in the topic paired with each sell of the same symbol and instant.
+
+    A trade without a partner stays, with the other price null. An instant with m buys and n sells gives m times n
+    rows; `quotes_pivot` gives one.
+    """
     return quotes.paired_prices(topic_trades(topic_records(spark, data_dir)))
 
 
@@ -31,7 +35,10 @@ USING (symbol, quote_ts)
 
 
 def quotes_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quote per symbol and instant of the topic, with each side's highest price."""
+    """One quote per symbol and instant of the topic, with each side's highest price.
+
+    This is the batch form of `stream_quote_table`, at full precision.
+    """
     return quotes.highest_quotes(topic_trades(topic_records(spark, data_dir)))
 
 
@@ -46,7 +53,10 @@ GROUP BY ALL
 
 
 def quote_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote table with each side's last known price carried forward."""
+    """The quote table with each missing side filled from the last quote that had it.
+
+    ``buy_ts`` and ``sell_ts`` say where each price comes from, so that a reader can judge how stale it is.
+    """
     writes = read_table(spark, data_dir, "quote_writes")
     return quotes.forward_fill(quote_table(writes), Blocks.fit(writes.select("quote_ts")))
 
@@ -71,7 +81,11 @@ two_sided AS (
 
 
 def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade with the quote in force at its time, and its distance from the mid price."""
+    """Every trade with the two-sided quote in force at its time, to measure what trading costs.
+
+    ``effective_spread`` is twice the trade's distance from the mid price. A trade before its symbol's first quote has
+    nulls.
+    """
     ticks, writes = (read_table(spark, data_dir, name) for name in ("trade_ticks", "quote_writes"))
     blocks = timeline_blocks(ticks, "event_ts", "tick_id", writes, "quote_ts")
     return quotes.effective_spreads(archived_prices(spark, data_dir), quote_table(writes), blocks)
@@ -86,7 +100,11 @@ ASOF LEFT JOIN two_sided q ON q.symbol = t.symbol AND quote_ts <= event_ts
 
 
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's hourly mean spread, weighted by how long each quote stood."""
+    """Each symbol's mean gap between sell and buy price per hour, as a measure of its liquidity.
+
+    A two-sided quote weighs by how long it stood, an hour at most, so a flurry of quotes does not dominate.
+    ``covered_us`` is the part of the hour that had a quote.
+    """
     writes = read_table(spark, data_dir, "quote_writes")
     return quotes.hourly_spreads(quote_table(writes), Blocks.fit(writes.select("quote_ts")))
 
@@ -126,7 +144,10 @@ live AS (
 
 
 def book_depth_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, depth: int = 25) -> DataFrame:
-    """Each symbol's order book as it stood at a given moment, some prices deep on either side."""
+    """Each symbol's order book as it stood at ``as_of``, ``depth`` prices deep on either side.
+
+    Levels of the same price are added up, and ``cumulative_size`` is what an order could fill down to that price.
+    """
     return book.depth_at(read_table(spark, data_dir, "book_deltas"), as_of, depth)
 
 
@@ -147,7 +168,11 @@ QUALIFY depth <= 25
 
 
 def book_best_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best buy and sell price and the resting sizes for every minute in which a book changed."""
+    """The best buy and sell price in the order book, at the end of every minute in which it changed.
+
+    Unlike the quote table, which is made from trades, these are prices on offer. The sizes are those of the whole
+    side.
+    """
     return book.best_prices_by_minute(read_table(spark, data_dir, "book_deltas"))
 
 

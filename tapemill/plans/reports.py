@@ -19,7 +19,10 @@ from tapemill.store.write_logs import newest_quotes
 def trades_last_n_minutes(
     spark: SparkSession, data_dir: str, symbol: str = "ZORVIUSD", n: int = 25, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """One symbol's number of trades in the last N whole minutes."""
+    """How often one symbol traded in the last ``n`` whole minutes.
+
+    Always one row. The running minute is still incomplete and is left out; an unknown symbol gives 0.
+    """
     return recent.trade_count(minute_table(spark, data_dir), symbol, n, as_of)
 
 
@@ -34,7 +37,11 @@ WHERE symbol = 'ZORVIUSD' AND bucket_ts BETWEEN '2025-03-12 04:09:00Z' AND '2025
 def trades_last_n_minutes_all(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = (0, 1, 25, 60, 720), as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Recent trade count and volume of all symbols, for several look-back lengths at once."""
+    """Every symbol's recent trades and volume, over several look-back lengths in one pass.
+
+    One row per symbol in the minute table and length, so that a dashboard need not ask symbol by symbol. The running
+    minute is left out, and a quiet symbol gives zeros.
+    """
     return recent.lookback_totals(minute_table(spark, data_dir), lengths, as_of)
 
 
@@ -53,7 +60,11 @@ GROUP BY ALL
 
 
 def top_n_volume(spark: SparkSession, data_dir: str, n: int = 4, as_of: datetime = AS_OF) -> DataFrame:
-    """The top N symbols of each watchlist by volume in the last hour."""
+    """The symbols of each watchlist that moved the most volume in the last hour.
+
+    At most four rows per list, however large ``n`` is. The hour includes the running minute. A watched symbol without
+    trades has volume 0, ties go by symbol, and volumes are rounded to cents after ranking.
+    """
     return recent.top_volume(minute_table(spark, data_dir), read_table(spark, data_dir, "watchlists"), n, as_of)
 
 
@@ -74,12 +85,19 @@ QUALIFY rank <= 4
 
 
 def top_n_volume_json(spark: SparkSession, data_dir: str, n: int = 3, as_of: datetime = AS_OF) -> DataFrame:
-    """The top-volume answer of each watchlist as one nested JSON document."""
+    """Each watchlist's top-volume ranking as the JSON document that clients receive.
+
+    One row per list. ``answer`` has the members ``top1``, ``top2`` and so on, and can be served as it is.
+    """
     return recent.as_documents(top_n_volume(spark, data_dir, n, as_of))
 
 
 def current_price(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
-    """The newest quote of every symbol, or of one."""
+    """The newest quote of every symbol, or of one.
+
+    Newest goes by the quote's own time, not by when it was written. A side that this quote lacks stays null;
+    `quote_forward_fill` is the job that fills such gaps.
+    """
     quotes = newest_quotes(read_table(spark, data_dir, "quote_writes"))
     return quotes if symbol is None else quotes.where(F.col("symbol") == symbol)
 
@@ -93,7 +111,11 @@ _SIX_HOURS = "bucket_ts >= '2025-03-11 22:00:00Z' AND bucket_ts < '2025-03-12 04
 
 
 def trades_6h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each symbol's number of trades in each of the last six whole hours."""
+    """Each symbol's number of trades, hour by hour, over the last six whole hours.
+
+    The running hour is left out and a quiet hour has no row. ``as_of`` only picks the hours: each shows its last
+    write, even one made later.
+    """
     return hourly.trades_by_hour(hour_table(spark, data_dir), as_of)
 
 
@@ -104,7 +126,10 @@ SELECT symbol, bucket_ts AS hour_start, total_trades FROM hour_table WHERE {_SIX
 
 
 def volume_6h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each symbol's volume in each of the last six whole hours."""
+    """Each symbol's volume, hour by hour, over the last six whole hours.
+
+    Volume is the sum of size times price. The rows are the same as those of `trades_6h`.
+    """
     return hourly.volume_by_hour(hour_table(spark, data_dir), as_of)
 
 
@@ -115,7 +140,10 @@ SELECT symbol, bucket_ts AS hour_start, trades_volume FROM hour_table WHERE {_SI
 
 
 def volume_6h_total(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each symbol's total volume over the last six whole hours."""
+    """Each symbol's volume over the last six whole hours, as one figure.
+
+    This is `volume_6h` added up, for comparing symbols. A symbol that did not trade has no row.
+    """
     return hourly.volume_by_symbol(hour_table(spark, data_dir), as_of)
 
 
@@ -126,7 +154,10 @@ SELECT symbol, sum(trades_volume) AS trades_volume FROM hour_table WHERE {_SIX_H
 
 
 def total_12h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The whole market's trades and volume in each of the last twelve whole hours."""
+    """Trades and volume of the whole market, hour by hour, over the last twelve whole hours.
+
+    All symbols count, watched or not. The running hour is left out and a quiet hour has no row.
+    """
     return hourly.market_totals(hour_table(spark, data_dir), as_of)
 
 
@@ -140,7 +171,11 @@ GROUP BY ALL
 
 
 def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each symbol's six-hour and twelve-hour totals for every hour of history, ready to serve."""
+    """Store what every symbol's six-hour and twelve-hour totals were at each hour of history.
+
+    A service can then answer for any past hour with one lookup. There is a row wherever the twelve hours before
+    ``report_hour`` have trades, so the table reaches twelve hours past the data.
+    """
     totals = hourly.totals_at_every_hour(hour_table(spark, data_dir))
     in_lookup_order = totals.sortWithinPartitions("report_hour", "symbol")
     return write_table(in_lookup_order, f"{output_folder(spark, out_dir)}/report_history")

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.operators.joins import timeline_blocks
-from tapemill.plans.common import minute_table
-from tapemill.plans.common_sql import MINUTE_TABLE, QUOTE_TABLE
-from tapemill.reports.requests import answer_prices, answer_top_volumes, answer_trade_counts, resolve_routes
+from tapemill.plans.common import hour_table, minute_table
+from tapemill.plans.common_sql import HOUR_TABLE, MINUTE_TABLE, QUOTE_TABLE
+from tapemill.reports.requests import (
+    answer_market_totals,
+    answer_prices,
+    answer_symbol_hours,
+    answer_top_volumes,
+    answer_trade_counts,
+)
+from tapemill.reports.routes import resolve_routes
 from tapemill.sources.tables import read_table
 from tapemill.store.write_logs import quote_table
 
@@ -32,7 +39,10 @@ calls AS (
 
 
 def request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report and the parameters of every logged request."""
+    """Which report each logged request asked for, and with which parameters.
+
+    One row per request. Paths must match exactly, so rows with the route ``unknown`` are the bad calls.
+    """
     return resolve_routes(read_table(spark, data_dir, "api_requests"))
 
 
@@ -40,7 +50,11 @@ REQUEST_ROUTING_SQL = f"WITH {_CALLS} SELECT request_id, route, symbol, n FROM c
 
 
 def request_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged last-N-minutes request."""
+    """Answer all logged trade-count requests in one job, each for its own symbol, length and time.
+
+    One row per request, for checking a service's answers or replaying its traffic. The cost of a request does not
+    depend on how many minutes it asks for.
+    """
     return answer_trade_counts(read_table(spark, data_dir, "api_requests"), minute_table(spark, data_dir))
 
 
@@ -56,7 +70,10 @@ GROUP BY ALL
 
 
 def request_top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged top-volume request, each for the hour before its own time."""
+    """Answer all logged top-volume requests in one job, each for the hour before its own time.
+
+    Up to four rows per request, ranking the default watchlist as `top_n_volume` does.
+    """
     requests, watchlists = (read_table(spark, data_dir, name) for name in ("api_requests", "watchlists"))
     return answer_top_volumes(requests, minute_table(spark, data_dir), watchlists)
 
@@ -79,7 +96,10 @@ QUALIFY rank <= least(n, 4)
 
 
 def request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged price request: the quote that was newest at its time."""
+    """Answer all logged price requests in one job, each with the quote that was newest at its time.
+
+    One row per request. A symbol that had no quote yet gives ``status`` 404 and null prices.
+    """
     requests, writes = (read_table(spark, data_dir, name) for name in ("api_requests", "quote_writes"))
     blocks = timeline_blocks(requests, "requested_at", "request_id", writes, "quote_ts")
     return answer_prices(requests, quote_table(writes), blocks)
@@ -91,3 +111,43 @@ SELECT request_id, c.symbol, if(quote_ts IS NULL, 404, 200) AS status, quote_ts,
 FROM (SELECT * FROM calls WHERE route = 'price') c
 ASOF LEFT JOIN quote_table q ON q.symbol = c.symbol AND quote_ts <= requested_at
 """
+
+
+def request_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all logged twelve-hour requests in one job, each for the hours before its own time.
+
+    Up to twelve rows per request, as `total_12h` would give them.
+    """
+    return answer_market_totals(read_table(spark, data_dir, "api_requests"), hour_table(spark, data_dir))
+
+
+REQUEST_MARKET_TOTALS_SQL = f"""
+WITH {_CALLS}, {HOUR_TABLE}
+SELECT request_id, bucket_ts AS hour_start, sum(total_trades)::BIGINT AS total_trades,
+       sum(trades_volume) AS trades_volume
+FROM (SELECT *, date_trunc('hour', requested_at) AS report_hour FROM calls WHERE route = 'total_12h')
+JOIN hour_table ON bucket_ts >= report_hour - INTERVAL 12 HOUR AND bucket_ts < report_hour
+GROUP BY ALL
+"""
+
+
+def request_symbol_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the logged six-hour requests for trades and for volume, once per hour in which there were any.
+
+    All requests of an hour get the same answer, so each row says how many of them it serves.
+    """
+    return answer_symbol_hours(read_table(spark, data_dir, "api_requests"), hour_table(spark, data_dir))
+
+
+REQUEST_SYMBOL_HOURS_SQL = f"""
+WITH {_CALLS}, {HOUR_TABLE},
+asked AS (
+    SELECT date_trunc('hour', requested_at) AS report_hour, count(*) FILTER (route = 'trades_6h') AS trade_requests,
+           count(*) FILTER (route = 'volume_6h') AS volume_requests
+    FROM calls
+    WHERE route IN ('trades_6h', 'volume_6h')
+    GROUP BY ALL
+)
+SELECT asked.*, symbol, bucket_ts AS hour_start, total_trades, trades_volume
+FROM asked JOIN hour_table ON bucket_ts >= report_hour - INTERVAL 6 HOUR AND bucket_ts < report_hour
+"""

@@ -20,7 +20,10 @@ from tapemill.plans.common_sql import (
 
 
 def rollup_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's trades per symbol and minute in one batch: what the streamed minute table must equal."""
+    """The topic's trades and volume per symbol and minute, in one batch.
+
+    This is what the streamed minute table must equal, and the cheapest way to get it for a topic at rest.
+    """
     return rollups.rollup(topic_trades(topic_records(spark, data_dir)), MINUTE)
 
 
@@ -28,7 +31,10 @@ ROLLUP_MINUTE_SQL = f"WITH {TOPIC_TRADES} {MINUTE_ROLLUP}"
 
 
 def rollup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's trades per symbol and hour in one batch: what the streamed hour table must equal."""
+    """The topic's trades and volume per symbol and hour, in one batch.
+
+    This is what the streamed hour table must equal.
+    """
     return rollups.rollup(topic_trades(topic_records(spark, data_dir)), HOUR)
 
 
@@ -36,7 +42,10 @@ ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
 
 
 def rollup_trade_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals of real trades, beside those of the order-book and liquidation inserts that inflate them."""
+    """Hourly totals of real trades, beside those of the order-book and liquidation inserts.
+
+    The standard rollups count both, so the ``other`` columns are the amount by which they overstate trading.
+    """
     return rollups.rollup_by_channel(topic_trades(topic_records(spark, data_dir)))
 
 
@@ -53,7 +62,10 @@ GROUP BY ALL
 
 
 def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close and volume-weighted average price per symbol and minute."""
+    """Open, high, low, close and volume-weighted average price per symbol and minute, for price charts.
+
+    Only trades of positive size and price count. Those of the same instant are ordered by their tick number.
+    """
     return rollups.candles(archived_prices(spark, data_dir))
 
 
@@ -68,7 +80,11 @@ GROUP BY ALL
 
 
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buying against selling per symbol and minute, with the running total of the difference."""
+    """Bought against sold size per symbol and minute, to show which side is pressing.
+
+    ``running_net`` adds the differences up over the symbol's whole history. Missing or garbled sides are kept apart
+    as ``other_size``.
+    """
     return rollups.buying_pressure(archived_trades(spark, data_dir))
 
 
@@ -89,7 +105,10 @@ FROM sizes
 
 
 def rolling_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute table as gap-free series with trailing one-hour totals, for charts."""
+    """The minute table as series without gaps, with trailing one-hour totals, for charts.
+
+    A symbol gets all 1,440 minutes of each day on which it traded. The trailing hour reaches back across midnight.
+    """
     return rollups.dense_minutes(minute_table(spark, data_dir))
 
 
@@ -114,7 +133,10 @@ WINDOW last_hour AS (PARTITION BY symbol ORDER BY epoch(minute_ts) RANGE 59 * 60
 
 
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes in which a symbol trades far more often than in the hour before."""
+    """The minutes in which a symbol suddenly trades far more often than it did.
+
+    A spike has at least 20 trades, and more than five times the mean per minute of the hour before.
+    """
     return rollups.spikes(minute_table(spark, data_dir))
 
 
@@ -134,7 +156,10 @@ WHERE total_trades >= 20 AND total_trades * 12 > prior_trades
 
 
 def hourly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols ranked by volume in every hour, with their market share and their rank an hour earlier."""
+    """All symbols ranked by volume in every hour, to see who is rising and falling.
+
+    Each row has the symbol's share of that hour's market, and its rank an hour earlier if it traded then.
+    """
     return rollups.leaderboard(hour_table(spark, data_dir))
 
 

@@ -30,7 +30,10 @@ STARTING_QUOTES = (
 def store_setup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, quotes: Sequence[Quote] = STARTING_QUOTES
 ) -> DataFrame:
-    """Create the store's three tables if absent, load the quote log and enter the starting quotes."""
+    """Create the store's three tables where absent, load the quote log and enter the starting quotes.
+
+    Existing tables stay in place, so it is safe to run again. Returns the whole quote table.
+    """
     store = MarketStore(spark, output_folder(spark, out_dir))
     store.load_quote_log(read_table(spark, data_dir, "quote_writes"))
     store.enter_quotes(quotes)
@@ -53,7 +56,11 @@ SELECT * FROM entered
 def upsert_latest_wins(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Apply the log of minute writes to the keyed minute table in batches, and compact it."""
+    """Rebuild the keyed minute table from its write log, batch by batch, and compact it.
+
+    Each key ends with its last write, by write time and then id, whatever the order of the batches. That write stands
+    even if its totals are lower or null.
+    """
     minutes = KeyedTable(spark, output_folder(spark, out_dir), MINUTES)
     loads.apply_write_log(minutes, read_table(spark, data_dir, "minute_writes"), batches)
     return minutes.read()
@@ -63,7 +70,10 @@ UPSERT_LATEST_WINS_SQL = f"WITH {MINUTE_TABLE} SELECT * FROM last_minute_writes"
 
 
 def rollup_hour_from_minute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a minute table from the trade archive, then an hour table from the stored minutes."""
+    """Rebuild both rollup tables from the trade archive, reading the archive only once.
+
+    The minute table is stored first and the hour table is added up from it. Returns the hours.
+    """
     store = MarketStore(spark, output_folder(spark, out_dir))
     return loads.rebuild_rollups(store, archived_trades(spark, data_dir))
 
@@ -78,7 +88,11 @@ GROUP BY ALL
 
 
 def rollup_backfill_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair the stored minute table with minutes recomputed from the trade archive."""
+    """Repair the stored minute table with minutes recomputed from the trade archive.
+
+    Recomputed totals replace stored ones and are never added to them, so the repair can be repeated. ``outcome`` says
+    whether a row was ``replaced``, ``inserted`` or ``kept``.
+    """
     minutes = KeyedTable(spark, output_folder(spark, out_dir), MINUTES)
     loads.restore_from_log(minutes, read_table(spark, data_dir, "minute_writes"))
     return loads.backfill_minutes(minutes, archived_trades(spark, data_dir))
@@ -95,7 +109,11 @@ FROM minute_table m FULL JOIN recomputed r USING (symbol, bucket_ts)
 
 
 def rollup_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep an hour table current through daily loads, in which late trades amend earlier hours."""
+    """Keep an hour table current by adding one arrival day of the trade archive at a time.
+
+    Late trades amend hours that earlier loads stored. Loads that are done are recorded and skipped; each row says how
+    many ``loads`` added to it, and which was the last.
+    """
     hours = KeyedTable(spark, output_folder(spark, out_dir), loads.LOADED_HOURS)
     loads.load_new_days(hours, archived_trades(spark, data_dir))
     return hours.read()
@@ -114,7 +132,10 @@ GROUP BY ALL
 def minute_table_retention(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Fold the stored minutes of the days before the cut-off's into daily rows, and expire them."""
+    """Bound the minute table by folding the days before the cut-off into one row per symbol and day.
+
+    No count or volume is lost. Returns all that is stored afterwards, with ``grain`` ``day`` or ``minute``.
+    """
     store = MarketStore(spark, output_folder(spark, out_dir))
     loads.restore_from_log(store.minutes, read_table(spark, data_dir, "minute_writes"))
     retention.fold_minutes_before(store, utc_moment(cutoff).date())
@@ -132,7 +153,10 @@ SELECT 'minute', * FROM minute_table WHERE bucket_ts >= '2025-03-12 00:00:00Z'
 
 
 def rollup_preview(spark: SparkSession, data_dir: str, rows: int = 15) -> DataFrame:
-    """The first rows of the minute table and of the hour table, as a quick check of the store."""
+    """The first rows of the minute table and of the hour table, as a quick look at the store.
+
+    Rows come in key order and exactly as stored, so null measures stay null.
+    """
     tables = {grain: last_writes(read_table(spark, data_dir, f"{grain}_writes")) for grain in ("minute", "hour")}
     return audits.preview(tables, rows)
 
@@ -147,7 +171,10 @@ QUALIFY row_no <= 15
 
 
 def rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which the minute table and the hour table disagree."""
+    """The hours in which the minute table and the hour table disagree, as they do after a lost write.
+
+    One row per symbol and hour, with both tables' figures and the first ``problem`` that applies.
+    """
     return audits.reconcile(minute_table(spark, data_dir), hour_table(spark, data_dir))
 
 
@@ -176,7 +203,11 @@ WHERE problem IS NOT NULL
 
 
 def minute_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every row of the minute table, with the time for which it stood."""
+    """Every version that each row of the minute table went through, from its write log.
+
+    Filtering on ``valid_from`` and ``valid_to`` gives the table as it stood at any moment. ``went_down`` marks a
+    count that fell, which is the trace of a replay.
+    """
     return audits.version_history(read_table(spark, data_dir, "minute_writes"))
 
 

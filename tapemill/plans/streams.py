@@ -52,7 +52,11 @@ def _trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the socket frames into a topic folder, wrapping each decodable one with its connection's tag."""
+    """Stream the socket frames into a topic folder, each wrapped with the tag of its connection.
+
+    One row per frame whose body is exactly one JSON value. Other frames are dropped without stopping the job;
+    `connection_sessions` counts them.
+    """
     topic, progress = _locations(spark, out_dir, "frames", "topic")
     ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, progress)
     records = spark.read.schema(WRAPPED_FRAME_SCHEMA).parquet(topic)
@@ -61,7 +65,10 @@ def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def stream_trades_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the topic from its earliest record into a table of typed trade rows, in folders by day."""
+    """Stream the topic, from its earliest record, into a table of typed trade rows in folders by day.
+
+    It is the continuous form of `trades_flat`: later jobs can read trades without parsing JSON again.
+    """
     records = stream_table(spark, data_dir, "topic_messages")
     return ingest.land_trades(records, *_locations(spark, out_dir, "trades", "streamed_trades"))
 
@@ -70,7 +77,11 @@ STREAM_TRADES_SOURCE_SQL = f"SELECT *, event_ts::DATE AS trade_date FROM ({TRADE
 
 
 def stream_rollup_minute(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the minute table current from the topic."""
+    """Keep the table of trades and volume per symbol and minute current from the topic.
+
+    A trade counts in the minute of its own timestamp, however late it arrives. Inserts on the order-book and
+    liquidation channels count as trades too; `rollup_trade_channel` shows by how much.
+    """
     records = stream_table(spark, data_dir, "topic_messages")
     store = maintain_rollups(records, *_locations(spark, out_dir, "minutes"), grains=["minute"])
     return as_totals(store.minutes.read())
@@ -80,7 +91,10 @@ STREAM_ROLLUP_MINUTE_SQL = f"WITH {TOPIC_TRADES} {MINUTE_ROLLUP}"
 
 
 def stream_rollup_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the hour table current from the topic."""
+    """Keep the table of trades and volume per symbol and hour current from the topic.
+
+    It counts the same trades as `stream_rollup_minute`, and feeds the six-hour and twelve-hour reports.
+    """
     records = stream_table(spark, data_dir, "topic_messages")
     store = maintain_rollups(records, *_locations(spark, out_dir, "hours"), grains=["hour"])
     return as_totals(store.hours.read())
@@ -90,7 +104,11 @@ STREAM_ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
 
 
 def stream_rollups_restart(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
-    """Keep both rollup tables current from one topic, stopping and resuming in mid-stream."""
+    """Keep both rollup tables current from one topic, with the job stopped and started again on the way.
+
+    The topic is released in at least ``legs`` parts, and each is worked off by a fresh start of the main job from its
+    saved progress. Returns both tables, told apart by ``grain``; they equal those of an unbroken run.
+    """
     store_root, progress = _locations(spark, None, "rollups")
     for topic in replay(spark, data_dir, "topic_messages", legs):
         store = run_rollups(spark, topic, store_root, progress)
@@ -105,7 +123,11 @@ SELECT 'minute' AS grain, * FROM ({MINUTE_ROLLUP}) UNION ALL SELECT 'hour', * FR
 
 
 def topic_replay_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the whole topic, without saved progress, over an hour table that already holds rows."""
+    """Recover from lost progress by replaying the whole topic over an hour table that already holds rows.
+
+    Hours that the topic has trades for get its totals instead of their old ones, and are marked ``replayed``. All
+    other hours stay, so a second replay changes nothing.
+    """
     store_root, _ = _locations(spark, out_dir, "replay")
     KeyedTable(spark, store_root, HOURS).upsert(as_rollup_writes(hour_table(spark, data_dir), EPOCH))
     records = stream_table(spark, data_dir, "topic_messages")
@@ -124,7 +146,10 @@ SELECT *, false FROM hour_table ANTI JOIN from_topic USING (symbol, bucket_ts)
 def frames_to_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The whole system: socket frames to topic, topic to stored rollups, and these to the twelve-hour report."""
+    """The whole system: socket frames to topic, topic to stored rollups, and these to the twelve-hour report.
+
+    Each step reads only what the step before has stored, which makes this a check of an installation from end to end.
+    """
     topic, frame_progress = _locations(spark, out_dir, "frames", "topic")
     ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, frame_progress)
     store = maintain_rollups(stream_topic(spark, topic), *_locations(spark, out_dir, "rollups"))
@@ -141,7 +166,11 @@ GROUP BY ALL
 
 
 def stream_topic_archive(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
-    """Land every topic record exactly once in folders by day and channel, stopping and resuming on the way."""
+    """Land every topic record exactly once in folders by day and channel, with a restart on the way.
+
+    Payloads are kept byte for byte, malformed ones under the channel ``other``, so the topic can be replayed after it
+    has expired. Returns one row per archived record.
+    """
     folder, progress = _locations(spark, None, "archive", "archive")
     for topic in replay(spark, data_dir, "topic_messages", legs):
         archive = ingest.archive_topic(stream_topic(spark, topic), folder, progress)
@@ -159,7 +188,10 @@ FROM messages
 
 
 def stream_quote_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the quote table current from the topic, also when a quote's two sides arrive in different batches."""
+    """Keep the quote table current from the topic: each instant's highest buy and highest sell price.
+
+    The two sides of a quote may arrive in different batches; a missing side never blanks a stored one.
+    """
     records = stream_table(spark, data_dir, "topic_messages")
     return prices.maintain_quotes(records, *_locations(spark, out_dir, "quotes"))
 
@@ -170,7 +202,10 @@ SELECT symbol, quote_ts, buy_price::FLOAT AS buy_price, sell_price::FLOAT AS sel
 
 
 def stream_current_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each symbol's latest buy and sell price current from the topic."""
+    """Keep one row per symbol with the price and time of its newest buy and of its newest sell.
+
+    Newest goes by the trade's own time, so a late, older trade never replaces a price.
+    """
     records = stream_table(spark, data_dir, "topic_messages")
     return prices.maintain_latest_prices(records, *_locations(spark, out_dir, "latest_prices"))
 
@@ -189,7 +224,11 @@ GROUP BY ALL
 
 
 def stream_order_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the live order book from inserts, updates and deletes that arrive out of order."""
+    """Keep the live order book from inserts, updates and deletes that arrive out of order.
+
+    One row per resting level. A change that leaves a field out keeps the level's earlier value, and an old change
+    that turns up after a delete does not bring the level back.
+    """
     return prices.maintain_book(stream_table(spark, data_dir, "book_deltas"), *_locations(spark, out_dir, "book"))
 
 
@@ -200,7 +239,10 @@ SELECT symbol, level_id, side, price, size, event_ts AS changed_ts FROM live WHE
 
 
 def stream_dedup_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep hourly totals current while counting every redelivered trade only once."""
+    """Keep hourly totals current in which a trade counts once, however often it is delivered.
+
+    The delivery that was received first counts, even if the stream meets it last. Trades without an id all count.
+    """
     return dedup.maintain_distinct_hours(_trade_stream(spark, data_dir), *_locations(spark, out_dir, "dedup"))
 
 
@@ -218,7 +260,10 @@ GROUP BY ALL
 
 
 def stream_top_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a ranking of the four symbols with the highest trailing-hour volume, for every minute."""
+    """Keep, for every minute, the four symbols with the most volume in the hour that ends with it.
+
+    All symbols compete, watched or not. A late trade revises the rankings of the sixty minutes that it belongs to.
+    """
     return activity.maintain_rankings(_trade_stream(spark, data_dir), *_locations(spark, out_dir, "rankings"))
 
 
@@ -234,7 +279,10 @@ QUALIFY rank <= 4
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group each symbol's trades into bursts of continuous activity as they arrive."""
+    """Keep each symbol's bursts of trading, which end at a pause of more than ten seconds.
+
+    One row per burst. A late trade may lengthen a burst or join two, and the table then holds only the new one.
+    """
     return activity.maintain_bursts(_trade_stream(spark, data_dir), *_locations(spark, out_dir, "bursts"))
 
 
@@ -255,7 +303,11 @@ GROUP BY symbol, burst
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a connection stops sending, and close it when frames return."""
+    """Raise an alert when a connection has sent nothing for ten minutes, and close it when frames return.
+
+    The frames of the other connections serve as the clock, so an alert opens without waiting for the silent one.
+    ``resumed_at`` is null while it is open.
+    """
     frames = stream_table(spark, data_dir, "socket_frames")
     return activity.maintain_silence_alerts(frames, *_locations(spark, out_dir, "silences"))
 
@@ -279,15 +331,27 @@ def _final_rows(
 
 
 def stream_rollup_minute_final(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
-    """Append each minute's totals once, when they are final under a lateness limit of one minute."""
+    """Append each minute's totals once, when they are final under a lateness limit of one minute.
+
+    For consumers that cannot take revisions. Later trades may be dropped, which `late_trade_audit` measures, and
+    minutes that are still open at the end are not written.
+    """
     return _final_rows(spark, data_dir, legs, final.closed_minutes)
 
 
 def stream_rollup_hour_chained(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
-    """Append each hour's totals once, derived from the final minutes within the same stream."""
+    """Append each hour's totals once, added up from the final minutes within the same stream.
+
+    The trades are read once for both steps. Each hour also has its number of active minutes and its busiest minute's
+    count.
+    """
     return _final_rows(spark, data_dir, legs, final.closed_hours)
 
 
 def stream_quote_pairs(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
-    """Append the pairs of buy and sell trades of the same instant, waiting one minute for partners."""
+    """Append each buy with each sell of the same symbol and instant, waiting one minute for partners.
+
+    Partners may come in different batches. A trade that has found none when the minute is up is written alone, and is
+    then forgotten.
+    """
     return _final_rows(spark, data_dir, legs, final.paired_trades)

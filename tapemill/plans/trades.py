@@ -12,7 +12,11 @@ from tapemill.store.scratch import write_table
 
 
 def trade_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the archive without redeliveries, flagging trades whose deliveries contradict each other."""
+    """Store the trade archive with each trade once, as it was first delivered.
+
+    ``deliveries`` counts the copies, and ``conflicting`` marks trades whose copies differ. A tick without a trade id
+    is a trade of its own.
+    """
     firsts = trades.first_deliveries(read_table(spark, data_dir, "trade_ticks"))
     return write_table(firsts, f"{output_folder(spark, out_dir)}/distinct_trades")
 
@@ -35,7 +39,11 @@ lagged AS (
 
 
 def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades and the volume that a lateness limit of one minute puts at risk."""
+    """The trades and the volume that a lateness limit of one minute puts at risk, per symbol and hour.
+
+    A trade is late if the market had already shown an event a minute newer when it arrived. This bounds what the
+    streams with final results can lose.
+    """
     return trades.lateness_by_hour(archived_trades(spark, data_dir))
 
 
@@ -50,7 +58,11 @@ GROUP BY ALL
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of more than five minutes in which a symbol has no trades, as candidates for a backfill."""
+    """The stretches of more than five minutes between two trades of a symbol, as candidates for a backfill.
+
+    Gaps go by the trades' own times, so a late trade closes one. Time before the first and after the last trade is no
+    gap.
+    """
     return trades.trading_gaps(archived_trades(spark, data_dir))
 
 
@@ -64,7 +76,10 @@ QUALIFY gap_us > 300000000
 
 
 def largest_trades(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The largest trades of each symbol and day."""
+    """The ``n`` trades of greatest value for each symbol and day.
+
+    Value is size times price, so this finds both the big players and the mistyped sizes. Ties go by tick number.
+    """
     return trades.largest_per_day(archived_trades(spark, data_dir), n)
 
 
@@ -79,7 +94,11 @@ QUALIFY rank <= 10
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched, subscribed and traded symbols side by side, to expose mismatched spellings."""
+    """Whether each known spelling of a symbol is watched, subscribed and traded.
+
+    A symbol that is watched under one spelling and traded under another shows zero in the reports; here it stands
+    out.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("trade_ticks", "watchlists", "subscriptions"))
     return symbols.coverage(*tables)
 
@@ -97,7 +116,10 @@ WHERE symbol IS NOT NULL
 
 
 def canonical_symbol_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals under each symbol's final name, following renames and known misspellings."""
+    """Daily totals under each symbol's final name, so that renames and misspellings do not split a history.
+
+    Aliases are followed for any number of steps. If they run in a circle, its least member is the name.
+    """
     aliases = read_table(spark, data_dir, "symbol_aliases")
     return symbols.daily_totals_by_final_name(archived_trades(spark, data_dir), aliases)
 
@@ -127,23 +149,36 @@ GROUP BY ALL
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of trade values per symbol and day."""
+    """What a typical, a large and a very large trade is worth, per symbol and day.
+
+    The three percentiles are estimates whose rank is off by a thousandth of the trades at most; the count is exact.
+    """
     return sketches.value_quantiles(archived_prices(spark, data_dir))
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of how long trades take to arrive, for choosing a lateness limit."""
+    """How long trades take to arrive, per hour, per day and overall, for choosing a lateness limit.
+
+    Delays are in microseconds. The percentiles are estimates; the count and the maximum are exact.
+    """
     return sketches.delay_quantiles(read_table(spark, data_dir, "trade_ticks"))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of trade ids per symbol and day, and estimate distinct trades from the stored sketches."""
+    """Deliveries against distinct trades per symbol, to track how far redeliveries inflate counts.
+
+    One small sketch is stored per symbol and arrival day. The period ``all`` is merged from those, without reading
+    the archive again.
+    """
     daily = sketches.daily_trade_sketches(read_table(spark, data_dir, "trade_ticks"))
     return sketches.distinct_trades(write_table(daily, f"{output_folder(spark, out_dir)}/trade_sketches"))
 
 
 def approx_busy_prices(spark: SparkSession, data_dir: str, min_share: float = 0.0005) -> DataFrame:
-    """The price levels at which the market trades most often."""
+    """The prices at which the market trades most often: those with ``min_share`` or more of all trades.
+
+    Rare prices are ruled out by a first, coarse count, and the counts of the rest come out exact.
+    """
     return sketches.busy_prices(archived_prices(spark, data_dir), min_share)
 
 

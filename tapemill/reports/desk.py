@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -11,35 +10,31 @@ from pyspark.sql import functions as F
 
 from tapemill.functions.time import DAY, HOUR, MINUTE, utc_moment
 from tapemill.reports import hourly, recent
-from tapemill.reports.requests import DEFAULT_WATCHLIST, PARAMETERS, ROUTES
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES, as_totals
 
-_GROUPS = {name: f"(?P<{name}>{pattern})" for name, pattern in PARAMETERS.items()}
-
 
 class ReportDesk:
-    """The six reports over ``store`` as of one moment (by default now). There is one method per route."""
+    """The six reports over ``store`` as of one moment (by default now). There is one method per route.
 
-    def __init__(self, store: MarketStore, watchlist: Sequence[str] = (), as_of: datetime | None = None):
-        self.store, self.watchlist, self.as_of = store, list(watchlist), utc_moment(as_of)
+    The top-volume report ranks the symbols of ``watchlist`` or, without one, all that traded in the hour.
+    """
 
-    def answer(self, url_path: str) -> DataFrame:
-        """The report that a path such as ``/trades/hour/3`` asks for."""
-        for route, form in ROUTES.items():
-            if match := re.fullmatch(form.format(**_GROUPS), url_path):
-                arguments = {name: int(text) if name == "n" else text for name, text in match.groupdict().items()}
-                return getattr(self, route)(**arguments)
-        raise LookupError(f"no report has the path {url_path!r}; the forms are {', '.join(ROUTES.values())}")
+    def __init__(self, store: MarketStore, watchlist: Sequence[str] | None = None, as_of: datetime | None = None):
+        self.store, self.watchlist, self.as_of = store, watchlist, utc_moment(as_of)
 
     def trade_count(self, symbol: str, n: int) -> DataFrame:
         return recent.trade_count(self._recent(self.store.minutes, n * MINUTE), symbol, n, self.as_of)
 
     def top_volume(self, n: int) -> DataFrame:
-        symbols = self.store.spark.tvf.explode(F.lit(self.watchlist).cast("array<string>")).toDF("symbol")
-        watchlist = symbols.withColumn("list_name", F.lit(DEFAULT_WATCHLIST))
-        return recent.top_volume(self._recent(self.store.minutes, HOUR), watchlist, n, self.as_of).drop("list_name")
+        minutes = self._recent(self.store.minutes, HOUR)
+        if self.watchlist is None:
+            symbols = minutes.where(recent.in_last_hour(self.as_of)).select("symbol")
+        else:
+            symbols = self.store.spark.tvf.explode(F.lit(list(self.watchlist)).cast("array<string>")).toDF("symbol")
+        watchlist = symbols.withColumn("list_name", F.lit(recent.DEFAULT_WATCHLIST))
+        return recent.top_volume(minutes, watchlist, n, self.as_of).drop("list_name")
 
     def price(self, symbol: str) -> DataFrame:
         """The symbol's newest quote, or no row. Days before the newest are read only if the symbol has none in it."""

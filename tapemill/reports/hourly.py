@@ -39,6 +39,12 @@ def market_totals(hours: DataFrame, as_of: datetime | None = None, n: int = 12)
     return last_hours(hours, n, as_of).groupBy("hour_start").agg(*summed_totals())
 
 
+def with_report_hours(hours: DataFrame, n: int) -> DataFrame:
+    """Each row once for every ``report_hour`` whose last ``n`` hours hold it, with its ``age`` then, from 1."""
+    aged = hours.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(n))))
+    return aged.withColumn("report_hour", shift(floor_to("bucket_ts", HOUR), F.col("age") * HOUR))
+
+
 def totals_at_every_hour(hours: DataFrame, lengths: Sequence[int] = (6, 12)) -> DataFrame:
     """What each symbol's totals over the last ``lengths`` hours were at every ``report_hour`` of history."""
     age = F.col("age")
@@ -47,8 +53,4 @@ def totals_at_every_hour(hours: DataFrame, lengths: Sequence[int] = (6, 12)) ->
         for n in lengths
         for name, measure in (("trades", "total_trades"), ("volume", "trades_volume"))
     ]
-    return (
-        hours.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(max(lengths)))))
-        .groupBy("symbol", shift(floor_to("bucket_ts", HOUR), age * HOUR).alias("report_hour"))
-        .agg(*sums)
-    )
+    return with_report_hours(hours, max(lengths)).groupBy("symbol", "report_hour").agg(*sums)

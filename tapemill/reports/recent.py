@@ -19,6 +19,9 @@ from tapemill.store.write_logs import MEASURES
 # A top-volume report never lists more symbols than this.
 MAX_TOP = 4
 
+# The name of the service's own list among the watchlists.
+DEFAULT_WATCHLIST = "default"
+
 
 def _in_last_minutes(n: int, as_of: datetime | None) -> Column:
     """The ``n`` whole minutes before the running one."""
@@ -26,6 +29,13 @@ def _in_last_minutes(n: int, as_of: datetime | None) -> Column:
     return F.col("bucket_ts").between(shift(running, -n * MINUTE), shift(running, -MINUTE))
 
 
+def in_last_hour(as_of: datetime | None) -> Column:
+    """The running minute, up to ``as_of``, and the 59 before it."""
+    as_of = utc_moment(as_of)
+    hour_ago = shift(F.lit(floor_moment(as_of, MINUTE)), -HOUR)
+    return (F.col("bucket_ts") > hour_ago) & (F.col("bucket_ts") <= as_of)
+
+
 def trade_count(minutes: DataFrame, symbol: str, n: int, as_of: datetime | None = None) -> DataFrame:
     """One row with the symbol's number of trades in the last ``n`` whole minutes; 0 for an unknown symbol."""
     return minutes.where((F.col("symbol") == symbol) & _in_last_minutes(n, as_of)).agg(
@@ -61,14 +71,8 @@ def rank_by_volume(volumes: DataFrame, group: str, n: int = MAX_TOP) -> DataFram
 def top_volume(
     minutes: DataFrame, watchlists: DataFrame, n: int = MAX_TOP, as_of: datetime | None = None
 ) -> DataFrame:
-    """Each watchlist's top ``n`` symbols by volume in the running minute and the 59 before; 0 without trades."""
-    as_of = utc_moment(as_of)
-    hour_ago = shift(F.lit(floor_moment(as_of, MINUTE)), -HOUR)
-    volumes = (
-        minutes.where((F.col("bucket_ts") > hour_ago) & (F.col("bucket_ts") <= as_of))
-        .groupBy("symbol")
-        .agg(F.sum("trades_volume").alias("volume"))
-    )
+    """Each watchlist's top ``n`` symbols by their volume `in_last_hour`, which is 0 without trades."""
+    volumes = minutes.where(in_last_hour(as_of)).groupBy("symbol").agg(F.sum("trades_volume").alias("volume"))
     watched = watchlists.select("list_name", "symbol").distinct().join(volumes, "symbol", "left")
     return rank_by_volume(watched.withColumn("volume", F.coalesce("volume", F.lit(0.0))), "list_name", n)
 

@@ -2,57 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.time import HOUR, MINUTE, floor_to, shift
-from tapemill.functions.trades import sum_or_zero
+from tapemill.functions.trades import sum_or_zero, summed_totals
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.joins import as_of_join, totals_until
-from tapemill.reports.recent import rank_by_volume
+from tapemill.reports.hourly import with_report_hours
+from tapemill.reports.recent import DEFAULT_WATCHLIST, rank_by_volume
+from tapemill.reports.routes import asks_for, requests_for
 from tapemill.store.scratch import materialize
-
-# The request paths of the six reports.
-ROUTES = {
-    "trade_count": "/{symbol}/trades/{n}",
-    "top_volume": "/trades/hour/{n}",
-    "price": "/{symbol}/price",
-    "trades_6h": "/transactions/6-hours",
-    "volume_6h": "/volume/6-hours",
-    "total_12h": "/total/12-hours",
-}
-PARAMETERS = {"symbol": "[^/]+", "n": "[0-9]{1,9}"}
-
-DEFAULT_WATCHLIST = "default"
-
-
-def _asks_for(route: str) -> Column:
-    return F.col("url_path").rlike(rf"\A{ROUTES[route].format(**PARAMETERS)}\z")
-
-
-def _parameters(route: str) -> dict[str, Column]:
-    """The route's parameters, as the segments of a path that matches it."""
-    segments = F.split("url_path", "/")
-    places = {segment.strip("{}"): place for place, segment in enumerate(ROUTES[route].split("/"))}
-    values = {name: F.get(segments, places[name]) for name in PARAMETERS if name in places}
-    return {name: value.try_cast("int") if name == "n" else value for name, value in values.items()}
-
-
-def requests_for(requests: DataFrame, route: str) -> DataFrame:
-    """The requests of one route, with its parameters as columns."""
-    parameters = [value.alias(name) for name, value in _parameters(route).items()]
-    return requests.where(_asks_for(route)).select("request_id", "requested_at", *parameters)
-
-
-def resolve_routes(requests: DataFrame) -> DataFrame:
-    """Each request's ``route``, ``symbol`` and ``n``. A path that matches no route exactly is ``unknown``."""
-
-    def call(route: str, parameters: dict[str, Column]) -> Column:
-        values = [parameters.get(name, F.lit(None)).alias(name) for name in PARAMETERS]
-        return F.struct(F.lit(route).alias("route"), *values)
-
-    matches = [F.when(_asks_for(route), call(route, _parameters(route))) for route in ROUTES]
-    return requests.select("request_id", F.inline(F.array(F.coalesce(*matches, call("unknown", {})))))
+from tapemill.store.write_logs import MEASURES
 
 
 def answer_trade_counts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -134,3 +95,26 @@ def _with_views(asked: DataFrame, minutes: DataFrame) -> DataFrame:
         .withColumn("view", F.when(sees_stamp, F.least("requested_at", "last_stamp")).otherwise(F.col("minute")))
         .select("request_id", "n", "view")
     )
+
+
+def answer_market_totals(requests: DataFrame, hours: DataFrame) -> DataFrame:
+    """The answer to every twelve-hour request: one row for each of its hours in which anything traded."""
+    asked = requests_for(requests, "total_12h").withColumn("report_hour", floor_to("requested_at", HOUR))
+    market = with_report_hours(hours.groupBy("bucket_ts").agg(*summed_totals()), 12)
+    return asked.join(market, "report_hour").select("request_id", F.col("bucket_ts").alias("hour_start"), *MEASURES)
+
+
+def answer_symbol_hours(requests: DataFrame, hours: DataFrame) -> DataFrame:
+    """The answers to the two six-hour reports, once for each ``report_hour`` in which either was asked for.
+
+    Such an answer has six rows per symbol and is the same all hour long, so its requests are only counted.
+    """
+    for_trades, for_volume = asks_for("trades_6h"), asks_for("volume_6h")
+    asked = (
+        requests.where(for_trades | for_volume)
+        .groupBy(floor_to("requested_at", HOUR).alias("report_hour"))
+        .agg(F.count_if(for_trades).alias("trade_requests"), F.count_if(for_volume).alias("volume_requests"))
+    )
+    return asked.join(with_report_hours(hours, 6), "report_hour").select(
+        *asked.columns, "symbol", F.col("bucket_ts").alias("hour_start"), *MEASURES
+    )

@@ -11,7 +11,7 @@ class Journal:
     """A series of entries, of which the latest is the current state. No entry is ever changed."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         self._known = 0
 
     def latest(self) -> dict | None:
@@ -35,4 +35,4 @@ class Journal:
         self._known = number
 
     def _file(self, number: int) -> Location:
-        return self._folder / f"{number:012}.json"
+        return self.folder / f"{number:012}.json"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.time import utc_moment
 from tapemill.operators.keyed import greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
+from tapemill.store.location import Location
 from tapemill.store.write_logs import LAST_WRITE_WINS, QUOTE_KEY, ROLLUP_KEY, quote_table
 
 _ROLLUP_SCHEMA = (
@@ -46,6 +47,13 @@ class MarketStore:
         self.hours = KeyedTable(spark, root, HOURS)
         self.quotes = KeyedTable(spark, root, QUOTES)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> MarketStore:
+        """An existing store. A mistyped ``root`` is an error here, not an empty store that reports zeros."""
+        if not any((Location(spark, root) / spec.name).exists() for spec in (MINUTES, HOURS, QUOTES)):
+            raise FileNotFoundError(f"there is no store at {root}")
+        return cls(spark, root)
+
     def load_quote_log(self, writes: DataFrame) -> None:
         """Store the quotes that a log of quote writes leaves."""
         self.quotes.upsert_distinct(as_quote_writes(quote_table(writes)))
