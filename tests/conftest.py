@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,16 @@ from tests.support import write_data
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # An odd time zone, so that any dependence on the session's zone shows up as a wrong result.
-    session = build_session(8, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        # A task may fail once, as it may on a cluster.
+        "spark.master": "local[8,2]",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # An odd time zone, so that any dependence on the session's zone shows up as a wrong result.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -44,3 +52,19 @@ def empty_data(spark, tmp_path_factory) -> str:
 def data(request) -> str:
     """The realistic data folder and the odd one, in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def in_background(request, spark):
+    """Starts ``work`` for every selected case of a test, and returns the futures by the cases' parameters.
+
+    Jobs on small data leave most cores idle, so several cases run at once.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(test, work):
+        cases = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is test]
+        return {tuple(case[name] for name in sorted(case)): pool.submit(work, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

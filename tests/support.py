@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from tapemill.sources.tables import SCHEMAS, stream_files, table_path
 
 START = datetime(2025, 3, 10, tzinfo=timezone.utc)
+UNDECODABLE = object()
 
 
 def at(seconds: float = 0, *, minutes: float = 0, hours: float = 0, days: float = 0) -> datetime:
@@ -48,9 +50,12 @@ class Inbox:
     """A folder that a test fills file by file, and the ``stream`` of its rows."""
 
     def __init__(self, spark: SparkSession, folder: Path, table: str):
-        folder.mkdir()
-        self.path, self._table, self._files = str(folder), table, 0
-        self.stream = stream_files(spark, self.path, SCHEMAS[table])
+        folder.mkdir(parents=True)
+        self.path, self._spark, self._table, self._files = str(folder), spark, table, 0
+
+    @property
+    def stream(self) -> DataFrame:
+        return stream_files(self._spark, self.path, SCHEMAS[self._table])
 
     def add(self, rows: Iterable[Sequence]) -> DataFrame:
         """Deliver ``rows`` as one file, which appears all at once, and return the stream."""
@@ -61,12 +66,42 @@ class Inbox:
         return self.stream
 
 
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
+def crash(*_: object, **__: object) -> None:
+    raise Crash
+
+
 def tick(tick_id: int, event_ts: datetime | None, price: float | None = 1.0, **changes) -> tuple:
     """A row of the trade archive: by default a buy of one contract of A, received when it happened."""
     row = {"trade_id": tick_id, "symbol": "A", "side": "Buy", "size": 1, "price": price, "event_ts": event_ts}
     return tick_id, *{**row, "received_at": event_ts, **changes}.values()
 
 
+def record(msg_id: int, *trades: tuple, channel: str = "trade", side: str = "Buy") -> tuple:
+    """A topic record that inserts one contract for each of ``trades``, given as symbol, time and price."""
+    elements = [
+        {"symbol": symbol, "side": side, "size": 1, "price": price, "timestamp": moment.isoformat()}
+        for symbol, moment, price in trades
+    ]
+    payload = json.dumps({"tag": "a", "data": {"table": channel, "action": "insert", "data": elements}})
+    return msg_id, 0, msg_id, START, payload.encode()
+
+
+def decoded(text: str | None) -> object:
+    """What a strict JSON parser makes of a text, or `UNDECODABLE`."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except (TypeError, ValueError):
+        return UNDECODABLE
+
+
 def physical_plan(result: DataFrame) -> str:
     """The formatted physical plan."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
@@ -104,15 +139,23 @@ def _same(a, b, abs_tol: float) -> bool:
     return a == b
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        for name, rows in extra_tables.items():
+            connection.register(name, rows)
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(data_dir: str, statement: str, **results: DataFrame) -> list[tuple]:
+    """The rows of a DuckDB statement, in its order. Besides the tables, it may read the named Spark ``results``."""
+    table = run_sql(data_dir, statement, **{name: result.toArrow() for name, result in results.items()})
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str, abs_tol: float = 1e-12) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     actual, expected = _as_arrow(result), run_sql(data_dir, statement)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import re
 
 import pytest
 
 from tapemill.plans.catalog import PLANS, sql_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 FOLDERS = ("sample_data", "odd_data", "empty_data")
 WITH_SQL = [name for name in PLANS if sql_of(name)]
@@ -16,31 +16,30 @@ WITHOUT_SQL = [name for name in PLANS if not sql_of(name)]
 # Engines round an exact half differently.
 ROUNDED_TO_CENTS = {"top_n_volume", "request_top_volume"}
 
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The future result of each selected case. Small plans leave most cores idle, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+def outcomes(request, spark, in_background):
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
 
-    def run(name: str, data_dir: str):
-        return PLANS[name](spark, data_dir).toArrow()
+    def run(name: str, folder: str = "empty_data"):
+        result = PLANS[name](spark, folders[folder])
+        return result.toArrow(), result
 
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    return in_background(test_plan_equals_its_sql, run) | in_background(test_plan_gives_no_rows_for_empty_tables, run)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_equals_its_sql(request, results, name, folder):
+def test_plan_equals_its_sql(request, outcomes, name, folder):
+    rows, result = outcomes[folder, name].result()
     tolerance = 0.0101 if name in ROUNDED_TO_CENTS else 1e-12
-    assert_matches_sql(results[name, folder].result(), request.getfixturevalue(folder), sql_of(name), tolerance)
+    assert_matches_sql(rows, request.getfixturevalue(folder), sql_of(name), tolerance)
+    assert not re.search(UNSCALABLE_OPERATORS, physical_plan(result))
 
 
-@pytest.mark.parametrize("folder", ["empty_data"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_plan_gives_no_rows_for_empty_tables(results, name, folder):
-    assert results[name, folder].result().num_rows == 0
+def test_plan_gives_no_rows_for_empty_tables(outcomes, name):
+    rows, _ = outcomes[(name,)].result()
+    assert rows.num_rows == 0
