@@ -53,14 +53,13 @@ def trading_around(records: DataFrame, trades: DataFrame, reach: int = 5 * MINUT
         "until", shift("first_seen", F.col("edge").cast("bigint") * reach - 1)
     )
     measures = ("trades", "size")
-    totals = totals_until(
-        edges, trades.withColumn("trades", F.lit(1)), "symbol", probe_ts="until", fact_ts="event_ts", measures=measures
-    )
+    counted = trades.select("tick_id", "symbol", "event_ts", F.lit(1).alias("trades"), "size")
+    totals = totals_until(edges, counted, "symbol", probe_ts="until", fact_ts="event_ts", measures=measures)
 
     def between(measure: str, start: int) -> Column:
         sign = F.when(F.col("edge") == start, -1).when(F.col("edge") == start + 1, 1)
         return F.sum(sign * F.col(measure))
 
-    return totals.groupBy(*liquidations.columns).agg(
-        *(between(name, start).alias(f"{name}_{when}") for when, start in (("before", -1), ("after", 0)) for name in measures)
-    )
+    starts = {"before": -1, "after": 0}
+    sums = [between(name, start).alias(f"{name}_{when}") for when, start in starts.items() for name in measures]
+    return totals.groupBy(*liquidations.columns).agg(*sums)

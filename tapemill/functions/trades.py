@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 BUY = "Buy"
 SELL = "Sell"
 
+# What it takes to count a trade in a rollup.
+TRADE_COLUMNS = ("symbol", "event_ts", "size", "price")
+
 # All fills of one order share their event time, so the archive's tick number breaks ties.
 TRADE_ORDER = ("event_ts", "tick_id")
 

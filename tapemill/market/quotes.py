@@ -68,9 +68,8 @@ def two_sided(quotes: DataFrame) -> DataFrame:
 def effective_spreads(trades: DataFrame, quotes: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """Each trade with the mid price of the two-sided quote in force, and twice its distance from that price."""
     mids = two_sided(quotes).select(*QUOTE_KEY, ((F.col("buy_price") + F.col("sell_price")) / 2).alias("mid_price"))
-    matched = as_of_join(
-        trades, mids, "symbol", left_ts="event_ts", left_id="tick_id", right_ts="quote_ts", blocks=blocks
-    )
+    priced = trades.select("tick_id", "symbol", "event_ts", "price")
+    matched = as_of_join(priced, mids, "symbol", probe_ts="event_ts", fact_ts="quote_ts", blocks=blocks)
     spread = 2 * F.abs(F.col("price") - F.col("mid_price"))
     return matched.select("tick_id", *QUOTE_KEY, "mid_price", spread.alias("effective_spread"))
 

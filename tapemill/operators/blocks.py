@@ -78,6 +78,8 @@ class Blocks:
             crowded = values[(repeats > stride) & (np.abs(values) < _INEXACT)]
             quantiles = np.sort(sample[:, column])[stride::stride]
             points = np.unique(np.concatenate([quantiles, crowded, np.nextafter(crowded, math.inf)]))
+            if not np.isfinite(points).any():
+                break
             levels.append(_Cuts(points[np.isfinite(points)].tolist(), crowded.tolist()))
             sample = sample[np.isin(sample[:, column], crowded)]
         return cls(tuple(levels), math.ceil(total / count))

@@ -11,55 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.operators.blocks import Blocks, in_blocks
-from tapemill.operators.scan import latest, running_total, scan
+from tapemill.operators.blocks import Blocks
+from tapemill.operators.scan import Scan, latest, running_total, scan
 from tapemill.store.scratch import materialize
 
-# Order of a timeline. Facts have a null probe number, so they come before the probes of the same instant.
-_TIMELINE = ("_at", "_probe")
-
 ROWS_PER_TILE = 2_000
 
 
-def _timeline(probes: DataFrame, probe_ts: str, probe_id: str, facts: DataFrame, fact_ts: str) -> DataFrame:
-    placed = probes.withColumns({"_at": F.col(probe_ts), "_probe": F.col(probe_id)})
-    return placed.unionByName(facts.withColumn("_at", F.col(fact_ts)), allowMissingColumns=True)
-
-
-def _matchable(facts: DataFrame, key: str, ts: str) -> DataFrame:
-    """As in SQL, a null key or time matches nothing."""
-    return facts.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-
-
-def timeline_blocks(left: DataFrame, left_ts: str, left_id: str, right: DataFrame, right_ts: str) -> Blocks:
-    """Fit the blocks of `as_of_join` on stored tables, to spare it two passes over costlier derived sides."""
-    positions = _timeline(left.select(left_ts, left_id), left_ts, left_id, right.select(right_ts), right_ts)
-    return Blocks.fit(positions.select(*_TIMELINE))
-
-
 def as_of_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    *,
-    left_ts: str,
-    left_id: str,
-    right_ts: str,
-    blocks: Blocks | None = None,
+    probes: DataFrame, facts: DataFrame, key: str, *, probe_ts: str, fact_ts: str, blocks: Blocks | None = None
 ) -> DataFrame:
-    """Give each ``left`` row the columns of the newest ``right`` row of its key at or before its time.
+    """Give each probe the columns of the newest fact of its key at or before its time; nulls without one.
 
-    They are null where there is no such row. ``left_id`` is a non-null integer that tells left rows apart.
-    ``right`` has at most one row per key and time, and shares no column but ``key`` with ``left``.
+    ``facts`` has at most one row per key and time, and shares no column but ``key`` with ``probes``.
     """
-    attached = [name for name in right.columns if name != key]
-    timeline = _timeline(left, left_ts, left_id, _matchable(right, key, right_ts), right_ts)
-    newest = latest(attached, where=F.col("_probe").isNull())
-    return (
-        scan(in_blocks(timeline, _TIMELINE, blocks), [key], _TIMELINE, _match=newest)
-        .where(F.col("_probe").isNotNull())
-        .select(*left.columns, "_match.*")
-    )
+    newest = latest([name for name in facts.columns if name != key], where=~F.col("_is_probe"))
+    matched = _scan_timeline(probes, probe_ts, facts, fact_ts, key, blocks, _match=newest)
+    return matched.select(*probes.columns, "_match.*")
 
 
 def totals_until(
@@ -67,19 +35,42 @@ def totals_until(
 ) -> DataFrame:
     """Give each probe the sums of ``measures`` over the ``facts`` of its key at or before its time.
 
-    The sum over a time range is the difference of two probes, which is exact for whole numbers.
+    The sum over a time range is the difference of two probes, which is exact for whole numbers. Facts that may
+    crowd on one instant should bring an id column along, by which they can be spread.
     """
-    numbered = probes.withColumn("_id", F.xxhash64(*probes.columns))
-    counted = _matchable(facts, key, fact_ts).select(key, fact_ts, *measures)
-    timeline = _timeline(numbered, probe_ts, "_id", counted, fact_ts)
     totals = {f"_total_{name}": running_total(F.col(name)) for name in measures}
-    return (
-        scan(in_blocks(timeline, _TIMELINE), [key], _TIMELINE, **totals)
-        .where(F.col("_probe").isNotNull())
-        .select(*probes.columns, *(F.col(total).alias(name) for total, name in zip(totals, measures)))
+    return _scan_timeline(probes, probe_ts, facts, fact_ts, key, None, **totals).select(
+        *probes.columns, *(F.col(total).alias(name) for total, name in zip(totals, measures))
     )
 
 
+def timeline_blocks(probes: DataFrame, probe_ts: str, facts: DataFrame, fact_ts: str) -> Blocks:
+    """The blocks of a time join. Fitting them on stored tables spares two passes over costlier derived sides."""
+    places = probes.select(_place(probe_ts, True)).union(facts.select(_place(fact_ts, False)))
+    # Rows of one place are spread by a hash, and any hash has the same distribution as the real one.
+    return Blocks.fit(places.withColumn("_spread", F.xxhash64(F.monotonically_increasing_id())))
+
+
+def _place(ts: str, is_probe: bool) -> Column:
+    """A row's place on the timeline, where facts come just before the probes of the same instant."""
+    return (2 * F.unix_micros(ts) + int(is_probe)).alias("_place")
+
+
+def _scan_timeline(
+    probes: DataFrame, probe_ts: str, facts: DataFrame, fact_ts: str, key: str, blocks: Blocks | None, **scans: Scan
+) -> DataFrame:
+    """The probes, with ``scans`` over both sides in time order. As in SQL, a null key or time matches nothing."""
+
+    def placed(rows: DataFrame, ts: str, is_probe: bool) -> DataFrame:
+        spread = F.xxhash64(*rows.columns).alias("_spread")
+        return rows.select("*", _place(ts, is_probe), spread, F.lit(is_probe).alias("_is_probe"))
+
+    matchable = facts.where(F.col(key).isNotNull() & F.col(fact_ts).isNotNull())
+    timeline = placed(probes, probe_ts, True).unionByName(placed(matchable, fact_ts, False), allowMissingColumns=True)
+    blocked = (blocks or timeline_blocks(probes, probe_ts, facts, fact_ts)).assign(timeline, ["_place", "_spread"])
+    return scan(blocked, [key], ["_place"], **scans).where("_is_probe")
+
+
 def tiled_outer_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], row_id: str, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:

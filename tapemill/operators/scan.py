@@ -57,6 +57,12 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Sca
     )
 
 
+def scan_whole(rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """`scan` without blocks, for keys that are known to have few rows each."""
+    window = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: step.combine(step.inside(window), F.lit(None)) for name, step in scans.items()})
+
+
 def running_total(value: Column) -> Scan:
     """The sum up to and including the row; nulls add nothing."""
     return Scan(
@@ -70,9 +76,10 @@ def running_total(value: Column) -> Scan:
 def overall_total(value: Column) -> Scan:
     """The sum over all rows of the key."""
     return Scan(
-        inside=lambda _: F.lit(None),
+        inside=lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
         summary=lambda _: F.sum(value),
         across=lambda sums, window: F.sum(sums).over(_up_to(window, Window.unboundedFollowing)),
+        combine=lambda inside, across: F.coalesce(across, inside),
     )
 
 

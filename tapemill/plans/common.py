@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.market.trades import countable_trades, priced_trades
-from tapemill.sources.tables import read_table, read_texts
+from tapemill.sources.tables import read_table, spread_if_small, table_path
 from tapemill.store.scratch import scratch_folder
 from tapemill.store.write_logs import rollup_table
 
@@ -17,24 +17,30 @@ CUTOFF = datetime(2025, 3, 12, tzinfo=timezone.utc)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a plan stores its tables: in ``out_dir``, or else in scratch space."""
     return out_dir or scratch_folder(spark).path
 
 
 def minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute table as its write log leaves it."""
     return rollup_table(read_table(spark, data_dir, "minute_writes"))
 
 
 def hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour table as its write log leaves it."""
     return rollup_table(read_table(spark, data_dir, "hour_writes"))
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_texts(spark, data_dir, "topic_messages")
+    """The archived topic, for a job that parses its payloads."""
+    return spread_if_small(read_table(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"))
 
 
 def archived_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `countable_trades` of the archive, redeliveries included."""
     return countable_trades(read_table(spark, data_dir, "trade_ticks"))
 
 
 def archived_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `priced_trades` of the archive, redeliveries included."""
     return priced_trades(read_table(spark, data_dir, "trade_ticks"))

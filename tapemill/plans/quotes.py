@@ -87,7 +87,7 @@ def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     nulls.
     """
     ticks, writes = (read_table(spark, data_dir, name) for name in ("trade_ticks", "quote_writes"))
-    blocks = timeline_blocks(ticks, "event_ts", "tick_id", writes, "quote_ts")
+    blocks = timeline_blocks(ticks, "event_ts", writes, "quote_ts")
     return quotes.effective_spreads(archived_prices(spark, data_dir), quote_table(writes), blocks)
 
 

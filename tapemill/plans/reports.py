@@ -12,7 +12,7 @@ from tapemill.plans.common import AS_OF, hour_table, minute_table, output_folder
 from tapemill.plans.common_sql import HOUR_TABLE, MINUTE_TABLE, QUOTE_TABLE
 from tapemill.reports import hourly, recent
 from tapemill.sources.tables import read_table
-from tapemill.store.scratch import write_table
+from tapemill.store.parquet import write_table
 from tapemill.store.write_logs import newest_quotes
 
 

@@ -101,7 +101,7 @@ def request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request. A symbol that had no quote yet gives ``status`` 404 and null prices.
     """
     requests, writes = (read_table(spark, data_dir, name) for name in ("api_requests", "quote_writes"))
-    blocks = timeline_blocks(requests, "requested_at", "request_id", writes, "quote_ts")
+    blocks = timeline_blocks(requests, "requested_at", writes, "quote_ts")
     return answer_prices(requests, quote_table(writes), blocks)
 
 

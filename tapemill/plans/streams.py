@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapemill.feed.envelopes import WRAPPED_FRAME_SCHEMA
 from tapemill.functions.time import EPOCH
+from tapemill.functions.trades import TRADE_COLUMNS
 from tapemill.market.trades import countable_trades
 from tapemill.plans.common import AS_OF, hour_table, output_folder
 from tapemill.plans.common_sql import (
@@ -320,10 +321,11 @@ QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL
 
 
 def _final_rows(
-    spark: SparkSession, data_dir: str, legs: int, job: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, legs: int, job: Callable[[DataFrame], DataFrame], *also: str
 ) -> DataFrame:
+    """What ``job`` emits over a replay of the countable trades, which ``also`` bring the given columns."""
     table, progress = _locations(spark, None, job.__name__, job.__name__)
-    for folder in replay(spark, data_dir, "trade_ticks", legs):
+    for folder in replay(spark, data_dir, "trade_ticks", legs, [*TRADE_COLUMNS, *also]):
         # The files of a leg are in no order, so the watermark must not move before all of them are read.
         ticks = stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False)
         rows = append_stream(job(countable_trades(ticks)), table, progress)

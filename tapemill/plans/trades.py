@@ -8,7 +8,7 @@ from tapemill.market import sketches, symbols, trades
 from tapemill.plans.common import archived_prices, archived_trades, output_folder
 from tapemill.plans.common_sql import COUNTABLE_TRADES, PRICED_TRADES
 from tapemill.sources.tables import read_table
-from tapemill.store.scratch import write_table
+from tapemill.store.parquet import write_table
 
 
 def trade_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

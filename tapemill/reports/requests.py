@@ -35,15 +35,8 @@ def answer_trade_counts(requests: DataFrame, minutes: DataFrame) -> DataFrame:
 
 def answer_prices(requests: DataFrame, quotes: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """The answer to every price request: the quote that was newest at its time, or ``status`` 404."""
-    answered = as_of_join(
-        requests_for(requests, "price"),
-        quotes,
-        "symbol",
-        left_ts="requested_at",
-        left_id="request_id",
-        right_ts="quote_ts",
-        blocks=blocks,
-    )
+    asked = requests_for(requests, "price")
+    answered = as_of_join(asked, quotes, "symbol", probe_ts="requested_at", fact_ts="quote_ts", blocks=blocks)
     status = F.when(F.col("quote_ts").isNull(), 404).otherwise(200)
     return answered.select("request_id", "symbol", status.alias("status"), "quote_ts", "buy_price", "sell_price")
 

@@ -8,12 +8,14 @@ rows themselves stay exactly as they are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tapemill.operators.blocks import BLOCK, Blocks
-from tapemill.sources.tables import read_table
+from tapemill.sources.tables import read_table, spread_if_small, table_path
+from tapemill.store.parquet import write_options
 from tapemill.store.scratch import scratch_folder
 
 ARRIVAL_ORDER = {
@@ -27,22 +29,27 @@ LEG_ROWS_PER_CORE = 500_000
 _MIN_ROWS_PER_FILE = 2_000
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, min_legs: int = 2) -> Iterator[str]:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, min_legs: int = 2, columns: Sequence[str] | None = None
+) -> Iterator[str]:
     """Release the table into a scratch folder leg by leg, yielding that folder after each release.
 
     The caller streams the folder until it is drained and then asks for the next leg, so its job stops and resumes
-    from saved progress between any two legs. The folder is removed when the replay ends.
+    from saved progress between any two legs. If the job needs only some ``columns``, only those are copied. The
+    folder is removed when the replay ends.
     """
     rows, order = read_table(spark, data_dir, table), ARRIVAL_ORDER[table]
     cores = spark.sparkContext.defaultParallelism
     legs = Blocks.fit(rows.select(*order), min_legs, LEG_ROWS_PER_CORE * cores)
-    # Every leg gets a file for each core, also if few tasks wrote it.
-    rows_per_file = max(math.ceil(legs.rows_per_block / cores), _MIN_ROWS_PER_FILE)
+    numbered = legs.assign(spread_if_small(rows, table_path(data_dir, table)), order)
+    copied = numbered.select(*columns or rows.columns, F.col(BLOCK).alias("leg"))
+    # No file may hold much more than one core's share of a leg, however few tasks write that leg.
+    rows_per_file = max(math.ceil(1.25 * legs.rows_per_block / cores), _MIN_ROWS_PER_FILE)
 
     with scratch_folder(spark) as folder:
         waiting, released = folder / "waiting", folder / "released"
-        numbered = legs.assign(rows, order).withColumnRenamed(BLOCK, "leg")
-        numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("leg").parquet(waiting.path)
+        writer = copied.write.options(maxRecordsPerFile=rows_per_file, **write_options(copied))
+        writer.partitionBy("leg").parquet(waiting.path)
         released.make_folder()
 
         numbers = sorted(int(name.removeprefix("leg=")) for name in waiting.names() if name.startswith("leg="))

@@ -44,8 +44,8 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-_TEXT_IDS = {"socket_frames": "frame_id", "topic_messages": "msg_id"}
-_TEXT_BYTES_PER_TASK = 256 * 2**10
+_JSON_TABLES = ("socket_frames", "topic_messages")
+_SPREAD_BYTES_PER_TASK = 256 * 2**10
 # Spark does not cut files into smaller splits than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -59,27 +59,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables of JSON texts, for a job that will parse them."""
-    return spread_texts(read_table(spark, data_dir, table), data_dir, table)
-
-
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream, from its first file on."""
-    return spread_texts(stream_files(spark, table_path(data_dir, table), SCHEMAS[table]), data_dir, table)
+    path = table_path(data_dir, table)
+    rows = stream_files(spark, path, SCHEMAS[table])
+    return spread_if_small(rows, path) if table in _JSON_TABLES else rows
 
 
-def spread_texts(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Deal a small table of JSON texts out to all cores; other tables, and large ones, are left alone.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a small table out to all cores by their first column; a large table is left alone.
 
-    JSON compresses so well that a file too small to be split still keeps one core busy parsing for seconds.
+    This is for costly work such as parsing JSON, where a file too small to be split keeps one core busy for seconds.
     """
-    if table not in _TEXT_IDS:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Location(rows.sparkSession, table_path(data_dir, table)).size()
-    parts = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return rows.repartition(parts, _TEXT_IDS[table]) if parts >= 2 * math.ceil(size / _LEAST_SPLIT_BYTES) > 0 else rows
+    size = Location(rows.sparkSession, path).size()
+    splits = max(1, math.ceil(size / _LEAST_SPLIT_BYTES))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, rationed: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapemill.sources.tables import SCHEMAS, stream_files
+from tapemill.store.parquet import folder_sink
 
 # A backlog in Kafka is worked off in micro-batches of this many records per core.
 RECORDS_PER_CORE = 1_000_000
@@ -35,7 +36,7 @@ def stream_topic(spark: SparkSession, location: str) -> DataFrame:
 def topic_sink(records: DataFrame, location: str) -> DataStreamWriter:
     """The writer of a stream of records to the topic: exactly once to a folder, at least once to Kafka."""
     if not is_kafka(location):
-        return records.writeStream.format("parquet").option("path", location)
+        return folder_sink(records, location)
     servers, topic = kafka_address(location)
     values = records.select(F.col("payload").alias("value"))
     return values.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.functions.time import HOUR, floor_to
-from tapemill.operators.blocks import Blocks
-from tapemill.operators.scan import following, previous, running_total, scan
+from tapemill.operators.blocks import in_blocks
+from tapemill.operators.scan import following, previous, running_total, scan, scan_whole
 from tapemill.store.scratch import materialize
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER, keyed_writes
+from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER
+
+MAX_WRITES_PER_WINDOW = 20_000
 
 
 def preview(tables: Mapping[str, DataFrame], rows: int = 15) -> DataFrame:
@@ -58,18 +60,26 @@ def reconcile(minutes: DataFrame, hours: DataFrame, tolerance: float = 1e-6) ->
     )
 
 
-def version_history(writes: DataFrame) -> DataFrame:
+def version_history(writes: DataFrame, max_writes: int = MAX_WRITES_PER_WINDOW) -> DataFrame:
     """Every version that each key of a rollup table went through, with the time for which it stood.
 
     Rewrites that change nothing begin no version. ``went_down`` marks counts that fell, as they do in a replay.
+    Most keys have few writes and get a plain window. Only those with more than ``max_writes`` are cut into blocks.
     """
-    # Copies of a write are removed before the shuffle; one key's writes may then still span many blocks.
-    distinct = keyed_writes(writes, ROLLUP_KEY).distinct()
-    blocked = Blocks.fit(writes.select(*WRITE_ORDER)).assign(distinct, WRITE_ORDER)
+    key = list(ROLLUP_KEY)
+    crowded = materialize(writes.groupBy(*key).count().where(F.col("count") > max_writes))
+    if crowded.isEmpty():
+        return _versions(writes, scan_whole)
+    # Copies of a write would all fall into one block, so they are removed before the shuffle.
+    blocked = in_blocks(materialize(writes.join(crowded, key, "left_semi").distinct()), WRITE_ORDER)
+    return _versions(writes.join(crowded, key, "left_anti"), scan_whole).union(_versions(blocked, scan))
+
+
+def _versions(writes: DataFrame, scan_by: Callable[..., DataFrame]) -> DataFrame:
     measures, before = F.struct(*MEASURES), F.col("before")
-    compared = scan(blocked, ROLLUP_KEY, WRITE_ORDER, before=previous(measures))
-    versions = scan(
-        materialize(compared.where(~measures.eqNullSafe(before))),
+    compared = scan_by(writes, ROLLUP_KEY, WRITE_ORDER, before=previous(measures))
+    versions = scan_by(
+        compared.where(~measures.eqNullSafe(before)),
         ROLLUP_KEY,
         WRITE_ORDER,
         version_no=running_total(F.lit(1)),

@@ -29,6 +29,7 @@ from tapemill.functions.time import utc_date
 from tapemill.operators.keyed import Rule, merge_by_key
 from tapemill.store.journal import Journal
 from tapemill.store.location import Location
+from tapemill.store.parquet import write_options
 
 # This many layers of one day and tier are merged into one layer of the next tier. So a day that is written n times
 # has each of its rows rewritten only log(n) times.
@@ -195,7 +196,8 @@ class KeyedTable:
             # Rebalancing gathers small days into one file each and splits large ones over many tasks.
             .hint("rebalance", "day")
             .sortWithinPartitions("day", *coarse, F.desc(finest) if self.spec.newest_first else finest)
-            .write.partitionBy("day")
+            .write.options(**write_options(rows))
+            .partitionBy("day")
             .parquet(f"{self._layer_folder.path}/{layer}")
         )
         return self._contents(layer)

@@ -1,0 +1,27 @@
+"""Writing plain Parquet tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+_DICTIONARY = "parquet.enable.dictionary"
+
+
+def write_options(rows: DataFrame) -> dict[str, bool]:
+    """Dictionaries for text columns only. For ids, times and prices they cost much of a write and save little."""
+    return {_DICTIONARY: False, **{f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}}
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new table and return the stored rows. Fails if ``path`` exists."""
+    rows.write.options(**write_options(rows)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def folder_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+    """The writer that appends a stream to a folder, each row exactly once."""
+    sink = rows.writeStream.format("parquet").options(path=path, **write_options(rows))
+    return sink.partitionBy(*partition_by) if partition_by else sink

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.store.location import TemporaryFolder
+from tapemill.store.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,12 +31,6 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_root(spark))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return the stored rows. Fails if ``path`` exists."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

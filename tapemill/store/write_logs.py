@@ -19,16 +19,6 @@ WRITE_ORDER = ("written_at", "write_id")
 LAST_WRITE_WINS = greatest_row(*WRITE_ORDER, *MEASURES)
 
 
-def keyed_writes(writes: DataFrame, key: tuple[str, str]) -> DataFrame:
-    """The writes that name a whole key, as every accepted write does.
-
-    Saying so once keeps joins further up from adding this filter to one branch of a plan only, after which Spark
-    would no longer share the shuffle between the branches.
-    """
-    symbol, ts = key
-    return writes.where(F.col(symbol).isNotNull() & F.col(ts).isNotNull())
-
-
 def last_writes(writes: DataFrame) -> DataFrame:
     """The last write to each key of a rollup table, even if its totals are lower or null."""
     widened = writes.withColumn("total_trades", F.col("total_trades").cast("bigint"))
@@ -47,8 +37,10 @@ def rollup_table(writes: DataFrame) -> DataFrame:
 
 def quote_table(writes: DataFrame) -> DataFrame:
     """The quote table: for each symbol and instant, each side's last non-null price."""
-    prices = [_last_price(name) for name in QUOTE_PRICES]
-    return merge_by_key(keyed_writes(writes, QUOTE_KEY), QUOTE_KEY, lambda: prices)
+    # Every write has a key. Saying so keeps a later join from adding this filter to only one branch of its plan,
+    # after which Spark would no longer share the shuffle between the branches.
+    keyed = writes.where(F.col("symbol").isNotNull() & F.col("quote_ts").isNotNull())
+    return merge_by_key(keyed, QUOTE_KEY, lambda: [_last_price(name) for name in QUOTE_PRICES])
 
 
 def newest_quotes(writes: DataFrame) -> DataFrame:

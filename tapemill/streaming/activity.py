@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_start, shift, utc_date
-from tapemill.functions.trades import trade_value
+from tapemill.functions.trades import TRADE_COLUMNS, trade_value
 from tapemill.market.rollups import rollup
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.intervals import merge_spans
@@ -75,7 +75,7 @@ def maintain_rankings(
             revised = _revised_rankings(volumes, increments, n)
             rankings.upsert_distinct(revised.withColumn("revised_at", F.lit(batch.written_at)), batch.receipt)
 
-    apply_batches(trades.select("symbol", "event_ts", "size", "price"), apply, progress, every)
+    apply_batches(trades.select(*TRADE_COLUMNS), apply, progress, every)
     return rankings.read().drop("revised_at")
 
 

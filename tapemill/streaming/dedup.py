@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.functions.time import HOUR
+from tapemill.functions.trades import TRADE_COLUMNS
 from tapemill.market.rollups import rollup
 from tapemill.market.trades import DELIVERY_ORDER
 from tapemill.operators.keyed import added, greatest_row
@@ -20,8 +21,6 @@ from tapemill.streaming.runner import Batch, apply_batches
 # The ids of a batch up to this size are broadcast, so that only the ledger rows that they match are shuffled.
 MAX_BROADCAST_IDS = 1_000_000
 
-_DETAILS = ("symbol", "event_ts", "size", "price")
-
 DISTINCT_HOURS = TableSpec(
     "distinct_hours",
     "symbol string, bucket_ts timestamp, total_trades bigint, trades_volume double",
@@ -36,7 +35,7 @@ LEDGER = TableSpec(
     "trade_id bigint, tick_id bigint, received_at timestamp, symbol string, event_ts timestamp, size int,"
     " price double, displaced boolean, written_at timestamp",
     ("trade_id", "tick_id"),
-    (greatest_row("written_at", "displaced", "received_at", *_DETAILS),),
+    (greatest_row("written_at", "displaced", "received_at", *TRADE_COLUMNS),),
     dated_by="event_ts",
 )
 
@@ -57,13 +56,13 @@ def maintain_distinct_hours(trades: DataFrame, store_root: str, progress: str, e
             days = ledger.days_of(changes)
             hours.replace(days, rollup(ledger.read(days).where(~F.col("displaced")), HOUR), batch.receipt)
 
-    apply_batches(trades.select("trade_id", *DELIVERY_ORDER, *_DETAILS), apply, progress, every)
+    apply_batches(trades.select("trade_id", *DELIVERY_ORDER, *TRADE_COLUMNS), apply, progress, every)
     return hours.read()
 
 
 def _ledger_changes(ledger: KeyedTable, batch: Batch) -> DataFrame:
     """The batch's deliveries that count from now on, and the counted deliveries that they displace."""
-    trade_id, delivery = F.col("trade_id"), F.struct(*DELIVERY_ORDER, *_DETAILS)
+    trade_id, delivery = F.col("trade_id"), F.struct(*DELIVERY_ORDER, *TRADE_COLUMNS)
     arrivals, anonymous = batch.rows.where(trade_id.isNotNull()), batch.rows.where(trade_id.isNull())
     new, old = F.col("new"), F.col("old")
     outcomes = F.array(new.withField("displaced", F.lit(False)), old.withField("displaced", F.lit(True)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapemill.feed.messages import flatten_trades, is_placeable
 from tapemill.functions.time import HOUR, MINUTE
-from tapemill.functions.trades import summed_totals
+from tapemill.functions.trades import TRADE_COLUMNS, summed_totals
 from tapemill.market.rollups import rollup
 from tapemill.operators.keyed import greatest_row
 from tapemill.sources.topic import stream_topic
@@ -25,13 +25,11 @@ from tapemill.streaming.runner import Batch, apply_batches, side_by_side
 
 GRAINS = ("minute", "hour")
 
-_TRADE_COLUMNS = ("symbol", "event_ts", "size", "price")
-
 SET_ASIDE = TableSpec(
     "set_aside",
     "written_at timestamp, msg_id bigint, element_no int, symbol string, event_ts timestamp, size int, price double",
     ("written_at", "msg_id", "element_no"),
-    (greatest_row(*_TRADE_COLUMNS),),
+    (greatest_row(*TRADE_COLUMNS),),
     dated_by="written_at",
 )
 
@@ -75,7 +73,7 @@ def maintain_rollups(
             partial(set_aside.upsert, unplaced.withColumn("written_at", F.lit(batch.written_at)), batch.receipt),
         )
 
-    trades = flatten_trades(records, channels).select("msg_id", "element_no", *_TRADE_COLUMNS)
+    trades = flatten_trades(records, channels).select("msg_id", "element_no", *TRADE_COLUMNS)
     apply_batches(trades, apply, progress, every)
     return store
 

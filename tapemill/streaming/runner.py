@@ -24,6 +24,7 @@ from tapemill.functions.time import EPOCH, HOUR
 from tapemill.store.journal import Journal
 from tapemill.store.keyed_table import KeyedTable, Receipt
 from tapemill.store.location import Location
+from tapemill.store.parquet import folder_sink
 
 _POLL_SECONDS = 0.25
 # Spark gives all rows of a micro-batch one timestamp, and keeps it when it runs that batch again.
@@ -66,7 +67,7 @@ def append_stream(
     rows: DataFrame, path: str, progress: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Append a stream to the Parquet folder ``path``, each row exactly once, and return the folder's rows."""
-    run_stream(_to_folder(rows, path, partition_by), progress, every)
+    run_stream(folder_sink(rows, path, partition_by), progress, every)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -75,7 +76,7 @@ def apply_batches(rows: DataFrame, apply: Callable[[Batch], None], progress: str
     stamped = rows.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
     staging = _Staging(stamped, progress)
     staging.hand_over(apply)
-    with _running(_to_folder(stamped, staging.folder.path, [_STAMP]), f"{progress}/stream", every) as query:
+    with _running(folder_sink(stamped, staging.folder.path, [_STAMP]), f"{progress}/stream", every) as query:
         ended, last_trigger = False, None
         while not ended:
             ended = query.awaitTermination(_POLL_SECONDS)
@@ -92,11 +93,6 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
         outcome.result()
 
 
-def _to_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataStreamWriter:
-    sink = rows.writeStream.format("parquet").option("path", path)
-    return sink.partitionBy(*partition_by) if partition_by else sink
-
-
 @contextmanager
 def _running(sink: DataStreamWriter, progress: str, every: str | None) -> Iterator[StreamingQuery]:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

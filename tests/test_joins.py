@@ -33,7 +33,7 @@ def sides(spark):
 
 
 def test_as_of_join_takes_the_newest_row_at_or_before_each_time(sides):
-    joined = as_of_join(*sides, "key", left_ts="ts", left_id="id", right_ts="since")
+    joined = as_of_join(*sides, "key", probe_ts="ts", fact_ts="since")
     expected = [(*probe, *[(None, None, None), *facts_until(*probe[1:])][-1][1:]) for probe in PROBES]
     assert_rows(joined, expected)
 
@@ -43,6 +43,13 @@ def test_totals_until_adds_up_everything_at_or_before_each_time(sides):
     assert_rows(totals, [(*probe, sum(fact[2] or 0 for fact in facts_until(*probe[1:]))) for probe in PROBES])
 
 
+def test_facts_that_crowd_on_one_instant_all_count_from_that_instant_on(spark):
+    facts = frame(spark, "id int, key string, since timestamp, value int", [(n, "a", at(), 1) for n in range(3_000)])
+    probes = frame(spark, "key string, ts timestamp", [("a", at(-1e-6)), ("a", at()), ("a", at(1e-6))])
+    totals = totals_until(probes, facts, "key", probe_ts="ts", fact_ts="since", measures=["value"])
+    assert_rows(totals, [("a", at(-1e-6), 0), ("a", at(), 3_000), ("a", at(1e-6), 3_000)])
+
+
 @pytest.mark.parametrize("rows_per_tile", [1, 6, 1_000])
 def test_tiled_outer_join_equals_a_plain_one(spark, rows_per_tile):
     def side(name: str, counts: dict):

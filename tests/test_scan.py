@@ -42,6 +42,11 @@ def test_blocks_follow_the_order_and_split_a_crowded_instant(events):
     assert max(map(numbers.count, set(numbers))) < 2 * len(numbers) / 20
 
 
+def test_a_column_of_nulls_gives_one_block(spark):
+    rows = frame(spark, "a bigint", [(None,)] * 100)
+    assert_rows(Blocks.fit(rows, 10).assign(rows, ["a"]).distinct(), [(None, 0)])
+
+
 def test_more_rows_give_more_blocks(events):
     assert Blocks.fit(events.select(*ORDER), at_least=2, max_rows=100).rows_per_block <= 100
 

@@ -9,7 +9,8 @@ import pytest
 
 from tapemill.plans import store as plans
 from tapemill.plans.catalog import PLANS, sql_of
-from tapemill.store import loads, retention
+from tapemill.sources.tables import read_table
+from tapemill.store import audits, loads, retention
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES
@@ -59,6 +60,11 @@ def test_an_old_write_never_replaces_a_newer_one(spark, store, odd_rows, odd_dat
     assert_matches_sql(store.minutes.read(), odd_data, plans.UPSERT_LATEST_WINS_SQL)
 
 
+def test_the_history_is_the_same_when_crowded_keys_are_cut_into_blocks(spark, odd_data):
+    history = audits.version_history(read_table(spark, odd_data, "minute_writes"), max_writes=2)
+    assert_matches_sql(history, odd_data, plans.MINUTE_TABLE_HISTORY_SQL)
+
+
 def test_quotes_are_stored_newest_first_and_an_entered_one_replaces_both_prices(spark, store):
     writes = [(minute, "A", at(minutes=minute), 8.0, 9.0, at(days=9_000)) for minute in range(3)]
     store.load_quote_log(frame(spark, "quote_writes", writes))
