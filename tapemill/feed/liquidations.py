@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import LIQUIDATION, inserted_elements
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import MINUTE, shift
 from tapemill.operators.joins import totals_until
-from tapemill.store.scratch import materialize
 
 # The members of an element on the liquidation channel.
 _MEMBERS = {"orderID": "string", "symbol": "string", "side": "string", "price": "double", "leavesQty": "bigint"}

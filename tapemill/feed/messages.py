@@ -17,7 +17,11 @@ from tapemill.functions.evaluation import once_per_row, with_value
 from tapemill.functions.json import is_json_object, iso_instant, parse_lenient, parse_object
 
 # The feed's channel names.
-TRADE, ORDER_BOOK, LIQUIDATION, INSTRUMENT = CHANNELS = ("trade", "orderBookL2_25", "liquidation", "instrument")
+TRADE = "trade"
+ORDER_BOOK = "orderBookL2_25"
+LIQUIDATION = "liquidation"
+INSTRUMENT = "instrument"
+CHANNELS = (TRADE, ORDER_BOOK, LIQUIDATION, INSTRUMENT)
 
 # The declared members of an element. The time stays text until `iso_instant` has checked it.
 ELEMENT_MEMBERS = {

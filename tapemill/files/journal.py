@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tapemill.store.location import Location
+from tapemill.files.location import Location
 
 
 class Journal:

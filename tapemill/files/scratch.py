@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.store.location import TemporaryFolder
-from tapemill.store.parquet import write_table
+from tapemill.files.location import TemporaryFolder
+from tapemill.files.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,15 +7,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapemill.columns import TRADE_ORDER
+
 BUY = "Buy"
 SELL = "Sell"
 
-# What it takes to count a trade in a rollup.
-TRADE_COLUMNS = ("symbol", "event_ts", "size", "price")
-
-# All fills of one order share their event time, so the archive's tick number breaks ties.
-TRADE_ORDER = ("event_ts", "tick_id")
-
 
 def is_finite(value: Column) -> Column:
     """Whether ``value`` is neither infinite nor NaN, in a form that reaches the Parquet scan."""

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import TRADE_ORDER
 from tapemill.functions.time import DAY, period_index
-from tapemill.functions.trades import TRADE_ORDER
 from tapemill.operators.blocks import BLOCK, Blocks
 from tapemill.operators.tasks import ship_with_tasks
 

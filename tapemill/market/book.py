@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import MINUTE, period_index, period_start, utc_moment
 from tapemill.functions.trades import BUY, SELL, is_finite, on_side
 from tapemill.operators.blocks import in_day_blocks
@@ -19,7 +20,6 @@ from tapemill.operators.intervals import covering_max
 from tapemill.operators.keyed import greatest, merge_by_key
 from tapemill.operators.scan import running_max, running_total, scan
 from tapemill.operators.windows import top_ranks
-from tapemill.store.scratch import materialize
 
 LEVEL_KEY = ("symbol", "level_id")
 STATE_FIELDS = {"side": "string", "price": "double", "size": "int", "deleted": "boolean"}

@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import TRADE_ORDER
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, MINUTE, floor_to
-from tapemill.functions.trades import TRADE_ORDER, last_price
+from tapemill.functions.trades import last_price
 from tapemill.market.rollups import bucket
 from tapemill.operators.blocks import in_blocks, in_day_blocks
 from tapemill.operators.scan import previous, running_max, scan
 from tapemill.operators.smoothing import exponential_averages
 from tapemill.operators.statistics import exact_median
-from tapemill.store.scratch import materialize
 
 # The customary lengths, in steps, of the fast and the slow average.
 EMA_SPANS = {"ema_fast": 12, "ema_slow": 26}

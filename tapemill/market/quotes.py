@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, floor_to, micros_between, shift
 from tapemill.functions.trades import BUY, SELL, on_side
 from tapemill.operators.blocks import Blocks, in_blocks
 from tapemill.operators.joins import as_of_join, tiled_outer_join
 from tapemill.operators.scan import following, latest, scan
-from tapemill.store.scratch import materialize
-from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES
 
 
 def one_sided_quotes(trades: DataFrame, *also: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import TRADE
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import DAY, HOUR, MINUTE, floor_to, shift
 from tapemill.functions.trades import (
     BUY,
@@ -21,7 +22,6 @@ from tapemill.functions.trades import (
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.scan import running_total, scan
 from tapemill.operators.windows import lagged, sliding_hours, trailing, with_reached_hours
-from tapemill.store.scratch import materialize
 
 
 def bucket(period: int, ts: str = "event_ts") -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.feed.messages import TRADE
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, period_index, utc_date
 from tapemill.functions.trades import sum_or_zero, summed_totals, trade_totals
 from tapemill.market.prices import closes
 from tapemill.operators.correlation import pairwise_correlation
 from tapemill.operators.graph import connected_components, follow_links
-from tapemill.store.scratch import materialize
 
 
 def coverage(ticks: DataFrame, watchlists: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -31,14 +31,23 @@ def coverage(ticks: DataFrame, watchlists: DataFrame, subscriptions: DataFrame)
     )
 
 
-def daily_totals_by_final_name(trades: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Daily totals under each symbol's final name, following renames for any number of steps."""
+def final_names(aliases: DataFrame) -> DataFrame:
+    """Each renamed or misspelt ``symbol`` with its ``final`` name, after any number of steps."""
     links = aliases.select(F.col("old_symbol").alias("source"), F.col("new_symbol").alias("target"))
+    return follow_links(links).withColumnRenamed("source", "symbol")
+
+
+def renamed(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """``rows`` with each symbol replaced by its name in `final_names`. Best applied to rows that are aggregated."""
+    return rows.join(names, "symbol", "left").withColumn("symbol", F.coalesce("final", "symbol")).select(rows.columns)
+
+
+def daily_totals_by_final_name(trades: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Daily totals under each symbol's final name, with the number of ``spellings`` that it traded under."""
+    by_spelling = trades.groupBy("symbol", utc_date("event_ts").alias("trade_date")).agg(*trade_totals())
     return (
-        trades.groupBy("symbol", utc_date("event_ts").alias("trade_date"))
-        .agg(*trade_totals())
-        .join(follow_links(links).withColumnRenamed("source", "symbol"), "symbol", "left")
-        .groupBy(F.coalesce("final", "symbol").alias("canonical_symbol"), "trade_date")
+        renamed(by_spelling, final_names(aliases))
+        .groupBy(F.col("symbol").alias("canonical_symbol"), "trade_date")
         .agg(F.count("*").alias("spellings"), *summed_totals())
     )
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import DELIVERY_ORDER
 from tapemill.functions.time import HOUR, MINUTE, floor_to, micros_between, period_index, utc_date
 from tapemill.functions.trades import is_finite, sum_or_zero, trade_value
 from tapemill.operators.blocks import in_blocks, in_day_blocks
 from tapemill.operators.scan import previous, running_max, scan
 from tapemill.operators.windows import top_ranks
 
-DELIVERY_ORDER = ("received_at", "tick_id")
 _CONTENT = ("symbol", "side", "size", "price", "event_ts")
 
 

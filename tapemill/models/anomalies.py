@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import MINUTE, SECOND, micros_between
 from tapemill.functions.trades import BUY, SELL, is_finite, on_side, sum_or_zero
 from tapemill.market.rollups import bucket
-from tapemill.store.scratch import materialize
 
 MANIPULATION, FEED_FAULT = "manipulation", "feed_fault"
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import DAY, HOUR, utc_moment
 from tapemill.functions.trades import is_finite
 from tapemill.operators.windows import lagged, trailing
-from tapemill.store.scratch import materialize
 
 FEATURES = ("volume_surprise", "count_surprise", "market_surprise", "day_sine", "day_cosine")
 
@@ -61,18 +62,22 @@ def forecast_examples(hours: DataFrame) -> DataFrame:
     )
 
 
+def fit_forecaster(examples: DataFrame) -> PipelineModel:
+    """A model that adds the ``predicted`` log volume to rows of `forecast_examples`. It can be saved and loaded."""
+    labelled = examples.withColumn("change", F.col("actual") - F.col("previous"))
+    count, spread = labelled.agg(F.count("*"), F.stddev_pop("change")).first()
+    if not spread:
+        return PipelineModel([SQLTransformer(statement="SELECT *, previous AS predicted FROM __THIS__")])
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LinearRegression(labelCol="change", solver="normal", regParam=spread * _PRIOR_EXAMPLES / count),
+        SQLTransformer(statement="SELECT *, previous + prediction AS predicted FROM __THIS__"),
+    ]
+    return Pipeline(stages=stages).fit(labelled)
+
+
 def forecast_volume(hours: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the hours before ``train_before``, and give all others their ``predicted`` log volume."""
-    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        materialize(forecast_examples(hours)).withColumn("change", F.col("actual") - F.col("previous"))
-    )
-    is_past = F.col("hour_start") < utc_moment(train_before)
-    past, future = examples.where(is_past), examples.where(~is_past)
-    n_past, spread = past.agg(F.count("*"), F.stddev_pop("change")).first()
-    if spread:
-        ridge = LinearRegression(labelCol="change", solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_past)
-        future = ridge.fit(past).transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(0.0))
-    predicted = (F.col("previous") + F.col("prediction")).alias("predicted")
-    return future.select("symbol", "hour_start", "actual", "previous", predicted)
+    examples, is_past = materialize(forecast_examples(hours)), F.col("hour_start") < utc_moment(train_before)
+    forecasts = fit_forecaster(examples.where(is_past)).transform(examples.where(~is_past))
+    return forecasts.select("symbol", "hour_start", "actual", "previous", "predicted")

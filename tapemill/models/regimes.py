@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, floor_to
 from tapemill.functions.trades import trade_value
-from tapemill.store.scratch import materialize
 
 FEATURES = ("log_trades", "log_volume", "log_range")
 
@@ -24,15 +24,23 @@ def hour_profiles(trades: DataFrame) -> DataFrame:
     )
 
 
-def assign_regimes(trades: DataFrame, regimes: int = 4, seed: int = 0) -> DataFrame:
-    """Each `hour_profiles` row with its ``regime``: its k-means cluster over the standardised features."""
-    profiles = materialize(hour_profiles(trades))
+def fit_regimes(profiles: DataFrame, regimes: int = 4, seed: int = 0) -> PipelineModel:
+    """A model that adds the ``regime`` to rows of `hour_profiles`: their k-means cluster over standardised features.
+
+    It can be saved and loaded, so that new hours get the same numbers as old ones.
+    """
     # Spark's k-means fails unless there are two different points.
     if len(profiles.select(*FEATURES).distinct().head(2)) < 2:
-        return profiles.withColumn("regime", F.lit(0))
+        return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS regime FROM __THIS__")])
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(k=regimes, seed=seed, predictionCol="regime", maxIter=50, tol=0.01),
     ]
-    return Pipeline(stages=stages).fit(profiles).transform(profiles).select(*profiles.columns, "regime")
+    return Pipeline(stages=stages).fit(profiles)
+
+
+def assign_regimes(trades: DataFrame, regimes: int = 4) -> DataFrame:
+    """The `hour_profiles` of ``trades``, each with its ``regime`` as learned from all of them."""
+    profiles = materialize(hour_profiles(trades))
+    return fit_regimes(profiles, regimes).transform(profiles).select(*profiles.columns, "regime")

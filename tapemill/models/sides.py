@@ -13,11 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import utc_moment
 from tapemill.functions.trades import BUY, SELL
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import following, previous, scan
-from tapemill.store.scratch import materialize
 
 _ORDER_KEY = ["symbol", "event_ts"]
 

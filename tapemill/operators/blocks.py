@@ -43,6 +43,15 @@ class _Cuts:
     points: list[float]
     crowded: list[float]
 
+    @classmethod
+    def of(cls, sample: np.ndarray, stride: int) -> _Cuts:
+        """Cut after every ``stride`` sampled values, and on both sides of a value that has more."""
+        values, repeats = np.unique(sample, return_counts=True)
+        crowded = values[(repeats > stride) & (np.abs(values) < _INEXACT)]
+        points = np.unique([*np.sort(sample)[stride::stride], *crowded, *np.nextafter(crowded, math.inf)])
+        # A Bucketizer needs at least one cut.
+        return cls(points[np.isfinite(points)].tolist() or [0.0], crowded.tolist())
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -72,16 +81,10 @@ class Blocks:
         stride = max(1, math.ceil(len(sample) / count))
         levels = []
         for column in range(len(numbers)):
-            if len(sample) <= stride:
-                break
-            values, repeats = np.unique(sample[:, column], return_counts=True)
-            crowded = values[(repeats > stride) & (np.abs(values) < _INEXACT)]
-            quantiles = np.sort(sample[:, column])[stride::stride]
-            points = np.unique(np.concatenate([quantiles, crowded, np.nextafter(crowded, math.inf)]))
-            if not np.isfinite(points).any():
+            levels.append(cuts := _Cuts.of(sample[:, column], stride))
+            if not cuts.crowded:
                 break
-            levels.append(_Cuts(points[np.isfinite(points)].tolist(), crowded.tolist()))
-            sample = sample[np.isin(sample[:, column], crowded)]
+            sample = sample[np.isin(sample[:, column], cuts.crowded)]
         return cls(tuple(levels), math.ceil(total / count))
 
     def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:

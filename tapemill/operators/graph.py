@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tapemill.store.scratch import materialize
+from tapemill.files.scratch import materialize
 
 # Each doubling joins the plan with itself, so the lineage is cut before the plan grows large.
 _DOUBLINGS_PER_CUT = 2

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import Scan, latest, running_total, scan
-from tapemill.store.scratch import materialize
 
 ROWS_PER_TILE = 2_000
 

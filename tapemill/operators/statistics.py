@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import overall_total, running_total, scan
-from tapemill.store.scratch import materialize
 
 # With this many buckets per possible frequent value, about one rare row in 32 shares a bucket with one at worst.
 _BUCKETS_PER_VALUE = 32

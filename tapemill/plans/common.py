@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.files.scratch import scratch_folder
 from tapemill.market.trades import countable_trades, priced_trades
 from tapemill.sources.tables import read_table, spread_if_small, table_path
-from tapemill.store.scratch import scratch_folder
 from tapemill.store.write_logs import rollup_table
 
 # Plans default to fixed moments rather than to the clock, so that their results can be repeated.

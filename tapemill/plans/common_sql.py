@@ -35,6 +35,24 @@ trades AS (
     WHERE symbol IS NOT NULL AND event_ts IS NOT NULL AND size > 0 AND price > 0 AND isfinite(price)
 )"""
 
+# Needs WITH RECURSIVE.
+FINAL_NAMES = """
+walks(symbol, visited, reached) AS (
+    SELECT old_symbol, [old_symbol], new_symbol FROM symbol_aliases
+    UNION ALL
+    SELECT symbol, list_append(visited, reached), new_symbol
+    FROM walks JOIN symbol_aliases ON old_symbol = reached
+    WHERE NOT list_contains(visited, reached)
+),
+finals AS (
+    SELECT symbol, arg_max(
+        if(list_contains(visited, reached), list_min(visited[list_position(visited, reached):]), reached),
+        len(visited)
+    ) AS final
+    FROM walks
+    GROUP BY ALL
+)"""
+
 TOPIC_MESSAGES = """
 documents AS (
     SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS document

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.files.parquet import write_table
+from tapemill.market.symbols import final_names, renamed
 from tapemill.plans.common import AS_OF, hour_table, minute_table, output_folder
-from tapemill.plans.common_sql import HOUR_TABLE, MINUTE_TABLE, QUOTE_TABLE
+from tapemill.plans.common_sql import FINAL_NAMES, HOUR_TABLE, MINUTE_TABLE, QUOTE_TABLE
 from tapemill.reports import hourly, recent
 from tapemill.sources.tables import read_table
-from tapemill.store.parquet import write_table
 from tapemill.store.write_logs import newest_quotes
 
 
@@ -68,12 +69,11 @@ def top_n_volume(spark: SparkSession, data_dir: str, n: int = 4, as_of: datetime
     return recent.top_volume(minute_table(spark, data_dir), read_table(spark, data_dir, "watchlists"), n, as_of)
 
 
-TOP_N_VOLUME_SQL = f"""
-WITH {MINUTE_TABLE},
+_TOP_VOLUMES = """
 volumes AS (
     SELECT list_name, w.symbol, coalesce(sum(trades_volume), 0) AS volume
-    FROM (SELECT DISTINCT list_name, symbol FROM watchlists) w
-    LEFT JOIN minute_table m ON m.symbol = w.symbol
+    FROM (SELECT DISTINCT list_name, symbol FROM {watchlists}) w
+    LEFT JOIN {minutes} m ON m.symbol = w.symbol
         AND bucket_ts > '2025-03-12 03:34:00Z' AND bucket_ts <= '2025-03-12 04:34:56Z'
     GROUP BY ALL
 )
@@ -83,6 +83,26 @@ FROM volumes
 QUALIFY rank <= 4
 """
 
+TOP_N_VOLUME_SQL = f"WITH {MINUTE_TABLE}, {_TOP_VOLUMES.format(watchlists='watchlists', minutes='minute_table')}"
+
+
+def top_n_volume_canonical(spark: SparkSession, data_dir: str, n: int = 4, as_of: datetime = AS_OF) -> DataFrame:
+    """The top-volume report with watched and traded symbols alike under their final names.
+
+    A symbol that is watched under one spelling and traded under another gets its real volume here, instead of 0.
+    """
+    names = final_names(read_table(spark, data_dir, "symbol_aliases"))
+    minutes, watchlists = minute_table(spark, data_dir), read_table(spark, data_dir, "watchlists")
+    return recent.top_volume(renamed(minutes, names), renamed(watchlists, names), n, as_of)
+
+
+TOP_N_VOLUME_CANONICAL_SQL = f"""
+WITH RECURSIVE {MINUTE_TABLE}, {FINAL_NAMES},
+watched AS (SELECT * REPLACE (coalesce(final, symbol) AS symbol) FROM watchlists LEFT JOIN finals USING (symbol)),
+traded AS (SELECT * REPLACE (coalesce(final, symbol) AS symbol) FROM minute_table LEFT JOIN finals USING (symbol)),
+{_TOP_VOLUMES.format(watchlists="watched", minutes="traded")}
+"""
+
 
 def top_n_volume_json(spark: SparkSession, data_dir: str, n: int = 3, as_of: datetime = AS_OF) -> DataFrame:
     """Each watchlist's top-volume ranking as the JSON document that clients receive.

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
 from tapemill.functions.time import utc_moment
 from tapemill.plans.common import CUTOFF, archived_trades, hour_table, minute_table, output_folder
 from tapemill.plans.common_sql import COUNTABLE_TRADES, HOUR_TABLE, MINUTE_ROLLUP, MINUTE_TABLE, QUOTE_TABLE
@@ -14,7 +15,7 @@ from tapemill.sources.tables import read_table
 from tapemill.store import audits, loads, retention
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MINUTES, MarketStore, Quote
-from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES, last_writes
+from tapemill.store.write_logs import last_writes
 
 _OPENING = datetime(2025, 3, 10, tzinfo=timezone.utc)
 

@@ -6,15 +6,16 @@ others read the table's own files as their stream.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import TRADE_COLUMNS
 from tapemill.feed.envelopes import WRAPPED_FRAME_SCHEMA
+from tapemill.files.scratch import scratch_folder
 from tapemill.functions.time import EPOCH
-from tapemill.functions.trades import TRADE_COLUMNS
 from tapemill.market.trades import countable_trades
 from tapemill.plans.common import AS_OF, hour_table, output_folder
 from tapemill.plans.common_sql import (
@@ -35,7 +36,6 @@ from tapemill.sources.tables import SCHEMAS, stream_files, stream_table
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import HOURS, as_rollup_writes
-from tapemill.store.scratch import scratch_folder
 from tapemill.store.write_logs import as_totals
 from tapemill.streaming import activity, dedup, final, ingest, prices
 from tapemill.streaming.rollups import maintain_rollups, run_rollups
@@ -153,7 +153,7 @@ def frames_to_report(
     """
     topic, frame_progress = _locations(spark, out_dir, "frames", "topic")
     ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, frame_progress)
-    store = maintain_rollups(stream_topic(spark, topic), *_locations(spark, out_dir, "rollups"))
+    store = run_rollups(spark, topic, *_locations(spark, out_dir, "rollups"))
     return ReportDesk(store, as_of=as_of).total_12h()
 
 
@@ -321,13 +321,13 @@ QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL
 
 
 def _final_rows(
-    spark: SparkSession, data_dir: str, legs: int, job: Callable[[DataFrame], DataFrame], *also: str
+    spark: SparkSession, data_dir: str, legs: int, job: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> DataFrame:
-    """What ``job`` emits over a replay of the countable trades, which ``also`` bring the given columns."""
+    """What ``job`` emits over a replay of the countable trades, of which it needs ``columns``."""
     table, progress = _locations(spark, None, job.__name__, job.__name__)
-    for folder in replay(spark, data_dir, "trade_ticks", legs, [*TRADE_COLUMNS, *also]):
+    for folder in replay(spark, data_dir, "trade_ticks", legs, columns):
         # The files of a leg are in no order, so the watermark must not move before all of them are read.
-        ticks = stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False)
+        ticks = stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False).select(*columns)
         rows = append_stream(job(countable_trades(ticks)), table, progress)
     return rows
 
@@ -338,7 +338,7 @@ def stream_rollup_minute_final(spark: SparkSession, data_dir: str, legs: int = 2
     For consumers that cannot take revisions. Later trades may be dropped, which `late_trade_audit` measures, and
     minutes that are still open at the end are not written.
     """
-    return _final_rows(spark, data_dir, legs, final.closed_minutes)
+    return _final_rows(spark, data_dir, legs, final.closed_minutes, TRADE_COLUMNS)
 
 
 def stream_rollup_hour_chained(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
@@ -347,7 +347,7 @@ def stream_rollup_hour_chained(spark: SparkSession, data_dir: str, legs: int = 2
     The trades are read once for both steps. Each hour also has its number of active minutes and its busiest minute's
     count.
     """
-    return _final_rows(spark, data_dir, legs, final.closed_hours)
+    return _final_rows(spark, data_dir, legs, final.closed_hours, TRADE_COLUMNS)
 
 
 def stream_quote_pairs(spark: SparkSession, data_dir: str, legs: int = 2) -> DataFrame:
@@ -356,4 +356,4 @@ def stream_quote_pairs(spark: SparkSession, data_dir: str, legs: int = 2) -> Dat
     Partners may come in different batches. A trade that has found none when the minute is up is written alone, and is
     then forgotten.
     """
-    return _final_rows(spark, data_dir, legs, final.paired_trades)
+    return _final_rows(spark, data_dir, legs, final.paired_trades, [*TRADE_COLUMNS, "tick_id", "side"])

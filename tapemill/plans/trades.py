@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapemill.files.parquet import write_table
 from tapemill.market import sketches, symbols, trades
 from tapemill.plans.common import archived_prices, archived_trades, output_folder
-from tapemill.plans.common_sql import COUNTABLE_TRADES, PRICED_TRADES
+from tapemill.plans.common_sql import COUNTABLE_TRADES, FINAL_NAMES, PRICED_TRADES
 from tapemill.sources.tables import read_table
-from tapemill.store.parquet import write_table
 
 
 def trade_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,22 +125,7 @@ def canonical_symbol_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CANONICAL_SYMBOL_VOLUME_SQL = f"""
-WITH RECURSIVE {COUNTABLE_TRADES},
-walks(symbol, visited, reached) AS (
-    SELECT old_symbol, [old_symbol], new_symbol FROM symbol_aliases
-    UNION ALL
-    SELECT symbol, list_append(visited, reached), new_symbol
-    FROM walks JOIN symbol_aliases ON old_symbol = reached
-    WHERE NOT list_contains(visited, reached)
-),
-finals AS (
-    SELECT symbol, arg_max(
-        if(list_contains(visited, reached), list_min(visited[list_position(visited, reached):]), reached),
-        len(visited)
-    ) AS final
-    FROM walks
-    GROUP BY ALL
-)
+WITH RECURSIVE {COUNTABLE_TRADES}, {FINAL_NAMES}
 SELECT coalesce(final, symbol) AS canonical_symbol, event_ts::DATE AS trade_date,
        count(DISTINCT symbol) AS spellings, count(*) AS total_trades, sum(size * price) AS trades_volume
 FROM trades LEFT JOIN finals USING (symbol)

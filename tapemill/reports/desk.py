@@ -8,11 +8,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
 from tapemill.functions.time import DAY, HOUR, MINUTE, utc_moment
 from tapemill.reports import hourly, recent
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
-from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES, as_totals
+from tapemill.store.write_logs import as_totals
 
 
 class ReportDesk:

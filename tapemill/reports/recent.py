@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES
 from tapemill.functions.time import HOUR, MINUTE, floor_moment, shift, utc_moment
 from tapemill.functions.trades import sum_or_zero
 from tapemill.operators.windows import top_ranks
-from tapemill.store.write_logs import MEASURES
 
 # A top-volume report never lists more symbols than this.
 MAX_TOP = 4

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, MINUTE, floor_to, shift
 from tapemill.functions.trades import sum_or_zero, summed_totals
 from tapemill.operators.blocks import Blocks
@@ -12,8 +14,6 @@ from tapemill.operators.joins import as_of_join, totals_until
 from tapemill.reports.hourly import with_report_hours
 from tapemill.reports.recent import DEFAULT_WATCHLIST, rank_by_volume
 from tapemill.reports.routes import asks_for, requests_for
-from tapemill.store.scratch import materialize
-from tapemill.store.write_logs import MEASURES
 
 
 def answer_trade_counts(requests: DataFrame, minutes: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import DELIVERY_ORDER
+from tapemill.files.parquet import write_options
+from tapemill.files.scratch import scratch_folder
 from tapemill.operators.blocks import BLOCK, Blocks
 from tapemill.sources.tables import read_table, spread_if_small, table_path
-from tapemill.store.parquet import write_options
-from tapemill.store.scratch import scratch_folder
 
 ARRIVAL_ORDER = {
     "socket_frames": ("received_at", "frame_id"),
     "topic_messages": ("appended_at", "msg_id"),
-    "trade_ticks": ("received_at", "tick_id"),
+    "trade_ticks": DELIVERY_ORDER,
 }
 
 # A stream join holds all rows of a micro-batch in its state, so this bounds the memory that a core needs.

@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.store.location import Location
+from tapemill.files.location import Location
 
 _ROLLUP_WRITES = (
     "write_id bigint, symbol string, bucket_ts timestamp, total_trades int, trades_volume double,"

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapemill.files.parquet import folder_sink
 from tapemill.sources.tables import SCHEMAS, stream_files
-from tapemill.store.parquet import folder_sink
 
 # A backlog in Kafka is worked off in micro-batches of this many records per core.
 RECORDS_PER_CORE = 1_000_000

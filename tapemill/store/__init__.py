@@ -1 +1 @@
-"""Stored data: keyed Parquet tables, the report service's store, its upkeep, and shared scratch space."""
+"""Stored data: keyed Parquet tables, the three tables behind the reports, and the jobs that look after them."""

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES, ROLLUP_KEY, WRITE_ORDER
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, floor_to
 from tapemill.operators.blocks import in_blocks
 from tapemill.operators.scan import following, previous, running_total, scan, scan_whole
-from tapemill.store.scratch import materialize
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, WRITE_ORDER
 
 MAX_WRITES_PER_WINDOW = 20_000
 

@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapemill.files.journal import Journal
+from tapemill.files.location import Location
+from tapemill.files.parquet import write_options
 from tapemill.functions.time import utc_date
 from tapemill.operators.keyed import Rule, merge_by_key
-from tapemill.store.journal import Journal
-from tapemill.store.location import Location
-from tapemill.store.parquet import write_options
 
 # This many layers of one day and tier are merged into one layer of the next tier. So a day that is written n times
 # has each of its rows rewritten only log(n) times.

@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES, ROLLUP_KEY
+from tapemill.files.scratch import materialize, materialized
 from tapemill.functions.time import HOUR, MINUTE, floor_to, utc_date
 from tapemill.functions.trades import trade_totals
 from tapemill.market.rollups import hours_from_minutes, rollup
 from tapemill.operators.keyed import added, greatest
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
-from tapemill.store.scratch import materialize, materialized
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY, as_totals
+from tapemill.store.write_logs import as_totals
 
 LOADED_HOURS = TableSpec(
     "loaded_hours",

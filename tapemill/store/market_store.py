@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import QUOTE_KEY, ROLLUP_KEY
+from tapemill.files.location import Location
 from tapemill.functions.time import utc_moment
 from tapemill.operators.keyed import greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
-from tapemill.store.location import Location
-from tapemill.store.write_logs import LAST_WRITE_WINS, QUOTE_KEY, ROLLUP_KEY, quote_table
+from tapemill.store.write_logs import LAST_WRITE_WINS, quote_table
 
 _ROLLUP_SCHEMA = (
     "symbol string, bucket_ts timestamp, total_trades bigint, trades_volume double, write_id bigint,"

@@ -8,14 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES, QUOTE_KEY, QUOTE_PRICES, ROLLUP_KEY, WRITE_ORDER
 from tapemill.operators.keyed import greatest_row, merge_by_key
 
-ROLLUP_KEY = ("symbol", "bucket_ts")
-MEASURES = ("total_trades", "trades_volume")
-QUOTE_KEY = ("symbol", "quote_ts")
-QUOTE_PRICES = ("buy_price", "sell_price")
-WRITE_ORDER = ("written_at", "write_id")
-
 LAST_WRITE_WINS = greatest_row(*WRITE_ORDER, *MEASURES)
 
 

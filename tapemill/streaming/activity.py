@@ -10,8 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import MEASURES, ROLLUP_KEY, TRADE_COLUMNS
+from tapemill.files.scratch import materialized
 from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_start, shift, utc_date
-from tapemill.functions.trades import TRADE_COLUMNS, trade_value
+from tapemill.functions.trades import trade_value
 from tapemill.market.rollups import rollup
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.intervals import merge_spans
@@ -19,8 +21,6 @@ from tapemill.operators.keyed import added, greatest, greatest_row
 from tapemill.operators.scan import following, scan
 from tapemill.operators.windows import sliding_hours, top_ranks, with_reached_hours
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
-from tapemill.store.scratch import materialized
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY
 from tapemill.streaming.runner import Batch, apply_batches
 
 MINUTE_VOLUMES = TableSpec(

@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import DELIVERY_ORDER, MEASURES, ROLLUP_KEY, TRADE_COLUMNS
 from tapemill.functions.time import HOUR
-from tapemill.functions.trades import TRADE_COLUMNS
 from tapemill.market.rollups import rollup
-from tapemill.market.trades import DELIVERY_ORDER
 from tapemill.operators.keyed import added, greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
-from tapemill.store.write_logs import MEASURES, ROLLUP_KEY
 from tapemill.streaming.runner import Batch, apply_batches
 
 # The ids of a batch up to this size are broadcast, so that only the ledger rows that they match are shuffled.

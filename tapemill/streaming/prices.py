@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
 from tapemill.feed.messages import topic_trades
 from tapemill.market.book import LEVEL_KEY, NEWEST_FIELDS, STATE_FIELDS, level_states, live_levels
 from tapemill.market.quotes import one_sided_quotes
 from tapemill.operators.keyed import greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.market_store import QUOTES, as_quote_writes
-from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES
 from tapemill.streaming.runner import Batch, apply_batches
 
 LATEST_PRICES = TableSpec(

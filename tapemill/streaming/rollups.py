@@ -12,15 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import ROLLUP_KEY, TRADE_COLUMNS
 from tapemill.feed.messages import flatten_trades, is_placeable
 from tapemill.functions.time import HOUR, MINUTE
-from tapemill.functions.trades import TRADE_COLUMNS, summed_totals
+from tapemill.functions.trades import summed_totals
 from tapemill.market.rollups import rollup
 from tapemill.operators.keyed import greatest_row
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
-from tapemill.store.write_logs import ROLLUP_KEY
 from tapemill.streaming.runner import Batch, apply_batches, side_by_side
 
 GRAINS = ("minute", "hour")

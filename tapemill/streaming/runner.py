@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapemill.files.journal import Journal
+from tapemill.files.location import Location
+from tapemill.files.parquet import folder_sink
 from tapemill.functions.time import EPOCH, HOUR
-from tapemill.store.journal import Journal
 from tapemill.store.keyed_table import KeyedTable, Receipt
-from tapemill.store.location import Location
-from tapemill.store.parquet import folder_sink
 
 _POLL_SECONDS = 0.25
 # Spark gives all rows of a micro-batch one timestamp, and keeps it when it runs that batch again.

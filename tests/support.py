@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -160,4 +161,14 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: s
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     actual, expected = _as_arrow(result), run_sql(data_dir, statement)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_rows(actual, rows_of(expected), abs_tol)
+    assert actual.num_rows == expected.num_rows
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=lambda name: name in floats)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, want = actual[name], expected[name]
+        if name in floats:
+            assert got.is_null().equals(want.is_null()), name
+            np.testing.assert_allclose(got, want, rtol=1e-9, atol=abs_tol, err_msg=name)
+        elif not got.equals(want):
+            assert got.to_pylist() == want.to_pylist(), name

@@ -11,13 +11,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from tapemill.files.journal import Journal
+from tapemill.files.location import Location
+from tapemill.files.parquet import write_table
+from tapemill.files.scratch import CHECKPOINT_SETTING, materialized, shared_root
 from tapemill.operators.keyed import added
 from tapemill.store import keyed_table
-from tapemill.store.journal import Journal
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
-from tapemill.store.location import Location
-from tapemill.store.parquet import write_table
-from tapemill.store.scratch import CHECKPOINT_SETTING, materialized, shared_root
 from tests.support import Crash, assert_rows, at, crash, frame, physical_plan
 
 COUNTS = TableSpec("counts", "symbol string, ts timestamp, n bigint", ("symbol", "ts"), (added("n"),), dated_by="ts")

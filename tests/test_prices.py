@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from tapemill.functions.trades import TRADE_ORDER
+from tapemill.columns import TRADE_ORDER
 from tapemill.market.alerts import move_alerts
 from tapemill.operators import correlation
 from tapemill.operators.blocks import Blocks

@@ -7,13 +7,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
 from tapemill.plans import store as plans
 from tapemill.plans.catalog import PLANS, sql_of
 from tapemill.sources.tables import read_table
 from tapemill.store import audits, loads, retention
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
-from tapemill.store.write_logs import QUOTE_KEY, QUOTE_PRICES
 from tests.support import Crash, assert_matches_sql, assert_rows, at, crash, frame, tick
 
 REPEATABLE = [

@@ -13,11 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapemill.feed.messages import topic_trades
+from tapemill.files.journal import Journal
 from tapemill.functions.time import MINUTE
 from tapemill.market.rollups import rollup
 from tapemill.plans.catalog import PLANS, sql_of
 from tapemill.sources import tables
-from tapemill.store.journal import Journal
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import as_totals
