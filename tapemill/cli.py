@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tapemill.feed.messages import CHANNELS
@@ -53,7 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapemill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.local)
-    return arguments.command(spark, arguments) or 0
+    try:
+        return arguments.command(spark, arguments) or 0
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        print(f"tapemill: {mistake}", file=sys.stderr)
+        return 2
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from tapemill.files.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -27,21 +30,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new shared folder that lasts as long as the Spark application."""
-    return TemporaryFolder(spark, shared_root(spark))
+    """A new shared folder. It lasts as long as the enclosing `scratch_scope`, or else as the Spark application."""
+    folder, scope = TemporaryFolder(spark, shared_root(spark)), _scope.get()
+    return folder if scope is None else scope.enter_context(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block at its end, as a long-running job must."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+    """Compute ``rows`` once into a scratch folder, which cuts their lineage.
 
     Unlike a cache, the written table survives the loss of executors, and it tells the optimizer its true size,
     so Spark broadcasts it only if it really is small.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession).path}/rows")
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for long-running jobs: the table is removed at the end of the ``with`` block."""
-    with scratch_folder(rows.sparkSession) as folder:
-        yield write_table(rows, f"{folder.path}/rows")

@@ -13,8 +13,9 @@ from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, floor_to, micros_between, shift
 from tapemill.functions.trades import BUY, SELL, on_side
 from tapemill.operators.blocks import Blocks, in_blocks
-from tapemill.operators.joins import as_of_join, tiled_outer_join
+from tapemill.operators.joins import as_of_join
 from tapemill.operators.scan import following, latest, scan
+from tapemill.operators.skew import tiled_outer_join
 
 
 def one_sided_quotes(trades: DataFrame, *also: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Joins by time, and an outer join that spreads crowded keys.
+"""Joins by time, in which *probes* ask about the *facts* of their key.
 
-The time joins never compare one row with many. They put both sides on one timeline and scan it, so their cost
-is the number of rows, however long the ranges are and however many of them overlap.
+They never compare one row with many. They put both sides on one timeline and scan it, so their cost is the
+number of rows, however long the ranges are and however many of them overlap.
 """
 
 from __future__ import annotations
@@ -11,12 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.files.scratch import materialize
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.scan import Scan, latest, running_total, scan
 
-ROWS_PER_TILE = 2_000
-
 
 def as_of_join(
     probes: DataFrame, facts: DataFrame, key: str, *, probe_ts: str, fact_ts: str, blocks: Blocks | None = None
@@ -69,39 +66,3 @@ def _scan_timeline(
     timeline = placed(probes, probe_ts, True).unionByName(placed(matchable, fact_ts, False), allowMissingColumns=True)
     blocked = (blocks or timeline_blocks(probes, probe_ts, facts, fact_ts)).assign(timeline, ["_place", "_spread"])
     return scan(blocked, [key], ["_place"], **scans).where("_is_probe")
-
-
-def tiled_outer_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], row_id: str, rows_per_tile: int = ROWS_PER_TILE
-) -> DataFrame:
-    """A full outer equi-join in which no task has to produce all the matches of a crowded key.
-
-    The matches of a key form a rectangle of left rows by right rows. Where a side is longer than
-    ``rows_per_tile``, the rectangle is cut into tiles and the tile becomes part of the join key. ``row_id`` is a
-    column of both sides that spreads their rows; it is not returned. Both sides are read twice.
-    """
-    sides = left.select(*key, F.lit(True).alias("_is_left")).union(right.select(*key, F.lit(False)))
-    crowded = materialize(
-        sides.groupBy(*key)
-        .agg(F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights"))
-        .where(F.greatest("_lefts", "_rights") > rows_per_tile)
-    )
-
-    def strips(length: str) -> Column:
-        return F.greatest(F.ceil(F.col(length) / rows_per_tile), F.lit(1))
-
-    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(crowded, list(key), "left").select(
-            *side.drop(row_id).columns,
-            F.pmod(F.xxhash64(row_id), strips(own)).alias(f"{own}_strip"),
-            F.explode(F.sequence(F.lit(0), strips(other) - 1)).alias(f"{other}_strip"),
-            F.coalesce(F.col(other) > 0, F.lit(False)).alias(f"{own}_paired"),
-        )
-
-    joined = in_tiles(left, "_lefts", "_rights").join(
-        in_tiles(right, "_rights", "_lefts"), [*key, "_lefts_strip", "_rights_strip"], "full_outer"
-    )
-    # Hashing can leave a strip empty. A row that is alone in such a tile has its partners in other tiles.
-    lefts, rights = F.col("_lefts_paired"), F.col("_rights_paired")
-    stranded = (lefts.isNull() | rights.isNull()) & F.coalesce(lefts, rights)
-    return joined.where(~stranded).drop("_lefts_strip", "_rights_strip", "_lefts_paired", "_rights_paired")

@@ -25,8 +25,8 @@ ARRIVAL_ORDER = {
     "trade_ticks": DELIVERY_ORDER,
 }
 
-# A stream join holds all rows of a micro-batch in its state, so this bounds the memory that a core needs.
-LEG_ROWS_PER_CORE = 500_000
+# A large table gets as many legs as it takes to keep each within this size.
+LEG_ROWS_PER_CORE = 5_000_000
 _MIN_ROWS_PER_FILE = 2_000
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapemill.files.parquet import folder_sink
 from tapemill.sources.tables import SCHEMAS, stream_files
 
 # A backlog in Kafka is worked off in micro-batches of this many records per core.
@@ -33,16 +32,15 @@ def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
-def topic_sink(records: DataFrame, location: str) -> DataStreamWriter:
-    """The writer of a stream of records to the topic: exactly once to a folder, at least once to Kafka."""
-    if not is_kafka(location):
-        return folder_sink(records, location)
+def kafka_sink(records: DataFrame, location: str) -> DataStreamWriter:
+    """The writer that sends the payloads of a stream of records to Kafka, each at least once."""
     servers, topic = kafka_address(location)
     values = records.select(F.col("payload").alias("value"))
     return values.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
 
 
 def is_kafka(location: str) -> bool:
+    """Whether a topic is in Kafka rather than in a folder."""
     return location.startswith("kafka://")
 
 

@@ -13,6 +13,7 @@ from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, floor_to
 from tapemill.operators.blocks import in_blocks
 from tapemill.operators.scan import following, previous, running_total, scan, scan_whole
+from tapemill.operators.skew import crowded_keys
 
 MAX_WRITES_PER_WINDOW = 20_000
 
@@ -67,7 +68,7 @@ def version_history(writes: DataFrame, max_writes: int = MAX_WRITES_PER_WINDOW)
     Most keys have few writes and get a plain window. Only those with more than ``max_writes`` are cut into blocks.
     """
     key = list(ROLLUP_KEY)
-    crowded = materialize(writes.groupBy(*key).count().where(F.col("count") > max_writes))
+    crowded = crowded_keys(writes, key, max_writes)
     if crowded.isEmpty():
         return _versions(writes, scan_whole)
     # Copies of a write would all fall into one block, so they are removed before the shuffle.

@@ -17,6 +17,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -49,7 +50,7 @@ class TableSpec:
         name: the table's folder name.
         schema: its columns, as DDL.
         key: its primary key.
-        rules: how rows of the same key merge into one.
+        rules: how rows of the same key merge into one. A table whose keys are each written once needs none.
         dated_by: the timestamp column whose UTC day partitions the table. It never changes for a key.
         newest_first: whether files hold the last key column in descending order.
     """
@@ -57,7 +58,7 @@ class TableSpec:
     name: str
     schema: str
     key: tuple[str, ...]
-    rules: tuple[Rule, ...]
+    rules: tuple[Rule, ...] = ()
     dated_by: str | None = None
     newest_first: bool = False
 
@@ -71,9 +72,11 @@ class Receipt(NamedTuple):
 
 @dataclass
 class _Manifest:
+    """One version of a table: its shape, the layers of each day and the last receipt number of each writer."""
+
     schema: str
     key: list[str]
-    version: int = 0
+    version: int = 1
     layers: _Layers = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
 
@@ -107,11 +110,14 @@ class KeyedTable:
         self._layer_folder = Location(spark, root) / f"{spec.name}/layers"
         self._commits = Journal(Location(spark, root) / f"{spec.name}/commits")
 
-        declared, stored = _Manifest(self._schema.simpleString(), list(spec.key), version=1), self._commits.latest()
-        if stored is None:
-            self._commits.publish(declared.version, asdict(declared))
-        elif (stored["schema"], stored["key"]) != (declared.schema, declared.key):
-            raise ValueError(f"{root}/{spec.name} holds {stored['schema']} by {stored['key']}, not the declared table")
+        declared = _Manifest(self._schema.simpleString(), list(spec.key))
+        if self._commits.latest() is None:
+            # Another job may be creating the table at this very moment.
+            with suppress(FileExistsError):
+                self._commits.publish(declared.version, asdict(declared))
+        stored = self._manifest()
+        if (stored.schema, stored.key) != (declared.schema, declared.key):
+            raise ValueError(f"{root}/{spec.name} holds {stored.schema} by {stored.key}, not the declared table")
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """One row per key, of all or some days. Days that consist of one layer are read without a shuffle."""
@@ -125,6 +131,7 @@ class KeyedTable:
         return self._scan(self._manifest().layers)
 
     def is_empty(self) -> bool:
+        """Whether the table has no rows. It runs no Spark job."""
         return not self._manifest().layers
 
     def days(self, first: date = date.min, last: date = date.max) -> list[str]:
@@ -216,7 +223,7 @@ class KeyedTable:
         return self.spark.read.schema(self._schema).parquet(*self._paths(layers))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._typed(merge_by_key(rows, self.spec.key, *self.spec.rules))
+        return self._typed(merge_by_key(rows, self.spec.key, *self.spec.rules) if self.spec.rules else rows)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(column.name).cast(column.dataType.simpleString()) for column in self._schema])

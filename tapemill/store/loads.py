@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import MEASURES, ROLLUP_KEY
-from tapemill.files.scratch import materialize, materialized
+from tapemill.files.scratch import materialize, scratch_scope
 from tapemill.functions.time import HOUR, MINUTE, floor_to, utc_date
 from tapemill.functions.trades import trade_totals
 from tapemill.market.rollups import hours_from_minutes, rollup
@@ -94,7 +94,8 @@ def load_new_days(table: KeyedTable, trades: DataFrame) -> list[date]:
         .groupBy("last_load", "symbol", floor_to("event_ts", HOUR).alias("bucket_ts"))
         .agg(*trade_totals(), F.lit(1).alias("loads"))
     )
-    with materialized(increments) as due:
+    with scratch_scope():
+        due = materialize(increments)
         days = sorted(row.last_load for row in due.select("last_load").distinct().collect())
         for day in days:
             table.upsert_distinct(due.where(F.col("last_load") == day), Receipt(day.isoformat()))

@@ -13,11 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import MEASURES, ROLLUP_KEY
+from tapemill.columns import ROLLUP_KEY
 from tapemill.functions.time import DAY
 from tapemill.functions.trades import summed_totals
 from tapemill.market.rollups import coarsen
-from tapemill.operators.keyed import greatest_row
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import as_totals
@@ -26,7 +25,6 @@ FOLDED_DAYS = TableSpec(
     "folded_days",
     "symbol string, bucket_ts timestamp, fold string, total_trades bigint, trades_volume double",
     (*ROLLUP_KEY, "fold"),
-    (greatest_row(*MEASURES),),
 )
 
 

@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import MEASURES, ROLLUP_KEY, TRADE_COLUMNS
-from tapemill.files.scratch import materialized
+from tapemill.columns import ROLLUP_KEY, TRADE_COLUMNS
+from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_start, shift, utc_date
 from tapemill.functions.trades import trade_value
 from tapemill.market.rollups import rollup
 from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.intervals import merge_spans
-from tapemill.operators.keyed import added, greatest, greatest_row
+from tapemill.operators.keyed import added, greatest_row
 from tapemill.operators.scan import following, scan
 from tapemill.operators.windows import sliding_hours, top_ranks, with_reached_hours
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
@@ -43,21 +43,18 @@ BURSTS = TableSpec(
     "trade_bursts",
     "symbol string, burst_start timestamp, burst_end timestamp, total_trades bigint, trades_volume double",
     ("symbol", "burst_end"),
-    (greatest_row("burst_start", *MEASURES),),
     dated_by="burst_end",
 )
 LIVE_SPANS = TableSpec(
     "live_spans",
     "tag string, heard_from timestamp, silent_since timestamp",
     ("tag", "silent_since"),
-    (greatest("heard_from"),),
     dated_by="silent_since",
 )
 SILENCE_ALERTS = TableSpec(
     "silence_alerts",
     "tag string, silent_since timestamp, resumed_at timestamp",
     ("tag", "silent_since"),
-    (greatest("resumed_at"),),
 )
 
 
@@ -70,10 +67,10 @@ def maintain_rankings(
 
     def apply(batch: Batch) -> None:
         batch.claim(volumes)
-        with materialized(rollup(batch.rows, MINUTE)) as increments:
-            volumes.upsert_distinct(increments, batch.receipt)
-            revised = _revised_rankings(volumes, increments, n)
-            rankings.upsert_distinct(revised.withColumn("revised_at", F.lit(batch.written_at)), batch.receipt)
+        increments = materialize(rollup(batch.rows, MINUTE))
+        volumes.upsert_distinct(increments, batch.receipt)
+        revised = _revised_rankings(volumes, increments, n)
+        rankings.upsert_distinct(revised.withColumn("revised_at", F.lit(batch.written_at)), batch.receipt)
 
     apply_batches(trades.select(*TRADE_COLUMNS), apply, progress, every)
     return rankings.read().drop("revised_at")

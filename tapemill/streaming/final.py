@@ -1,4 +1,4 @@
-"""Streams with a lateness limit: each result is emitted once, and state is dropped as event time moves on.
+"""Rollups with a lateness limit: each result is emitted once, and state is dropped as event time moves on.
 
 The functions take and return streams of countable trades, for `tapemill.streaming.runner.append_stream`. A trade
 that arrives more than ``lateness`` behind the newest one may be dropped.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.functions.trades import BUY, SELL, summed_totals, trade_totals
+from tapemill.functions.trades import summed_totals, trade_totals
 
 LATENESS = "1 minute"
 
@@ -41,24 +41,3 @@ def closed_hours(trades: DataFrame, lateness: str = LATENESS) -> DataFrame:
         )
     )
     return _stamped_by_start(hours)
-
-
-def paired_trades(trades: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Buy and sell trades of the same symbol and instant, joined across batches.
-
-    A trade that has found no partner when the limit passes comes out alone.
-    """
-
-    def side(name: str) -> DataFrame:
-        return (
-            trades.where(F.col("side") == name)
-            .select(
-                "symbol",
-                F.col("event_ts").alias("quote_ts"),
-                F.col("tick_id").alias(f"{name.lower()}_tick_id"),
-                F.col("price").alias(f"{name.lower()}_price"),
-            )
-            .withWatermark("quote_ts", lateness)
-        )
-
-    return side(BUY).join(side(SELL), ["symbol", "quote_ts"], "full_outer")

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tapemill.feed.envelopes import wrap_frames
 from tapemill.feed.messages import CHANNELS, decode_messages, flatten_trades
 from tapemill.functions.time import utc_date
-from tapemill.sources.topic import topic_sink
+from tapemill.sources.topic import is_kafka, kafka_sink
 from tapemill.streaming.runner import append_stream, run_stream
 
 
 def publish_frames(frames: DataFrame, topic: str, progress: str, every: str | None = None) -> None:
     """Write each decodable socket frame to the ``topic``, wrapped with its connection's tag."""
-    run_stream(topic_sink(wrap_frames(frames), topic), progress, every)
+    records = wrap_frames(frames)
+    if is_kafka(topic):
+        run_stream(kafka_sink(records, topic), progress, every)
+    else:
+        append_stream(records, topic, progress, every)
 
 
 def archive_topic(records: DataFrame, archive: str, progress: str, every: str | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from tapemill.feed.messages import flatten_trades, is_placeable
 from tapemill.functions.time import HOUR, MINUTE
 from tapemill.functions.trades import summed_totals
 from tapemill.market.rollups import rollup
-from tapemill.operators.keyed import greatest_row
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
@@ -29,7 +28,6 @@ SET_ASIDE = TableSpec(
     "set_aside",
     "written_at timestamp, msg_id bigint, element_no int, symbol string, event_ts timestamp, size int, price double",
     ("written_at", "msg_id", "element_no"),
-    (greatest_row(*TRADE_COLUMNS),),
     dated_by="written_at",
 )
 

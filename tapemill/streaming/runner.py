@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tapemill.files.journal import Journal
 from tapemill.files.location import Location
 from tapemill.files.parquet import folder_sink
+from tapemill.files.scratch import scratch_scope
 from tapemill.functions.time import EPOCH, HOUR
 from tapemill.store.keyed_table import KeyedTable, Receipt
 
@@ -67,8 +68,12 @@ def append_stream(
     rows: DataFrame, path: str, progress: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Append a stream to the Parquet folder ``path``, each row exactly once, and return the folder's rows."""
+    spark = rows.sparkSession
+    # The sink would take the first batches of a new stream for repeats of the old one's, and silently skip them.
+    if not Location(spark, progress).exists() and Location(spark, path).names():
+        raise ValueError(f"{path} was filled under another progress folder; use that, or a new destination")
     run_stream(folder_sink(rows, path, partition_by), progress, every)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def apply_batches(rows: DataFrame, apply: Callable[[Batch], None], progress: str, every: str | None = None) -> None:
@@ -137,7 +142,8 @@ class _Staging:
         for due in sorted(row[_STAMP] for row in waiting.select(stamp).distinct().collect()):
             applied = applied.and_then(due)
             rows, receipt = staged.where(stamp == due).drop(_STAMP), Receipt(f"stream {applied.first}", applied.count)
-            apply(Batch(rows, receipt, _moment(applied.first), _moment(applied.last)))
+            with scratch_scope():
+                apply(Batch(rows, receipt, _moment(applied.first), _moment(applied.last)))
             self._journal.publish(applied.count, asdict(applied))
             _log.info("applied batch %d of %s", applied.count, self.folder.path)
 

@@ -52,6 +52,11 @@ def test_a_plan_takes_its_parameters_as_options(spark, run, sample_data, tmp_pat
     assert_rows(spark.read.parquet(str(tmp_path / "saved")).select("n_minutes").distinct(), [(5,), (7,)])
 
 
+def test_a_wrong_folder_is_reported_in_one_line(spark, capsys, tmp_path):
+    assert main(["preview", "--store", str(tmp_path)]) == 2
+    assert capsys.readouterr().err == f"tapemill: there is no store at {tmp_path}\n"
+
+
 def test_help_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

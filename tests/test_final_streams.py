@@ -11,9 +11,11 @@ from tapemill.plans.common_sql import COUNTABLE_TRADES
 from tapemill.plans.trades import LAGGED_TRADES
 from tapemill.sources.replay import replay
 from tapemill.sources.tables import read_table
+from tapemill.store.keyed_table import KeyedTable
 from tapemill.streaming import final
+from tapemill.streaming.pairs import WAITING, maintain_pairs
 from tapemill.streaming.runner import append_stream
-from tests.support import Inbox, assert_rows, at, rows_of, sql_rows, tick
+from tests.support import Crash, Inbox, assert_rows, at, crash, rows_of, sql_rows, tick
 
 FOLDERS = ("sample_data", "odd_data")
 ROLLUPS = {"stream_rollup_minute_final": "minute", "stream_rollup_hour_chained": "hour"}
@@ -97,10 +99,26 @@ def test_an_hour_sums_up_its_minutes(deliver):
     assert_rows(deliver(final.closed_hours, *ticks), [("A", at(), 4, 8.0, 2, 3)])
 
 
-def test_a_partner_may_come_in_a_later_batch(deliver):
-    assert_rows(deliver(final.paired_trades, tick(1, at(), 2.0), tick(2, at(1), 4.0)), [])
-    later = [tick(3, at(), 3.0, side="Sell"), tick(4, at(90)), tick(5, at(91), side="Sell")]
-    assert_rows(deliver(final.paired_trades, *later), [("A", at(), 1, 2.0, 3, 3.0), ("A", at(1), 2, 4.0, None, None)])
+def test_a_trade_waits_one_minute_for_partners_and_is_then_forgotten(spark, tmp_path):
+    inbox, places = Inbox(spark, tmp_path / "ticks", "trade_ticks"), (str(tmp_path), str(tmp_path / "progress"))
+    assert_rows(maintain_pairs(inbox.add([tick(1, at(), 2.0), tick(2, at(1), 4.0)]), *places), [])
+
+    expected = [("A", at(), 1, 2.0, 3, 3.0), ("A", at(1), 2, 4.0, None, None), ("A", at(61), 4, 1.0, 5, 1.0)]
+    later = [tick(3, at(), 3.0, side="Sell"), tick(4, at(61)), tick(5, at(61), side="Sell")]
+    assert_rows(maintain_pairs(inbox.add(later), *places), expected)
+
+    last = [tick(6, at(1), side="Sell"), tick(7, at(61), side="Sell")]
+    assert_rows(maintain_pairs(inbox.add(last), *places), [*expected, ("A", at(61), 4, 1.0, 7, 1.0)])
+    assert_rows(KeyedTable(spark, places[0], WAITING).read().select("tick_id"), [(4,), (5,), (7,)])
+
+
+def test_a_crash_between_appending_pairs_and_saving_the_state_repeats_no_pair(spark, tmp_path, monkeypatch):
+    inbox, places = Inbox(spark, tmp_path / "ticks", "trade_ticks"), (str(tmp_path), str(tmp_path / "progress"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(KeyedTable, "replace", crash)
+        maintain_pairs(inbox.add([tick(1, at()), tick(2, at(), side="Sell")]), *places)
+    paired = maintain_pairs(inbox.add([tick(3, at())]), *places)
+    assert_rows(paired.select("buy_tick_id", "sell_tick_id"), [(1, 2), (3, 2)])
 
 
 def test_a_replay_releases_every_row_once_in_arrival_order(spark, odd_data):

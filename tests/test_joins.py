@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from tapemill.operators.joins import as_of_join, tiled_outer_join, totals_until
+from tapemill.operators.joins import as_of_join, totals_until
+from tapemill.operators.skew import crowded_keys, tiled_outer_join
 from tests.support import assert_rows, at, frame, rows_of
 
 _random = Random(3)
@@ -50,6 +51,11 @@ def test_facts_that_crowd_on_one_instant_all_count_from_that_instant_on(spark):
     assert_rows(totals, [("a", at(-1e-6), 0), ("a", at(), 3_000), ("a", at(1e-6), 3_000)])
 
 
+def test_a_sample_tells_a_crowded_key_from_ordinary_ones(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 600) AS key")
+    assert_rows(crowded_keys(rows, ["key"], 2_000), [(-1,)])
+
+
 @pytest.mark.parametrize("rows_per_tile", [1, 6, 1_000])
 def test_tiled_outer_join_equals_a_plain_one(spark, rows_per_tile):
     def side(name: str, counts: dict):

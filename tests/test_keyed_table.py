@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from tapemill.files.journal import Journal
 from tapemill.files.location import Location
 from tapemill.files.parquet import write_table
-from tapemill.files.scratch import CHECKPOINT_SETTING, materialized, shared_root
+from tapemill.files.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from tapemill.operators.keyed import added
 from tapemill.store import keyed_table
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
@@ -117,7 +117,8 @@ def test_a_journal_finds_its_latest_entry_and_never_replaces_one(spark, tmp_path
 def test_intermediate_tables_lie_in_the_shared_folder_until_they_are_done_with(spark, ones):
     root = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(root.iterdir())
-    with materialized(ones(MONDAY)) as rows:
+    with scratch_scope():
+        rows = materialize(ones(MONDAY))
         assert all(path.startswith(root.as_uri()) for path in rows.inputFiles())
         assert rows.count() == 1
     assert set(root.iterdir()) == before

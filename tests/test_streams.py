@@ -172,6 +172,12 @@ def test_a_replay_is_refused_by_a_table_that_would_count_it_twice(ticks, places)
         activity.maintain_bursts(ticks.stream, places[0], f"{places[1]}-lost")
 
 
+def test_a_folder_is_not_appended_to_under_another_progress_folder(topic, places):
+    ingest.land_trades(topic.add([record(1, ("A", at(), 2.0))]), *places)
+    with pytest.raises(ValueError, match="another progress folder"):
+        ingest.land_trades(topic.stream, places[0], f"{places[1]}-lost")
+
+
 def test_an_earlier_delivery_in_a_large_later_batch_displaces_the_counted_one(ticks, places, monkeypatch):
     monkeypatch.setattr(dedup, "MAX_BROADCAST_IDS", 0)
     dedup.maintain_distinct_hours(ticks.add([tick(1, at(days=1), 1e18, trade_id=5), tick(2, at(), 1.0)]), *places)
