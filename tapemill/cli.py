@@ -27,6 +27,7 @@ from tapemill.store.retention import fold_minutes_before
 from tapemill.streaming.ingest import archive_topic, publish_frames
 from tapemill.streaming.prices import maintain_quotes
 from tapemill.streaming.rollups import run_rollups
+from tapemill.streaming.runner import unused_progress
 
 # How a plan's parameter is read from the command line, by its annotation.
 _OPTION_KINDS = {
@@ -106,14 +107,16 @@ def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _upkeep(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Compact a store whose stream jobs are stopped, and print the folders that it no longer reads."""
+    """Compact a store whose stream jobs are stopped, and print the paths that are no longer needed."""
     store = MarketStore.open(spark, arguments.store)
     if arguments.fold_before:
         fold_minutes_before(store, arguments.fold_before)
+    unused = [path for progress in arguments.progress for path in unused_progress(spark, progress)]
     for table in (store.minutes, store.hours, store.quotes):
         table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+        unused += table.unused_paths()
+    for path in unused:
+        print(path)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -164,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     upkeep = command("upkeep", _upkeep, "--store")
     upkeep.add_argument("--fold-before", type=date.fromisoformat, metavar="DATE", help="fold older minutes into days")
+    upkeep.add_argument("--progress", nargs="+", default=[], help="progress folders to look through as well")
 
     plans = command("run", _run).add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():

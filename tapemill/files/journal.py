@@ -12,18 +12,14 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._known = 0
+        self._known = max(self._numbers(), default=0)
 
     def latest(self) -> dict | None:
         """The entry with the highest number, or ``None`` if there is none yet."""
-        # Numbers have no holes, so the end is found by doubling and halving instead of listing a huge folder.
-        step = 1
-        while self._file(self._known + step).exists():
-            self._known += step
-            step *= 2
-        while step := step // 2:
-            if self._file(self._known + step).exists():
-                self._known += step
+        if self._known and not self._file(self._known).exists():
+            self._known = max(self._numbers())
+        while self._file(self._known + 1).exists():
+            self._known += 1
         return json.loads(self._file(self._known).read_text()) if self._known else None
 
     def publish(self, number: int, entry: dict) -> None:
@@ -34,5 +30,12 @@ class Journal:
         self._file(number).publish_text(json.dumps(entry))
         self._known = number
 
+    def unused_paths(self) -> list[str]:
+        """The files of all entries but the latest, oldest first. They are never read again."""
+        return [self._file(number).path for number in self._numbers()[:-1]]
+
+    def _numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self.folder.names() if name.endswith(".json")]
+
     def _file(self, number: int) -> Location:
         return self.folder / f"{number:012}.json"

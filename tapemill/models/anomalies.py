@@ -1,8 +1,8 @@
 """Scoring the minutes in which a symbol behaves unlike itself.
 
 Every minute is described by a few *signals*, each of which grows with one known kind of trouble. A symbol's normal
-level and spread of each signal are learned from quantiles, which the trouble itself hardly moves, and are pulled
-towards the whole market's for symbols with little history.
+level and spread of each signal are learned from quantiles, which the trouble itself hardly moves. For a symbol with
+little history, the spread is pulled towards that of the whole market.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SIGNALS = {
     "price_range": FEED_FAULT,
     "delivery_delay": FEED_FAULT,
     "broken_ticks": FEED_FAULT,
+    "repeated_ticks": FEED_FAULT,
+    "repeated_changes": FEED_FAULT,
 }
 
 # Signals are logarithms. This least spread keeps a signal that is nearly always the same from flagging trifles.
@@ -44,18 +46,22 @@ def minute_signals(ticks: DataFrame, deltas: DataFrame) -> DataFrame:
     sound = F.coalesce((F.col("size") > 0) & (F.col("price") > 0) & is_finite(F.col("price")), F.lit(False))
     price, size = F.when(sound, F.col("price")), F.when(sound, F.col("size"))
     bought, sold = sum_or_zero(on_side(BUY, size)), sum_or_zero(on_side(SELL, size))
+    # A feed that sends everything ten times is at fault, but the market is no busier for it.
+    tick_copies, change_copies = _copies("trade_id"), _copies("delta_id")
     trading = {
-        "trade_burst": F.count("*"),
-        "one_sided_size": F.abs(bought - sold),
-        "matched_size": F.nullif(F.least(bought, sold), F.lit(0)),
+        "trade_burst": F.count("*") / tick_copies,
+        "one_sided_size": F.abs(bought - sold) / tick_copies,
+        "matched_size": F.nullif(F.least(bought, sold), F.lit(0)) / tick_copies,
         "price_range": F.when(F.count(price) > 1, 10_000 * (F.log(F.max(price)) - F.log(F.min(price)))),
         "delivery_delay": F.min(F.abs(micros_between("event_ts", "received_at"))) / SECOND,
         "broken_ticks": F.count_if(~sound),
+        "repeated_ticks": tick_copies - 1,
     }
     book = {
-        "book_churn": F.count("*"),
-        "cancellations": F.count_if(F.col("feed_action") == "delete"),
+        "book_churn": F.count("*") / change_copies,
+        "cancellations": F.count_if(F.col("feed_action") == "delete") / change_copies,
         "posted_size": F.max(F.when(F.col("size") > 0, F.col("size"))),
+        "repeated_changes": change_copies - 1,
     }
 
     def by_minute(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
@@ -65,6 +71,11 @@ def minute_signals(ticks: DataFrame, deltas: DataFrame) -> DataFrame:
     return by_minute(ticks, trading).join(by_minute(deltas, book), ["symbol", "bucket_ts"], "full_outer")
 
 
+def _copies(id_column: str) -> Column:
+    """The aggregate estimate of how often the average row was delivered, from a sketch of a hundred bytes."""
+    return F.greatest(F.try_divide(F.count(id_column), F.approx_count_distinct(id_column, 0.1)), F.lit(1.0))
+
+
 def fit_baselines(signals: DataFrame) -> DataFrame:
     """The model: for each symbol and signal, a struct ``usual_<signal>`` of its ``level`` and ``spread``."""
 

@@ -171,11 +171,11 @@ class KeyedTable:
         if layered := manifest.crowded(2):
             self._commit(manifest, layered, self._merged(self._scan(layered)), tier="compact")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read. They can go once no reader or writer is at work."""
+    def unused_paths(self) -> list[str]:
+        """The folders and files that the current version does not need. They can go while no job uses the table."""
         used = set(self._paths(self._manifest().layers))
         written = [path for layer in self._layer_folder.names() for path in self._paths(self._contents(layer))]
-        return [path for path in written if path not in used]
+        return [path for path in written if path not in used] + self._commits.unused_paths()
 
     def _manifest(self) -> _Manifest:
         return _Manifest(**self._commits.latest())

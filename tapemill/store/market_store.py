@@ -56,7 +56,7 @@ class MarketStore:
         return cls(spark, root)
 
     def load_quote_log(self, writes: DataFrame) -> None:
-        """Store the quotes that a log of quote writes leaves."""
+        """Upsert the quotes that a log of quote writes leaves, as writes made now."""
         self.quotes.upsert_distinct(as_quote_writes(quote_table(writes)))
 
     def enter_quotes(self, quotes: Iterable[Quote]) -> None:

@@ -19,6 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tapemill.files.journal import Journal
 from tapemill.files.location import Location
@@ -79,15 +80,20 @@ def append_stream(
 def apply_batches(rows: DataFrame, apply: Callable[[Batch], None], progress: str, every: str | None = None) -> None:
     """Hand each non-empty micro-batch of a stream to ``apply``, in order. If either fails, both stop."""
     stamped = rows.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
-    staging = _Staging(stamped, progress)
-    staging.hand_over(apply)
+    staging = _Staging(rows.sparkSession, progress)
+    staging.hand_over(stamped.schema, apply)
     with _running(folder_sink(stamped, staging.folder.path, [_STAMP]), f"{progress}/stream", every) as query:
         ended, last_trigger = False, None
         while not ended:
             ended = query.awaitTermination(_POLL_SECONDS)
             if (report := query.lastProgress) and report["timestamp"] != last_trigger:
                 last_trigger = report["timestamp"]
-                staging.hand_over(apply)
+                staging.hand_over(stamped.schema, apply)
+
+
+def unused_progress(spark: SparkSession, progress: str) -> list[str]:
+    """The folders and files below ``progress`` that `apply_batches` is done with. They can go at any time."""
+    return _Staging(spark, progress).unused_paths()
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
@@ -126,18 +132,18 @@ class _Applied:
 class _Staging:
     """The staged micro-batches of one stream, and a journal of those that have been applied."""
 
-    def __init__(self, stamped: DataFrame, progress: str):
-        self._spark, self._schema = stamped.sparkSession, stamped.schema
-        self.folder = Location(self._spark, progress) / "staged"
-        self._journal = Journal(Location(self._spark, progress) / "applied")
+    def __init__(self, spark: SparkSession, progress: str):
+        self._spark = spark
+        self.folder = Location(spark, progress) / "staged"
+        self._journal = Journal(Location(spark, progress) / "applied")
 
-    def hand_over(self, apply: Callable[[Batch], None]) -> None:
+    def hand_over(self, schema: StructType, apply: Callable[[Batch], None]) -> None:
         """Apply the committed batches that are not in the journal yet."""
         if not self.folder.exists():
             return
-        applied, stamp = _Applied(**self._journal.latest() or {}), F.col(_STAMP)
+        applied, stamp = self._applied(), F.col(_STAMP)
         # The reader goes by the sink's commit log, so it never sees the files of a failed or running batch.
-        staged = self._spark.read.schema(self._schema).parquet(self.folder.path)
+        staged = self._spark.read.schema(schema).parquet(self.folder.path)
         waiting = staged.where((stamp > applied.last - _CLOCK_TOLERANCE) & ~stamp.isin(*applied.recent))
         for due in sorted(row[_STAMP] for row in waiting.select(stamp).distinct().collect()):
             applied = applied.and_then(due)
@@ -147,6 +153,15 @@ class _Staging:
             self._journal.publish(applied.count, asdict(applied))
             _log.info("applied batch %d of %s", applied.count, self.folder.path)
 
+    def unused_paths(self) -> list[str]:
+        applied, prefix = self._applied(), f"{_STAMP}="
+        stamps = [int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)]
+        done = [stamp for stamp in stamps if stamp <= applied.last - _CLOCK_TOLERANCE or stamp in applied.recent]
+        return [f"{self.folder.path}/{prefix}{stamp}" for stamp in done] + self._journal.unused_paths()
+
+    def _applied(self) -> _Applied:
+        return _Applied(**self._journal.latest() or {})
+
 
 def _moment(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)

@@ -33,7 +33,8 @@ def test_the_commands_make_up_the_whole_system(spark, run, sample_data, tmp_path
     run("archive", *topic, "--to", tmp_path / "raw", "--progress", tmp_path / "archive")
     run("enter", *store, "NEWUSD", "2025-03-12T00:00:00Z", 1.5, 2)
     assert spark.read.parquet(str(tmp_path / "raw")).count() == spark.read.parquet(str(topic[1])).count()
-    assert "minutes/layers" in run("upkeep", *store, "--fold-before", "2025-03-11")
+    unused = run("upkeep", *store, "--fold-before", "2025-03-11", "--progress", tmp_path / "rollups")
+    assert "minutes/layers" in unused and "rollups/staged" in unused
     assert run("preview", *store, "--rows", 3).count("|minute") == 3
 
     printed = run("ask", *store, "--as-of", AS_OF, "/total/12-hours", "/NEWUSD/price", "/ZORVIUSD/price")

@@ -66,7 +66,7 @@ def test_a_writer_that_dies_before_its_commit_leaves_no_trace(table, ones, monke
     assert table.is_empty()
     table.upsert(ones(MONDAY), Receipt("load"))
     assert_rows(table.read(), [("A", MONDAY, 1)])
-    assert len(table.unused_folders()) == 1
+    assert sum("/layers/" in path for path in table.unused_paths()) == 1
 
 
 def test_tasks_that_fail_midway_and_run_again_write_nothing_twice(table, ones):
@@ -87,7 +87,7 @@ def test_compaction_leaves_one_row_per_key_and_earlier_readers_undisturbed(table
     assert_rows(table.read_unmerged(), [("A", MONDAY, 1), ("A", TUESDAY, 2)])
     assert "Exchange" not in physical_plan(table.read())
     assert_rows(earlier, [("A", MONDAY, 1), ("A", TUESDAY, 1)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2025-03-11"] * 2
+    assert [Path(path).name for path in table.unused_paths() if "/layers/" in path] == ["day=2025-03-11"] * 2
 
 
 def test_layers_merge_in_tiers(table, ones, monkeypatch):

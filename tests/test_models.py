@@ -99,7 +99,7 @@ def test_a_single_hour_is_one_regime(spark):
 
 
 def test_planted_trouble_is_what_gets_suspected(spark):
-    # The calm market and the four kinds of trouble in it are made up for the test.
+    # The calm market and the five kinds of trouble in it are made up for the test.
     random, ticks, deltas = Random(11), [], []
 
     def trade(minute: int, count: int, delay: float = 0.1, price: float = 100.0) -> None:
@@ -120,9 +120,11 @@ def test_planted_trouble_is_what_gets_suspected(spark):
     change_book(200, 400, "delete")
     trade(300, 1, price=1_000.0)
     trade(600, 6, delay=7_200)
+    trade(601, 6)
+    ticks += [(-number, *row[1:]) for number, row in enumerate(ticks[-6:] * 200, 1)]
 
     scores = anomalies.unusual_minutes(frame(spark, "trade_ticks", ticks), frame(spark, "book_deltas", deltas))
-    planted = {100: "manipulation", 200: "manipulation", 300: "feed_fault", 600: "feed_fault"}
+    planted = {100: "manipulation", 200: "manipulation", 300: "feed_fault", 600: "feed_fault", 601: "feed_fault"}
     suspected = scores.select("bucket_ts", "suspicion").dropna()
     assert_rows(suspected, [(at(minutes=minute), cause) for minute, cause in planted.items()])
 

@@ -23,7 +23,7 @@ from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import as_totals
 from tapemill.streaming import activity, dedup, ingest
 from tapemill.streaming.rollups import SET_ASIDE, maintain_rollups, run_rollups
-from tapemill.streaming.runner import apply_batches
+from tapemill.streaming.runner import apply_batches, unused_progress
 from tests.support import Crash, Inbox, assert_matches_sql, assert_rows, at, crash, record, tick
 
 # Each plan and the table that it streams.
@@ -147,6 +147,19 @@ def test_a_running_job_keeps_both_tables_current_until_it_is_stopped(spark, topi
     assert_rows(as_totals(job.result().minutes.read()), [("A", at(-60), 1, 2.0), ("A", at(-120), 1, 2.0)])
 
 
+def test_a_job_and_a_reader_carry_on_after_all_unused_paths_are_removed(spark, topic, places):
+    reader = MarketStore(spark, places[0]).hours
+    for number in range(2):
+        hours = maintain_rollups(topic.add([record(number, ("A", at(), 2.0))]), *places, grains=["hour"]).hours
+    hours.compact()
+    for path in map(Path, hours.unused_paths() + unused_progress(spark, places[1])):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert not list(Path(places[1]).rglob("*.parquet"))
+
+    maintain_rollups(topic.add([record(2, ("A", at(), 2.0))]), *places, grains=["hour"])
+    assert_rows(as_totals(reader.read()), [("A", at(), 3, 6.0)])
+
+
 def test_trades_without_a_symbol_are_set_aside(spark, topic, places):
     store = maintain_rollups(topic.add([record(7, (None, at(), 5.0), ("A", at(), 2.0))]), *places, grains=["hour"])
     assert_rows(as_totals(store.hours.read()), [("A", at(), 1, 2.0)])
