@@ -41,7 +41,7 @@ _OPTION_KINDS = {
 }
 
 _SHARED_OPTIONS = {
-    "--topic": {"required": True, "help": "a folder, or kafka://host:port/topic"},
+    "--topic": {"required": True, "help": "kafka://host:port/topic, a folder, or a *.jsonl dump of payloads"},
     "--store": {"required": True, "help": "the folder of the keyed tables"},
     "--progress": {"required": True, "help": "the folder in which this job saves how far it has come"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '10 seconds' or the like"},
@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     publish = command("publish", _publish, "--topic", "--progress", "--every")
-    publish.add_argument("--frames", required=True, help="the folder in which Parquet files of frames arrive")
+    publish.add_argument("--frames", required=True, help="where files of frames arrive: a folder, or folder/*.jsonl")
 
     rollups = command("rollups", _rollups, "--topic", "--store", "--progress", "--every")
     rollups.add_argument("--channels", nargs="+", choices=CHANNELS, help="default: all but the instrument channel")

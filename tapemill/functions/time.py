@@ -40,6 +40,11 @@ def period_start(index: Column, period: int) -> Column:
     return F.timestamp_micros(index.cast("bigint") * period)
 
 
+def instant(micros: int) -> Column:
+    """The literal timestamp that lies ``micros`` after the epoch."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def shift(ts: Column | str, micros: Column | int) -> Column:
     """``ts`` moved by a number of microseconds."""
     return F.timestamp_micros(F.unix_micros(ts) + micros)

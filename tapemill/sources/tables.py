@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapemill.files.location import Location
 
@@ -78,14 +79,28 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, rationed: bool = True) -> DataFrame:
-    """The Parquet files that are or will be at or below ``path``, as a stream.
+    """The files that are or will be at or below ``path``, as a stream: Parquet, unless `is_json_lines`.
 
     A backlog is ``rationed`` into micro-batches of bounded size, or else taken as one.
     """
+    reader = spark.readStream.schema(schema).format("json" if is_json_lines(path) else "parquet")
+    return _load(spark, reader.option("timeZone", "UTC"), path, rationed)
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files that are or will be at ``path``, as a stream of ``value``."""
+    return _load(spark, spark.readStream.format("text"), path, rationed=True)
+
+
+def is_json_lines(path: str) -> bool:
+    """Whether a file or a pattern such as ``inbox/*.jsonl`` stands for text with one JSON object per line."""
+    return path.removesuffix(".gz").endswith(".jsonl")
+
+
+def _load(spark: SparkSession, reader: DataStreamReader, path: str, rationed: bool) -> DataFrame:
     if Location(spark, path).is_file():
         # The file source takes only folders and patterns, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if rationed:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", True).load(path)

@@ -1,6 +1,8 @@
-"""The message topic: a Kafka topic, or a folder of Parquet files with the same records.
+"""The message topic. Its ``location`` is one of:
 
-A topic's ``location`` is a folder, or ``kafka://host:port,host:port/topic``, which needs Spark's Kafka package.
+- ``kafka://host:port,host:port/topic``, which needs Spark's Kafka package;
+- a folder of Parquet files with the same records;
+- for reading only, a file or pattern that ends in ``.jsonl``, such as a console consumer's dump of the payloads.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapemill.sources.tables import SCHEMAS, stream_files
+from tapemill.sources.tables import SCHEMAS, is_json_lines, stream_files, stream_lines
 
 # A backlog in Kafka is worked off in micro-batches of this many records per core.
 RECORDS_PER_CORE = 1_000_000
@@ -20,6 +22,8 @@ _OFFSET_BITS = 48
 
 def stream_topic(spark: SparkSession, location: str) -> DataFrame:
     """The topic as a stream of records, from the earliest on."""
+    if is_json_lines(location):
+        return _from_lines(stream_lines(spark, location))
     if not is_kafka(location):
         return stream_files(spark, location, SCHEMAS["topic_messages"])
     servers, topic = kafka_address(location)
@@ -65,6 +69,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def _from_lines(lines: DataFrame) -> DataFrame:
+    """Dumped payloads as topic records. A dump has no offsets, and its file's time stands in for the records'."""
+    unknown = [F.lit(None).cast("bigint").alias(name) for name in ("msg_id", "topic_partition", "topic_offset")]
+    appended_at = F.col("_metadata.file_modification_time").alias("appended_at")
+    return lines.select(*unknown, appended_at, F.col("value").cast("binary").alias("payload"))
+
+
 def record_columns(number: str, appended_at: str, envelope: str) -> list[Column]:
     """The columns of a record in a topic folder, where a unique ``number`` serves as both id and offset."""
     return [

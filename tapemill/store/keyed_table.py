@@ -143,9 +143,9 @@ class KeyedTable:
         days = rows.select(self._day()).distinct().select(F.col("day").cast("string"))
         return sorted(row.day for row in days.collect())
 
-    def writers(self) -> list[str]:
-        """The writers that have committed a write under a receipt."""
-        return sorted(self._manifest().receipts)
+    def receipts(self) -> dict[str, int]:
+        """Each writer that has committed under a receipt, with the number of its last."""
+        return self._manifest().receipts
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Merge ``rows`` into the table by key. Days without such rows are not touched."""

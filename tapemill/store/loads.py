@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import MEASURES, ROLLUP_KEY
 from tapemill.files.scratch import materialize, scratch_scope
-from tapemill.functions.time import HOUR, MINUTE, floor_to, utc_date
+from tapemill.functions.time import DAY, EPOCH, HOUR, MINUTE, instant, utc_date
 from tapemill.functions.trades import trade_totals
-from tapemill.market.rollups import hours_from_minutes, rollup
+from tapemill.market.rollups import bucket, hours_from_minutes, rollup
 from tapemill.operators.keyed import added, greatest
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
@@ -37,8 +37,7 @@ def apply_write_log(table: KeyedTable, writes: DataFrame, batches: int) -> None:
         return
     length = (last - first) // batches + 1
     for start in range(first, last + 1, length):
-        stretch = written_at.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + length - 1)))
-        table.upsert(writes.where(stretch))
+        table.upsert(writes.where(written_at.between(instant(start), instant(start + length - 1))))
     table.compact()
 
 
@@ -81,22 +80,34 @@ def backfill_minutes(minutes: KeyedTable, trades: DataFrame) -> DataFrame:
     return as_totals(merged.unionByName(untouched), "outcome")
 
 
-def load_new_days(table: KeyedTable, trades: DataFrame) -> list[date]:
-    """Add each arrival day's trades to a `LOADED_HOURS` table, oldest first, and return the days loaded.
+def load_new_days(table: KeyedTable, trades: DataFrame) -> list[str]:
+    """Add the trades that are not loaded yet to a `LOADED_HOURS` table, one arrival day at a time, oldest first.
 
-    ``trades`` must hold whole arrival days. A load and the record of it are one commit, so a load that is
-    interrupted or offered again never counts twice. The trades are read once, however many loads are due.
+    Each load is committed together with a receipt for its day and its last arrival's time of day. So a load that
+    is interrupted or offered again never counts twice, and a day that was still running is finished next time. The
+    trades are read once, however many loads are due. Returns the days loaded, as ISO dates.
     """
-    done = [date.fromisoformat(writer) for writer in table.writers()]
+    time_of_day = F.pmod(F.unix_micros("received_at"), F.lit(DAY))
     increments = (
-        trades.withColumn("last_load", utc_date("received_at"))
-        .where(~F.col("last_load").isin(done))
-        .groupBy("last_load", "symbol", floor_to("event_ts", HOUR).alias("bucket_ts"))
-        .agg(*trade_totals(), F.lit(1).alias("loads"))
+        trades.where(_not_loaded(table.receipts()))
+        .groupBy(utc_date("received_at").alias("last_load"), "symbol", bucket(HOUR))
+        .agg(*trade_totals(), F.lit(1).alias("loads"), F.max(time_of_day).alias("through"))
     )
     with scratch_scope():
         due = materialize(increments)
-        days = sorted(row.last_load for row in due.select("last_load").distinct().collect())
-        for day in days:
-            table.upsert_distinct(due.where(F.col("last_load") == day), Receipt(day.isoformat()))
-    return days
+        days = due.groupBy(F.col("last_load").cast("string")).agg(F.max("through"))
+        receipts = sorted(Receipt(day, through) for day, through in days.collect())
+        for receipt in receipts:
+            table.upsert_distinct(due.where(F.col("last_load") == receipt.writer), receipt)
+    return [receipt.writer for receipt in receipts]
+
+
+def _not_loaded(receipts: dict[str, int]) -> Column:
+    """Rules out each unbroken run of loaded days as one range of arrival times, which the scan can skip."""
+    through = {(date.fromisoformat(day) - EPOCH.date()).days: micros for day, micros in receipts.items()}
+    firsts = sorted(day for day in through if day - 1 not in through)
+    lasts = sorted(day for day in through if day + 1 not in through)
+    outside = F.lit(True)
+    for first, last in zip(firsts, lasts):
+        outside &= ~F.col("received_at").between(instant(first * DAY), instant(last * DAY + through[last]))
+    return outside

@@ -44,7 +44,7 @@ def retained_totals(store: MarketStore) -> DataFrame:
     days = (
         KeyedTable(store.spark, store.root, FOLDED_DAYS)
         .read()
-        .where(F.col("fold").isin(store.minutes.writers()))
+        .where(F.col("fold").isin(*store.minutes.receipts()))
         .groupBy(*ROLLUP_KEY)
         .agg(*summed_totals())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import QUOTE_KEY
-from tapemill.functions.time import MINUTE
+from tapemill.functions.time import MINUTE, instant
 from tapemill.market.quotes import one_sided_quotes
 from tapemill.operators.skew import tiled_outer_join
 from tapemill.store.keyed_table import KeyedTable, TableSpec
@@ -58,7 +58,7 @@ def maintain_pairs(
 def _is_closed(seen: DataFrame, lateness: int) -> Column:
     """Whether a row's instant is closed by the newest of the trades ``seen``."""
     newest = seen.agg(F.unix_micros(F.max("quote_ts"))).first()[0]
-    return F.lit(False) if newest is None else F.col("quote_ts") <= F.timestamp_micros(F.lit(newest - lateness))
+    return F.lit(False) if newest is None else F.col("quote_ts") <= instant(newest - lateness)
 
 
 def _due_rows(current: DataFrame, closed: Column) -> DataFrame:

@@ -55,7 +55,7 @@ class Batch:
 
     def claim(self, table: KeyedTable) -> None:
         """Refuse to add to a table that another stream has filled: a replay would count everything twice."""
-        if set(table.writers()) - {self.receipt.writer}:
+        if set(table.receipts()) - {self.receipt.writer}:
             raise ValueError(f"{table.spec.name} was filled under another progress folder; use that, or a new store")
 
 

@@ -76,12 +76,17 @@ def test_quotes_are_stored_newest_first_and_an_entered_one_replaces_both_prices(
     assert_rows(store.quotes.read().select(*QUOTE_KEY, *QUOTE_PRICES), expected)
 
 
-def test_only_new_days_are_loaded_and_their_late_trades_amend_old_hours(spark, tmp_path):
-    hours = KeyedTable(spark, str(tmp_path), loads.LOADED_HOURS)
-    on_time, late = tick(1, at(), 2.0), tick(2, at(5), 3.0, received_at=at(days=1))
-    assert loads.load_new_days(hours, frame(spark, "trade_ticks", [on_time])) == [date(2025, 3, 10)]
-    assert loads.load_new_days(hours, frame(spark, "trade_ticks", [on_time, late])) == [date(2025, 3, 11)]
-    assert_rows(hours.read(), [("A", at(), 2, 5.0, 2, date(2025, 3, 11))])
+def test_a_load_takes_new_days_missed_days_and_the_rest_of_a_running_day(spark, tmp_path):
+    hours, archive = KeyedTable(spark, str(tmp_path), loads.LOADED_HOURS), []
+
+    def load(*arrivals) -> list[str]:
+        archive.extend(tick(len(archive), at(), 2.0, received_at=arrival) for arrival in arrivals)
+        return loads.load_new_days(hours, frame(spark, "trade_ticks", archive))
+
+    assert load(at(), at(days=2)) == ["2025-03-10", "2025-03-12"]
+    assert load(at(days=1), at(1e-6, days=2)) == ["2025-03-11", "2025-03-12"]
+    assert load() == []
+    assert_rows(hours.read(), [("A", at(), 4, 8.0, 4, date(2025, 3, 12))])
 
 
 def test_a_fold_that_stops_before_expiring_loses_and_doubles_nothing(spark, store, monkeypatch):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -121,13 +123,23 @@ def test_a_retry_gets_the_same_batch_without_the_files_of_lost_tasks(ticks, plac
     assert seen == [seen[0]] * 2
 
 
-def test_a_topic_folder_is_read_without_the_files_of_lost_tasks(spark, tmp_path, places):
-    frames, topic = Inbox(spark, tmp_path / "frames", "socket_frames"), tmp_path / "topic"
-    body = record(1, ("A", at(), 2.0))[-1].decode().removeprefix('{"tag": "a", "data": ')[:-1]
-    ingest.publish_frames(frames.add([(1, "a", at(), body)]), str(topic), str(tmp_path / "published"))
-    (published,) = topic.glob("*.parquet")
-    pq.write_table(pq.read_table(published), topic / "part-of-a-lost-task.parquet")
-    assert_rows(as_totals(run_rollups(spark, str(topic), *places).hours.read()), [("A", at(), 1, 2.0)])
+def test_frames_in_json_lines_reach_the_rollups_without_the_files_of_lost_tasks(spark, tmp_path, places):
+    body = json.loads(record(1, ("A", at(), 2.0))[-1])["data"]
+    line = {"frame_id": 1, "tag": "a", "received_at": "2025-03-10T00:00:01", "body": json.dumps(body)}
+    (tmp_path / "frames.jsonl").write_text(f"{json.dumps(line)}\n")
+    frames = tables.stream_files(spark, f"{tmp_path}/*.jsonl", tables.SCHEMAS["socket_frames"])
+    ingest.publish_frames(frames, f"{tmp_path}/topic", f"{tmp_path}/published")
+
+    (published,) = tmp_path.glob("topic/*.parquet")
+    assert pq.read_table(published)["appended_at"].to_pylist() == [at(1)]
+    shutil.copy(published, published.with_name("part-of-a-lost-task.parquet"))
+    assert_rows(as_totals(run_rollups(spark, f"{tmp_path}/topic", *places).hours.read()), [("A", at(), 1, 2.0)])
+
+
+def test_a_compressed_dump_of_payloads_serves_as_the_topic(spark, tmp_path, places):
+    payload, dump = record(1, ("A", at(), 2.0))[-1], tmp_path / "dump.jsonl.gz"
+    dump.write_bytes(gzip.compress(b"\n".join([payload, payload[:-9], payload])))
+    assert_rows(as_totals(run_rollups(spark, str(dump), *places).minutes.read()), [("A", at(), 2, 4.0)])
 
 
 def test_a_running_job_keeps_both_tables_current_until_it_is_stopped(spark, topic, places):
