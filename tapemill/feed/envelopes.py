@@ -57,29 +57,30 @@ def pack_trades(ticks: DataFrame, subscriptions: DataFrame, max_elements: int |
     subscribes to the symbol's trades. For a topic that limits the size of a record, ``max_elements`` spreads a
     longer delivery over several messages.
     """
-    element = F.struct(
-        "symbol",
-        F.col("trade_id").alias("id"),
-        "side",
-        "size",
-        F.when(is_finite(F.col("price")), F.col("price")).alias("price"),
-        F.col("event_ts").alias("timestamp"),
-    )
+    members = {
+        "id": F.col("trade_id"),
+        "side": F.col("side"),
+        "size": F.col("size"),
+        "price": F.when(is_finite(F.col("price")), F.col("price")),
+        "timestamp": F.col("event_ts"),
+    }
+    tick = F.struct("tick_id", *(value.alias(name) for name, value in members.items()))
     part = [] if max_elements is None else [F.col("tick_id") - F.pmod("tick_id", F.lit(max_elements))]
     deliveries = (
         ticks.where(F.col("symbol").isNotNull())
         .groupBy("received_at", "symbol", *part)
-        .agg(F.sort_array(F.collect_list(F.struct("tick_id", element.alias("element")))).alias("ticks"))
+        .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
+        .withColumn("n_elements", F.array_size("ticks"))
     )
+    # The symbol joins the elements only after the shuffle, which would otherwise carry it once per trade.
+    symbols = F.array_repeat("symbol", "n_elements").alias("symbol")
+    elements = F.arrays_zip(symbols, *(F.col("ticks")[name].alias(name) for name in members))
+    body = F.struct(F.lit(TRADE).alias("table"), F.lit("insert").alias("action"), elements.alias("data"))
     tags = subscriptions.where(F.col("channel") == TRADE).groupBy("symbol").agg(F.min("tag").alias("tag"))
-    body = F.struct(
-        F.lit(TRADE).alias("table"), F.lit("insert").alias("action"), F.col("ticks.element").alias("data")
-    )
     return (
         deliveries.join(tags, "symbol", "left")
         .withColumn("tag", F.coalesce("tag", F.lit(REPLAY_TAG)))
         .withColumn("first_tick", F.col("ticks")[0]["tick_id"])
         .withColumn("envelope", F.to_json(F.struct("tag", body.alias("data")), EXACT_TIMESTAMPS))
-        .withColumn("n_elements", F.array_size("ticks"))
         .select(*record_columns("first_tick", "received_at", "envelope"), "symbol", "tag", "n_elements")
     )

@@ -37,9 +37,9 @@ ELEMENT_MEMBERS = {
 def decode_messages(records: DataFrame, members: Mapping[str, str] | None = ELEMENT_MEMBERS) -> DataFrame:
     """Add ``well_formed``, ``tag``, ``channel``, ``feed_action`` and ``elements`` to topic records.
 
-    Elements are structs of ``members``, or JSON text if that is ``None``. A member that is absent or of the wrong
-    type is null, as is an element that is no object; neither harms its neighbours. A payload that is not exactly
-    one JSON object in UTF-8 gives nulls throughout.
+    Elements are structs of ``members`` or, if that is ``None``, maps of whatever members they have to variants. A
+    member that is absent or of the wrong type is null, as is all of an element that is no object; neither harms its
+    neighbours. A payload that is not exactly one JSON object in UTF-8 gives nulls throughout.
     """
     decoded = once_per_row(_message(F.try_validate_utf8(F.col("payload").cast("string")), members))
     message = F.col("_message")
@@ -54,23 +54,25 @@ def decode_messages(records: DataFrame, members: Mapping[str, str] | None = ELEM
 
 
 def _message(text: Column, members: Mapping[str, str] | None) -> Column:
-    """An element that is no object makes Spark drop the whole list, which is then decoded item by item."""
+    """The decoded message. Nearly all take one pass.
 
-    def fields(element: str) -> str:
-        return f"tag string, data struct<table string, action string, data array<{element}>>"
+    An element that is no object makes Spark drop the whole list, which is then decoded again item by item.
+    """
+    element = "map<string, variant>"
+    if members is not None:
+        element = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in members.items()))
+
+    def fields(item: str) -> str:
+        return f"tag string, data struct<table string, action string, data array<{item}>>"
 
     def has_list(message: Column) -> Column:
         return message["data"]["data"].isNotNull()
 
-    element, item_by_item = "string", parse_lenient(text, fields("string"))
-    if members is not None:
-        element = "struct<{}>".format(", ".join(f"`{name}` {kind}" for name, kind in members.items()))
-
-        def decode_items(message: Column) -> Column:
-            items = F.transform(message["data"]["data"], lambda item: parse_lenient(item, element))
-            return message.withField("data.data", items)
+    def decode_items(message: Column) -> Column:
+        items = F.transform(message["data"]["data"], lambda item: parse_lenient(item, element))
+        return message.withField("data.data", items)
 
-        item_by_item = with_value(item_by_item, decode_items)
+    item_by_item = with_value(parse_lenient(text, fields("string")), decode_items)
     return F.coalesce(parse_object(text, fields(element), has_list), F.when(is_json_object(text), item_by_item))
 
 

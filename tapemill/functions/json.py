@@ -71,25 +71,26 @@ def iso_instant(text: Column) -> Column:
     return F.when(has_date_and_time, zoned.try_cast("timestamp"))
 
 
-def member_kinds(rows: DataFrame, column: str) -> DataFrame:
-    """One row per top-level ``member`` of the JSON objects in ``column``, with the ``kind`` of its value.
+def with_member_kinds(rows: DataFrame, members: str, text: Column) -> DataFrame:
+    """One row per ``member`` of JSON objects, given as a map of variants, with the ``kind`` of its value.
 
-    A number is an ``integer`` if it is written without fraction or exponent, and a ``decimal`` otherwise.
+    A number is an ``integer`` if it is written without fraction or exponent, and a ``decimal`` otherwise. Beyond 64
+    bits a variant no longer shows which, and only then is the object's ``text`` evaluated.
     """
-    # Read as text, a string loses its quotes, so every string first gets a leading mark to know it by.
-    marked = F.regexp_replace(column, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
-    value = F.col("_value")
-    initial = F.substring(value, 1, 1)
+    value, variant_type = F.col("_value"), F.col("_type")
+    as_written = F.call_function("get_json_object", text, F.format_string("$['%s']", "member"))
+    is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & ~as_written.rlike("[.eE]").eqNullSafe(True)
     kind = (
-        F.when(value.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial == "[", "list")
-        .when(initial == "{", "object")
-        .when(value.rlike(r"^-?\d+$"), "integer")
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
+        .when(variant_type.startswith("ARRAY"), "list")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when((variant_type == "BIGINT") | is_long_integer, "integer")
         .otherwise("decimal")
     )
-    members = F.explode(parse_lenient(marked, "map<string, string>")).alias("_name", "_value")
-    return rows.select("*", members).select(
-        *rows.columns, F.substr("_name", F.lit(2)).alias("member"), kind.alias("kind")
+    return (
+        rows.select("*", F.explode(members).alias("member", "_value"))
+        .withColumn("_type", F.schema_of_variant(value))
+        .select(*rows.columns, "member", kind.alias("kind"))
     )

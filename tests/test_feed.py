@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tapemill.feed import messages
+from tapemill.feed import health, messages
 from tapemill.market.trades import countable_trades
 from tapemill.plans import feed, streams
 from tapemill.sources.tables import SCHEMAS, read_table
@@ -71,6 +71,23 @@ def test_book_inserts_count_as_trades_unless_channels_are_chosen(spark):
     assert_rows(messages.topic_trades(records, [messages.TRADE]).select("channel"), [("trade",)])
 
 
+def test_the_kinds_of_members_follow_their_spelling(spark):
+    spellings = {
+        "integer": ["2", "-0", "9" * 22, "-" + "9" * 50],
+        "decimal": ["2.0", "2e0", "9" * 22 + ".0", "1e30"],
+        "string": ['"2"', '"true"', '""'],
+        "null": ["null"],
+        "boolean": ["false"],
+        "list": ['["x"]'],
+        "object": ['{"inner": 1}'],
+    }
+    kinds = {text: kind for kind, texts in spellings.items() for text in texts}
+    element = "{%s}" % ", ".join(f"{json.dumps(text)}: {text}" for text in kinds)
+    payloads = ['{"data": {"table": "t", "action": "a", "data": [%s]}}' % items for items in (element, f"5, {element}")]
+    records = frame(spark, "topic_messages", [(1, 0, 1, at(), payload.encode()) for payload in payloads])
+    assert_rows(health.member_profile(records).select("member", "kind", "elements"), [(*it, 2) for it in kinds.items()])
+
+
 def test_kafka_rows_become_records_with_distinct_ids(spark):
     rows = [(partition, 7, at(), b"{}") for partition in (0, 1)]
     records = from_kafka(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows))

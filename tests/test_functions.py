@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tapemill.functions.json import is_json_object, is_json_value, iso_instant, member_kinds, parse_object
+from tapemill.functions.json import is_json_object, is_json_value, iso_instant, parse_object
 from tapemill.functions.time import DAY, EPOCH, HOUR, MINUTE, floor_moment, floor_to, utc_date, utc_moment
 from tests.odd_market import ODD_BODIES
 from tests.support import UNDECODABLE, assert_rows, at, decoded, frame
@@ -69,10 +69,3 @@ def test_instants_need_a_date_and_a_time(spark):
     }
     rows = frame(spark, "text string", [(text,) for text in cases])
     assert_rows(rows.select("text", iso_instant(F.col("text"))), cases.items())
-
-
-def test_kinds_of_members_follow_their_spelling(spark):
-    text = '{"a": 2, "b": 2.0, "c": 2e0, "d": "2", "e": null, "f": false, "g": ["x"], "h": {"i": 1}, "j\\"": "true"}'
-    kinds = member_kinds(frame(spark, "text string", [(text,), ("[1]",), (None,)]), "text").drop("text")
-    names = ["integer", "decimal", "decimal", "string", "null", "boolean", "list", "object", "string"]
-    assert_rows(kinds, zip([*"abcdefgh", 'j"'], names))
