@@ -59,6 +59,10 @@ class Blocks:
 
     The cuts are sampled quantiles of the first order column. A single value that would overfill a block, such
     as an instant shared by millions of rows, is cut again by the next column.
+
+    Attributes:
+        levels: the cuts of the first order column, and of as many further ones as are needed.
+        rows_per_block: the number of rows that the cuts aim at.
     """
 
     levels: tuple[_Cuts, ...]

@@ -25,7 +25,7 @@ from tapemill.files.journal import Journal
 from tapemill.files.location import Location
 from tapemill.files.parquet import folder_sink
 from tapemill.files.scratch import scratch_scope
-from tapemill.functions.time import EPOCH, HOUR
+from tapemill.functions.time import EPOCH, HOUR, utc_moment
 from tapemill.store.keyed_table import KeyedTable, Receipt
 
 _POLL_SECONDS = 0.25
@@ -142,6 +142,8 @@ class _Staging:
         if not self.folder.exists():
             return
         applied, stamp = self._applied(), F.col(_STAMP)
+        if utc_moment() < _moment(applied.last - _CLOCK_TOLERANCE):
+            raise RuntimeError(f"the clock is far behind the batches in {self.folder.path}; new ones would be missed")
         # The reader goes by the sink's commit log, so it never sees the files of a failed or running batch.
         staged = self._spark.read.schema(schema).parquet(self.folder.path)
         waiting = staged.where((stamp > applied.last - _CLOCK_TOLERANCE) & ~stamp.isin(*applied.recent))

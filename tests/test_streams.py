@@ -16,6 +16,7 @@ import pytest
 
 from tapemill.feed.messages import topic_trades
 from tapemill.files.journal import Journal
+from tapemill.files.location import Location
 from tapemill.functions.time import MINUTE
 from tapemill.market.rollups import rollup
 from tapemill.plans.catalog import PLANS, sql_of
@@ -123,6 +124,22 @@ def test_a_retry_gets_the_same_batch_without_the_files_of_lost_tasks(ticks, plac
     assert seen == [seen[0]] * 2
 
 
+def test_no_batch_is_silently_missed_after_the_clock_is_set_back(spark, ticks, places):
+    journal, batches = Journal(Location(spark, f"{places[1]}/applied")), []
+
+    def pretend_to_have_run(number: int, minutes_ahead: int) -> None:
+        then = time.time_ns() // 1_000 + minutes_ahead * MINUTE
+        journal.publish(number, {"count": number, "first": then, "last": then, "recent": [then]})
+
+    pretend_to_have_run(1, minutes_ahead=30)
+    apply_batches(ticks.add([tick(1, at())]), batches.append, places[1])
+    assert [batch.written_at > batch.stream_started_at for batch in batches] == [True]
+
+    pretend_to_have_run(3, minutes_ahead=90)
+    with pytest.raises(RuntimeError, match="clock"):
+        apply_batches(ticks.stream, batches.append, places[1])
+
+
 def test_frames_in_json_lines_reach_the_rollups_without_the_files_of_lost_tasks(spark, tmp_path, places):
     body = json.loads(record(1, ("A", at(), 2.0))[-1])["data"]
     line = {"frame_id": 1, "tag": "a", "received_at": "2025-03-10T00:00:01", "body": json.dumps(body)}
