@@ -7,9 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tapemill.plans import feed, models, prices, quotes, reports, requests, rollups, store, streams, trades
-
-_MODULES = (reports, requests, streams, store, feed, rollups, quotes, trades, prices, models)
+from tapemill.plans import (
+    feed,
+    final_streams,
+    models,
+    prices,
+    quotes,
+    reports,
+    requests,
+    rollups,
+    store,
+    streams,
+    trades,
+)
+
+_MODULES = (reports, requests, streams, final_streams, store, feed, rollups, quotes, trades, prices, models)
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -21,6 +21,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark).path
 
 
+def resumable_folders(spark: SparkSession, out_dir: str | None, job: str, output: str = "store") -> tuple[str, str]:
+    """Where a job stores its output and its progress. Run again with the same ``out_dir``, it resumes."""
+    folder = output_folder(spark, out_dir)
+    return f"{folder}/{output}", f"{folder}/progress/{job}"
+
+
+def replay_folders(spark: SparkSession, out_dir: str | None, output: str = "store") -> tuple[str, str]:
+    """Where a replay stores its output and its progress. It always starts afresh, so its progress is scratch."""
+    return f"{output_folder(spark, out_dir)}/{output}", f"{scratch_folder(spark).path}/progress"
+
+
 def minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute table as its write log leaves it."""
     return rollup_table(read_table(spark, data_dir, "minute_writes"))

@@ -35,6 +35,14 @@ trades AS (
     WHERE symbol IS NOT NULL AND event_ts IS NOT NULL AND size > 0 AND price > 0 AND isfinite(price)
 )"""
 
+# Each trade with its distance behind the newest event that arrived no later.
+LAGGED_TRADES = """
+lagged AS (
+    SELECT *, epoch_us(max(event_ts) OVER (ORDER BY received_at)) - epoch_us(event_ts) AS lag_us,
+           lag_us >= 60000000 AS late
+    FROM trades
+)"""
+
 # Needs WITH RECURSIVE.
 FINAL_NAMES = """
 walks(symbol, visited, reached) AS (

@@ -1,4 +1,4 @@
-"""Fitting and applying the models."""
+"""Fitting and applying the models. Where a column is learned, the SQL beside a plan states all the others."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.models import anomalies, forecast, impact, regimes, sides
 from tapemill.plans.common import CUTOFF, archived_prices, hour_table
-from tapemill.plans.common_sql import PRICED_TRADES
+from tapemill.plans.common_sql import HOUR_TABLE, PRICED_TRADES
 from tapemill.sources.tables import read_table
 
 
@@ -21,6 +21,14 @@ def volume_forecast(spark: SparkSession, data_dir: str, train_before: datetime =
     return forecast.forecast_volume(hour_table(spark, data_dir), train_before)
 
 
+FORECAST_HOURS_SQL = f"""
+WITH {HOUR_TABLE}, traded AS (FROM hour_table WHERE trades_volume > 0 AND isfinite(trades_volume))
+SELECT h.symbol, h.bucket_ts AS hour_start, ln(h.trades_volume) AS actual, ln(before.trades_volume) AS previous
+FROM traded h JOIN traded before ON before.symbol = h.symbol AND before.bucket_ts = h.bucket_ts - INTERVAL 1 HOUR
+WHERE h.bucket_ts >= '2025-03-12 00:00:00Z'
+"""
+
+
 def trade_side_model(spark: SparkSession, data_dir: str, train_before: datetime = CUTOFF) -> DataFrame:
     """Guess each trade's side from prices and timing, for filling in missing or garbled sides.
 
@@ -30,6 +38,14 @@ def trade_side_model(spark: SparkSession, data_dir: str, train_before: datetime
     return sides.predict_sides(archived_prices(spark, data_dir), train_before)
 
 
+PREDICTED_TRADES_SQL = f"""
+WITH {PRICED_TRADES}
+SELECT tick_id, if(side IN ('Buy', 'Sell'), side, NULL) AS known_side
+FROM trades
+WHERE event_ts >= '2025-03-12 00:00:00Z'
+"""
+
+
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the trading hours of all symbols into four regimes, by activity, volume and price range.
 
@@ -38,6 +54,15 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.assign_regimes(archived_prices(spark, data_dir))
 
 
+HOUR_PROFILES_SQL = f"""
+WITH {PRICED_TRADES}
+SELECT symbol, date_trunc('hour', event_ts) AS hour_start, ln(count(*)) AS log_trades,
+       ln(sum(size * price)) AS log_volume, ln(max(price) / min(price)) AS log_range
+FROM trades
+GROUP BY ALL
+"""
+
+
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, how far net buying moves its price within a minute.
 
@@ -72,3 +97,10 @@ def unusual_trading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ticks, deltas = (read_table(spark, data_dir, name) for name in ("trade_ticks", "book_deltas"))
     return anomalies.unusual_minutes(ticks, deltas)
+
+
+ACTIVE_MINUTES_SQL = """
+SELECT DISTINCT symbol, date_trunc('minute', event_ts) AS bucket_ts
+FROM (FROM trade_ticks UNION ALL BY NAME FROM book_deltas)
+WHERE symbol IS NOT NULL AND event_ts IS NOT NULL
+"""

@@ -1,23 +1,20 @@
 """The stream jobs, run over archived tables until these are worked off. Each returns what it has stored.
 
-A job whose result depends on arrival order, or that is to be stopped on the way, gets its table as a replay. The
-others read the table's own files as their stream.
+None of them drops late data. A job that is to be stopped on the way gets its table as a replay; the others read the
+table's own files as their stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.columns import TRADE_COLUMNS
 from tapemill.feed.envelopes import WRAPPED_FRAME_SCHEMA
-from tapemill.files.scratch import scratch_folder
 from tapemill.functions.time import EPOCH
 from tapemill.market.trades import countable_trades
-from tapemill.plans.common import AS_OF, hour_table, output_folder
+from tapemill.plans.common import AS_OF, hour_table, replay_folders, resumable_folders
 from tapemill.plans.common_sql import (
     COUNTABLE_TRADES,
     FRAME_MESSAGES,
@@ -32,25 +29,13 @@ from tapemill.plans.feed import TRADES_FLAT_SQL
 from tapemill.plans.quotes import LEVEL_HISTORY, QUOTES_PIVOT_SQL
 from tapemill.reports.desk import ReportDesk
 from tapemill.sources.replay import replay
-from tapemill.sources.tables import SCHEMAS, stream_files, stream_table
+from tapemill.sources.tables import stream_table
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import HOURS, as_rollup_writes
 from tapemill.store.write_logs import as_totals
-from tapemill.streaming import activity, dedup, final, ingest, pairs, prices
+from tapemill.streaming import activity, dedup, ingest, prices
 from tapemill.streaming.rollups import maintain_rollups, run_rollups
-from tapemill.streaming.runner import append_stream
-
-
-def _resumable(spark: SparkSession, out_dir: str | None, job: str, output: str = "store") -> tuple[str, str]:
-    """Where a job stores its output and its progress. Run again with the same ``out_dir``, it resumes."""
-    folder = output_folder(spark, out_dir)
-    return f"{folder}/{output}", f"{folder}/progress/{job}"
-
-
-def _one_off(spark: SparkSession, out_dir: str | None, output: str = "store") -> tuple[str, str]:
-    """Where a replay stores its output and its progress. It always starts afresh, so its progress is scratch."""
-    return f"{output_folder(spark, out_dir)}/{output}", f"{scratch_folder(spark).path}/progress"
 
 
 def _trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +48,7 @@ def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     One row per frame whose body is exactly one JSON value. Other frames are dropped without stopping the job;
     `connection_sessions` counts them.
     """
-    topic, progress = _resumable(spark, out_dir, "frames", "topic")
+    topic, progress = resumable_folders(spark, out_dir, "frames", "topic")
     ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, progress)
     records = spark.read.schema(WRAPPED_FRAME_SCHEMA).parquet(topic)
     envelope = F.col("payload").cast("string").alias("envelope")
@@ -76,7 +61,7 @@ def stream_trades_source(spark: SparkSession, data_dir: str, out_dir: str | None
     It is the continuous form of `trades_flat`: later jobs can read trades without parsing JSON again.
     """
     records = stream_table(spark, data_dir, "topic_messages")
-    return ingest.land_trades(records, *_resumable(spark, out_dir, "trades", "streamed_trades"))
+    return ingest.land_trades(records, *resumable_folders(spark, out_dir, "trades", "streamed_trades"))
 
 
 STREAM_TRADES_SOURCE_SQL = f"SELECT *, event_ts::DATE AS trade_date FROM ({TRADES_FLAT_SQL})"
@@ -89,7 +74,7 @@ def stream_rollup_minute(spark: SparkSession, data_dir: str, out_dir: str | None
     liquidation channels count as trades too; `rollup_trade_channel` shows by how much.
     """
     records = stream_table(spark, data_dir, "topic_messages")
-    store = maintain_rollups(records, *_resumable(spark, out_dir, "minutes"), grains=["minute"])
+    store = maintain_rollups(records, *resumable_folders(spark, out_dir, "minutes"), grains=["minute"])
     return as_totals(store.minutes.read())
 
 
@@ -102,7 +87,7 @@ def stream_rollup_hour(spark: SparkSession, data_dir: str, out_dir: str | None =
     It counts the same trades as `stream_rollup_minute`, and feeds the six-hour and twelve-hour reports.
     """
     records = stream_table(spark, data_dir, "topic_messages")
-    store = maintain_rollups(records, *_resumable(spark, out_dir, "hours"), grains=["hour"])
+    store = maintain_rollups(records, *resumable_folders(spark, out_dir, "hours"), grains=["hour"])
     return as_totals(store.hours.read())
 
 
@@ -115,7 +100,7 @@ def stream_rollups_restart(spark: SparkSession, data_dir: str, out_dir: str | No
     The topic is released in at least ``legs`` parts, and each is worked off by a fresh start of the main job from its
     saved progress. Returns both tables, told apart by ``grain``; they equal those of an unbroken run.
     """
-    store_root, progress = _one_off(spark, out_dir)
+    store_root, progress = replay_folders(spark, out_dir)
     for topic in replay(spark, data_dir, "topic_messages", legs):
         store = run_rollups(spark, topic, store_root, progress)
     minutes, hours = as_totals(store.minutes.read()), as_totals(store.hours.read())
@@ -134,7 +119,7 @@ def topic_replay_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     Hours that the topic has trades for get its totals instead of their old ones, and are marked ``replayed``. All
     other hours stay, so a second replay changes nothing.
     """
-    store_root, progress = _one_off(spark, out_dir)
+    store_root, progress = replay_folders(spark, out_dir)
     KeyedTable(spark, store_root, HOURS).upsert(as_rollup_writes(hour_table(spark, data_dir), EPOCH))
     records = stream_table(spark, data_dir, "topic_messages")
     hours = maintain_rollups(records, store_root, progress, grains=["hour"]).hours.read()
@@ -156,9 +141,9 @@ def frames_to_report(
 
     Each step reads only what the step before has stored, which makes this a check of an installation from end to end.
     """
-    topic, frame_progress = _resumable(spark, out_dir, "frames", "topic")
+    topic, frame_progress = resumable_folders(spark, out_dir, "frames", "topic")
     ingest.publish_frames(stream_table(spark, data_dir, "socket_frames"), topic, frame_progress)
-    store = run_rollups(spark, topic, *_resumable(spark, out_dir, "rollups"))
+    store = run_rollups(spark, topic, *resumable_folders(spark, out_dir, "rollups"))
     return ReportDesk(store, as_of=as_of).total_12h()
 
 
@@ -177,7 +162,7 @@ def stream_topic_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     Payloads are kept byte for byte, malformed ones under the channel ``other``, so the topic can be replayed after it
     has expired. Returns one row per archived record.
     """
-    folder, progress = _one_off(spark, out_dir, "archive")
+    folder, progress = replay_folders(spark, out_dir, "archive")
     for topic in replay(spark, data_dir, "topic_messages", legs):
         archive = ingest.archive_topic(stream_topic(spark, topic), folder, progress)
     payload_bytes = F.octet_length("payload").alias("payload_bytes")
@@ -199,7 +184,7 @@ def stream_quote_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     The two sides of a quote may arrive in different batches; a missing side never blanks a stored one.
     """
     records = stream_table(spark, data_dir, "topic_messages")
-    return prices.maintain_quotes(records, *_resumable(spark, out_dir, "quotes"))
+    return prices.maintain_quotes(records, *resumable_folders(spark, out_dir, "quotes"))
 
 
 STREAM_QUOTE_TABLE_SQL = f"""
@@ -213,7 +198,7 @@ def stream_current_price(spark: SparkSession, data_dir: str, out_dir: str | None
     Newest goes by the trade's own time, so a late, older trade never replaces a price.
     """
     records = stream_table(spark, data_dir, "topic_messages")
-    return prices.maintain_latest_prices(records, *_resumable(spark, out_dir, "latest_prices"))
+    return prices.maintain_latest_prices(records, *resumable_folders(spark, out_dir, "latest_prices"))
 
 
 STREAM_CURRENT_PRICE_SQL = f"""
@@ -235,7 +220,7 @@ def stream_order_book(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per resting level. A change that leaves a field out keeps the level's earlier value, and an old change
     that turns up after a delete does not bring the level back.
     """
-    return prices.maintain_book(stream_table(spark, data_dir, "book_deltas"), *_resumable(spark, out_dir, "book"))
+    return prices.maintain_book(stream_table(spark, data_dir, "book_deltas"), *resumable_folders(spark, out_dir, "book"))
 
 
 STREAM_ORDER_BOOK_SQL = f"""
@@ -249,7 +234,8 @@ def stream_dedup_rollup(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The delivery that was received first counts, even if the stream meets it last. Trades without an id all count.
     """
-    return dedup.maintain_distinct_hours(_trade_stream(spark, data_dir), *_resumable(spark, out_dir, "dedup"))
+    trades = _trade_stream(spark, data_dir)
+    return dedup.maintain_distinct_hours(trades, *resumable_folders(spark, out_dir, "dedup"))
 
 
 STREAM_DEDUP_ROLLUP_SQL = f"""
@@ -270,7 +256,8 @@ def stream_top_volume(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     All symbols compete, watched or not. A late trade revises the rankings of the sixty minutes that it belongs to.
     """
-    return activity.maintain_rankings(_trade_stream(spark, data_dir), *_resumable(spark, out_dir, "rankings"))
+    trades = _trade_stream(spark, data_dir)
+    return activity.maintain_rankings(trades, *resumable_folders(spark, out_dir, "rankings"))
 
 
 STREAM_TOP_VOLUME_SQL = f"""
@@ -289,7 +276,8 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str, out_dir: str | None
 
     One row per burst. A late trade may lengthen a burst or join two, and the table then holds only the new one.
     """
-    return activity.maintain_bursts(_trade_stream(spark, data_dir), *_resumable(spark, out_dir, "bursts"))
+    trades = _trade_stream(spark, data_dir)
+    return activity.maintain_bursts(trades, *resumable_folders(spark, out_dir, "bursts"))
 
 
 STREAM_TRADE_BURSTS_SQL = f"""
@@ -315,7 +303,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, out_dir: str | Non
     ``resumed_at`` is null while it is open.
     """
     frames = stream_table(spark, data_dir, "socket_frames")
-    return activity.maintain_silence_alerts(frames, *_resumable(spark, out_dir, "silences"))
+    return activity.maintain_silence_alerts(frames, *resumable_folders(spark, out_dir, "silences"))
 
 
 STREAM_SILENCE_ALERTS_SQL = """
@@ -323,51 +311,3 @@ SELECT tag, received_at AS silent_since, lead(received_at) OVER (PARTITION BY ta
 FROM socket_frames
 QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL 10 MINUTE
 """
-
-
-def _replayed_trades(spark: SparkSession, data_dir: str, legs: int, *also: str) -> Iterator[DataFrame]:
-    """The stream of countable trades after each leg of a replay, with the columns of a rollup and ``also`` others."""
-    columns = [*TRADE_COLUMNS, *also]
-    for folder in replay(spark, data_dir, "trade_ticks", legs, columns):
-        # The files of a leg are in no order, so event time must not move on before all of them are read.
-        yield countable_trades(stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False).select(*columns))
-
-
-def stream_rollup_minute_final(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2
-) -> DataFrame:
-    """Append each minute's totals once, when they are final under a lateness limit of one minute.
-
-    For consumers that cannot take revisions. Later trades may be dropped, which `late_trade_audit` measures, and
-    minutes that are still open at the end are not written.
-    """
-    table, progress = _one_off(spark, out_dir, "final_minutes")
-    for trades in _replayed_trades(spark, data_dir, legs):
-        minutes = append_stream(final.closed_minutes(trades), table, progress)
-    return minutes
-
-
-def stream_rollup_hour_chained(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2
-) -> DataFrame:
-    """Append each hour's totals once, added up from the final minutes within the same stream.
-
-    The trades are read once for both steps. Each hour also has its number of active minutes and its busiest minute's
-    count.
-    """
-    table, progress = _one_off(spark, out_dir, "final_hours")
-    for trades in _replayed_trades(spark, data_dir, legs):
-        hours = append_stream(final.closed_hours(trades), table, progress)
-    return hours
-
-
-def stream_quote_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2) -> DataFrame:
-    """Append each buy with each sell of the same symbol and instant, waiting one minute for partners.
-
-    Partners may come in different batches. A trade that has found none when the minute is up is written alone, and is
-    then forgotten.
-    """
-    store_root, progress = _one_off(spark, out_dir)
-    for trades in _replayed_trades(spark, data_dir, legs, "tick_id", "side"):
-        paired = pairs.maintain_pairs(trades, store_root, progress)
-    return paired

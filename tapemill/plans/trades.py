@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.files.parquet import write_table
 from tapemill.market import sketches, symbols, trades
 from tapemill.plans.common import archived_prices, archived_trades, output_folder
-from tapemill.plans.common_sql import COUNTABLE_TRADES, FINAL_NAMES, PRICED_TRADES
+from tapemill.plans.common_sql import COUNTABLE_TRADES, FINAL_NAMES, LAGGED_TRADES, PRICED_TRADES
 from tapemill.sources.tables import read_table
 
 
@@ -29,14 +29,6 @@ WINDOW same_trade AS (PARTITION BY trade_id, if(trade_id IS NULL, tick_id, NULL)
 QUALIFY row_number() OVER (same_trade ORDER BY received_at, tick_id) = 1
 """
 
-# Each trade with its distance behind the newest event that arrived no later.
-LAGGED_TRADES = """
-lagged AS (
-    SELECT *, epoch_us(max(event_ts) OVER (ORDER BY received_at)) - epoch_us(event_ts) AS lag_us,
-           lag_us >= 60000000 AS late
-    FROM trades
-)"""
-
 
 def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades and the volume that a lateness limit of one minute puts at risk, per symbol and hour.
@@ -141,6 +133,13 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.value_quantiles(archived_prices(spark, data_dir))
 
 
+# The values whose percentiles are estimated.
+DAILY_VALUES_SQL = f"""
+WITH {PRICED_TRADES}
+SELECT symbol, event_ts::DATE AS trade_date, list(size * price) AS trade_values FROM trades GROUP BY ALL
+"""
+
+
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long trades take to arrive, per hour, per day and overall, for choosing a lateness limit.
 
@@ -149,6 +148,18 @@ def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delay_quantiles(read_table(spark, data_dir, "trade_ticks"))
 
 
+# The delays whose percentiles are estimated.
+DELAYS_BY_PERIOD_SQL = """
+SELECT period, list(epoch_us(received_at) - epoch_us(event_ts)) AS delays
+FROM (
+    SELECT *, unnest([strftime(received_at, '%Y-%m-%dT%H'), strftime(received_at, '%Y-%m-%d'), 'all']) AS period
+    FROM trade_ticks
+)
+WHERE event_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def approx_distinct_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliveries against distinct trades per symbol, to track how far redeliveries inflate counts.
 
@@ -159,6 +170,15 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str, out_dir: str | No
     return sketches.distinct_trades(write_table(daily, f"{output_folder(spark, out_dir)}/trade_sketches"))
 
 
+# The exact counts that are estimated.
+DISTINCT_TRADES_SQL = """
+SELECT symbol, period, count(*) AS deliveries, count(DISTINCT trade_id) AS distinct_trades
+FROM (SELECT *, unnest([received_at::DATE::VARCHAR, 'all']) AS period FROM trade_ticks)
+WHERE symbol IS NOT NULL AND trade_id IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def approx_busy_prices(spark: SparkSession, data_dir: str, min_share: float = 0.0005) -> DataFrame:
     """The prices at which the market trades most often: those with ``min_share`` or more of all trades.
 

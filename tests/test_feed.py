@@ -58,6 +58,7 @@ def test_trades_packed_into_short_messages_are_read_back_as_the_same_trades(spar
 
 
 def test_the_quarantine_holds_a_payload_once_however_many_elements_are_bad(spark):
+    # The faulty elements are made up for the test.
     sound, nameless = ("A", at(), 1.0), (None, at(), 1.0)
     records = [record(1, sound), record(2, nameless, sound, ("A", at(), "1.0"))]
     (row,) = messages.faulty_messages(frame(spark, "topic_messages", records)).collect()

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 
 from tapemill.plans.catalog import PLANS
-from tapemill.plans.common_sql import COUNTABLE_TRADES
-from tapemill.plans.trades import LAGGED_TRADES
+from tapemill.plans.final_streams import CLOSED_HOUR_BOUNDS_SQL, CLOSED_MINUTE_BOUNDS_SQL, WRONG_PAIRS_SQL
 from tapemill.sources.replay import replay
 from tapemill.sources.tables import read_table
 from tapemill.store.keyed_table import KeyedTable
@@ -18,44 +17,7 @@ from tapemill.streaming.runner import append_stream
 from tests.support import Crash, Inbox, assert_rows, at, crash, rows_of, sql_rows, tick
 
 FOLDERS = ("sample_data", "odd_data")
-ROLLUPS = {"stream_rollup_minute_final": "minute", "stream_rollup_hour_chained": "hour"}
-
-WRONG_WINDOWS = f"""
-WITH {COUNTABLE_TRADES}, {LAGGED_TRADES},
-closed AS (
-    SELECT symbol, date_trunc('{{grain}}', event_ts) AS bucket_ts, count_if(NOT late) AS fewest, count(*) AS most,
-           sum(if(late, least(size * price, 0), size * price)) AS lowest,
-           sum(if(late, greatest(size * price, 0), size * price)) AS highest, 1e-9 * sum(abs(size * price)) AS noise
-    FROM lagged
-    WHERE bucket_ts + INTERVAL 1 {{grain}} + INTERVAL 1 MINUTE <= (SELECT max(event_ts) FROM trades)
-    GROUP BY ALL
-)
-SELECT * FROM closed FULL JOIN result USING (symbol, bucket_ts)
-QUALIFY count(*) OVER (PARTITION BY symbol, bucket_ts) > 1 OR most IS NULL
-     OR coalesce(total_trades, 0) NOT BETWEEN fewest AND most
-     OR coalesce(trades_volume, 0) NOT BETWEEN lowest - noise AND highest + noise
-"""
-
-WRONG_PAIRS = f"""
-WITH {COUNTABLE_TRADES}, {LAGGED_TRADES},
-sides AS (SELECT *, event_ts AS quote_ts FROM lagged),
-buys AS (SELECT symbol, quote_ts, tick_id AS buy_tick_id, price AS buy_price, late FROM sides WHERE side = 'Buy'),
-sells AS (SELECT symbol, quote_ts, tick_id AS sell_tick_id, price AS sell_price, late FROM sides WHERE side = 'Sell'),
-paired AS (
-    SELECT unnest([buy_tick_id, sell_tick_id]) FROM result WHERE buy_tick_id IS NOT NULL AND sell_tick_id IS NOT NULL
-),
-settled AS (SELECT least((SELECT max(quote_ts) FROM buys), (SELECT max(quote_ts) FROM sells)) - INTERVAL 61 SECOND),
-allowed AS (
-    SELECT * EXCLUDE late, NOT (buys.late OR sells.late) AS required FROM buys JOIN sells USING (symbol, quote_ts)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE late, NOT late AND quote_ts < (FROM settled) AS required
-    FROM (FROM buys UNION ALL BY NAME FROM sells)
-    WHERE coalesce(buy_tick_id, sell_tick_id) NOT IN (FROM paired)
-)
-(FROM result EXCEPT ALL SELECT * EXCLUDE required FROM allowed)
-UNION ALL
-(SELECT * EXCLUDE required FROM allowed WHERE required EXCEPT ALL FROM result)
-"""
+BOUNDS = {"stream_rollup_minute_final": CLOSED_MINUTE_BOUNDS_SQL, "stream_rollup_hour_chained": CLOSED_HOUR_BOUNDS_SQL}
 
 
 @pytest.fixture(scope="module")
@@ -69,15 +31,18 @@ def results(request, spark, in_background):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", ROLLUPS)
+@pytest.mark.parametrize("name", BOUNDS)
 def test_closed_windows_hold_their_punctual_trades(request, results, name, folder):
-    statement = WRONG_WINDOWS.format(grain=ROLLUPS[name])
-    assert sql_rows(request.getfixturevalue(folder), statement, result=results[folder, name].result()) == []
+    windows = sql_rows(request.getfixturevalue(folder), BOUNDS[name])
+    bounds = {(symbol, start): ranges for symbol, start, *ranges in windows}
+    for symbol, start, *measures in rows_of(results[folder, name].result()):
+        assert all(low <= value <= high for value, (low, high) in zip(measures, bounds.pop((symbol, start))))
+    assert not any(fewest_trades for (fewest_trades, _), *_ in bounds.values())
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_trades_pair_up(request, results, folder):
-    assert sql_rows(request.getfixturevalue(folder), WRONG_PAIRS, result=results[(folder,)].result()) == []
+    assert sql_rows(request.getfixturevalue(folder), WRONG_PAIRS_SQL, result=results[(folder,)].result()) == []
 
 
 @pytest.fixture

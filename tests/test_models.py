@@ -11,30 +11,12 @@ from pyspark.sql import functions as F
 from tapemill.models import anomalies, forecast, regimes, sides
 from tapemill.plans import models
 from tapemill.plans.common import CUTOFF, archived_prices, hour_table
-from tapemill.plans.common_sql import HOUR_TABLE, PRICED_TRADES
 from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, tick
 
-FORECAST_HOURS = f"""
-WITH {HOUR_TABLE}, traded AS (FROM hour_table WHERE trades_volume > 0 AND isfinite(trades_volume))
-SELECT h.symbol, h.bucket_ts AS hour_start, ln(h.trades_volume) AS actual, ln(before.trades_volume) AS previous
-FROM traded h JOIN traded before ON before.symbol = h.symbol AND before.bucket_ts = h.bucket_ts - INTERVAL 1 HOUR
-WHERE h.bucket_ts >= '{CUTOFF}'
-"""
-PREDICTED_TRADES = f"""
-WITH {PRICED_TRADES}
-SELECT tick_id, if(side IN ('Buy', 'Sell'), side, NULL) AS known_side FROM trades WHERE event_ts >= '{CUTOFF}'
-"""
-HOUR_PROFILES = f"""
-WITH {PRICED_TRADES}
-SELECT symbol, date_trunc('hour', event_ts) AS hour_start, ln(count(*)) AS log_trades,
-       ln(sum(size * price)) AS log_volume, ln(max(price) / min(price)) AS log_range
-FROM trades GROUP BY ALL
-"""
-
 
 def test_every_held_out_hour_gets_a_finite_forecast(spark, data):
     forecasts = models.volume_forecast(spark, data).toArrow()
-    assert_matches_sql(forecasts.drop("predicted"), data, FORECAST_HOURS)
+    assert_matches_sql(forecasts.drop("predicted"), data, models.FORECAST_HOURS_SQL)
     assert np.isfinite(forecasts["predicted"].to_numpy()).all()
 
 
@@ -63,7 +45,7 @@ def test_with_nothing_to_learn_from_the_forecast_is_the_last_hour(spark):
 
 def test_every_held_out_trade_gets_a_side(spark, data):
     predictions = models.trade_side_model(spark, data).toArrow()
-    assert_matches_sql(predictions.select(["tick_id", "known_side"]), data, PREDICTED_TRADES)
+    assert_matches_sql(predictions.select(["tick_id", "known_side"]), data, models.PREDICTED_TRADES_SQL)
     for _, _, probability, side in rows_of(predictions):
         assert 0 <= probability <= 1
         assert side == ("Buy" if probability >= 0.5 else "Sell")
@@ -83,7 +65,7 @@ def test_predicted_sides_do_not_look_at_held_out_sides(spark, odd_data):
 
 def test_regimes_are_four_tight_clusters(spark, data):
     hours = models.market_regimes(spark, data).toArrow()
-    assert_matches_sql(hours.drop("regime"), data, HOUR_PROFILES)
+    assert_matches_sql(hours.drop("regime"), data, models.HOUR_PROFILES_SQL)
 
     points, regime = np.column_stack([hours[name] for name in regimes.FEATURES]), hours["regime"].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -130,10 +112,6 @@ def test_planted_trouble_is_what_gets_suspected(spark):
 
 
 def test_every_active_minute_gets_one_finite_score(spark, data):
-    active_minutes = """
-        SELECT DISTINCT symbol, date_trunc('minute', event_ts) AS bucket_ts
-        FROM (FROM trade_ticks UNION ALL BY NAME FROM book_deltas) WHERE symbol IS NOT NULL AND event_ts IS NOT NULL
-    """
     scores = models.unusual_trading_scores(spark, data).toArrow()
-    assert_matches_sql(scores.select(["symbol", "bucket_ts"]), data, active_minutes)
+    assert_matches_sql(scores.select(["symbol", "bucket_ts"]), data, models.ACTIVE_MINUTES_SQL)
     assert np.isfinite(scores["score"].to_numpy()).all()

@@ -90,7 +90,7 @@ def test_a_report_reads_only_recent_days_of_a_store(store):
 
 def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        MarketStore.open(spark, str(tmp_path / "stroe"))
+        MarketStore.open(spark, str(tmp_path / "elsewhere"))
 
 
 def test_ranking_documents_hold_the_first_three_of_each_list(spark, data):

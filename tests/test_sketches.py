@@ -8,7 +8,6 @@ from random import Random
 import pytest
 
 from tapemill.plans import trades
-from tapemill.plans.common_sql import PRICED_TRADES
 from tests.support import at, rows_of, sql_rows, tick, write_data
 
 
@@ -42,8 +41,7 @@ def assert_quantiles(values: list, estimates: dict[float, float], rank_error: fl
 
 
 def test_value_quantiles_are_within_a_thousandth_of_their_rank(spark, data):
-    statement = f"WITH {PRICED_TRADES} SELECT symbol, event_ts::DATE, list(size * price) FROM trades GROUP BY ALL"
-    exact = {(symbol, day): sorted(values) for symbol, day, values in sql_rows(data, statement)}
+    exact = {(symbol, day): sorted(values) for symbol, day, values in sql_rows(data, trades.DAILY_VALUES_SQL)}
     for symbol, day, count, *estimates in rows_of(trades.approx_value_quantiles(spark, data)):
         values = exact.pop((symbol, day))
         assert count == len(values)
@@ -52,14 +50,7 @@ def test_value_quantiles_are_within_a_thousandth_of_their_rank(spark, data):
 
 
 def test_delay_quantiles_are_within_two_thousandths_of_their_rank(spark, data):
-    statement = """
-        SELECT period, list(delay) FROM (
-            SELECT unnest([strftime(received_at, '%Y-%m-%dT%H'), strftime(received_at, '%Y-%m-%d'), 'all']) AS period,
-                   epoch_us(received_at) - epoch_us(event_ts) AS delay
-            FROM trade_ticks WHERE event_ts IS NOT NULL
-        ) GROUP BY ALL
-    """
-    exact = {period: sorted(delays) for period, delays in sql_rows(data, statement)}
+    exact = {period: sorted(delays) for period, delays in sql_rows(data, trades.DELAYS_BY_PERIOD_SQL)}
     for period, count, *estimates, greatest in rows_of(trades.approx_feed_delay(spark, data)):
         delays = exact.pop(period)
         assert (count, greatest) == (len(delays), delays[-1])
@@ -68,12 +59,7 @@ def test_delay_quantiles_are_within_two_thousandths_of_their_rank(spark, data):
 
 
 def test_distinct_trades_are_within_five_percent(spark, data):
-    statement = """
-        SELECT symbol, period, count(*), count(DISTINCT trade_id)
-        FROM (SELECT *, unnest([received_at::DATE::VARCHAR, 'all']) AS period FROM trade_ticks)
-        WHERE symbol IS NOT NULL AND trade_id IS NOT NULL GROUP BY ALL
-    """
-    exact = {(symbol, period): counts for symbol, period, *counts in sql_rows(data, statement)}
+    exact = {(symbol, period): counts for symbol, period, *counts in sql_rows(data, trades.DISTINCT_TRADES_SQL)}
     for symbol, period, deliveries, estimate in rows_of(trades.approx_distinct_trades(spark, data)):
         rows, distinct = exact.pop((symbol, period))
         assert deliveries == rows

@@ -155,6 +155,7 @@ def test_frames_in_json_lines_reach_the_rollups_without_the_files_of_lost_tasks(
 
 def test_a_compressed_dump_of_payloads_serves_as_the_topic(spark, tmp_path, places):
     payload, dump = record(1, ("A", at(), 2.0))[-1], tmp_path / "dump.jsonl.gz"
+    # The cut-off line is made up for the test.
     dump.write_bytes(gzip.compress(b"\n".join([payload, payload[:-9], payload])))
     assert_rows(as_totals(run_rollups(spark, str(dump), *places).minutes.read()), [("A", at(), 2, 4.0)])
 
