@@ -220,7 +220,8 @@ def stream_order_book(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per resting level. A change that leaves a field out keeps the level's earlier value, and an old change
     that turns up after a delete does not bring the level back.
     """
-    return prices.maintain_book(stream_table(spark, data_dir, "book_deltas"), *resumable_folders(spark, out_dir, "book"))
+    deltas = stream_table(spark, data_dir, "book_deltas")
+    return prices.maintain_book(deltas, *resumable_folders(spark, out_dir, "book"))
 
 
 STREAM_ORDER_BOOK_SQL = f"""

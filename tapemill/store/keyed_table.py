@@ -36,6 +36,9 @@ from tapemill.operators.keyed import Rule, merge_by_key
 # has each of its rows rewritten only log(n) times.
 LAYERS_PER_TIER = 8
 
+# A day is dealt out by its first key column, so that a write of middling size is not left to one task per day.
+_LANES_PER_DAY = 8
+
 _UNDATED = "all"
 
 # The names of some layers for each of some days.
@@ -200,8 +203,10 @@ class KeyedTable:
         (
             self._typed(rows)
             .select("*", self._day())
-            # Rebalancing gathers small days into one file each and splits large ones over many tasks.
-            .hint("rebalance", "day")
+            # Rebalancing gathers a small write into one file per day, and splits large lanes over many tasks.
+            .withColumn("lane", F.pmod(F.xxhash64(self.spec.key[0]), F.lit(_LANES_PER_DAY)))
+            .hint("rebalance", "day", "lane")
+            .drop("lane")
             .sortWithinPartitions("day", *coarse, F.desc(finest) if self.spec.newest_first else finest)
             .write.options(**write_options(rows))
             .partitionBy("day")
