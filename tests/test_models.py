@@ -6,8 +6,10 @@ import math
 from random import Random
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tapemill.files.scratch import materialize
 from tapemill.models import anomalies, forecast, regimes, sides
 from tapemill.plans import models
 from tapemill.plans.common import CUTOFF, archived_prices, hour_table
@@ -37,6 +39,17 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later_ones(spark, sample_da
     assert_rows(after, rows_of(before))
 
 
+def test_a_saved_forecaster_gives_the_same_forecasts(spark, odd_data, tmp_path):
+    examples = materialize(forecast.forecast_examples(hour_table(spark, odd_data)))
+    fitted = forecast.fit_forecaster(examples)
+    fitted.save(str(tmp_path / "model"))
+    before, after = (
+        model.transform(examples).select("symbol", "hour_start", "predicted")
+        for model in (fitted, PipelineModel.load(str(tmp_path / "model")))
+    )
+    assert_rows(after, rows_of(before))
+
+
 def test_with_nothing_to_learn_from_the_forecast_is_the_last_hour(spark):
     rows = [("A", at(hours=hour), 1, math.exp(hour)) for hour in range(3)]
     hours = frame(spark, "symbol string, bucket_ts timestamp, total_trades bigint, trades_volume double", rows)
