@@ -14,7 +14,6 @@ Steps 1 and 3 read the same shuffle, so the trades cross the network once.
 from __future__ import annotations
 
 import bisect
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,7 +78,7 @@ class _Band:
         records = [0, *(np.flatnonzero(is_record & still_open) + 1).tolist()]
 
         last_alert: dict[int, int] = {}
-        for place, following in reversed(self._next_alerts(prices.tolist(), set(records)).items()):
+        for place, following in reversed(self._next_alerts(prices, records).items()):
             last_alert[place] = last_alert.get(following, following)
         exits = prices[[last_alert.get(place, place) for place in records]]
         group = block.select(_GROUP).slice(0, 1)
@@ -104,27 +103,39 @@ class _Band:
     def alerts(self, block: pa.Table, anchor: float) -> pa.Table:
         """Step 3: the alerts of a block that starts from ``anchor``."""
         trades = block.select(["tick_id", "symbol", "event_ts", "price"]).sort_by(_IN_ORDER)
-        prices = [anchor, *trades["price"].to_numpy().tolist()]
-        steps = self._next_alerts(prices, {0})
+        prices = np.append(anchor, trades["price"].to_numpy())
+        steps = self._next_alerts(prices, [0])
         found = trades.take(pa.array([place - 1 for place in steps.values()], pa.int64()))
-        return found.append_column("anchor_price", pa.array([prices[place] for place in steps], pa.float64()))
+        return found.append_column("anchor_price", pa.array(prices[list(steps)]))
 
-    def _next_alerts(self, prices: list[float], starts: set[int]) -> dict[int, int]:
-        """Follow an anchor from each place in ``starts``, all in one pass.
+    def _next_alerts(self, prices: np.ndarray, starts: list[int]) -> dict[int, int]:
+        """Follow an anchor from each of the rising places ``starts``, visiting only those and the alerts.
 
         Maps the place of each anchor to that of the alert that ends it, in the order of the alerts. A price ends
         the lowest or the highest of the standing anchors, which go on as one from there.
         """
         standing: list[tuple[float, int]] = []
         next_alert: dict[int, int] = {}
-        floor, ceiling = -math.inf, math.inf
-        for place, price in enumerate(prices):
-            if floor < price < ceiling and place not in starts:
-                continue
+        place, stops = starts[0], [*starts, len(prices)]
+        while place < len(prices):
+            price = float(prices[place])
             while standing and price >= standing[0][0] * self.up:
                 next_alert[standing.pop(0)[1]] = place
             while standing and price <= standing[-1][0] * self.down:
                 next_alert[standing.pop()[1]] = place
             bisect.insort(standing, (price, place))
-            floor, ceiling = standing[-1][0] * self.down, standing[0][0] * self.up
+            ahead = prices[place + 1 : stops[bisect.bisect_right(stops, place)]]
+            place += 1 + _steps_inside(ahead, standing[-1][0] * self.down, standing[0][0] * self.up)
         return next_alert
+
+
+def _steps_inside(prices: np.ndarray, floor: float, ceiling: float) -> int:
+    """How many of the first prices lie strictly between two bounds. They are searched in chunks that double."""
+    done, chunk = 0, 128
+    while done < len(prices):
+        some = prices[done : done + chunk]
+        outside = (some <= floor) | (some >= ceiling)
+        if outside[first := int(outside.argmax())]:
+            return done + first
+        done, chunk = done + chunk, 2 * chunk
+    return len(prices)
