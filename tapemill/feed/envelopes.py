@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import DELIVERY_ORDER
 from tapemill.feed.messages import TRADE
 from tapemill.functions.evaluation import once_per_row
 from tapemill.functions.json import EXACT_TIMESTAMPS, is_json_value, parse_object
 from tapemill.functions.trades import is_finite
+from tapemill.operators.blocks import in_blocks
+from tapemill.operators.scan import running_total, scan
 from tapemill.sources.tables import SCHEMAS
 from tapemill.sources.topic import record_columns
 
@@ -55,7 +58,7 @@ def pack_trades(ticks: DataFrame, subscriptions: DataFrame, max_elements: int |
 
     The trades of one symbol that arrived together form one message, in tick order, under the least tag that
     subscribes to the symbol's trades. For a topic that limits the size of a record, ``max_elements`` spreads a
-    longer delivery over several messages.
+    longer delivery over as few messages as it takes.
     """
     members = {
         "id": F.col("trade_id"),
@@ -65,10 +68,13 @@ def pack_trades(ticks: DataFrame, subscriptions: DataFrame, max_elements: int |
         "timestamp": F.col("event_ts"),
     }
     tick = F.struct("tick_id", *(value.alias(name) for name, value in members.items()))
-    part = [] if max_elements is None else [F.col("tick_id") - F.pmod("tick_id", F.lit(max_elements))]
+    named, part = ticks.where(F.col("symbol").isNotNull()), []
+    if max_elements is not None:
+        counted = running_total(F.lit(1))
+        named = scan(in_blocks(named, DELIVERY_ORDER), ["symbol", "received_at"], DELIVERY_ORDER, place=counted)
+        part = [F.ceil(F.col("place") / max_elements)]
     deliveries = (
-        ticks.where(F.col("symbol").isNotNull())
-        .groupBy("received_at", "symbol", *part)
+        named.groupBy("received_at", "symbol", *part)
         .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
         .withColumn("n_elements", F.array_size("ticks"))
     )

@@ -77,7 +77,11 @@ def _from_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_columns(number: str, appended_at: str, envelope: str) -> list[Column]:
-    """The columns of a record in a topic folder, where a unique ``number`` serves as both id and offset."""
+    """The columns of a record in a topic folder, where a unique ``number`` serves as both id and offset.
+
+    Such offsets are not consecutive: a hole stands for a frame that was dropped or a tick that shares a message, so
+    a search for offset gaps says nothing about the completeness of a folder written with them.
+    """
     return [
         F.col(number).alias("msg_id"),
         F.lit(0).cast("bigint").alias("topic_partition"),

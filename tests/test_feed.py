@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapemill.feed import health, messages
+from tapemill.feed.envelopes import pack_trades
 from tapemill.market.trades import countable_trades
 from tapemill.plans import feed, streams
 from tapemill.sources.tables import SCHEMAS, read_table
 from tapemill.sources.topic import from_kafka, kafka_address
-from tests.support import UNDECODABLE, assert_rows, at, decoded, frame, record, rows_of, sql_rows
+from tests.support import UNDECODABLE, assert_rows, at, decoded, frame, record, rows_of, sql_rows, tick
 
 
 def test_envelopes_give_back_every_decodable_frame(spark, data):
@@ -57,6 +58,12 @@ def test_trades_packed_into_short_messages_are_read_back_as_the_same_trades(spar
     assert_rows(messages.topic_trades(topic).select("id", *columns), rows_of(archived))
 
 
+def test_only_deliveries_above_the_limit_are_split_however_sparse_their_ids(spark):
+    ticks = frame(spark, "trade_ticks", [tick(number * 10**9, at(number > 2)) for number in range(10)])
+    packed = pack_trades(ticks, frame(spark, "subscriptions", []), max_elements=3)
+    assert_rows(packed.select("appended_at", "n_elements"), [(at(), 3), (at(1), 3), (at(1), 3), (at(1), 1)])
+
+
 def test_the_quarantine_holds_a_payload_once_however_many_elements_are_bad(spark):
     # The faulty elements are made up for the test.
     sound, nameless = ("A", at(), 1.0), (None, at(), 1.0)
