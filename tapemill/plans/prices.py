@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.market import alerts, prices, symbols
+from tapemill.market import alerts, backtest, prices, symbols
 from tapemill.plans.common import archived_prices
 from tapemill.plans.common_sql import PRICED_TRADES
 
@@ -133,3 +135,37 @@ reachable(symbol, member) AS (
 )
 SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reachable GROUP BY ALL
 """
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (5, 15, 60, 240)) -> DataFrame:
+    """Compare following each symbol's trend with holding it, day by day, for several look-backs at once.
+
+    The rule takes the side towards which the minute close has moved over the last ``lookbacks`` bars. Fees are ignored.
+    """
+    return backtest.momentum_results(archived_prices(spark, data_dir), lookbacks)
+
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH {PRICED_TRADES},
+bars AS (
+    SELECT symbol, date_trunc('minute', event_ts) AS bar_ts, last(price ORDER BY event_ts, tick_id) AS price
+    FROM trades
+    GROUP BY ALL
+),
+signals AS (
+    SELECT *, coalesce(sign(price - lag(price, lookback) OVER w), 0) AS signal,
+           coalesce(price / lag(price) OVER w, 1) AS ratio
+    FROM bars, (VALUES (5), (15), (60), (240)) given(lookback)
+    WINDOW w AS (PARTITION BY symbol, lookback ORDER BY bar_ts)
+),
+stances AS (
+    SELECT *, coalesce(lag(signal) OVER w, 0) AS held, coalesce(lag(signal, 2) OVER w, 0) AS held_before
+    FROM signals
+    WINDOW w AS (PARTITION BY symbol, lookback ORDER BY bar_ts)
+)
+SELECT symbol, lookback, bar_ts::DATE AS trade_date, count(*) AS n_bars,
+       count(*) FILTER (held <> held_before) AS position_changes, product(pow(ratio, held)) AS strategy_growth,
+       product(ratio) AS hold_growth
+FROM stances
+GROUP BY ALL
+"""

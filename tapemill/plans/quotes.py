@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.feed.messages import topic_trades
+from tapemill.feed.snapshots import audit_snapshots
 from tapemill.market import book, quotes
 from tapemill.operators.blocks import Blocks
 from tapemill.operators.joins import timeline_blocks
@@ -189,3 +190,49 @@ FROM minutes m
 LEFT JOIN live l ON l.symbol = m.symbol AND event_ts < ends AND coalesce(next_ts, 'infinity') >= ends
 GROUP BY ALL
 """
+
+
+def book_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the order books kept from the topic's changes against every snapshot, to reveal lost or misordered changes.
+
+    One row per snapshot and symbol, with the levels that the kept book lacked, had too many, had right or had in
+    another size, and the number of ``changes`` since the snapshot before.
+    """
+    return audit_snapshots(topic_records(spark, data_dir))
+
+
+BOOK_SNAPSHOT_AUDIT_SQL = f"""
+WITH {TOPIC_TRADES},
+events AS (
+    SELECT symbol, id, size, msg_id, feed_action,
+           row_number() OVER (PARTITION BY symbol ORDER BY appended_at, msg_id, element_no) AS step
+    FROM elements
+    WHERE channel = 'orderBookL2_25' AND feed_action IN ('partial', 'insert', 'update', 'delete')
+      AND symbol IS NOT NULL AND id IS NOT NULL
+),
+snapshots AS (
+    SELECT symbol, msg_id, min(step) AS opens, max(step) AS closes,
+           coalesce(lag(min(step)) OVER (PARTITION BY symbol ORDER BY min(step)), 0) AS since
+    FROM events WHERE feed_action = 'partial' GROUP BY symbol, msg_id
+),
+seen AS (
+    SELECT s.msg_id, s.symbol, id, size, step, feed_action, step >= opens AS is_new,
+           count(*) FILTER (feed_action = 'delete') OVER (
+               PARTITION BY s.msg_id, s.symbol, id ORDER BY step DESC) = 0 AS stands
+    FROM snapshots s JOIN events e ON e.symbol = s.symbol AND step BETWEEN since AND closes
+),
+levels AS (
+    SELECT msg_id, symbol, id, count(*) FILTER (feed_action <> 'partial') AS n,
+           bool_or(stands AND NOT is_new) AS was_there, bool_or(is_new) AS is_there,
+           last(size ORDER BY step) FILTER (stands AND NOT is_new AND size IS NOT NULL)
+               IS NOT DISTINCT FROM last(size ORDER BY step) FILTER (is_new AND size IS NOT NULL) AS alike
+    FROM seen
+    GROUP BY ALL
+)
+SELECT msg_id, symbol, sum(n)::BIGINT AS changes, count(*) FILTER (is_there AND NOT was_there) AS missing_levels,
+       count(*) FILTER (was_there AND NOT is_there) AS stale_levels,
+       count(*) FILTER (was_there AND is_there AND alike) AS matching_levels,
+       count(*) FILTER (was_there AND is_there AND NOT alike) AS resized_levels
+FROM levels
+GROUP BY ALL
+"""

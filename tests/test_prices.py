@@ -9,12 +9,13 @@ from random import Random
 import pytest
 
 from tapemill.columns import TRADE_ORDER
+from tapemill.market import backtest
 from tapemill.market.alerts import move_alerts
 from tapemill.operators import correlation
 from tapemill.operators.blocks import Blocks
 from tapemill.plans import prices
 from tapemill.plans.common_sql import PRICED_TRADES
-from tests.support import assert_rows, at, frame, sql_rows, tick
+from tests.support import assert_matches_sql, assert_rows, at, frame, sql_rows, tick
 
 IN_ORDER = f"WITH {PRICED_TRADES} SELECT tick_id, symbol, event_ts, price FROM trades ORDER BY 2, 3, 1"
 
@@ -58,6 +59,11 @@ def test_moving_averages_equal_the_recurrence_over_minute_closes(spark, data):
     assert_rows(prices.price_ema(spark, data), expected)
 
 
+def test_a_backtest_does_not_depend_on_the_chunks(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(backtest, "BARS_PER_CHUNK", 7)
+    assert_matches_sql(prices.momentum_backtest(spark, odd_data), odd_data, prices.MOMENTUM_BACKTEST_SQL)
+
+
 def test_correlations_do_not_depend_on_panels_and_stretches(spark, monkeypatch):
     monkeypatch.setattr(correlation, "SERIES_PER_PANEL", 3)
     monkeypatch.setattr(correlation, "STEPS_PER_STRETCH", 7)
