@@ -8,14 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.files.parquet import write_table
 from tapemill.market.symbols import final_names, renamed
 from tapemill.plans.common import AS_OF, hour_table, minute_table, output_folder
 from tapemill.plans.common_sql import FINAL_NAMES, HOUR_TABLE, MINUTE_TABLE, QUOTE_TABLE
 from tapemill.reports import hourly, recent
 from tapemill.sources.tables import read_table
+from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.write_logs import newest_quotes
 
+REPORT_HISTORY = TableSpec(
+    "report_history",
+    "symbol string, report_hour timestamp, trades_6h bigint, volume_6h double, trades_12h bigint, volume_12h double",
+    ("symbol", "report_hour"),
+    dated_by="report_hour",
+)
+
 
 def trades_last_n_minutes(
     spark: SparkSession, data_dir: str, symbol: str = "ZORVIUSD", n: int = 25, as_of: datetime = AS_OF
@@ -194,11 +201,12 @@ def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store what every symbol's six-hour and twelve-hour totals were at each hour of history.
 
     A service can then answer for any past hour with one lookup. There is a row wherever the twelve hours before
-    ``report_hour`` have trades, so the table reaches twelve hours past the data.
+    ``report_hour`` have trades, so the table reaches twelve hours past the data. Another run refreshes it in one
+    commit, without disturbing its readers.
     """
-    totals = hourly.totals_at_every_hour(hour_table(spark, data_dir))
-    in_lookup_order = totals.sortWithinPartitions("report_hour", "symbol")
-    return write_table(in_lookup_order, f"{output_folder(spark, out_dir)}/report_history")
+    history = KeyedTable(spark, output_folder(spark, out_dir), REPORT_HISTORY)
+    history.replace(None, hourly.totals_at_every_hour(hour_table(spark, data_dir)))
+    return history.read()
 
 
 REPORT_HISTORY_SQL = f"""
