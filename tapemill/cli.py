@@ -22,7 +22,7 @@ from tapemill.session import build_session
 from tapemill.sources.tables import SCHEMAS, stream_files
 from tapemill.sources.topic import stream_topic
 from tapemill.store.audits import preview
-from tapemill.store.market_store import MarketStore
+from tapemill.store.market_store import MarketStore, symbol_rows
 from tapemill.store.retention import fold_minutes_before
 from tapemill.streaming.ingest import archive_topic, publish_frames
 from tapemill.streaming.prices import maintain_quotes
@@ -69,6 +69,12 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_frames(frames, arguments.topic, arguments.progress, arguments.every)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a store's minute, hour and quote tables current from one reading of the topic."""
+    places = (arguments.topic, arguments.store, arguments.progress)
+    run_rollups(spark, *places, arguments.every, arguments.channels, quotes=True)
+
+
 def _rollups(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep a store's minute and hour tables current from the topic."""
     run_rollups(spark, arguments.topic, arguments.store, arguments.progress, arguments.every, arguments.channels)
@@ -90,6 +96,11 @@ def _enter(spark: SparkSession, arguments: argparse.Namespace) -> None:
     MarketStore(spark, arguments.store).enter_quotes([quote])
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Set the symbols that a store's top-volume report ranks."""
+    MarketStore(spark, arguments.store).watch(symbol_rows(spark, arguments.symbols))
+
+
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Print the JSON answers to request paths, one per line. Fails if any of them finds nothing."""
     desk = ReportDesk(MarketStore.open(spark, arguments.store), arguments.watch, arguments.as_of)
@@ -114,6 +125,7 @@ def _upkeep(spark: SparkSession, arguments: argparse.Namespace) -> None:
     unused = [path for progress in arguments.progress for path in unused_progress(spark, progress)]
     for table in (store.minutes, store.hours, store.quotes):
         table.compact()
+        table.purge()
         unused += table.unused_paths()
     for path in unused:
         print(path)
@@ -144,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "--topic", "--progress", "--every")
     publish.add_argument("--frames", required=True, help="where files of frames arrive: a folder, or folder/*.jsonl")
 
-    rollups = command("rollups", _rollups, "--topic", "--store", "--progress", "--every")
-    rollups.add_argument("--channels", nargs="+", choices=CHANNELS, help="default: all but the instrument channel")
+    for name, function in (("stream", _stream), ("rollups", _rollups)):
+        job = command(name, function, "--topic", "--store", "--progress", "--every")
+        job.add_argument("--channels", nargs="+", choices=CHANNELS, help="default: all but the instrument channel")
 
     command("quotes", _quotes, "--topic", "--store", "--progress", "--every")
 
@@ -158,10 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     enter.add_argument("buy_price", type=float)
     enter.add_argument("sell_price", type=float)
 
+    command("watch", _watch, "--store").add_argument("symbols", nargs="*", metavar="SYMBOL")
+
     ask = command("ask", _ask, "--store")
     ask.add_argument("paths", nargs="+", metavar="PATH", help=", ".join(ROUTES.values()))
     ask.add_argument("--as-of", type=datetime.fromisoformat, help="ISO 8601; default: now")
-    ask.add_argument("--watch", type=lambda text: text.split(","), metavar="A,B", help="symbols to rank; default: all")
+    ask.add_argument("--watch", type=lambda text: text.split(","), metavar="A,B", help="default: the store's list")
 
     command("preview", _preview, "--store").add_argument("--rows", type=int, default=15)
 

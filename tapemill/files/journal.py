@@ -30,6 +30,12 @@ class Journal:
         self._file(number).publish_text(json.dumps(entry))
         self._known = number
 
+    def supersede(self, entry: dict) -> None:
+        """Publish the next entry of a journal that no one else uses, and release the one before."""
+        self._file(self._known + 1).reserve()
+        self.publish(self._known + 1, entry)
+        self._file(self._known - 1).release()
+
     def unused_paths(self) -> list[str]:
         """The files of all entries but the latest, oldest first. They are never read again."""
         return [self._file(number).path for number in self._numbers()[:-1]]

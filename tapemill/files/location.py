@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The paths that this run has reserved. The library removes no others, apart from its temporary folders.
+_reserved: set[str] = set()
+
 
 class Location:
     """A file or folder, for the few small things that DataFrame readers and writers cannot do."""
@@ -32,9 +35,16 @@ class Location:
         statuses = self._fs.listStatus(self._path)
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
-    def size(self) -> int:
-        """The number of bytes in this file or below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def reserve(self) -> None:
+        """Note that this run is about to make this file or folder, unless it is there already."""
+        if not self.exists():
+            _reserved.add(self.path)
+
+    def release(self) -> None:
+        """Remove this file or folder if this run has reserved it or the folder that it lies in."""
+        if self.path in _reserved or self.path.rpartition("/")[0] in _reserved:
+            self._fs.delete(self._path, True)
+            _reserved.discard(self.path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -63,10 +73,7 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder with a unique name, removed at the end of its ``with`` block or else of the Spark application.
-
-    It is the only kind of location that can be removed, so the library never deletes what it did not make.
-    """
+    """A new folder with a unique name, removed at the end of its ``with`` block or else of the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tapemill-{uuid.uuid4().hex}")

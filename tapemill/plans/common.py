@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.files.scratch import scratch_folder
 from tapemill.market.trades import countable_trades, priced_trades
-from tapemill.sources.tables import read_table, spread_if_small, table_path
+from tapemill.sources.tables import read_table
 from tapemill.store.write_logs import rollup_table
 
 # Plans default to fixed moments rather than to the clock, so that their results can be repeated.
@@ -27,11 +27,6 @@ def resumable_folders(spark: SparkSession, out_dir: str | None, job: str, output
     return f"{folder}/{output}", f"{folder}/progress/{job}"
 
 
-def replay_folders(spark: SparkSession, out_dir: str | None, output: str = "store") -> tuple[str, str]:
-    """Where a replay stores its output and its progress. It always starts afresh, so its progress is scratch."""
-    return f"{output_folder(spark, out_dir)}/{output}", f"{scratch_folder(spark).path}/progress"
-
-
 def minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute table as its write log leaves it."""
     return rollup_table(read_table(spark, data_dir, "minute_writes"))
@@ -43,8 +38,8 @@ def hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic, for a job that parses its payloads."""
-    return spread_if_small(read_table(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"))
+    """The archived topic."""
+    return read_table(spark, data_dir, "topic_messages")
 
 
 def archived_trades(spark: SparkSession, data_dir: str) -> DataFrame:

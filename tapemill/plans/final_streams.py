@@ -1,6 +1,7 @@
 """The stream jobs with a lateness limit, run over a replay of the trade archive in arrival order.
 
-Whether a late trade still counts depends on where the batches are cut, so SQL can only bound their results.
+Whether a late trade still counts depends on where the legs are cut, which is after every ``leg_hours`` of arrival
+time; SQL only bounds the results. Run again with the same ``out_dir``, each job carries on where it stopped.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tapemill.columns import TRADE_COLUMNS
+from tapemill.functions.time import HOUR
 from tapemill.market.trades import countable_trades
-from tapemill.plans.common import replay_folders
+from tapemill.plans.common import resumable_folders
 from tapemill.plans.common_sql import COUNTABLE_TRADES, LAGGED_TRADES
 from tapemill.sources.replay import replay
-from tapemill.sources.tables import SCHEMAS, stream_files
 from tapemill.streaming import final, pairs
 from tapemill.streaming.runner import append_stream
 
@@ -37,24 +38,22 @@ GROUP BY ALL
 """
 
 
-def _replayed_trades(spark: SparkSession, data_dir: str, legs: int, *also: str) -> Iterator[DataFrame]:
-    """The stream of countable trades after each leg of a replay, with the columns of a rollup and ``also`` others."""
+def _legs(spark: SparkSession, data_dir: str, progress: str, hours: int, *also: str) -> Iterator[DataFrame]:
+    """The countable trades of each leg of a replay, with the columns of a rollup and ``also`` others."""
     columns = [*TRADE_COLUMNS, *also]
-    for folder in replay(spark, data_dir, "trade_ticks", legs, columns):
-        # The files of a leg are in no order, so event time must not move on before all of them are read.
-        yield countable_trades(stream_files(spark, folder, SCHEMAS["trade_ticks"], rationed=False).select(*columns))
+    return map(countable_trades, replay(spark, data_dir, "trade_ticks", f"{progress}-legs", hours * HOUR, columns))
 
 
 def stream_rollup_minute_final(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, leg_hours: int = 24
 ) -> DataFrame:
     """Append each minute's totals once, when they are final under a lateness limit of one minute.
 
     For consumers that cannot take revisions. Later trades may be dropped, which `late_trade_audit` measures, and
     minutes that are still open at the end are not written.
     """
-    table, progress = replay_folders(spark, out_dir, "final_minutes")
-    for trades in _replayed_trades(spark, data_dir, legs):
+    table, progress = resumable_folders(spark, out_dir, "final_minutes", "final_minutes")
+    for trades in _legs(spark, data_dir, progress, leg_hours):
         minutes = append_stream(final.closed_minutes(trades), table, progress)
     return minutes
 
@@ -63,15 +62,15 @@ CLOSED_MINUTE_BOUNDS_SQL = _CLOSED_WINDOW_BOUNDS.format(grain="minute")
 
 
 def stream_rollup_hour_chained(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, leg_hours: int = 24
 ) -> DataFrame:
     """Append each hour's totals once, added up from the final minutes within the same stream.
 
     The trades are read once for both steps. Each hour also has its number of active minutes and its busiest minute's
     count.
     """
-    table, progress = replay_folders(spark, out_dir, "final_hours")
-    for trades in _replayed_trades(spark, data_dir, legs):
+    table, progress = resumable_folders(spark, out_dir, "final_hours", "final_hours")
+    for trades in _legs(spark, data_dir, progress, leg_hours):
         hours = append_stream(final.closed_hours(trades), table, progress)
     return hours
 
@@ -79,14 +78,16 @@ def stream_rollup_hour_chained(
 CLOSED_HOUR_BOUNDS_SQL = _CLOSED_WINDOW_BOUNDS.format(grain="hour")
 
 
-def stream_quote_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2) -> DataFrame:
+def stream_quote_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, leg_hours: int = 24
+) -> DataFrame:
     """Append each buy with each sell of the same symbol and instant, waiting one minute for partners.
 
     Partners may come in different batches. A trade that has found none when the minute is up is written alone, and is
     then forgotten.
     """
-    store_root, progress = replay_folders(spark, out_dir)
-    for trades in _replayed_trades(spark, data_dir, legs, "tick_id", "side"):
+    store_root, progress = resumable_folders(spark, out_dir, "pairs")
+    for trades in _legs(spark, data_dir, progress, leg_hours, "tick_id", "side"):
         paired = pairs.maintain_pairs(trades, store_root, progress)
     return paired
 

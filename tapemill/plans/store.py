@@ -13,7 +13,7 @@ from tapemill.plans.common import CUTOFF, archived_trades, hour_table, minute_ta
 from tapemill.plans.common_sql import COUNTABLE_TRADES, HOUR_TABLE, MINUTE_ROLLUP, MINUTE_TABLE, QUOTE_TABLE
 from tapemill.sources.tables import read_table
 from tapemill.store import audits, loads, retention
-from tapemill.store.keyed_table import KeyedTable
+from tapemill.store.keyed_table import KeyedTable, Receipt
 from tapemill.store.market_store import MINUTES, MarketStore, Quote
 from tapemill.store.write_logs import last_writes
 
@@ -31,13 +31,14 @@ STARTING_QUOTES = (
 def store_setup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, quotes: Sequence[Quote] = STARTING_QUOTES
 ) -> DataFrame:
-    """Create the store's three tables where absent, load the quote log and enter the starting quotes.
+    """Create the store's tables where absent, load the quote log and enter the starting quotes.
 
-    Existing tables stay in place, so it is safe to run again. Returns the whole quote table.
+    Existing tables and newer prices stay, and the starting quotes are entered only once, so it is safe to run again.
+    Returns the whole quote table.
     """
     store = MarketStore(spark, output_folder(spark, out_dir))
     store.load_quote_log(read_table(spark, data_dir, "quote_writes"))
-    store.enter_quotes(quotes)
+    store.enter_quotes(quotes, Receipt("starting quotes"))
     return store.quotes.read().select(*QUOTE_KEY, *QUOTE_PRICES)
 
 
@@ -112,12 +113,12 @@ FROM minute_table m FULL JOIN recomputed r USING (symbol, bucket_ts)
 def rollup_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an hour table current by adding one arrival day of the trade archive at a time.
 
-    Late trades amend hours that earlier loads stored. Loads that are done are recorded and skipped; each row says how
-    many ``loads`` added to it, and which was the last.
+    Late trades amend hours that earlier loads stored. Loads that are done are recorded, and skipped unless their day
+    has gained trades. Each row says how many ``loads`` added to it, and which was the last.
     """
-    hours = KeyedTable(spark, output_folder(spark, out_dir), loads.LOADED_HOURS)
-    loads.load_new_days(hours, archived_trades(spark, data_dir))
-    return hours.read()
+    store_root = output_folder(spark, out_dir)
+    loads.load_new_days(store_root, archived_trades(spark, data_dir))
+    return KeyedTable(spark, store_root, loads.LOADED_HOURS).read()
 
 
 ROLLUP_INCREMENTAL_REFRESH_SQL = f"""
@@ -135,11 +136,13 @@ def minute_table_retention(
 ) -> DataFrame:
     """Bound the minute table by folding the days before the cut-off into one row per symbol and day.
 
-    No count or volume is lost. Returns all that is stored afterwards, with ``grain`` ``day`` or ``minute``.
+    No count or volume is lost, and the files that this run wrote for the folded minutes are removed. Returns all
+    that is stored afterwards, with ``grain`` ``day`` or ``minute``.
     """
     store = MarketStore(spark, output_folder(spark, out_dir))
     loads.restore_from_log(store.minutes, read_table(spark, data_dir, "minute_writes"))
     retention.fold_minutes_before(store, utc_moment(cutoff).date())
+    store.minutes.purge()
     return retention.retained_totals(store)
 
 

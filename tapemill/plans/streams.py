@@ -1,7 +1,7 @@
 """The stream jobs, run over archived tables until these are worked off. Each returns what it has stored.
 
-None of them drops late data. A job that is to be stopped on the way gets its table as a replay; the others read the
-table's own files as their stream.
+None of them drops late data. They read the table's own files as their stream, and resume when they are run again
+with the same ``out_dir``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapemill.columns import QUOTE_PRICES
 from tapemill.feed.envelopes import WRAPPED_FRAME_SCHEMA
+from tapemill.files.scratch import scratch_folder
 from tapemill.functions.time import EPOCH
 from tapemill.market.trades import countable_trades
-from tapemill.plans.common import AS_OF, hour_table, replay_folders, resumable_folders
+from tapemill.plans.common import AS_OF, hour_table, output_folder, resumable_folders
 from tapemill.plans.common_sql import (
     COUNTABLE_TRADES,
     FRAME_MESSAGES,
@@ -28,13 +30,13 @@ from tapemill.plans.common_sql import (
 from tapemill.plans.feed import TRADES_FLAT_SQL
 from tapemill.plans.quotes import LEVEL_HISTORY, QUOTES_PIVOT_SQL
 from tapemill.reports.desk import ReportDesk
-from tapemill.sources.replay import replay
-from tapemill.sources.tables import stream_table
-from tapemill.sources.topic import stream_topic
+from tapemill.reports.recent import DEFAULT_WATCHLIST, MAX_TOP
+from tapemill.sources.replay import with_a_stop
+from tapemill.sources.tables import read_table, stream_table
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import HOURS, as_rollup_writes
 from tapemill.store.write_logs import as_totals
-from tapemill.streaming import activity, dedup, ingest, prices
+from tapemill.streaming import activity, dedup, ingest, instruments, prices
 from tapemill.streaming.rollups import maintain_rollups, run_rollups
 
 
@@ -94,15 +96,15 @@ def stream_rollup_hour(spark: SparkSession, data_dir: str, out_dir: str | None =
 STREAM_ROLLUP_HOUR_SQL = f"WITH {TOPIC_TRADES} {HOUR_ROLLUP}"
 
 
-def stream_rollups_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2) -> DataFrame:
+def stream_rollups_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep both rollup tables current from one topic, with the job stopped and started again on the way.
 
-    The topic is released in at least ``legs`` parts, and each is worked off by a fresh start of the main job from its
-    saved progress. Returns both tables, told apart by ``grain``; they equal those of an unbroken run.
+    The job ends after the topic's first file, and a fresh start works off the rest from its saved progress. Returns
+    both tables, told apart by ``grain``; they equal those of an unbroken run.
     """
-    store_root, progress = replay_folders(spark, out_dir)
-    for topic in replay(spark, data_dir, "topic_messages", legs):
-        store = run_rollups(spark, topic, store_root, progress)
+    store_root, progress = resumable_folders(spark, out_dir, "restarted")
+    for records in with_a_stop(spark, data_dir, "topic_messages", f"{progress}-legs"):
+        store = maintain_rollups(records, store_root, progress)
     minutes, hours = as_totals(store.minutes.read()), as_totals(store.hours.read())
     return minutes.select(F.lit("minute").alias("grain"), "*").union(hours.select(F.lit("hour"), "*"))
 
@@ -119,7 +121,7 @@ def topic_replay_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     Hours that the topic has trades for get its totals instead of their old ones, and are marked ``replayed``. All
     other hours stay, so a second replay changes nothing.
     """
-    store_root, progress = replay_folders(spark, out_dir)
+    store_root, progress = f"{output_folder(spark, out_dir)}/store", scratch_folder(spark).path
     KeyedTable(spark, store_root, HOURS).upsert(as_rollup_writes(hour_table(spark, data_dir), EPOCH))
     records = stream_table(spark, data_dir, "topic_messages")
     hours = maintain_rollups(records, store_root, progress, grains=["hour"]).hours.read()
@@ -156,15 +158,15 @@ GROUP BY ALL
 """
 
 
-def stream_topic_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None, legs: int = 2) -> DataFrame:
+def stream_topic_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every topic record exactly once in folders by day and channel, with a restart on the way.
 
     Payloads are kept byte for byte, malformed ones under the channel ``other``, so the topic can be replayed after it
     has expired. Returns one row per archived record.
     """
-    folder, progress = replay_folders(spark, out_dir, "archive")
-    for topic in replay(spark, data_dir, "topic_messages", legs):
-        archive = ingest.archive_topic(stream_topic(spark, topic), folder, progress)
+    folder, progress = resumable_folders(spark, out_dir, "archive", "archive")
+    for records in with_a_stop(spark, data_dir, "topic_messages", f"{progress}-legs"):
+        archive = ingest.archive_topic(records, folder, progress)
     payload_bytes = F.octet_length("payload").alias("payload_bytes")
     return archive.select("topic_partition", "topic_offset", "archive_date", "channel", payload_bytes)
 
@@ -192,6 +194,84 @@ SELECT symbol, quote_ts, buy_price::FLOAT AS buy_price, sell_price::FLOAT AS sel
 """
 
 
+def stream_market_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the minute, hour and quote tables current in one job, which decodes each record of the topic once.
+
+    Returns all three, told apart by ``table_name``, with each row's window start or instant as ``row_ts``.
+    """
+    records = stream_table(spark, data_dir, "topic_messages")
+    store = maintain_rollups(records, *resumable_folders(spark, out_dir, "market"), quotes=True)
+    minutes, hours = as_totals(store.minutes.read()), as_totals(store.hours.read())
+    rollups = minutes.select(F.lit("minute").alias("table_name"), "*").union(hours.select(F.lit("hour"), "*"))
+    quotes = store.quotes.read().select(
+        F.lit("quote").alias("table_name"), "symbol", F.col("quote_ts").alias("row_ts"), *QUOTE_PRICES
+    )
+    return rollups.withColumnRenamed("bucket_ts", "row_ts").unionByName(quotes, allowMissingColumns=True)
+
+
+STREAM_MARKET_STORE_SQL = f"""
+SELECT grain AS table_name, symbol, bucket_ts AS row_ts, total_trades, trades_volume FROM ({STREAM_ROLLUPS_RESTART_SQL})
+UNION ALL BY NAME
+SELECT 'quote' AS table_name, symbol, quote_ts AS row_ts, buy_price, sell_price FROM ({STREAM_QUOTE_TABLE_SQL})
+"""
+
+
+def served_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    symbol: str | None = None,
+    minutes: int = 25,
+    top: int = MAX_TOP,
+) -> DataFrame:
+    """Fill a store from the topic with one job, give it the default watchlist, and answer all six routes from it.
+
+    The routes about one ``symbol`` are by default answered for each watched symbol, traded or not.
+    """
+    records = stream_table(spark, data_dir, "topic_messages")
+    store = maintain_rollups(records, *resumable_folders(spark, out_dir, "market"), quotes=True)
+    store.watch(read_table(spark, data_dir, "watchlists").where(F.col("list_name") == DEFAULT_WATCHLIST))
+    return ReportDesk(store, as_of=as_of).all_answers(minutes, top, symbol)
+
+
+SERVED_REPORTS_SQL = f"""
+WITH {TOPIC_TRADES},
+watched AS (
+    SELECT symbol,
+           count(*) FILTER (event_ts >= '2025-03-12 04:09:00Z' AND event_ts < '2025-03-12 04:34:00Z') AS n,
+           coalesce(sum(size * price) FILTER (
+               event_ts >= '2025-03-12 03:35:00Z' AND event_ts < '2025-03-12 04:35:00Z'), 0) AS volume,
+           max(event_ts) FILTER (side IN ('Buy', 'Sell')) AS quoted_at
+    FROM (SELECT DISTINCT symbol FROM watchlists WHERE list_name = 'default') LEFT JOIN trades USING (symbol)
+    GROUP BY symbol
+),
+past AS (
+    SELECT *, bucket_ts AS hour_start, bucket_ts >= '2025-03-11 22:00:00Z' AS recent FROM ({HOUR_ROLLUP})
+    WHERE bucket_ts >= '2025-03-11 16:00:00Z' AND bucket_ts < '2025-03-12 04:00:00Z'
+)
+SELECT route, symbol, hour_start, rank, total_trades, trades_volume, buy_price, sell_price FROM (
+    SELECT 'trade_count' AS route, symbol, n AS total_trades FROM watched
+    UNION ALL BY NAME
+    SELECT 'top_volume' AS route, symbol, row_number() OVER (ORDER BY volume DESC, symbol)::INT AS rank,
+           round(volume, 2) AS trades_volume
+    FROM watched QUALIFY rank <= 4
+    UNION ALL BY NAME
+    SELECT 'price' AS route, w.symbol AS symbol, (max(price) FILTER (side = 'Buy'))::FLOAT AS buy_price,
+           (max(price) FILTER (side = 'Sell'))::FLOAT AS sell_price
+    FROM watched w LEFT JOIN trades t ON t.symbol = w.symbol AND event_ts = quoted_at GROUP BY w.symbol
+    UNION ALL BY NAME
+    SELECT 'trades_6h' AS route, symbol, hour_start, total_trades FROM past WHERE recent
+    UNION ALL BY NAME
+    SELECT 'volume_6h' AS route, symbol, hour_start, trades_volume FROM past WHERE recent
+    UNION ALL BY NAME
+    SELECT 'total_12h' AS route, hour_start, sum(total_trades)::BIGINT AS total_trades,
+           sum(trades_volume) AS trades_volume
+    FROM past GROUP BY hour_start
+)
+"""
+
+
 def stream_current_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one row per symbol with the price and time of its newest buy and of its newest sell.
 
@@ -312,3 +392,33 @@ SELECT tag, received_at AS silent_since, lead(received_at) OVER (PARTITION BY ta
 FROM socket_frames
 QUALIFY coalesce(resumed_at, max(received_at) OVER ()) > received_at + INTERVAL 10 MINUTE
 """
+
+
+def stream_instrument_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the history of each symbol's state, lot size and mark price from the instrument channel.
+
+    One row per symbol and instant of change, valid until the next. A value that a change leaves out is carried on,
+    and a late change revises the rows after it.
+    """
+    records = stream_table(spark, data_dir, "topic_messages")
+    return instruments.maintain_instruments(records, *resumable_folders(spark, out_dir, "instruments"))
+
+
+STREAM_INSTRUMENT_HISTORY_SQL = f"""
+WITH {TOPIC_TRADES},
+changes AS (
+    SELECT symbol, event_ts AS valid_from, appended_at, msg_id, element_no,
+           if(json_type(item, '$.state') = 'VARCHAR', item ->> '$.state', NULL) AS given_state,
+           if(json_type(item, '$.lotSize') LIKE '%BIGINT', try_cast(item ->> '$.lotSize' AS BIGINT), NULL) AS lot,
+           if(json_type(item, '$.markPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+              try_cast(item ->> '$.markPrice' AS DOUBLE), NULL) AS mark
+    FROM elements
+    WHERE channel = 'instrument' AND feed_action IN ('partial', 'insert', 'update')
+      AND symbol IS NOT NULL AND event_ts IS NOT NULL
+)
+SELECT symbol, valid_from, lead(valid_from) OVER w AS valid_to, last_value(given_state IGNORE NULLS) OVER w AS state,
+       last_value(lot IGNORE NULLS) OVER w AS lot_size, last_value(mark IGNORE NULLS) OVER w AS mark_price
+FROM changes
+WINDOW w AS (PARTITION BY symbol ORDER BY valid_from, appended_at, msg_id, element_no)
+QUALIFY valid_to IS DISTINCT FROM valid_from
+"""

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapemill.columns import QUOTE_KEY, QUOTE_PRICES
+from tapemill.columns import MEASURES, QUOTE_KEY, QUOTE_PRICES
 from tapemill.functions.time import DAY, HOUR, MINUTE, utc_moment
 from tapemill.reports import hourly, recent
 from tapemill.store.keyed_table import KeyedTable
-from tapemill.store.market_store import MarketStore
+from tapemill.store.market_store import MarketStore, symbol_rows
 from tapemill.store.write_logs import as_totals
 
 
 class ReportDesk:
     """The six reports over ``store`` as of one moment (by default now). There is one method per route.
 
-    The top-volume report ranks the symbols of ``watchlist`` or, without one, all that traded in the hour.
+    The top-volume report ranks the symbols of ``watchlist``, by default the store's own. If that is empty too, it
+    ranks all that traded in the hour.
     """
 
     def __init__(self, store: MarketStore, watchlist: Sequence[str] | None = None, as_of: datetime | None = None):
@@ -30,11 +32,7 @@ class ReportDesk:
 
     def top_volume(self, n: int) -> DataFrame:
         minutes = self._recent(self.store.minutes, HOUR)
-        if self.watchlist is None:
-            symbols = minutes.where(recent.in_last_hour(self.as_of)).select("symbol")
-        else:
-            symbols = self.store.spark.tvf.explode(F.lit(list(self.watchlist)).cast("array<string>")).toDF("symbol")
-        watchlist = symbols.withColumn("list_name", F.lit(recent.DEFAULT_WATCHLIST))
+        watchlist = self._watched().withColumn("list_name", F.lit(recent.DEFAULT_WATCHLIST))
         return recent.top_volume(minutes, watchlist, n, self.as_of).drop("list_name")
 
     def price(self, symbol: str) -> DataFrame:
@@ -54,6 +52,31 @@ class ReportDesk:
     def total_12h(self) -> DataFrame:
         return hourly.market_totals(self._recent(self.store.hours, 12 * HOUR), self.as_of)
 
+    def all_answers(self, minutes: int, top: int, symbol: str | None = None) -> DataFrame:
+        """The answers of all six routes, by ``route``. Those about one ``symbol`` default to every watched one."""
+        asked = self._watched() if symbol is None else symbol_rows(self.store.spark, [symbol])
+        totals = recent.lookback_totals(self._recent(self.store.minutes, minutes * MINUTE), [minutes], self.as_of)
+        quotes = self.store.quotes.read().join(asked, "symbol", "left_semi")
+        prices = quotes.groupBy("symbol").agg(*(F.max_by(name, "quote_ts").alias(name) for name in QUOTE_PRICES))
+        answers = {
+            "trade_count": asked.join(totals.select("symbol", "total_trades"), "symbol", "left").fillna(0),
+            "top_volume": self.top_volume(top).toDF("rank", "symbol", "trades_volume"),
+            "price": asked.join(prices, "symbol", "left"),
+            "trades_6h": self.trades_6h(),
+            "volume_6h": self.volume_6h(),
+            "total_12h": self.total_12h(),
+        }
+        routed = (rows.withColumn("route", F.lit(route)) for route, rows in answers.items())
+        together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), routed)
+        return together.select("route", "symbol", "hour_start", "rank", *MEASURES, *QUOTE_PRICES)
+
+    def _watched(self) -> DataFrame:
+        if self.watchlist is not None:
+            return symbol_rows(self.store.spark, self.watchlist)
+        if not self.store.watchlist.is_empty():
+            return self.store.watchlist.read()
+        return self._recent(self.store.minutes, HOUR).where(recent.in_last_hour(self.as_of)).select("symbol").distinct()
+
     def _recent(self, table: KeyedTable, reach: int) -> DataFrame:
         today = self.as_of.date()
         first = date.fromordinal(max(1, today.toordinal() - reach // DAY - 1))

@@ -26,4 +26,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     builder = SparkSession.builder.appName("tapemill").config(map=_SETTINGS)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        # Tables on one machine are small, and Spark would otherwise leave a few megabytes of JSON to one core.
+        builder = builder.config("spark.sql.files.openCostInBytes", "256k")
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,61 +1,64 @@
-"""Replaying an archived table as a stream, in the order in which its rows first arrived.
+"""Feeding an archived table to a stream job in legs, between which the job stops.
 
-An archive's files follow no order, so a job with a lateness limit that streamed them directly would take most
-rows for late ones. A replay cuts the table by arrival time into legs and releases them one after another. The
-rows themselves stay exactly as they are.
+Each function yields one stream per leg. The job works them off in turn under one progress folder, so after a crash
+it can simply be given all of them again: files that it has read are not read twice. Rows stay exactly as they are.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tapemill.columns import DELIVERY_ORDER
+from tapemill.files.journal import Journal
+from tapemill.files.location import Location
 from tapemill.files.parquet import write_options
-from tapemill.files.scratch import scratch_folder
-from tapemill.operators.blocks import BLOCK, Blocks
-from tapemill.sources.tables import read_table, spread_if_small, table_path
+from tapemill.functions.time import DAY, period_index
+from tapemill.sources.tables import SCHEMAS, read_table, stream_files, table_path
 
-ARRIVAL_ORDER = {
-    "socket_frames": ("received_at", "frame_id"),
-    "topic_messages": ("appended_at", "msg_id"),
-    "trade_ticks": DELIVERY_ORDER,
-}
-
-# A large table gets as many legs as it takes to keep each within this size.
-LEG_ROWS_PER_CORE = 5_000_000
-_MIN_ROWS_PER_FILE = 2_000
+ARRIVAL_TIME = {"socket_frames": "received_at", "topic_messages": "appended_at", "trade_ticks": "received_at"}
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, min_legs: int = 2, columns: Sequence[str] | None = None
-) -> Iterator[str]:
-    """Release the table into a scratch folder leg by leg, yielding that folder after each release.
+    spark: SparkSession, data_dir: str, table: str, folder: str, stretch: int = DAY, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
+    """The table in arrival order, with one leg for each ``stretch`` of microseconds in which rows arrived.
 
-    The caller streams the folder until it is drained and then asks for the next leg, so its job stops and resumes
-    from saved progress between any two legs. If the job needs only some ``columns``, only those are copied. The
-    folder is removed when the replay ends.
+    An archive's files follow no order, so a job with a lateness limit would take most of their rows for late ones.
+    The first call therefore files the needed ``columns`` by leg below ``folder``. The legs, and with them the rows
+    that count as late, depend only on the data and on ``stretch``.
     """
-    rows, order = read_table(spark, data_dir, table), ARRIVAL_ORDER[table]
-    cores = spark.sparkContext.defaultParallelism
-    legs = Blocks.fit(rows.select(*order), min_legs, LEG_ROWS_PER_CORE * cores)
-    numbered = legs.assign(spread_if_small(rows, table_path(data_dir, table)), order)
-    copied = numbered.select(*columns or rows.columns, F.col(BLOCK).alias("leg"))
-    # No file may hold much more than one core's share of a leg, however few tasks write that leg.
-    rows_per_file = max(math.ceil(1.25 * legs.rows_per_block / cores), _MIN_ROWS_PER_FILE)
-
-    with scratch_folder(spark) as folder:
-        waiting, released = folder / "waiting", folder / "released"
-        writer = copied.write.options(maxRecordsPerFile=rows_per_file, **write_options(copied))
-        writer.partitionBy("leg").parquet(waiting.path)
-        released.make_folder()
-
-        numbers = sorted(int(name.removeprefix("leg=")) for name in waiting.names() if name.startswith("leg="))
-        if not numbers:
-            yield released.path
-        for number in numbers:
-            (waiting / f"leg={number}").move_to(released / f"leg-{number}")
-            yield released.path
+    number = period_index(ARRIVAL_TIME[table], stretch).alias("leg")
+    copy = _copy_once(read_table(spark, data_dir, table).select(*columns, number), folder, "leg")
+    legs = sorted(int(name.removeprefix("leg=")) for name in _data_names(copy))
+    for leg in legs or [0]:
+        # The files of a leg are in no order, so event time must not move on before all of them are read.
+        yield stream_files(spark, f"{copy.path}/leg={leg}/*.parquet", SCHEMAS[table], rationed=False).select(*columns)
+
+
+def with_a_stop(spark: SparkSession, data_dir: str, table: str, folder: str) -> Iterator[DataFrame]:
+    """The table's first file, and then the whole table. Only a table of one file is first split, below ``folder``."""
+    source = Location(spark, table_path(data_dir, table))
+    if len(_data_names(source)) < 2:
+        rows = read_table(spark, data_dir, table)
+        source = _copy_once(rows.repartition(max(2, spark.sparkContext.defaultParallelism)), folder)
+    for first in _data_names(source)[:1]:
+        # Given as a pattern, the path does not keep a resumed batch from reading files beside it.
+        yield stream_files(spark, f"{source.path}/{{{first}}}", SCHEMAS[table])
+    yield stream_files(spark, source.path, SCHEMAS[table])
+
+
+def _copy_once(rows: DataFrame, folder: str, *partition_by: str) -> Location:
+    """The copy of ``rows`` below ``folder``, which is written unless an earlier call has finished one."""
+    root = Location(rows.sparkSession, folder)
+    finished = Journal(root / "finished")
+    if finished.latest() is None:
+        name = uuid.uuid4().hex
+        rows.write.options(**write_options(rows)).partitionBy(*partition_by).parquet(f"{root.path}/{name}")
+        finished.publish(1, {"copy": name})
+    return root / finished.latest()["copy"]
+
+
+def _data_names(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

@@ -5,8 +5,6 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -45,11 +43,6 @@ SCHEMAS = {
 # A backlog is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
-_JSON_TABLES = ("socket_frames", "topic_messages")
-_SPREAD_BYTES_PER_TASK = 256 * 2**10
-# Spark does not cut files into smaller splits than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -62,20 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream, from its first file on."""
-    path = table_path(data_dir, table)
-    rows = stream_files(spark, path, SCHEMAS[table])
-    return spread_if_small(rows, path) if table in _JSON_TABLES else rows
-
-
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a small table out to all cores by their first column; a large table is left alone.
-
-    This is for costly work such as parsing JSON, where a file too small to be split keeps one core busy for seconds.
-    """
-    size = Location(rows.sparkSession, path).size()
-    splits = max(1, math.ceil(size / _LEAST_SPLIT_BYTES))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, rationed: bool = True) -> DataFrame:
@@ -103,4 +83,5 @@ def _load(spark: SparkSession, reader: DataStreamReader, path: str, rationed: bo
         path = f"{path[:-1]}[{path[-1]}]"
     if rationed:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.option("recursiveFileLookup", True).load(path)
+    # By default Spark would pass over a file that is a week older than the newest that it has read.
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(path)

@@ -8,8 +8,8 @@ it was::
     <table>/layers/<tier>-<id>/day=2025-03-10/part-*.parquet
     <table>/commits/<version>.json
 
-A table takes one writer at a time and any number of readers. Files are never changed or removed, so a DataFrame
-keeps showing the version that it was read from.
+A table takes one writer at a time and any number of readers. Files are never changed, so a DataFrame keeps showing
+the version that it was read from until `KeyedTable.purge` is called.
 """
 
 from __future__ import annotations
@@ -129,9 +129,9 @@ class KeyedTable:
         layered = {day: names for day, names in layers.items() if len(names) > 1}
         return self._merged(self._scan(layered)).unionByName(settled) if layered else settled
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all layers as written, for callers that aggregate them anyway."""
-        return self._scan(self._manifest().layers)
+    def read_unmerged(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or some days as written, for callers that aggregate them anyway."""
+        return self._scan(self._manifest().layers_of(days))
 
     def is_empty(self) -> bool:
         """Whether the table has no rows. It runs no Spark job."""
@@ -176,9 +176,20 @@ class KeyedTable:
 
     def unused_paths(self) -> list[str]:
         """The folders and files that the current version does not need. They can go while no job uses the table."""
+        return self._unused_layers() + self._commits.unused_paths()
+
+    def purge(self) -> None:
+        """Remove the layers that this run has written and that are no longer used; `unused_paths` lists the rest."""
+        for path in self._unused_layers():
+            Location(self.spark, path).release()
+        for layer in self._layer_folder.names():
+            if not self._contents(layer):
+                (self._layer_folder / layer).release()
+
+    def _unused_layers(self) -> list[str]:
         used = set(self._paths(self._manifest().layers))
         written = [path for layer in self._layer_folder.names() for path in self._paths(self._contents(layer))]
-        return [path for path in written if path not in used] + self._commits.unused_paths()
+        return [path for path in written if path not in used]
 
     def _manifest(self) -> _Manifest:
         return _Manifest(**self._commits.latest())
@@ -200,6 +211,7 @@ class KeyedTable:
 
     def _write_layer(self, rows: DataFrame, layer: str) -> _Layers:
         *coarse, finest = self.spec.key
+        (self._layer_folder / layer).reserve()
         (
             self._typed(rows)
             .select("*", self._day())

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import MEASURES, ROLLUP_KEY
 from tapemill.files.scratch import materialize, scratch_scope
-from tapemill.functions.time import DAY, EPOCH, HOUR, MINUTE, instant, utc_date
-from tapemill.functions.trades import trade_totals
+from tapemill.functions.time import DAY, HOUR, MINUTE, floor_to, instant, utc_date
+from tapemill.functions.trades import summed_totals, trade_totals
 from tapemill.market.rollups import bucket, hours_from_minutes, rollup
-from tapemill.operators.keyed import added, greatest
+from tapemill.operators.keyed import greatest_row
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
+from tapemill.store.retention import folded_before, folded_days
 from tapemill.store.write_logs import as_totals
 
+# The archive only grows, so of two versions of an hour that with more trades is the newer.
 LOADED_HOURS = TableSpec(
     "loaded_hours",
     "symbol string, bucket_ts timestamp, total_trades bigint, trades_volume double, loads int, last_load date",
     ROLLUP_KEY,
-    (added(*MEASURES, "loads"), greatest("last_load")),
+    (greatest_row(*MEASURES, "loads", "last_load"),),
     dated_by="bucket_ts",
 )
+# What each arrival day contributes to each hour.
+LOAD_SHARES = TableSpec(
+    "load_shares",
+    "symbol string, bucket_ts timestamp, arrived_on timestamp, total_trades bigint, trades_volume double",
+    (*ROLLUP_KEY, "arrived_on"),
+    dated_by="arrived_on",
+)
 
 
 def apply_write_log(table: KeyedTable, writes: DataFrame, batches: int) -> None:
@@ -49,9 +56,11 @@ def restore_from_log(table: KeyedTable, writes: DataFrame) -> None:
 def rebuild_rollups(store: MarketStore, trades: DataFrame) -> DataFrame:
     """Replace the minute table by a rollup of ``trades``, and the hour table by the sums of the stored minutes.
 
-    Returns the hours, with their numbers of ``active_minutes``.
+    Folded days are replaced as well. Returns the hours, with their numbers of ``active_minutes``.
     """
     store.minutes.replace(None, as_rollup_writes(rollup(trades, MINUTE)))
+    if folded_before(store.minutes):
+        folded_days(store).replace(None, None)
     hours = hours_from_minutes(store.minutes.read())
     store.hours.replace(None, as_rollup_writes(hours))
     return hours
@@ -60,10 +69,13 @@ def rebuild_rollups(store: MarketStore, trades: DataFrame) -> DataFrame:
 def backfill_minutes(minutes: KeyedTable, trades: DataFrame) -> DataFrame:
     """Recompute the minutes of ``trades`` and write them over the stored ones; other stored minutes stay.
 
-    Returns the merged table with each row's ``outcome``: ``replaced``, ``inserted`` or ``kept``.
+    Returns the merged table with each row's ``outcome``: ``replaced``, ``inserted`` or ``kept``. Days that have been
+    folded are refused, because their minutes can no longer be replaced one by one.
     """
     recomputed = materialize(as_rollup_writes(rollup(trades, MINUTE)))
-    days = minutes.days_of(recomputed)
+    days, cutoff = minutes.days_of(recomputed), folded_before(minutes)
+    if days and cutoff and days[0] < cutoff.isoformat():
+        raise ValueError(f"the minutes before {cutoff} are folded; backfill later trades only, or rebuild the table")
     untouched = minutes.read(set(minutes.days()) - set(days)).withColumn("outcome", F.lit("kept"))
 
     row = F.struct(*MEASURES, F.col("write_id").cast("bigint").alias("write_id"), "written_at")
@@ -80,34 +92,24 @@ def backfill_minutes(minutes: KeyedTable, trades: DataFrame) -> DataFrame:
     return as_totals(merged.unionByName(untouched), "outcome")
 
 
-def load_new_days(table: KeyedTable, trades: DataFrame) -> list[str]:
-    """Add the trades that are not loaded yet to a `LOADED_HOURS` table, one arrival day at a time, oldest first.
+def load_new_days(store_root: str, trades: DataFrame) -> list[str]:
+    """Bring the `LOADED_HOURS` below ``store_root`` up to the archive's ``trades``, one arrival day at a time.
 
-    Each load is committed together with a receipt for its day and its last arrival's time of day. So a load that
-    is interrupted or offered again never counts twice, and a day that was still running is finished next time. The
-    trades are read once, however many loads are due. Returns the days loaded, as ISO dates.
+    A day is due while it has more trades than its receipt records, whenever and in whatever order they reached the
+    archive. Its load replaces that day's shares and then rewrites the hours that they belong to, so a load that is
+    interrupted or repeated never counts twice. The trades are read once. Returns the days loaded, as ISO dates.
     """
-    time_of_day = F.pmod(F.unix_micros("received_at"), F.lit(DAY))
-    increments = (
-        trades.where(_not_loaded(table.receipts()))
-        .groupBy(utc_date("received_at").alias("last_load"), "symbol", bucket(HOUR))
-        .agg(*trade_totals(), F.lit(1).alias("loads"), F.max(time_of_day).alias("through"))
-    )
+    hours, shares = (KeyedTable(trades.sparkSession, store_root, spec) for spec in (LOADED_HOURS, LOAD_SHARES))
+    arrival_day, loaded = utc_date("arrived_on"), hours.receipts()
+    by_share = trades.groupBy(floor_to("received_at", DAY).alias("arrived_on"), "symbol", bucket(HOUR))
+    totals = [*summed_totals(), F.count("*").alias("loads"), F.max(arrival_day).alias("last_load")]
     with scratch_scope():
-        due = materialize(increments)
-        days = due.groupBy(F.col("last_load").cast("string")).agg(F.max("through"))
-        receipts = sorted(Receipt(day, through) for day, through in days.collect())
-        for receipt in receipts:
-            table.upsert_distinct(due.where(F.col("last_load") == receipt.writer), receipt)
-    return [receipt.writer for receipt in receipts]
-
-
-def _not_loaded(receipts: dict[str, int]) -> Column:
-    """Rules out each unbroken run of loaded days as one range of arrival times, which the scan can skip."""
-    through = {(date.fromisoformat(day) - EPOCH.date()).days: micros for day, micros in receipts.items()}
-    firsts = sorted(day for day in through if day - 1 not in through)
-    lasts = sorted(day for day in through if day + 1 not in through)
-    outside = F.lit(True)
-    for first, last in zip(firsts, lasts):
-        outside &= ~F.col("received_at").between(instant(first * DAY), instant(last * DAY + through[last]))
-    return outside
+        offered = materialize(by_share.agg(*trade_totals()))
+        counts = offered.groupBy(arrival_day.cast("string")).agg(F.sum("total_trades")).collect()
+        due = sorted(Receipt(day, count) for day, count in counts if count > loaded.get(day, 0))
+        for receipt in due:
+            load = offered.where(arrival_day == receipt.writer)
+            shares.replace([receipt.writer], load)
+            amended = shares.read().join(load, list(ROLLUP_KEY), "left_semi")
+            hours.upsert_distinct(amended.groupBy(*ROLLUP_KEY).agg(*totals), receipt)
+    return [receipt.writer for receipt in due]

@@ -1,4 +1,4 @@
-"""The store behind the reports: a minute table, an hour table and a quote table."""
+"""The store behind the reports: a minute table, an hour table, a quote table and a watchlist."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tapemill.columns import QUOTE_KEY, ROLLUP_KEY
 from tapemill.files.location import Location
 from tapemill.functions.time import utc_moment
 from tapemill.operators.keyed import greatest_row
-from tapemill.store.keyed_table import KeyedTable, TableSpec
+from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.write_logs import LAST_WRITE_WINS, quote_table
 
 _ROLLUP_SCHEMA = (
@@ -35,18 +35,21 @@ QUOTES = TableSpec(
     newest_first=True,
 )
 
+WATCHLIST = TableSpec("watchlist", "symbol string", ("symbol",))
+
 # Symbol, time, buy price and sell price.
 Quote = tuple[str, datetime, float, float]
 
 
 class MarketStore:
-    """The three keyed tables below ``root``. Absent tables are created; existing ones stay as they are."""
+    """The keyed tables below ``root``. Absent tables are created; existing ones stay as they are."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.minutes = KeyedTable(spark, root, MINUTES)
         self.hours = KeyedTable(spark, root, HOURS)
         self.quotes = KeyedTable(spark, root, QUOTES)
+        self.watchlist = KeyedTable(spark, root, WATCHLIST)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> MarketStore:
@@ -55,11 +58,23 @@ class MarketStore:
             raise FileNotFoundError(f"there is no store at {root}")
         return cls(spark, root)
 
+    def watch(self, symbols: DataFrame) -> None:
+        """Make the column ``symbol`` the standing watchlist, which the top-volume report ranks."""
+        self.watchlist.replace(None, symbols.select("symbol").distinct())
+
     def load_quote_log(self, writes: DataFrame) -> None:
-        """Upsert the quotes that a log of quote writes leaves, as writes made now."""
-        self.quotes.upsert_distinct(as_quote_writes(quote_table(writes)))
+        """Upsert the quotes that a log of quote writes leaves.
+
+        They keep their own write times, so an old log never undoes a newer price. Times in the future count as now.
+        """
+        written_at = F.least("written_at", F.lit(utc_moment()))
+        times = [
+            F.max(F.when(F.col(f"{side}_price").isNotNull(), written_at)).alias(f"{side}_written_at")
+            for side in ("buy", "sell")
+        ]
+        self.quotes.upsert_distinct(quote_table(writes, *times))
 
-    def enter_quotes(self, quotes: Iterable[Quote]) -> None:
+    def enter_quotes(self, quotes: Iterable[Quote], receipt: Receipt | None = None) -> None:
         """Upsert quotes given by hand; each replaces both prices of its key."""
         rows = [
             F.struct(
@@ -71,7 +86,12 @@ class MarketStore:
             for symbol, quote_ts, buy, sell in quotes
         ]
         if rows:
-            self.quotes.upsert(as_quote_writes(self.spark.tvf.inline(F.array(*rows))))
+            self.quotes.upsert(as_quote_writes(self.spark.tvf.inline(F.array(*rows))), receipt)
+
+
+def symbol_rows(spark: SparkSession, symbols: Iterable[str]) -> DataFrame:
+    """One row for each distinct ``symbol`` of a short list."""
+    return spark.tvf.explode(F.lit(sorted(set(symbols))).cast("array<string>")).toDF("symbol")
 
 
 def as_rollup_writes(totals: DataFrame, written_at: datetime | None = None) -> DataFrame:

@@ -2,51 +2,86 @@
 
 A fold changes two tables. It first writes its daily rows under a new fold id, then expires the minutes and
 records that id in one commit. Daily rows count only once their fold is recorded, so at no moment, and after no
-crash, is a minute missing or counted twice. Minutes that arrive late for a folded day join it in the next fold.
+crash, is a minute missing or counted twice.
+
+A stream's trades for a folded day go straight to the daily rows. As with minutes, they replace whatever was stored
+for that symbol and day before the stream began: late trades add to a fold, and a replay supersedes it.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.columns import ROLLUP_KEY
-from tapemill.functions.time import DAY
+from tapemill.functions.time import DAY, EPOCH, utc_moment
 from tapemill.functions.trades import summed_totals
 from tapemill.market.rollups import coarsen
 from tapemill.store.keyed_table import KeyedTable, Receipt, TableSpec
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import as_totals
 
+# A row comes either from a fold or from a stream.
 FOLDED_DAYS = TableSpec(
     "folded_days",
-    "symbol string, bucket_ts timestamp, fold string, total_trades bigint, trades_volume double",
-    (*ROLLUP_KEY, "fold"),
+    "symbol string, bucket_ts timestamp, written_at timestamp, fold string, stream_started_at timestamp,"
+    " total_trades bigint, trades_volume double",
+    (*ROLLUP_KEY, "written_at"),
 )
 
+_FOLD = "fold "
+
 
 def fold_minutes_before(store: MarketStore, cutoff: date) -> None:
-    """Replace the stored minutes of all days before ``cutoff`` by daily rows."""
+    """Replace the stored minutes of all days before ``cutoff`` by daily rows.
+
+    The stream job must be stopped, and not in the middle of a batch or of a replay.
+    """
     expired = store.minutes.days(last=cutoff - timedelta(days=1))
     if not expired:
         return
-    fold = f"fold {uuid.uuid4().hex}"
-    daily = coarsen(as_totals(store.minutes.read(expired)), DAY).withColumn("fold", F.lit(fold))
-    KeyedTable(store.spark, store.root, FOLDED_DAYS).upsert_distinct(daily)
-    store.minutes.replace(expired, None, Receipt(fold))
+    fold = _FOLD + uuid.uuid4().hex
+    folded_days(store).upsert_distinct(_daily(as_totals(store.minutes.read(expired)), utc_moment(), fold, None))
+    store.minutes.replace(expired, None, Receipt(fold, cutoff.toordinal()))
+
+
+def folded_days(store: MarketStore) -> KeyedTable:
+    """The store's table of daily rows."""
+    return KeyedTable(store.spark, store.root, FOLDED_DAYS)
+
+
+def folded_before(minutes: KeyedTable) -> date | None:
+    """The latest cut-off of a minute table's folds, if it has had any."""
+    cutoffs = [number for writer, number in minutes.receipts().items() if writer.startswith(_FOLD)]
+    return date.fromordinal(max(cutoffs)) if cutoffs else None
+
+
+def add_to_folded_days(
+    store: MarketStore, increments: DataFrame, stream_started_at: datetime, written_at: datetime, receipt: Receipt
+) -> None:
+    """Store what one batch of a stream adds to days that are already folded."""
+    folded_days(store).upsert_distinct(_daily(increments, written_at, None, stream_started_at), receipt)
 
 
 def retained_totals(store: MarketStore) -> DataFrame:
     """Everything that the store knows: rows of ``grain`` ``day`` for folded minutes, ``minute`` for the rest."""
+    newest_stream = F.max("stream_started_at").over(Window.partitionBy(*ROLLUP_KEY))
     days = (
-        KeyedTable(store.spark, store.root, FOLDED_DAYS)
+        folded_days(store)
         .read()
-        .where(F.col("fold").isin(*store.minutes.receipts()))
+        .where(F.col("fold").isNull() | F.col("fold").isin(*store.minutes.receipts()))
+        .withColumn("stands", F.col("written_at") >= F.coalesce(newest_stream, F.lit(EPOCH)))
+        .where("stands")
         .groupBy(*ROLLUP_KEY)
         .agg(*summed_totals())
     )
     minutes = as_totals(store.minutes.read())
     return days.select(F.lit("day").alias("grain"), "*").union(minutes.select(F.lit("minute"), "*"))
+
+
+def _daily(totals: DataFrame, written_at: datetime, fold: str | None, stream_started_at: datetime | None) -> DataFrame:
+    origin = {"written_at": written_at, "fold": fold, "stream_started_at": stream_started_at}
+    return coarsen(totals, DAY).withColumns({name: F.lit(value) for name, value in origin.items()})

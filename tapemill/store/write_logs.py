@@ -30,12 +30,12 @@ def rollup_table(writes: DataFrame) -> DataFrame:
     return as_totals(last_writes(writes))
 
 
-def quote_table(writes: DataFrame) -> DataFrame:
-    """The quote table: for each symbol and instant, each side's last non-null price."""
+def quote_table(writes: DataFrame, *also: Column) -> DataFrame:
+    """The quote table: for each symbol and instant, each side's last non-null price, and ``also`` other aggregates."""
     # Every write has a key. Saying so keeps a later join from adding this filter to only one branch of its plan,
     # after which Spark would no longer share the shuffle between the branches.
     keyed = writes.where(F.col("symbol").isNotNull() & F.col("quote_ts").isNotNull())
-    return merge_by_key(keyed, QUOTE_KEY, lambda: [_last_price(name) for name in QUOTE_PRICES])
+    return merge_by_key(keyed, QUOTE_KEY, lambda: [*map(_last_price, QUOTE_PRICES), *also])
 
 
 def newest_quotes(writes: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ Nothing is dropped for lateness. A batch revises just the stored days that its r
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import ROLLUP_KEY, TRADE_COLUMNS
 from tapemill.files.scratch import materialize
-from tapemill.functions.time import HOUR, MINUTE, SECOND, micros_between, period_start, shift, utc_date
+from tapemill.functions.time import EPOCH, HOUR, MINUTE, SECOND, instant, micros_between, period_start, shift, utc_date
 from tapemill.functions.trades import trade_value
 from tapemill.market.rollups import rollup
 from tapemill.operators.blocks import in_day_blocks
@@ -55,6 +55,7 @@ SILENCE_ALERTS = TableSpec(
     "silence_alerts",
     "tag string, silent_since timestamp, resumed_at timestamp",
     ("tag", "silent_since"),
+    dated_by="silent_since",
 )
 
 
@@ -115,7 +116,9 @@ def maintain_silence_alerts(
     def apply(batch: Batch) -> None:
         events = batch.rows.withColumn("heard_from", F.col("silent_since"))
         _extend_spans(spans, events, "heard_from", patience, batch.receipt)
-        alerts.replace(None, _silences(spans.read(), patience), batch.receipt)
+        current, stored = materialize(_silences(spans.read(), patience)), alerts.read()
+        days = alerts.days_of(current.exceptAll(stored).union(stored.exceptAll(current)))
+        alerts.replace(days, current.where(utc_date("silent_since").cast("string").isin(days)), batch.receipt)
 
     apply_batches(frames.select("tag", F.col("received_at").alias("silent_since")), apply, progress, every)
     return alerts.read()
@@ -123,15 +126,34 @@ def maintain_silence_alerts(
 
 def _silences(spans: DataFrame, patience: int) -> DataFrame:
     now = spans.agg(F.max("silent_since")).scalar()
-    return scan(
+    pauses = scan(
         in_day_blocks(spans, "silent_since"), ["tag"], ["silent_since"], resumed_at=following(F.col("heard_from"))
-    ).where(micros_between("silent_since", now) > patience)
+    )
+    return pauses.where(micros_between("silent_since", now) > patience).select("tag", "silent_since", "resumed_at")
 
 
 def _extend_spans(table: KeyedTable, events: DataFrame, start: str, gap: int, receipt: Receipt) -> None:
-    """Merge events into a table of spans, and replace the days that may hold superseded spans."""
+    """Merge events into a table of spans, and rewrite only the days with spans that they can touch."""
     key, end = table.spec.key
-    first_day = date.min if table.is_empty() else events.agg(utc_date(shift(F.min(start), -gap))).first()[0]
-    days = table.days(first_day)
+    days = [] if table.is_empty() else _touched_days(table, events, start, gap)
     sums = [name for name in events.columns if name not in (key, start, end)]
     table.replace(days, merge_spans(table.read(days).unionByName(events), key, start, end, gap, sums), receipt)
+
+
+def _touched_days(table: KeyedTable, events: DataFrame, start: str, gap: int) -> list[str]:
+    """The days of the stored spans that come within ``gap`` of the stretch that the events of some day cover.
+
+    A span may end long after such a stretch, so later days are asked too, but their files' statistics answer.
+    """
+    (_, end), micros = table.spec.key, F.unix_micros(start)
+    stretches = [row[1:] for row in events.groupBy(utc_date(start)).agg(F.min(micros), F.max(micros)).collect()]
+    if not stretches:
+        return []
+
+    def near(some: list[tuple[int, int]]) -> Column:
+        if len(some) > 1:
+            return near(some[::2]) | near(some[1::2])
+        return (F.col(end) >= instant(some[0][0] - gap)) & (F.col(start) <= instant(some[0][1] + gap))
+
+    first_day = (EPOCH + timedelta(microseconds=min(stretches)[0] - gap)).date()
+    return table.days_of(table.read(table.days(first_day)).where(near(stretches)))

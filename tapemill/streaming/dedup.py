@@ -1,16 +1,18 @@
 """Hourly totals in which every trade counts once, however often and however late it is delivered again.
 
 ``dropDuplicates`` would keep whichever delivery it meets first, and hold every trade id in the stream's state.
-Here the deliveries that count are kept in a stored ledger, of which a batch reads only its own range of ids.
+Here the deliveries that count are kept in a stored ledger. A small index tells which days of the ledger hold which
+ranges of ids, so a batch reads only the days in which one of its trades can have been counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapemill.columns import DELIVERY_ORDER, MEASURES, ROLLUP_KEY, TRADE_COLUMNS
-from tapemill.functions.time import HOUR
+from tapemill.files.scratch import materialize
+from tapemill.functions.time import DAY, HOUR, floor_to
 from tapemill.market.rollups import rollup
 from tapemill.operators.keyed import added, greatest_row
 from tapemill.store.keyed_table import KeyedTable, TableSpec
@@ -18,6 +20,8 @@ from tapemill.streaming.runner import Batch, apply_batches
 
 # The ids of a batch up to this size are broadcast, so that only the ledger rows that they match are shuffled.
 MAX_BROADCAST_IDS = 1_000_000
+# Ids that differ only in this many of their last bits form a range.
+RANGE_BITS = 12
 
 DISTINCT_HOURS = TableSpec(
     "distinct_hours",
@@ -36,17 +40,30 @@ LEDGER = TableSpec(
     (greatest_row("written_at", "displaced", "received_at", *TRADE_COLUMNS),),
     dated_by="event_ts",
 )
+LEDGER_INDEX = TableSpec(
+    "delivery_ranges",
+    "id_range bigint, event_ts timestamp, deliveries bigint",
+    ("id_range", "event_ts"),
+    (added("deliveries"),),
+)
 
 
 def maintain_distinct_hours(trades: DataFrame, store_root: str, progress: str, every: str | None = None) -> DataFrame:
     """Keep hourly totals of each trade's first delivery, and return them. Trades without an id all count."""
     hours = KeyedTable(trades.sparkSession, store_root, DISTINCT_HOURS)
     ledger = KeyedTable(trades.sparkSession, store_root, LEDGER)
+    index = KeyedTable(trades.sparkSession, store_root, LEDGER_INDEX)
 
     def apply(batch: Batch) -> None:
         batch.claim(ledger)
-        ledger.upsert_distinct(_ledger_changes(ledger, batch), batch.receipt)
-        changes = ledger.read_unmerged().where(F.col("written_at") == batch.written_at)
+        by_range = batch.rows.groupBy(_id_range(), floor_to("event_ts", DAY).alias("event_ts"))
+        ranges = materialize(by_range.agg(F.count("*").alias("deliveries")))
+        index.upsert_distinct(ranges, batch.receipt)
+        reached = ledger.days_of(index.read_unmerged().join(ranges, "id_range", "left_semi").unionByName(ranges))
+
+        rivals = _rivals(ledger.read_unmerged(reached), ranges, batch)
+        ledger.upsert_distinct(_ledger_changes(rivals, batch), batch.receipt)
+        changes = ledger.read_unmerged(reached).where(F.col("written_at") == batch.written_at)
         if changes.where("displaced").isEmpty():
             hours.upsert_distinct(rollup(changes, HOUR), batch.receipt)
         else:
@@ -58,7 +75,7 @@ def maintain_distinct_hours(trades: DataFrame, store_root: str, progress: str, e
     return hours.read()
 
 
-def _ledger_changes(ledger: KeyedTable, batch: Batch) -> DataFrame:
+def _ledger_changes(rivals: DataFrame, batch: Batch) -> DataFrame:
     """The batch's deliveries that count from now on, and the counted deliveries that they displace."""
     trade_id, delivery = F.col("trade_id"), F.struct(*DELIVERY_ORDER, *TRADE_COLUMNS)
     arrivals, anonymous = batch.rows.where(trade_id.isNotNull()), batch.rows.where(trade_id.isNull())
@@ -66,7 +83,7 @@ def _ledger_changes(ledger: KeyedTable, batch: Batch) -> DataFrame:
     outcomes = F.array(new.withField("displaced", F.lit(False)), old.withField("displaced", F.lit(True)))
     return (
         arrivals.select(trade_id, delivery.alias("new"))
-        .unionByName(_rivals(ledger, arrivals).select(trade_id, delivery.alias("old")), allowMissingColumns=True)
+        .unionByName(rivals.select(trade_id, delivery.alias("old")), allowMissingColumns=True)
         .groupBy(trade_id)
         .agg(F.min(new).alias("new"), F.min(old).alias("old"))
         .where(new.isNotNull() & (old.isNull() | (new < old)))
@@ -77,11 +94,14 @@ def _ledger_changes(ledger: KeyedTable, batch: Batch) -> DataFrame:
     )
 
 
-def _rivals(ledger: KeyedTable, arrivals: DataFrame) -> DataFrame:
-    """Ledger rows among which are all those that share a trade id with one of the ``arrivals``."""
-    known, ids = ledger.read_unmerged(), arrivals.select("trade_id")
-    if ledger.is_empty():
+def _rivals(known: DataFrame, ranges: DataFrame, batch: Batch) -> DataFrame:
+    """The ``known`` deliveries that share an id with the batch or, if the batch is large, one of its id ``ranges``."""
+    if batch.receipt.number == 1:
         return known
-    least, greatest, count = ids.agg(F.min("trade_id"), F.max("trade_id"), F.count("*")).first()
-    in_range = known.where(F.col("trade_id").between(least, greatest))
-    return in_range.join(F.broadcast(ids), "trade_id", "left_semi") if count <= MAX_BROADCAST_IDS else in_range
+    if batch.rows.count() <= MAX_BROADCAST_IDS:
+        return known.join(F.broadcast(batch.rows.select("trade_id")), "trade_id", "left_semi")
+    return known.select("*", _id_range()).join(ranges, "id_range", "left_semi")
+
+
+def _id_range() -> Column:
+    return F.shiftright("trade_id", RANGE_BITS).alias("id_range")

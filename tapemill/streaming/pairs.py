@@ -28,6 +28,7 @@ WAITING = TableSpec(
     "symbol string, quote_ts timestamp, buy_price double, sell_price double, tick_id bigint",
     (*QUOTE_KEY, "tick_id"),
 )
+TOO_LATE = TableSpec("late_trades", WAITING.schema, WAITING.key, dated_by="quote_ts")
 
 
 def maintain_pairs(
@@ -36,20 +37,24 @@ def maintain_pairs(
     """Append each pair as soon as both of its trades are there, and return all that has been appended.
 
     An instant closes once a trade ``lateness`` microseconds newer has arrived. Its trades are then forgotten, those
-    without a partner are appended alone, and any that still come for it are dropped.
+    without a partner are appended alone, and any that still come for it go to the table `TOO_LATE`.
     """
     pairs = KeyedTable(trades.sparkSession, store_root, PAIRS)
     waiting = KeyedTable(trades.sparkSession, store_root, WAITING)
+    too_late = KeyedTable(trades.sparkSession, store_root, TOO_LATE)
 
     def apply(batch: Batch) -> None:
         batch.claim(waiting)
         held = waiting.read()
-        arrivals = batch.rows.where(~_is_closed(held, lateness))
+        late = _is_closed(held, lateness)
+        too_late.upsert_distinct(batch.rows.where(late), batch.receipt)
+        arrivals = batch.rows.where(~late)
         current = held.withColumn("is_new", F.lit(False)).unionByName(arrivals.withColumn("is_new", F.lit(True)))
         closed = _is_closed(current, lateness)
         pairs.upsert_distinct(_due_rows(current, closed), batch.receipt)
         # The state goes last: until it is committed, a retry works out the same rows again.
         waiting.replace(None, current.where(~closed), batch.receipt)
+        waiting.purge()
 
     apply_batches(one_sided_quotes(trades, "tick_id"), apply, progress, every)
     return pairs.read()

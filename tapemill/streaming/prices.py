@@ -39,13 +39,14 @@ BOOK_LEVELS = TableSpec(
 def maintain_quotes(records: DataFrame, store_root: str, progress: str, every: str | None = None) -> DataFrame:
     """Keep each instant's highest buy and sell price in the store's quote table, and return the table."""
     table = KeyedTable(records.sparkSession, store_root, QUOTES)
+    quotes = one_sided_quotes(topic_trades(records))
+    apply_batches(quotes, lambda batch: upsert_quotes(table, batch.rows, batch), progress, every)
+    return table.read().select(*QUOTE_KEY, *QUOTE_PRICES)
 
-    def apply(batch: Batch) -> None:
-        # All batches of a stream share one write time, so that among them the highest price stands.
-        table.upsert(as_quote_writes(batch.rows, batch.stream_started_at), batch.receipt)
 
-    apply_batches(one_sided_quotes(topic_trades(records)), apply, progress, every)
-    return table.read().select(*QUOTE_KEY, *QUOTE_PRICES)
+def upsert_quotes(table: KeyedTable, quotes: DataFrame, batch: Batch) -> None:
+    """Write a batch's quotes. All batches of a stream share one write time, so among them the highest price stands."""
+    table.upsert(as_quote_writes(quotes, batch.stream_started_at), batch.receipt)
 
 
 def maintain_latest_prices(

@@ -1,7 +1,7 @@
-"""Keeping the store's minute and hour tables current from the topic, however late a trade arrives.
+"""Keeping the store's minute, hour and quote tables current from the topic, however late a trade arrives.
 
-The totals so far live in the tables, not in the stream, so the job's memory does not grow with its age, and a
-batch writes only the keys that it changes.
+A stream adds up its own totals in a table in its progress folder, not in memory, and writes them to the store as
+absolute values. So it never builds on what another job has stored, and a batch writes only the keys that it changes.
 """
 
 from __future__ import annotations
@@ -12,17 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapemill.columns import ROLLUP_KEY, TRADE_COLUMNS
+from tapemill.columns import MEASURES, ROLLUP_KEY, TRADE_COLUMNS
 from tapemill.feed.messages import flatten_trades, is_placeable
-from tapemill.functions.time import HOUR, MINUTE
-from tapemill.functions.trades import summed_totals
-from tapemill.market.rollups import rollup
+from tapemill.files.scratch import materialize
+from tapemill.functions.time import HOUR, MINUTE, utc_date
+from tapemill.market.quotes import one_sided_quotes
+from tapemill.market.rollups import bucket, coarsen, rollup
+from tapemill.operators.keyed import added
 from tapemill.sources.topic import stream_topic
 from tapemill.store.keyed_table import KeyedTable, TableSpec
 from tapemill.store.market_store import MarketStore, as_rollup_writes
+from tapemill.store.retention import add_to_folded_days, folded_before
+from tapemill.streaming.prices import upsert_quotes
 from tapemill.streaming.runner import Batch, apply_batches, side_by_side
 
-GRAINS = ("minute", "hour")
+GRAINS = {"minute": MINUTE, "hour": HOUR}
 
 SET_ASIDE = TableSpec(
     "set_aside",
@@ -30,6 +34,13 @@ SET_ASIDE = TableSpec(
     ("written_at", "msg_id", "element_no"),
     dated_by="written_at",
 )
+STREAMED_MINUTES = TableSpec(
+    "streamed_minutes",
+    "symbol string, bucket_ts timestamp, total_trades bigint, trades_volume double",
+    ROLLUP_KEY,
+    (added(*MEASURES),),
+    dated_by="bucket_ts",
+)
 
 
 def run_rollups(
@@ -39,9 +50,10 @@ def run_rollups(
     progress: str,
     every: str | None = None,
     channels: Sequence[str] | None = None,
+    quotes: bool = False,
 ) -> MarketStore:
-    """The system's main job: keep both rollup tables of a store current from the topic at the location ``topic``."""
-    return maintain_rollups(stream_topic(spark, topic), store_root, progress, every, channels=channels)
+    """The system's main job: keep both rollup tables, and the ``quotes`` if asked, current from the ``topic``."""
+    return maintain_rollups(stream_topic(spark, topic), store_root, progress, every, channels=channels, quotes=quotes)
 
 
 def maintain_rollups(
@@ -50,46 +62,58 @@ def maintain_rollups(
     progress: str,
     every: str | None = None,
     *,
-    grains: Sequence[str] = GRAINS,
+    grains: Sequence[str] = tuple(GRAINS),
     channels: Sequence[str] | None = None,
+    quotes: bool = False,
 ) -> MarketStore:
     """Roll the topic's trades up into the store at ``store_root``, which is created if absent.
 
-    One stream parses each message once for all ``grains``. With a new progress folder the topic is replayed:
-    the totals of the keys that it has trades for are replaced, not added to. Trades without a symbol or a
-    readable time go to the store's `SET_ASIDE` table.
+    One stream parses each message once for all ``grains`` and, if asked, for the ``quotes``. With a new progress
+    folder the topic is replayed: the totals of the keys that it has trades for are replaced, not added to. Trades
+    without a symbol or a readable time go to the store's `SET_ASIDE` table.
     """
     store = MarketStore(records.sparkSession, store_root)
-    set_aside = KeyedTable(store.spark, store_root, SET_ASIDE)
-    targets = [{"minute": (store.minutes, MINUTE), "hour": (store.hours, HOUR)}[grain] for grain in grains]
+    set_aside, own = KeyedTable(store.spark, store_root, SET_ASIDE), KeyedTable(store.spark, progress, STREAMED_MINUTES)
+    periods = [GRAINS[grain] for grain in grains]
 
     def apply(batch: Batch) -> None:
         placed, unplaced = batch.rows.where(is_placeable()), batch.rows.where(~is_placeable())
         side_by_side(
             store.spark,
-            *(partial(_add_to_totals, table, rollup(placed, period), batch) for table, period in targets),
+            partial(own.upsert_distinct, rollup(placed, MINUTE), batch.receipt),
             partial(set_aside.upsert, unplaced.withColumn("written_at", F.lit(batch.written_at)), batch.receipt),
+            *([partial(upsert_quotes, store.quotes, one_sided_quotes(placed), batch)] if quotes else []),
         )
+        changed = _changed_totals(own, placed, periods, batch)
+        side_by_side(store.spark, *(partial(_publish, store, period, changed[period], batch) for period in periods))
+        own.purge()
 
-    trades = flatten_trades(records, channels).select("msg_id", "element_no", *TRADE_COLUMNS)
+    trades = flatten_trades(records, channels).select("msg_id", "element_no", "side", *TRADE_COLUMNS)
     apply_batches(trades, apply, progress, every)
     return store
 
 
-def _add_to_totals(table: KeyedTable, increments: DataFrame, batch: Batch) -> None:
-    """Write the new totals of the batch's keys. Rows from before the stream began are not carried forward."""
-    days = [] if table.is_empty() else table.days_of(increments)
-    so_far = table.read(days).where(F.col("written_at") >= batch.stream_started_at)
-    totals = (
-        as_rollup_writes(increments, batch.written_at)
-        .withColumn("in_batch", F.lit(True))
-        .unionByName(so_far, allowMissingColumns=True)
-        .groupBy(*ROLLUP_KEY)
-        .agg(
-            *summed_totals(),
-            F.max("written_at").alias("written_at"),
-            (F.max("write_id") + 1).alias("write_id"),
-            F.bool_or("in_batch").alias("in_batch"),
-        )
-    )
-    table.upsert_distinct(totals.where("in_batch"), batch.receipt)
+def _changed_totals(own: KeyedTable, trades: DataFrame, periods: Sequence[int], batch: Batch) -> dict[int, DataFrame]:
+    """For each period, the stream's totals of the windows in which the batch has ``trades``."""
+    if batch.receipt.number == 1:
+        return {period: own.read() if period == MINUTE else coarsen(own.read(), period) for period in periods}
+    # Once stored, the keys have a known size, so while they are few they pick their rows before any shuffle.
+    keys = materialize(trades.select("symbol", bucket(min(periods))).distinct())
+    minutes = own.read_unmerged(own.days_of(keys))
+
+    def totals(period: int) -> DataFrame:
+        stored, wanted = (rows.withColumn("bucket_ts", bucket(period, "bucket_ts")) for rows in (minutes, keys))
+        return coarsen(stored.join(wanted, list(ROLLUP_KEY), "left_semi"), period)
+
+    return {period: totals(period) for period in periods}
+
+
+def _publish(store: MarketStore, period: int, totals: DataFrame, batch: Batch) -> None:
+    """Write totals to the store's table for their period. Folded days take the batch's trades instead."""
+    table = store.minutes if period == MINUTE else store.hours
+    if cutoff := folded_before(table):
+        folded = utc_date("bucket_ts") < cutoff
+        late = rollup(batch.rows.where(is_placeable()), period).where(folded)
+        add_to_folded_days(store, late, batch.stream_started_at, batch.written_at, batch.receipt)
+        totals = totals.where(~folded)
+    table.upsert_distinct(as_rollup_writes(totals, batch.written_at), batch.receipt)

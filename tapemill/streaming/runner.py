@@ -1,51 +1,48 @@
-"""Running streams, either straight into a sink or batch by batch into keyed tables.
+"""Running streams, either straight into a sink or into keyed tables.
 
-Both ways rest on Spark's file sink, which commits every micro-batch exactly once. For keyed tables the sink
-stages the parsed rows of each micro-batch, and a batch function applies them. Compared with ``foreachBatch``,
-several tables can be fed without reading and parsing the source again, the next micro-batch is parsed while this
-one is merged, a retry sees the very same rows, and no callback port has to be opened.
+Both ways rest on Spark's file sink, which commits every micro-batch exactly once. For keyed tables, one run of the
+stream stages the parsed rows of all new input under a stored number, a batch function applies them, and they are
+removed. Unlike ``foreachBatch``, this lets several tables share one parse and opens no callback port.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
 from tapemill.files.journal import Journal
 from tapemill.files.location import Location
 from tapemill.files.parquet import folder_sink
 from tapemill.files.scratch import scratch_scope
-from tapemill.functions.time import EPOCH, HOUR, utc_moment
+from tapemill.functions.time import EPOCH, utc_moment
 from tapemill.store.keyed_table import KeyedTable, Receipt
 
-_POLL_SECONDS = 0.25
-# Spark gives all rows of a micro-batch one timestamp, and keeps it when it runs that batch again.
-_STAMP = "staged_at"
-# New batches are looked for this far behind the newest applied one, in case the clock has been set back.
-_CLOCK_TOLERANCE = HOUR
+_NUMBER = "staged_batch"
+_MICROSECOND = timedelta(microseconds=1)
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a crash the last one may be handed over again, with the same values.
+    """What one run of a stream has read. After a crash it may be handed over again, with the same values.
 
     Attributes:
-        rows: its rows, which are cheap to read several times.
-        receipt: names the stream and the batch. A keyed table ignores a second write under the same receipt.
+        rows: its rows, which are cheap to read several times until the batch function returns.
+        receipt: names the stream and the batch, from 1. A keyed table ignores a second write under the same receipt.
         stream_started_at: when the stream with this progress folder staged its first batch.
-        written_at: the write time for what it stores, later than that of any batch before.
+        written_at: the write time for what it stores, later than that of any batch before, whatever the clock says.
     """
 
     rows: DataFrame
@@ -60,9 +57,19 @@ class Batch:
 
 
 def run_stream(sink: DataStreamWriter, progress: str, every: str | None = None) -> None:
-    """Run a stream until its input is worked off or, with a trigger interval ``every``, until it is stopped."""
-    with _running(sink, progress, every) as query:
+    """Run a stream until its input is worked off or, with a trigger interval ``every``, until it is stopped.
+
+    What a lateness limit has dropped is logged at the end, and shows in Spark's progress reports meanwhile.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    query = sink.trigger(**trigger).option("checkpointLocation", progress).start()
+    try:
         query.awaitTermination()
+    finally:
+        query.stop()
+    states = [state for report in query.recentProgress for state in report.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        _log.warning("%d partial totals came too late for their windows and were dropped: %s", dropped, progress)
 
 
 def append_stream(
@@ -78,21 +85,20 @@ def append_stream(
 
 
 def apply_batches(rows: DataFrame, apply: Callable[[Batch], None], progress: str, every: str | None = None) -> None:
-    """Hand each non-empty micro-batch of a stream to ``apply``, in order. If either fails, both stop."""
-    stamped = rows.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
+    """Hand the new rows of a stream to ``apply``: once, or again after each pause of ``every`` until interrupted."""
+    pause = None if every is None else pd.Timedelta(every).total_seconds()
     staging = _Staging(rows.sparkSession, progress)
-    staging.hand_over(stamped.schema, apply)
-    with _running(folder_sink(stamped, staging.folder.path, [_STAMP]), f"{progress}/stream", every) as query:
-        ended, last_trigger = False, None
-        while not ended:
-            ended = query.awaitTermination(_POLL_SECONDS)
-            if (report := query.lastProgress) and report["timestamp"] != last_trigger:
-                last_trigger = report["timestamp"]
-                staging.hand_over(stamped.schema, apply)
+    staging.apply_pending(rows, apply)
+    while True:
+        staging.stage(rows)
+        staging.apply_pending(rows, apply)
+        if pause is None:
+            return
+        time.sleep(pause)
 
 
 def unused_progress(spark: SparkSession, progress: str) -> list[str]:
-    """The folders and files below ``progress`` that `apply_batches` is done with. They can go at any time."""
+    """What earlier runs of `apply_batches` have left below ``progress`` and are done with. It can go at any time."""
     return _Staging(spark, progress).unused_paths()
 
 
@@ -104,66 +110,61 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
         outcome.result()
 
 
-@contextmanager
-def _running(sink: DataStreamWriter, progress: str, every: str | None) -> Iterator[StreamingQuery]:
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    query = sink.trigger(**trigger).option("checkpointLocation", progress).start()
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
 @dataclass(frozen=True)
-class _Applied:
-    """How many batches of a stream are applied, the write times of the first and the last, and the recent stamps."""
+class _Position:
+    """A stream's name, how many of its batches are staged and applied, and the first and last one's write time."""
 
-    count: int = 0
+    writer: str = field(default_factory=lambda: f"stream {uuid.uuid4().hex}")
+    staged: int = 0
+    applied: int = 0
     first: int = 0
     last: int = 0
-    recent: Sequence[int] = ()
-
-    def and_then(self, stamp: int) -> _Applied:
-        last = max(stamp, self.last + 1)
-        recent = [other for other in (*self.recent, stamp) if other > last - _CLOCK_TOLERANCE]
-        return _Applied(self.count + 1, self.first or last, last, recent)
 
 
 class _Staging:
-    """The staged micro-batches of one stream, and a journal of those that have been applied."""
+    """The staged rows of one stream, and the journal of its position."""
 
     def __init__(self, spark: SparkSession, progress: str):
-        self._spark = spark
-        self.folder = Location(spark, progress) / "staged"
-        self._journal = Journal(Location(spark, progress) / "applied")
-
-    def hand_over(self, schema: StructType, apply: Callable[[Batch], None]) -> None:
-        """Apply the committed batches that are not in the journal yet."""
-        if not self.folder.exists():
+        self._progress = Location(spark, progress)
+        self._folder = self._progress / "staged"
+        self._journal = Journal(self._progress / "position")
+        self._position = _Position(**self._journal.latest() or {})
+        if (self._progress / "applied").exists():
+            raise ValueError(f"{progress} has an older layout; replay the input under a new progress folder")
+
+    def stage(self, rows: DataFrame) -> None:
+        """Stage all new input. A run that dies is carried on under the same number, so no row is left behind."""
+        number = self._position.staged + 1
+        self._part(number).reserve()
+        sink = folder_sink(rows.withColumn(_NUMBER, F.lit(number)), self._folder.path, [_NUMBER])
+        run_stream(sink, f"{self._progress.path}/stream")
+        if self._part(number).exists():
+            now = max((utc_moment() - EPOCH) // _MICROSECOND, self._position.last + 1)
+            self._advance(staged=number, first=self._position.first or now, last=now)
+
+    def apply_pending(self, rows: DataFrame, apply: Callable[[Batch], None]) -> None:
+        """Apply the batch that is staged but not applied, if there is one, and release its files."""
+        position, number = self._position, self._position.staged
+        if position.applied == number:
             return
-        applied, stamp = self._applied(), F.col(_STAMP)
-        if utc_moment() < _moment(applied.last - _CLOCK_TOLERANCE):
-            raise RuntimeError(f"the clock is far behind the batches in {self.folder.path}; new ones would be missed")
-        # The reader goes by the sink's commit log, so it never sees the files of a failed or running batch.
-        staged = self._spark.read.schema(schema).parquet(self.folder.path)
-        waiting = staged.where((stamp > applied.last - _CLOCK_TOLERANCE) & ~stamp.isin(*applied.recent))
-        for due in sorted(row[_STAMP] for row in waiting.select(stamp).distinct().collect()):
-            applied = applied.and_then(due)
-            rows, receipt = staged.where(stamp == due).drop(_STAMP), Receipt(f"stream {applied.first}", applied.count)
-            with scratch_scope():
-                apply(Batch(rows, receipt, _moment(applied.first), _moment(applied.last)))
-            self._journal.publish(applied.count, asdict(applied))
-            _log.info("applied batch %d of %s", applied.count, self.folder.path)
+        # The reader goes by the sink's commit log, so it never sees the files of a failed task.
+        staged = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path).where(F.col(_NUMBER) == number)
+        times = (EPOCH + micros * _MICROSECOND for micros in (position.first, position.last))
+        with scratch_scope():
+            apply(Batch(staged.drop(_NUMBER), Receipt(position.writer, number), *times))
+        self._advance(applied=number)
+        self._part(number).release()
+        _log.info("applied batch %d of %s", number, self._progress.path)
 
     def unused_paths(self) -> list[str]:
-        applied, prefix = self._applied(), f"{_STAMP}="
-        stamps = [int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)]
-        done = [stamp for stamp in stamps if stamp <= applied.last - _CLOCK_TOLERANCE or stamp in applied.recent]
-        return [f"{self.folder.path}/{prefix}{stamp}" for stamp in done] + self._journal.unused_paths()
-
-    def _applied(self) -> _Applied:
-        return _Applied(**self._journal.latest() or {})
+        prefix = f"{_NUMBER}="
+        numbers = [int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)]
+        done = [self._part(number).path for number in numbers if number <= self._position.applied]
+        return done + self._journal.unused_paths()
 
+    def _advance(self, **changes: int) -> None:
+        self._position = replace(self._position, **changes)
+        self._journal.supersede(asdict(self._position))
 
-def _moment(micros: int) -> datetime:
-    return EPOCH + timedelta(microseconds=micros)
+    def _part(self, number: int) -> Location:
+        return self._folder / f"{_NUMBER}={number}"

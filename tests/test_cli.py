@@ -11,7 +11,7 @@ from tapemill.plans.catalog import PLANS
 from tapemill.plans.common import AS_OF
 from tapemill.plans.streams import FRAMES_TO_REPORT_SQL
 from tapemill.sources.tables import table_path
-from tests.support import assert_rows, sql_rows
+from tests.support import Inbox, assert_rows, at, record, sql_rows
 
 
 @pytest.fixture
@@ -34,7 +34,8 @@ def test_the_commands_make_up_the_whole_system(spark, run, sample_data, tmp_path
     run("enter", *store, "NEWUSD", "2025-03-12T00:00:00Z", 1.5, 2)
     assert spark.read.parquet(str(tmp_path / "raw")).count() == spark.read.parquet(str(topic[1])).count()
     unused = run("upkeep", *store, "--fold-before", "2025-03-11", "--progress", tmp_path / "rollups")
-    assert "minutes/layers" in unused and "rollups/staged" in unused
+    assert "minutes/commits" in unused
+    assert not [*tmp_path.glob("store/minutes/layers/*/day=2025-03-10"), *tmp_path.glob("rollups/staged/*/*.parquet")]
     assert run("preview", *store, "--rows", 3).count("|minute") == 3
 
     printed = run("ask", *store, "--as-of", AS_OF, "/total/12-hours", "/NEWUSD/price", "/ZORVIUSD/price")
@@ -46,6 +47,24 @@ def test_the_commands_make_up_the_whole_system(spark, run, sample_data, tmp_path
     assert "No information" in run("ask", *store, "/NEVERUSD/price", status=1)
 
 
+def test_one_stream_command_serves_all_six_routes_and_the_standing_watchlist(spark, run, tmp_path):
+    topic, store = Inbox(spark, tmp_path / "topic", "topic_messages"), ("--store", tmp_path / "store")
+    moment = at(minutes=59)
+    topic.add([record(1, ("A", moment, 2.0), ("B", moment, 9.0)), record(2, ("A", moment, 3.0), side="Sell")])
+    run("watch", *store, "A", "QUIET")
+    run("stream", "--topic", topic.path, *store, "--progress", tmp_path / "progress")
+
+    paths = ("/A/trades/5", "/trades/hour/4", "/A/price", "/transactions/6-hours", "/volume/6-hours", "/total/12-hours")
+    printed = run("ask", *store, "--as-of", at(minutes=61), *paths)
+    count, top, price, trades, volumes, totals = map(json.loads, printed.splitlines())
+    assert count == {"symbol": "A", "total_trades": 2}
+    assert [tuple(entry.values()) for entry in top.values()] == [("A", 5.0), ("QUIET", 0.0)]
+    assert price == {"Cryptocurrency": "A", "Buy Price": 2.0, "Sell Price": 3.0}
+    assert [(row["symbol"], row["total_trades"]) for row in trades] == [("A", 2), ("B", 1)]
+    assert [(row["symbol"], row["trades_volume"]) for row in volumes] == [("A", 5.0), ("B", 9.0)]
+    assert totals == [{"hour_start": "Mon, 10 Mar 2025 00:00:00 GMT", "total_trades": 3, "trades_volume": 14.0}]
+
+
 def test_a_plan_takes_its_parameters_as_options(spark, run, sample_data, tmp_path):
     options = ("--symbol", "KELMAUSD", "--n", 0, "--as-of", "2025-03-11T10:00")
     assert "|KELMAUSD|0 " in run("run", "trades_last_n_minutes", sample_data, *options)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
+from tapemill.functions.time import HOUR
+from tapemill.plans import final_streams
 from tapemill.plans.catalog import PLANS
 from tapemill.plans.final_streams import CLOSED_HOUR_BOUNDS_SQL, CLOSED_MINUTE_BOUNDS_SQL, WRONG_PAIRS_SQL
 from tapemill.sources.replay import replay
 from tapemill.sources.tables import read_table
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.streaming import final
-from tapemill.streaming.pairs import WAITING, maintain_pairs
+from tapemill.streaming.pairs import TOO_LATE, WAITING, maintain_pairs
 from tapemill.streaming.runner import append_stream
-from tests.support import Crash, Inbox, assert_rows, at, crash, rows_of, sql_rows, tick
+from tests.support import Crash, Inbox, assert_rows, at, crash, rows_of, sql_rows, tick, write_data
 
 FOLDERS = ("sample_data", "odd_data")
 BOUNDS = {"stream_rollup_minute_final": CLOSED_MINUTE_BOUNDS_SQL, "stream_rollup_hour_chained": CLOSED_HOUR_BOUNDS_SQL}
@@ -25,7 +25,7 @@ def results(request, spark, in_background):
     folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
 
     def run(folder: str, name: str = "stream_quote_pairs"):
-        return PLANS[name](spark, folders[folder], legs=3)
+        return PLANS[name](spark, folders[folder])
 
     return in_background(test_closed_windows_hold_their_punctual_trades, run) | in_background(test_trades_pair_up, run)
 
@@ -52,9 +52,10 @@ def deliver(spark, tmp_path):
     return lambda job, *ticks: append_stream(job(inbox.add(ticks)), str(table), str(progress))
 
 
-def test_a_closed_minute_leaves_the_state_and_is_not_emitted_again(spark, tmp_path, deliver):
+def test_a_closed_minute_leaves_the_state_and_is_not_emitted_again(spark, tmp_path, deliver, caplog):
     assert_rows(deliver(final.closed_minutes, tick(1, at(59)), tick(2, at(120))), [("A", at(), 1, 1.0)])
     assert_rows(deliver(final.closed_minutes, tick(3, at(30)), tick(4, at(179.999))), [("A", at(), 1, 1.0)])
+    assert "1 partial totals came too late" in caplog.text
     state = spark.read.format("statestore").load(str(tmp_path / "progress"))
     assert_rows(state.select("key.window.start"), [(at(120),)])
 
@@ -75,6 +76,7 @@ def test_a_trade_waits_one_minute_for_partners_and_is_then_forgotten(spark, tmp_
     last = [tick(6, at(1), side="Sell"), tick(7, at(61), side="Sell")]
     assert_rows(maintain_pairs(inbox.add(last), *places), [*expected, ("A", at(61), 4, 1.0, 7, 1.0)])
     assert_rows(KeyedTable(spark, places[0], WAITING).read().select("tick_id"), [(4,), (5,), (7,)])
+    assert_rows(KeyedTable(spark, places[0], TOO_LATE).read().select("tick_id"), [(6,)])
 
 
 def test_a_crash_between_appending_pairs_and_saving_the_state_repeats_no_pair(spark, tmp_path, monkeypatch):
@@ -86,11 +88,29 @@ def test_a_crash_between_appending_pairs_and_saving_the_state_repeats_no_pair(sp
     assert_rows(paired.select("buy_tick_id", "sell_tick_id"), [(1, 2), (3, 2)])
 
 
-def test_a_replay_releases_every_row_once_in_arrival_order(spark, odd_data):
-    arrivals, released = rows_of(read_table(spark, odd_data, "trade_ticks").select("received_at", "tick_id")), []
-    for folder in replay(spark, odd_data, "trade_ticks", min_legs=4):
-        so_far = spark.read.option("recursiveFileLookup", True).parquet(folder).select("received_at", "tick_id")
-        released.append(rows_of(so_far))
-    assert len(released) >= 4 and released[-1] == arrivals
-    assert all(rows == arrivals[: len(rows)] for rows in released)
-    assert not Path(folder).exists()
+def test_a_replay_releases_every_row_once_in_arrival_order(spark, odd_data, tmp_path):
+    arrivals = rows_of(read_table(spark, odd_data, "trade_ticks").select("received_at", "tick_id"))
+    legs = replay(spark, odd_data, "trade_ticks", f"{tmp_path}/legs", 12 * HOUR, ["received_at", "tick_id"])
+    released = [rows_of(append_stream(leg, f"{tmp_path}/rows", f"{tmp_path}/progress")) for leg in legs]
+    assert len(released) == len({(moment.date(), moment.hour // 12) for moment, _ in arrivals}) > 1
+    assert released[-1] == arrivals and all(rows == arrivals[: len(rows)] for rows in released)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("stream_rollup_minute_final", ("A", at(), 1, 1.0)),
+        ("stream_rollup_hour_chained", ("A", at(), 1, 1.0, 1, 1)),
+        ("stream_quote_pairs", ("A", at(), 1, 1.0, None, None)),
+    ],
+)
+def test_a_second_call_finishes_a_replay_that_has_crashed(spark, tmp_path, monkeypatch, name, expected):
+    def first_leg_only(*arguments):
+        yield next(replay(*arguments))
+        crash()
+
+    data = write_data(tmp_path / "data", {"trade_ticks": [tick(1, at()), tick(2, at(days=1))]})
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(final_streams, "replay", first_leg_only)
+        PLANS[name](spark, data, f"{tmp_path}/out")
+    assert_rows(PLANS[name](spark, data, f"{tmp_path}/out"), [expected])

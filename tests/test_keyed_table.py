@@ -90,6 +90,16 @@ def test_compaction_leaves_one_row_per_key_and_earlier_readers_undisturbed(table
     assert [Path(path).name for path in table.unused_paths() if "/layers/" in path] == ["day=2025-03-11"] * 2
 
 
+def test_a_purge_removes_only_the_unused_layers_of_this_run(table, ones, tmp_path):
+    table.upsert(ones(MONDAY, TUESDAY))
+    table.replace(["2025-03-10"], ones(at()))
+    foreign = tmp_path / "counts/layers/foreign/day=2025-03-10"
+    foreign.mkdir(parents=True)
+    table.purge()
+    assert [path for path in table.unused_paths() if "/layers/" in path] == [str(foreign)]
+    assert_rows(table.read(), [("A", at(), 1), ("A", TUESDAY, 1)])
+
+
 def test_layers_merge_in_tiers(table, ones, monkeypatch):
     monkeypatch.setattr(keyed_table, "LAYERS_PER_TIER", 2)
     for _ in range(5):

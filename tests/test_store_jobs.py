@@ -23,6 +23,8 @@ REPEATABLE = [
     "rollup_incremental_refresh",
     "minute_table_retention",
     "topic_replay_upsert",
+    "stream_rollups_restart",
+    "report_history",
 ]
 
 
@@ -76,17 +78,29 @@ def test_quotes_are_stored_newest_first_and_an_entered_one_replaces_both_prices(
     assert_rows(store.quotes.read().select(*QUOTE_KEY, *QUOTE_PRICES), expected)
 
 
-def test_a_load_takes_new_days_missed_days_and_the_rest_of_a_running_day(spark, tmp_path):
+def test_a_load_takes_new_days_missed_days_and_rows_that_reach_a_loaded_day(spark, tmp_path):
     hours, archive = KeyedTable(spark, str(tmp_path), loads.LOADED_HOURS), []
 
     def load(*arrivals) -> list[str]:
         archive.extend(tick(len(archive), at(), 2.0, received_at=arrival) for arrival in arrivals)
-        return loads.load_new_days(hours, frame(spark, "trade_ticks", archive))
+        return loads.load_new_days(str(tmp_path), frame(spark, "trade_ticks", archive))
 
-    assert load(at(), at(days=2)) == ["2025-03-10", "2025-03-12"]
+    assert load(at(10), at(days=2)) == ["2025-03-10", "2025-03-12"]
     assert load(at(days=1), at(1e-6, days=2)) == ["2025-03-11", "2025-03-12"]
     assert load() == []
-    assert_rows(hours.read(), [("A", at(), 4, 8.0, 4, date(2025, 3, 12))])
+    assert_rows(hours.read(), [("A", at(), 4, 8.0, 3, date(2025, 3, 12))])
+    assert load(at(10), at(5)) == ["2025-03-10"]
+    assert_rows(hours.read(), [("A", at(), 6, 12.0, 3, date(2025, 3, 12))])
+
+
+def test_retention_leaves_fewer_bytes_than_the_minutes_took(spark, sample_data, tmp_path):
+    unfolded = MarketStore(spark, str(tmp_path / "unfolded"))
+    loads.restore_from_log(unfolded.minutes, read_table(spark, sample_data, "minute_writes"))
+    plans.minute_table_retention(spark, sample_data, str(tmp_path / "folded"))
+    before, after = (
+        sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet")) for name in ("unfolded", "folded")
+    )
+    assert after < before / 2
 
 
 def test_a_fold_that_stops_before_expiring_loses_and_doubles_nothing(spark, store, monkeypatch):

@@ -5,33 +5,34 @@ from __future__ import annotations
 import gzip
 import json
 import shutil
-import time
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import date
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from tapemill.feed.messages import topic_trades
 from tapemill.files.journal import Journal
-from tapemill.files.location import Location
 from tapemill.functions.time import MINUTE
 from tapemill.market.rollups import rollup
 from tapemill.plans.catalog import PLANS, sql_of
 from tapemill.sources import tables
+from tapemill.store import loads, retention
 from tapemill.store.keyed_table import KeyedTable
 from tapemill.store.market_store import MarketStore
 from tapemill.store.write_logs import as_totals
-from tapemill.streaming import activity, dedup, ingest
+from tapemill.streaming import activity, dedup, ingest, instruments, runner
 from tapemill.streaming.rollups import SET_ASIDE, maintain_rollups, run_rollups
 from tapemill.streaming.runner import apply_batches, unused_progress
-from tests.support import Crash, Inbox, assert_matches_sql, assert_rows, at, crash, record, tick
+from tests.support import Crash, Inbox, assert_matches_sql, assert_rows, at, crash, frame, record, rows_of, tick
 
 # Each plan and the table that it streams.
 STREAMED = {
     "stream_rollup_minute": "topic_messages",
+    "stream_market_store": "topic_messages",
     "stream_trades_source": "topic_messages",
     "stream_quote_table": "topic_messages",
     "stream_current_price": "topic_messages",
@@ -97,18 +98,18 @@ def test_batches_and_crashes_do_not_change_the_result(troubled_runs, odd_data, n
     assert_matches_sql(troubled_runs[(name,)].result(), odd_data, sql_of(name))
 
 
-def test_a_backlog_is_handed_over_in_bounded_batches(ticks, places, monkeypatch):
+def test_a_backlog_is_staged_in_bounded_steps_and_handed_over_once(ticks, places, monkeypatch):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     for number in range(3):
         ticks.add([tick(number, at())])
-    batches = []
-    apply_batches(ticks.stream, batches.append, places[1])
-    assert [batch.receipt.number for batch in batches] == [1, 2, 3]
-    assert [batch.rows.count() for batch in batches] == [1, 1, 1]
-    assert batches[0].stream_started_at == batches[0].written_at < batches[1].written_at < batches[2].written_at
+    seen = []
+    for _ in range(2):
+        apply_batches(ticks.stream, lambda batch: seen.append((batch.receipt.number, batch.rows.count())), places[1])
+    assert seen == [(1, 3)]
+    assert len(list(Path(places[1]).glob("stream/commits/[0-9]*"))) == 3
 
 
-def test_a_retry_gets_the_same_batch_without_the_files_of_lost_tasks(ticks, places):
+def test_a_retry_gets_the_same_batch_without_the_files_of_lost_tasks(spark, ticks, places):
     seen = []
 
     def die_once(batch) -> None:
@@ -118,26 +119,26 @@ def test_a_retry_gets_the_same_batch_without_the_files_of_lost_tasks(ticks, plac
 
     with pytest.raises(Crash):
         apply_batches(ticks.add([tick(1, at())]), die_once, places[1])
+    assert unused_progress(spark, places[1]) == []
     (staged,) = Path(places[1]).rglob("*.parquet")
     shutil.copy(staged, staged.with_name("part-of-a-lost-task.parquet"))
     apply_batches(ticks.stream, die_once, places[1])
     assert seen == [seen[0]] * 2
 
 
-def test_no_batch_is_silently_missed_after_the_clock_is_set_back(spark, ticks, places):
-    journal, batches = Journal(Location(spark, f"{places[1]}/applied")), []
-
-    def pretend_to_have_run(number: int, minutes_ahead: int) -> None:
-        then = time.time_ns() // 1_000 + minutes_ahead * MINUTE
-        journal.publish(number, {"count": number, "first": then, "last": then, "recent": [then]})
+def test_each_batch_is_applied_once_under_any_clock_and_leaves_no_staged_rows(ticks, places, monkeypatch):
+    seen, times = [], []
 
-    pretend_to_have_run(1, minutes_ahead=30)
-    apply_batches(ticks.add([tick(1, at())]), batches.append, places[1])
-    assert [batch.written_at > batch.stream_started_at for batch in batches] == [True]
+    def note(batch) -> None:
+        seen.append((batch.receipt.number, rows_of(batch.rows.select("tick_id"))))
+        times.append(batch.written_at)
 
-    pretend_to_have_run(3, minutes_ahead=90)
-    with pytest.raises(RuntimeError, match="clock"):
-        apply_batches(ticks.stream, batches.append, places[1])
+    for number, day in enumerate([0, 900, -900, -900, 1, 0, 5, 4, 3, 2, 1, 901], 1):
+        monkeypatch.setattr(runner, "utc_moment", lambda day=day: at(days=day))
+        apply_batches(ticks.add([tick(number, at())]), note, places[1])
+        assert not list(Path(places[1]).rglob("*.parquet"))
+    assert seen == [(number, [(number,)]) for number in range(1, 13)]
+    assert times == sorted(set(times))
 
 
 def test_frames_in_json_lines_reach_the_rollups_without_the_files_of_lost_tasks(spark, tmp_path, places):
@@ -160,21 +161,82 @@ def test_a_compressed_dump_of_payloads_serves_as_the_topic(spark, tmp_path, plac
     assert_rows(as_totals(run_rollups(spark, str(dump), *places).minutes.read()), [("A", at(), 2, 4.0)])
 
 
-def test_a_running_job_keeps_both_tables_current_until_it_is_stopped(spark, topic, places):
-    store = MarketStore(spark, places[0])
-    with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(run_rollups, spark, topic.path, *places, "100 milliseconds")
-        try:
-            for count in (1, 2):
-                topic.add([record(count, ("A", at(minutes=-count), 2.0))])
-                deadline = time.monotonic() + 120
-                while store.hours.read().where(f"total_trades = {count}").isEmpty():
-                    assert time.monotonic() < deadline and not job.done()
-                    time.sleep(0.2)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-    assert_rows(as_totals(job.result().minutes.read()), [("A", at(-60), 1, 2.0), ("A", at(-120), 1, 2.0)])
+def test_a_running_job_keeps_both_tables_current_until_it_is_stopped(spark, topic, places, monkeypatch):
+    store, seen = MarketStore(spark, places[0]), []
+
+    def meanwhile(seconds: float) -> None:
+        seen.append((seconds, rows_of(store.hours.read().select("total_trades"))))
+        if len(seen) == 3:
+            crash()
+        topic.add([record(len(seen), ("A", at(minutes=-len(seen)), 2.0))])
+
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=meanwhile))
+    with pytest.raises(Crash):
+        run_rollups(spark, topic.path, *places, "100 milliseconds")
+    assert seen == [(0.1, []), (0.1, [(1,)]), (0.1, [(2,)])]
+    assert_rows(as_totals(store.minutes.read()), [("A", at(-60), 1, 2.0), ("A", at(-120), 1, 2.0)])
+
+
+@pytest.mark.parametrize(
+    "repair", [lambda store, trades: loads.backfill_minutes(store.minutes, trades), loads.rebuild_rollups]
+)
+def test_a_stream_resumed_after_a_repair_counts_nothing_twice(spark, topic, places, repair):
+    store = maintain_rollups(topic.add([record(1, ("A", at(), 2.0))]), *places)
+    repair(store, frame(spark, "trade_ticks", [tick(1, at(), 2.0), tick(2, at(1), 3.0)]))
+    maintain_rollups(topic.add([record(2, ("A", at(1), 3.0))]), *places)
+    for table in (store.minutes, store.hours):
+        assert_rows(as_totals(table.read()), [("A", at(), 2, 5.0)])
+
+
+def test_a_late_trade_adds_to_a_folded_day_and_a_replay_supersedes_it(spark, topic, places):
+    store = maintain_rollups(topic.add([record(1, ("A", at(), 2.0))]), *places)
+    topic.add([record(2, ("A", at(1), 3.0))])
+    for progress in (places[1], f"{places[1]}-lost"):
+        retention.fold_minutes_before(store, date(2025, 3, 11))
+        maintain_rollups(topic.stream, places[0], progress)
+        retention.fold_minutes_before(store, date(2025, 3, 11))
+        assert_rows(retention.retained_totals(store), [("day", "A", at(), 2, 5.0)])
+        assert_rows(as_totals(store.hours.read()), [("A", at(), 2, 5.0)])
+    with pytest.raises(ValueError, match="folded"):
+        loads.backfill_minutes(store.minutes, frame(spark, "trade_ticks", [tick(1, at())]))
+
+
+def test_loading_the_quote_log_again_keeps_a_streamed_price(spark, topic, places):
+    store, log = MarketStore(spark, places[0]), frame(spark, "quote_writes", [(1, "A", at(), 8.0, 9.0, at())])
+    store.load_quote_log(log)
+    maintain_rollups(topic.add([record(1, ("A", at(), 20.0))]), *places, quotes=True)
+    store.load_quote_log(log)
+    assert_rows(store.quotes.read().select("buy_price", "sell_price"), [(20.0, 9.0)])
+
+
+def test_a_small_batch_with_one_very_old_row_touches_only_its_own_days(ticks, tmp_path):
+    def run() -> tuple:
+        jobs = {"hours": dedup.maintain_distinct_hours, "bursts": activity.maintain_bursts}
+        return tuple(job(ticks.stream, f"{tmp_path}/store", f"{tmp_path}/{name}") for name, job in jobs.items())
+
+    ticks.add([tick(day * 10**6, at(days=day)) for day in range(30)])
+    run()
+    before, touched = set(tmp_path.glob("store/*/layers/*/day=2*")), {"day=2025-03-10", "day=2025-04-08"}
+    # The ledger's other days are spoilt on purpose, so that reading any of them would fail.
+    for file in tmp_path.glob(f"store/{dedup.LEDGER.name}/layers/*/*/*.parquet"):
+        if file.parent.name not in touched:
+            file.write_bytes(b"spoilt")
+    ticks.add([tick(1, at(5), trade_id=0), tick(29 * 10**6 + 1, at(5, days=29))])
+    hours, bursts = run()
+    assert {folder.name for folder in set(tmp_path.glob("store/*/layers/*/day=2*")) - before} == touched
+    assert_rows(hours.where("total_trades > 1").select("bucket_ts"), [(at(days=29),)])
+    assert_rows(bursts.where("total_trades > 1").select("burst_start"), [(at(),), (at(days=29),)])
+
+
+def test_a_topic_of_several_files_is_stopped_in_and_resumed_without_a_copy(spark, tmp_path):
+    topic = Inbox(spark, Path(tables.table_path(tmp_path, "topic_messages")), "topic_messages")
+    topic.add([record(0, ("A", at(), 2.0))])
+    for number in (1, 2):
+        topic.add([record(number, ("A", at(), 2.0))])
+        archive = PLANS["stream_topic_archive"](spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(archive.select("topic_offset"), [(offset,) for offset in range(number + 1)])
+    assert len(list(tmp_path.glob("out/progress/archive/commits/[0-9]*"))) == 3
+    assert not list(tmp_path.glob("out/progress/**/*.parquet"))
 
 
 def test_a_job_and_a_reader_carry_on_after_all_unused_paths_are_removed(spark, topic, places):
@@ -234,3 +296,18 @@ def test_an_alert_opens_without_the_silent_connection_and_closes_when_it_returns
     assert_rows(activity.maintain_silence_alerts(frames.add(heard), *places), [("quiet", at(), None)])
     frames.add([(12, "quiet", at(minutes=12), None)])
     assert_rows(activity.maintain_silence_alerts(frames.stream, *places), [("quiet", at(), at(minutes=12))])
+
+
+def test_a_late_instrument_change_revises_the_rows_around_it(topic, places):
+    def message(msg_id: int, *changes: tuple) -> tuple:
+        elements = [{"symbol": "A", "timestamp": at(days=day).isoformat(), **given} for day, given in changes]
+        body = {"table": "instrument", "action": "update", "data": elements}
+        return msg_id, 0, msg_id, at(), json.dumps({"tag": "a", "data": body}).encode()
+
+    # The mistyped members are made up for the test.
+    first = message(2, (0, {"state": "Open", "lotSize": 1}), (4, {"markPrice": 2.5, "state": 7, "lotSize": "9"}))
+    instruments.maintain_instruments(topic.add([first]), *places)
+    late = message(1, (2, {"lotSize": 5}), (4, {"markPrice": 9}))
+    expected = [(at(), at(days=2), 1, None), (at(days=2), at(days=4), 5, None), (at(days=4), None, 5, 2.5)]
+    history = instruments.maintain_instruments(topic.add([late]), *places)
+    assert_rows(history, [("A", start, end, "Open", *values) for start, end, *values in expected])
