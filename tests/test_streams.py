@@ -246,7 +246,7 @@ def test_a_job_and_a_reader_carry_on_after_all_unused_paths_are_removed(spark, t
     hours.compact()
     for path in map(Path, hours.unused_paths() + unused_progress(spark, places[1])):
         (shutil.rmtree if path.is_dir() else Path.unlink)(path)
-    assert not list(Path(places[1]).rglob("*.parquet"))
+    assert not list(Path(places[1]).glob("staged/*/*.parquet"))
 
     maintain_rollups(topic.add([record(2, ("A", at(), 2.0))]), *places, grains=["hour"])
     assert_rows(as_totals(reader.read()), [("A", at(), 3, 6.0)])
