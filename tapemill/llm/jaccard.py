@@ -158,7 +158,8 @@ class _Join:
             )
         )
         blocks = members.groupBy("block").agg(F.count("*").alias("n"), self._parts(F.sum("weight")).alias("parts"))
-        return settle(members.join(blocks.where("n > 1").drop("n"), "block"))
+        # Spark splits a crowded block over many tasks only if the other side of the join is no aggregation.
+        return settle(members.join(settle(blocks.where("n > 1").drop("n")), "block"))
 
     def _remaining_tiles(self, members: DataFrame, labels: DataFrame) -> DataFrame:
         """Tiles for all pairs in a block of which at least one lies outside the block's heaviest component."""
@@ -177,7 +178,7 @@ class _Join:
         inner, outer, side, other = map(F.col, ("inner", "outer", "side", "other"))
         in_main, draw = F.col("label") == F.col("main"), F.xxhash64("node")
         return (
-            labelled.join(blocks.where(outer > 0), "block")
+            labelled.join(settle(blocks.where(outer > 0)), "block")
             .withColumn("side", F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)))
             .select(
