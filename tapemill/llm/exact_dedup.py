@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.llm.frames import content_hash, free_names, group_totals, salt_of, settle, text_of
+from tapemill.llm.frames import content_hash, free_names, group_totals, row_hash, salt_of, settle, text_of
 
 
 def mark_exact_duplicates(
@@ -30,22 +30,32 @@ def mark_exact_duplicates(
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    best, best_first = (F.min, F.asc_nulls_last) if keep == "smallest" else (F.max, F.desc_nulls_last)
-    digest, salt, content, winner, size = free_names(docs, "digest", "salt", "content", "winner", "size")
+    digest, salt, content, standing, winner, size = free_names(
+        docs, "digest", "salt", "content", "standing", "winner", "size"
+    )
     doc_id, count = F.col(id_col), {size: (F.sum, F.lit(1))}
+    best, best_first, nulls_lose = (
+        (F.min, F.asc, doc_id.isNull()) if keep == "smallest" else (F.max, F.desc, doc_id.isNotNull())
+    )
 
-    hashed = docs.withColumns({digest: hash_of(text_of(text_col)), salt: salt_of(docs, id_col)})
-    shared = settle(group_totals(hashed, [digest], salt, **count).where(F.col(size) > 1).drop(size))
-    singles = hashed.join(shared, [digest, salt], "left_anti").withColumns(
+    # All branches below read one shuffle of the texts. Keys that could be null would get a filter in only some of
+    # them, after which Spark would shuffle the texts for each.
+    text_hash = F.coalesce(hash_of(text_of(text_col)), hash_of(F.lit("")))
+    hashed = docs.withColumns({digest: text_hash, salt: F.coalesce(salt_of(docs, id_col), F.lit(0))})
+    shared = settle(group_totals(hashed, [digest], salt, **count).where(F.col(size) > 1))
+    counted = hashed.join(shared, [digest, salt], "left")
+    singles = counted.where(F.col(size).isNull()).withColumns(
         {"keep_id": doc_id, "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
     )
 
-    suspects = settle(hashed.join(shared, [digest, salt], "left_semi"))
-    suspects = suspects.withColumn(content, text_of(text_col).cast("binary"))
-    groups = group_totals(suspects, [digest, content], salt, **count, **{winner: (best, doc_id)})
+    rank = F.struct(nulls_lose.alias("known"), doc_id.alias("id"), row_hash(docs).alias("row"))
+    suspects = counted.where(F.col(size).isNotNull()).drop(size)
+    suspects = suspects.withColumns({content: text_of(text_col).cast("binary"), standing: rank})
+    groups = group_totals(suspects, [digest, content], salt, **count, **{winner: (best, F.col(standing))})
     cell = [digest, content, salt]
-    leads_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(best_first(id_col))) == 1
+    leads_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(best_first(standing))) == 1
+    kept = leads_cell & (F.col(standing) == F.col(winner))
     compared = suspects.join(groups, cell).withColumns(
-        {"keep_id": F.col(winner), "group_size": F.col(size), "kept": leads_cell & doc_id.eqNullSafe(F.col(winner))}
+        {"keep_id": F.col(winner)["id"], "group_size": F.col(size), "kept": kept}
     )
-    return singles.drop(digest, salt).unionByName(compared.drop(*cell, winner, size))
+    return singles.drop(digest, salt, size).unionByName(compared.drop(*cell, standing, winner, size))

@@ -30,6 +30,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but maps. It breaks ties the same way whenever a task is run again."""
+    return F.xxhash64(*(column_named(name) for name, kind in rows.dtypes if "map<" not in kind))
+
+
 def free_names(rows: DataFrame, *wanted: str) -> list[str]:
     """Names for working columns that no column of ``rows`` has."""
     taken, prefix = {name.lower() for name in rows.columns}, "_"

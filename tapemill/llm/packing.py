@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapemill.llm.arrays import binary_array, flat_bytes, offsets_of, spread, text_slices
-from tapemill.llm.frames import column_named, free_names, salt_of, settle, text_of
+from tapemill.llm.frames import column_named, free_names, row_hash, salt_of, settle, text_of
 from tapemill.llm.packing_plan import Recipe, plan_sequences
 from tapemill.llm.pretokens import Encoder, share_tokenizer
 
@@ -80,9 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, key: Sequence[str] = ("doc_
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
 
     in_earlier_cells = F.sum(number).over(Window.partitionBy("length").orderBy(salt)) - F.col(number)
-    # Rows with the same key are told apart by their content, so that a task that is run again ranks them alike.
-    content = F.xxhash64(*(column_named(name) for name, kind in pieces.dtypes if "map<" not in kind))
-    in_cell = F.row_number().over(Window.partitionBy("length", salt).orderBy(*key, content)) - 1
+    in_cell = F.row_number().over(Window.partitionBy("length", salt).orderBy(*key, row_hash(pieces))) - 1
     first_rank, end_rank, first_sequence, per_sequence, first_offset = (F.col(slot)[name] for name in _SLOT_FIELDS)
     place = F.col(rank) - first_rank
     return (

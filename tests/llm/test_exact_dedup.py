@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapemill.llm.exact_dedup import mark_exact_duplicates
 from tapemill.llm.frames import content_hash
-from tapemill.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
+from tapemill.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates, read_corpus
 from tests.llm.corpus import ODD_DOCS, corpus_sql, documents
 from tests.support import assert_rows, physical_plan
 
@@ -38,3 +38,12 @@ def test_the_query_equals_its_sql_and_stays_in_the_jvm(spark, sample_data):
     result = exact_duplicates(spark, sample_data)
     assert_rows(result, corpus_sql(sample_data, EXACT_DUPLICATES_SQL))
     assert not any(name in physical_plan(result) for name in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_texts_are_shuffled_once_if_the_shared_hashes_are_too_many_to_broadcast(spark, sample_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = mark_exact_duplicates(read_corpus(session, sample_data)).where("kept")
+    result.toArrow()
+    executed = physical_plan(result).split("== Initial Plan ==")[0]
+    assert executed.count("ReusedExchange") >= 3 and executed.count("Scan parquet") <= 3
