@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapemill.llm.exact_dedup import mark_exact_duplicates
-from tapemill.llm.frames import settle
+from tapemill.llm.frames import column_named, settle
 from tapemill.llm.jaccard import drop_near_duplicates
 from tapemill.llm.language import fit_language_model, identify_languages
 from tapemill.llm.mixing import mix_sources, word_count
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _stowed(docs: DataFrame, *needed: str) -> DataFrame:
     """The documents with all but the ``needed`` columns under names that no operator's output can replace."""
-    return docs.toDF(*(name if name in needed else f"stowed_{place}" for place, name in enumerate(docs.columns)))
+    columns = enumerate(docs.columns)
+    return docs.select(*(name if name in needed else column_named(name).alias(f"stowed_{n}") for n, name in columns))
 
 
 def _restored(rows: DataFrame, docs: DataFrame, *needed: str) -> DataFrame:
