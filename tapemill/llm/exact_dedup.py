@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tapemill.llm.frames import content_hash, free_names, group_totals, row_hash, salt_of, settle, text_of
 
+# Up to this many shared hashes, of about 50 bytes each, are broadcast, so that no text without a copy is shuffled.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def mark_exact_duplicates(
     docs: DataFrame,
@@ -38,11 +41,13 @@ def mark_exact_duplicates(
         (F.min, F.asc, doc_id.isNull()) if keep == "smallest" else (F.max, F.desc, doc_id.isNotNull())
     )
 
-    # All branches below read one shuffle of the texts. Keys that could be null would get a filter in only some of
-    # them, after which Spark would shuffle the texts for each.
+    # Without a broadcast, all branches below read one shuffle of the texts. Keys that could be null would get a
+    # filter in only some of them, after which Spark would shuffle the texts for each.
     text_hash = F.coalesce(hash_of(text_of(text_col)), hash_of(F.lit("")))
     hashed = docs.withColumns({digest: text_hash, salt: F.coalesce(salt_of(docs, id_col), F.lit(0))})
     shared = settle(group_totals(hashed, [digest], salt, **count).where(F.col(size) > 1))
+    if shared.count() <= MAX_BROADCAST_HASHES:
+        shared = F.broadcast(shared)
     counted = hashed.join(shared, [digest, salt], "left")
     singles = counted.where(F.col(size).isNull()).withColumns(
         {"keep_id": doc_id, "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}

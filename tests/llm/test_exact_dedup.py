@@ -40,7 +40,8 @@ def test_the_query_equals_its_sql_and_stays_in_the_jvm(spark, sample_data):
     assert not any(name in physical_plan(result) for name in ("Python", "Arrow", "Pandas"))
 
 
-def test_the_texts_are_shuffled_once_if_the_shared_hashes_are_too_many_to_broadcast(spark, sample_data):
+def test_the_texts_are_shuffled_once_if_the_shared_hashes_are_too_many_to_broadcast(spark, sample_data, monkeypatch):
+    monkeypatch.setattr("tapemill.llm.exact_dedup.MAX_BROADCAST_HASHES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     result = mark_exact_duplicates(read_corpus(session, sample_data)).where("kept")
