@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.functions.time import DAY, micros_between, period_index
+from tapemill.functions.time import DAY, micros_between, period_index, shift
 
+# The columns that name a run of 2 ** level whole numbers which starts at a multiple of its length.
+SEGMENT = ("_level", "_segment")
 # The longest segments of `covering_max` have 2 ** _TOP_LEVEL points.
 _TOP_LEVEL = 10
 
@@ -21,7 +23,7 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, sums
 
     Merging goes from fine to coarse. Spans that start in the same gap-long cell always merge, which happens before
     the shuffle and leaves a bounded number of rows per key and day however many events there are. Each day is then
-    merged on its own, and only its finished spans meet those of the key's other days.
+    merged on its own, with the earlier spans that reach it. At most its first and last span meet those of other days.
     """
     totals = [F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
 
@@ -34,7 +36,11 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: int, sums
         return labelled.groupBy(*group, F.col("_opened").alias(start)).agg(*totals)
 
     cells = spans.groupBy(key, period_index(start, gap)).agg(F.min(start).alias(start), *totals)
-    return merged_within(merged_within(cells.withColumn("_day", period_index(start, DAY)), key, "_day"), key)
+    first_day, last_day = period_index(start, DAY), period_index(shift(F.greatest(start, end), gap), DAY)
+    reaching = cells.withColumn("_day", F.explode_outer(F.sequence(first_day, last_day)))
+    counted_once = reaching.withColumns({name: F.when(F.col("_day") == first_day, F.col(name)) for name in sums})
+    daily = merged_within(counted_once, key, "_day").withColumn("_inside", F.when(first_day == last_day, first_day))
+    return merged_within(daily, key, "_inside").drop("_inside")
 
 
 def covering_max(
@@ -46,30 +52,43 @@ def covering_max(
     cut into aligned segments whose lengths are powers of two, and each point looks up the one segment per level
     that holds it. Segments are aggregated before the join, so no point ever meets a single interval.
     """
-    level, low, high = F.col("_level"), F.col("_low"), F.col("_high")
+    segments = (
+        tiling_segments(intervals, start, end, _TOP_LEVEL)
+        .groupBy(key, *SEGMENT)
+        .agg(*(F.max(name).alias(name) for name in values))
+    )
+    return (
+        enclosing_segments(points.select(key, at), at, _TOP_LEVEL)
+        .join(segments, [key, *SEGMENT])
+        .groupBy(key, at)
+        .agg(*(F.max(name).alias(name) for name in values))
+    )
 
-    def coarse(position: Column) -> Column:
-        return F.call_function("shiftright", position, level)
 
-    deepest = F.least(F.floor(F.log2(F.col(end) - F.col(start)) + 1e-9), F.lit(_TOP_LEVEL)).cast("int")
+def tiling_segments(intervals: DataFrame, start: str, end: str, top_level: int) -> DataFrame:
+    """Each row once for every aligned `SEGMENT` of the fewest that tile the whole numbers start <= n < end."""
+    level, low, high = F.col("_level"), F.col("_low"), F.col("_high")
+    deepest = F.least(F.floor(F.log2(F.col(end) - F.col(start)) + 1e-9), F.lit(top_level)).cast("int")
     # Segments low to high - 1 of a level lie inside the interval. Below the top, only an end that has no sibling
     # to form a longer segment with is needed.
     unpaired_ends = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
-    needed = F.when(level == _TOP_LEVEL, F.sequence(low, high - 1)).otherwise(unpaired_ends)
-    segments = (
+    needed = F.when(level == top_level, F.sequence(low, high - 1)).otherwise(unpaired_ends)
+    return (
         intervals.where(F.col(start) < F.col(end))
         .withColumn("_level", F.explode(F.sequence(F.lit(0), deepest)))
-        .withColumns({"_low": -coarse(-F.col(start)), "_high": coarse(F.col(end))})
+        .withColumns({"_low": -_coarse(-F.col(start)), "_high": _coarse(F.col(end))})
         .where(low < high)
         .withColumn("_segment", F.explode(needed))
         .where(F.col("_segment").isNotNull())
-        .groupBy(key, "_level", "_segment")
-        .agg(*(F.max(name).alias(name) for name in values))
-    )
-    return (
-        points.select(key, at, F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))).alias("_level"))
-        .withColumn("_segment", coarse(F.col(at)))
-        .join(segments, [key, "_level", "_segment"])
-        .groupBy(key, at)
-        .agg(*(F.max(name).alias(name) for name in values))
+        .drop("_low", "_high")
     )
+
+
+def enclosing_segments(points: DataFrame, at: str, top_level: int) -> DataFrame:
+    """Each row once for the `SEGMENT` of every level that holds its position."""
+    levelled = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
+    return levelled.withColumn("_segment", _coarse(F.col(at)))
+
+
+def _coarse(position: Column) -> Column:
+    return F.call_function("shiftright", position, F.col("_level"))

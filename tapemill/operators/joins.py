@@ -41,6 +41,13 @@ def totals_until(
     )
 
 
+def scan_until(
+    probes: DataFrame, facts: DataFrame, key: str, *, probe_ts: str, fact_ts: str, blocks: Blocks, **scans: Scan
+) -> DataFrame:
+    """Give each probe the values that ``scans`` have reached over the ``facts`` of its key at or before its time."""
+    return _scan_timeline(probes, probe_ts, facts, fact_ts, key, blocks, **scans).select(*probes.columns, *scans)
+
+
 def timeline_blocks(probes: DataFrame, probe_ts: str, facts: DataFrame, fact_ts: str) -> Blocks:
     """The blocks of a time join. Fitting them on stored tables spares two passes over costlier derived sides."""
     places = probes.select(_place(probe_ts, True)).union(facts.select(_place(fact_ts, False)))

@@ -15,6 +15,7 @@ from tapemill.reports.requests import (
     answer_trade_counts,
 )
 from tapemill.reports.routes import resolve_routes
+from tapemill.reports.served import served_answers
 from tapemill.sources.tables import read_table
 from tapemill.store.write_logs import quote_table
 
@@ -151,3 +152,76 @@ asked AS (
 SELECT asked.*, symbol, bucket_ts AS hour_start, total_trades, trades_volume
 FROM asked JOIN hour_table ON bucket_ts >= report_hour - INTERVAL 6 HOUR AND bucket_ts < report_hour
 """
+
+
+def request_served_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged request from only the writes made until then, to show how stale the service was.
+
+    One row per row of an answer, for all six routes. ``age_us`` is the time since the newest write behind it.
+    """
+    tables = ("api_requests", "minute_writes", "hour_writes", "quote_writes", "watchlists")
+    return served_answers(*(read_table(spark, data_dir, name) for name in tables))
+
+
+_VERSIONS = """
+    SELECT symbol, bucket_ts, coalesce(total_trades, 0)::BIGINT AS trades, coalesce(trades_volume, 0) AS volume,
+           written_at, lead(written_at, 1, 'infinity') OVER same_key AS replaced_at
+    FROM {}
+    WINDOW same_key AS (PARTITION BY symbol, bucket_ts ORDER BY written_at, write_id)
+"""
+
+REQUEST_SERVED_ANSWERS_SQL = f"""
+WITH {_CALLS}, minutes AS ({_VERSIONS.format("minute_writes")}), hours AS ({_VERSIONS.format("hour_writes")}),
+seen_hours AS (
+    SELECT request_id, route, h.*
+    FROM (SELECT *, date_trunc('hour', requested_at) AS report_hour FROM calls)
+    JOIN hours h ON bucket_ts >= report_hour - to_hours(if(route = 'total_12h', 12, 6)) AND bucket_ts < report_hour
+    WHERE route IN ('trades_6h', 'volume_6h', 'total_12h') AND written_at <= requested_at AND requested_at < replaced_at
+),
+volumes AS (
+    SELECT request_id, n, w.symbol, coalesce(sum(volume), 0) AS volume, max(written_at) AS written_at
+    FROM calls
+    JOIN (SELECT DISTINCT symbol FROM watchlists WHERE list_name = 'default') w ON route = 'top_volume'
+    LEFT JOIN minutes m ON m.symbol = w.symbol AND bucket_ts > running - INTERVAL 1 HOUR
+                       AND written_at <= requested_at AND requested_at < replaced_at
+    GROUP BY ALL
+),
+seen_quotes AS (
+    SELECT request_id, c.symbol, buy_price, sell_price, written_at, write_id
+    FROM (SELECT * FROM calls WHERE route = 'price') c
+    LEFT JOIN quote_writes q ON q.symbol = c.symbol AND written_at <= requested_at
+    QUALIFY quote_ts IS NOT DISTINCT FROM max(quote_ts) OVER (PARTITION BY request_id)
+),
+answers AS (
+    SELECT request_id, c.symbol, coalesce(sum(trades), 0) AS total_trades, max(written_at) AS written_at
+    FROM (SELECT * FROM calls WHERE route = 'trade_count') c
+    LEFT JOIN minutes m ON m.symbol = c.symbol AND written_at <= requested_at AND requested_at < replaced_at
+                       AND bucket_ts BETWEEN running - to_minutes(n) AND running - INTERVAL 1 MINUTE
+    GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT request_id, symbol, row_number() OVER (PARTITION BY request_id ORDER BY volume DESC, symbol) AS rank,
+           round(volume, 2) AS trades_volume, written_at
+    FROM volumes
+    QUALIFY rank <= least(n, 4)
+    UNION ALL BY NAME
+    SELECT request_id, symbol, max(written_at) AS written_at,
+           last(buy_price ORDER BY written_at, write_id) FILTER (buy_price IS NOT NULL) AS buy_price,
+           last(sell_price ORDER BY written_at, write_id) FILTER (sell_price IS NOT NULL) AS sell_price
+    FROM seen_quotes
+    GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT request_id, symbol, bucket_ts, if(route = 'trades_6h', trades, NULL) AS total_trades,
+           if(route = 'volume_6h', volume, NULL) AS trades_volume, written_at
+    FROM seen_hours
+    WHERE route <> 'total_12h'
+    UNION ALL BY NAME
+    SELECT request_id, bucket_ts, sum(trades) AS total_trades, sum(volume) AS trades_volume,
+           max(written_at) AS written_at
+    FROM seen_hours
+    WHERE route = 'total_12h'
+    GROUP BY ALL
+)
+SELECT request_id, symbol, bucket_ts, rank::INT AS rank, total_trades::BIGINT AS total_trades, trades_volume,
+       buy_price, sell_price, epoch_us(requested_at) - epoch_us(written_at) AS age_us
+FROM answers JOIN api_requests USING (request_id)
+"""

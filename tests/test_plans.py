@@ -14,7 +14,7 @@ WITH_SQL = [name for name in PLANS if sql_of(name)]
 WITHOUT_SQL = [name for name in PLANS if not sql_of(name)]
 
 # Engines round an exact half differently.
-ROUNDED_TO_CENTS = {"top_n_volume", "request_top_volume", "served_reports"}
+ROUNDED_TO_CENTS = {"top_n_volume", "request_top_volume", "request_served_answers", "served_reports"}
 
 UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
