@@ -58,26 +58,24 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key, coarse = free_names(docs, "key", "bin")
+    key, stretch = free_names(docs, "key", "stretch")
     size = F.octet_length(text_of(text_col)).cast("bigint") + 1
     keyed = docs.withColumns({key: _sort_key(id_col, text_col), "size": size})
-    shift = _KEY_BITS - max(_PROBE_BITS, (_BINS_PER_TASK * shuffle_partitions(docs.sparkSession)).bit_length())
+    tasks = shuffle_partitions(docs.sparkSession)
+    shift = _KEY_BITS - max(_PROBE_BITS, (_BINS_PER_TASK * tasks).bit_length())
 
     with scratch_scope():
         weights = materialize(keyed.select(F.col(key).alias("key"), "size"))
         bins = _histogram(weights, [_Cut(0, 0, 0)], _KEY_BITS, shift)
         cuts = _splitters(weights, bins, shift, shards, tolerance) if bins else []
+        stretches = _stretches(weights, bins, shift, tasks) if bins else []
 
-    # The first histogram tells how many rows precede each of its bins, so no shard is numbered by a single task.
-    rows_in = {found.lower.key >> shift: found.upper.rows - found.lower.rows for found in bins}
-    before_bin = long_array(accumulate((rows_in.get(n, 0) for n in range(1 << (_KEY_BITS - shift))), initial=0))
-    before_shard = long_array([0, *(cut.rows for cut in cuts)])
-    place_in_bin = F.row_number().over(Window.partitionBy(coarse).orderBy(key, id_col)) - 1
+    # The histograms tell how many rows precede each stretch, so no task numbers a whole shard or group of copies.
+    place = F.row_number().over(Window.partitionBy(stretch).orderBy(key, id_col)) - 1
     return (
-        keyed.withColumn(coarse, F.shiftright(key, shift).cast("int"))
-        .withColumn("shard", F.size(F.filter(long_array(cut.key for cut in cuts), lambda cut: cut <= F.col(key))))
-        .withColumn("slot", before_bin[F.col(coarse)] + place_in_bin - before_shard[F.col("shard")])
-        .drop(key, coarse)
+        keyed.withColumns({stretch: _cuts_up_to(F.col(key), stretches), "shard": _cuts_up_to(F.col(key), cuts)})
+        .withColumn("slot", _rows_before(F.col(stretch), stretches) + place - _rows_before(F.col("shard"), cuts))
+        .drop(key, stretch)
     )
 
 
@@ -91,6 +89,21 @@ def _sort_key(id_col: str, text_col: str) -> Column:
     return F.shiftleft(group, _ID_BITS) + F.shiftrightunsigned(F.xxhash64(id_col), 64 - _ID_BITS)
 
 
+def _cuts_up_to(key: Column, cuts: list[_Cut]) -> Column:
+    """How many of the sorted ``cuts`` lie at or below ``key``, by binary search."""
+    keys = long_array(cut.key for cut in cuts)
+    steps = long_array(1 << bit for bit in reversed(range(len(cuts).bit_length()))).cast("array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(keys, passed + step) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _rows_before(number: Column, cuts: list[_Cut]) -> Column:
+    return long_array([0, *(cut.rows for cut in cuts)])[number]
+
+
 def _histogram(weights: DataFrame, openings: Iterable[_Cut], outer_shift: int, shift: int) -> list[_Bin]:
     """The non-empty bins of ``2 ** shift`` keys within the ``2 ** outer_shift`` keys after each opening, in order."""
     reached = {cut.key >> outer_shift: cut for cut in openings}
@@ -124,6 +137,25 @@ def _splitters(weights: DataFrame, bins: list[_Bin], shift: int, shards: int, to
         if not unsettled:
             return sorted(cuts)
         goals, openings = zip(*unsettled)
-        # One pass ends exactly between texts, so that no probe enters a group of copies before it has to.
-        finer = max(shift - _PROBE_BITS, _ID_BITS if shift > _ID_BITS else 0)
-        bins, shift = _histogram(weights, openings, shift, finer), finer
+        bins, shift = _refined(weights, openings, shift)
+
+
+def _stretches(weights: DataFrame, bins: list[_Bin], shift: int, tasks: int) -> list[_Cut]:
+    """Cuts between stretches of near equal row counts. A bin with more than one task's share of rows is refined."""
+    total, cuts = bins[-1].upper.rows, {}
+    while True:
+        crowded = []
+        for found in bins:
+            cuts.setdefault(found.lower.rows * _BINS_PER_TASK * tasks // total, found.lower)
+            if (found.upper.rows - found.lower.rows) * tasks > total and found.least < found.greatest:
+                crowded.append(found.lower)
+        if not crowded:
+            return sorted(cuts.values())
+        bins, shift = _refined(weights, crowded, shift)
+
+
+def _refined(weights: DataFrame, openings: Iterable[_Cut], shift: int) -> tuple[list[_Bin], int]:
+    """The next finer histogram of the bins that begin at ``openings``, and its shift."""
+    # One pass ends exactly between texts, so that no probe enters a group of copies before it has to.
+    finer = max(shift - _PROBE_BITS, _ID_BITS if shift > _ID_BITS else 0)
+    return _histogram(weights, openings, shift, finer), finer

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapemill.llm.queries import balanced_shards
 from tapemill.llm.sharding import assign_shards, write_shards
@@ -32,6 +33,16 @@ def test_a_text_with_half_of_all_rows_is_split(spark):
     assert sharded.where("doc_id % 2 = 1").select("shard").distinct().count() >= 3
 
 
+def test_no_task_numbers_a_whole_group_of_copies(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sharded = assign_shards(documents(session, [(n, "hot" if n % 2 else prose(4, n)) for n in range(6_000)]), 2)
+    assert_balanced(sharded, 2)
+    placed = rows_of(sharded.select("text", F.spark_partition_id(), "slot"))
+    tasks = Counter(task for text, task, _ in placed if text == "hot")
+    assert tasks.total() == 3_000 and max(tasks.values()) < 1_000
+
+
 @pytest.mark.parametrize("shards", [1, 40])
 def test_odd_rows_all_get_a_slot(spark, tmp_path, shards):
     sharded = assign_shards(documents(spark, ODD_DOCS), shards)
