@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tapemill.llm.arrays import binary_array, flat_bytes, offsets_of
@@ -38,7 +40,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a ``tokenizers`` JSON file, for `Encoder`. Only the submitting machine needs the file."""
+    """Broadcast a ``tokenizers`` JSON file or a SentencePiece ``.model``, for `Encoder`.
+
+    Only the submitting machine needs the file.
+    """
+    if Path(path).suffix == ".model":
+        return spark.sparkContext.broadcast({"definition": Path(path).read_bytes(), "cuts": False})
     definition = Path(path).read_text(encoding="utf-8")
     return spark.sparkContext.broadcast({"definition": definition, "cuts": _splits_at_words(json.loads(definition))})
 
@@ -48,14 +55,9 @@ class Encoder:
 
     def __init__(self, shared: Broadcast):
         state = shared.value
-        if "tokenizer" not in state:
-            # Spark gives a task one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            state.update(tokenizer=tokenizer, cache={})
-        self._tokenizer, self._cache, self._cuts = state["tokenizer"], state["cache"], state["cuts"]
+        if "tokenize" not in state:
+            state.update(tokenize=_load(state["definition"]), cache={})
+        self._tokenize, self._cache, self._cuts = state["tokenize"], state["cache"], state["cuts"]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts end to end, and the offsets of each text's among them.
@@ -87,11 +89,22 @@ class Encoder:
         return pa.array(ids, pa.large_binary()).take(coded.indices)
 
     def _encode_afresh(self, pretokens: list[str]) -> np.ndarray:
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)]
+        ids = self._tokenize(pretokens)
         packed = binary_array(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids))))
         return packed.to_numpy(zero_copy_only=False)
 
 
+def _load(definition: str | bytes) -> Callable[[list[str]], list[list[int]]]:
+    """The function from texts to their ids, without added tokens. It uses one core, which is what a task has."""
+    if isinstance(definition, bytes):
+        return SentencePieceProcessor(model_proto=definition, num_threads=1).encode
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The positions of white space after a visible character, and of a stop after an ASCII letter or digit."""
     places = np.flatnonzero(data[2:] <= max(map(ord, _SPACES + _STOPS))) + 2

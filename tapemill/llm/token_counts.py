@@ -38,10 +38,11 @@ def count_tokens(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The id, ``n_bytes`` and ``n_tokens`` of every row, as the ``tokenizers`` file encodes its whole text.
+    """The id, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer's library encodes its whole text.
 
-    No special tokens are added; those written in a text count as one token each. A null or empty text has no
-    tokens. Ids are only passed through, so they may be null or repeated.
+    No special tokens are added. Those written in a text count as one token each under a ``tokenizers`` JSON file,
+    and as plain text under a SentencePiece ``.model``. A null or empty text has no tokens. Ids are only passed
+    through, so they may be null or repeated.
 
     The table has ``2 ** table_bits`` slots of 17 bytes, and is filled from a sample of about ``sample_docs``
     documents of at most 16 kB. Both settings affect only the speed, never a count.

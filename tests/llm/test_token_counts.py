@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tapemill.llm.pretokens import share_tokenizer, tokenizer_file
@@ -42,6 +43,13 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, tmp_path):
     assert_rows(count_tokens(documents(spark, rows), str(path)), counted_whole(str(path), rows))
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(spark):
+    path, rows = tokenizer_file("piece_bpe_32k.model"), ODD_DOCS + TRICKY_DOCS[:500]
+    encode = SentencePieceProcessor(model_file=path).encode
+    expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows]
+    assert_rows(count_tokens(documents(spark, rows), path), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_any_text(spark, rows):
     assert_rows(count_tokens(documents(spark, rows), tokenizer_file(COUNTING_TOKENIZER)), [(1, 0, 0)] * len(rows))
