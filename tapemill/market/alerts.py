@@ -19,12 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapemill.columns import TRADE_ORDER
 from tapemill.functions.time import DAY, period_index
-from tapemill.operators.blocks import BLOCK, Blocks
+from tapemill.operators.blocks import BLOCK, ROWS_PER_BLOCK, Blocks
 from tapemill.operators.tasks import ship_with_tasks
 
 _GROUP = ["symbol", "day", BLOCK]
@@ -36,18 +36,23 @@ _IN_ORDER = [(name, "ascending") for name in TRADE_ORDER]
 ship_with_tasks(__name__)
 
 
-def move_alerts(trades: DataFrame, move: float = 0.01, blocks: Blocks | None = None) -> DataFrame:
-    """The priced trades that lie ``move`` or more from the anchor, which each UTC day starts at its first price."""
+def move_alerts(
+    trades: DataFrame, move: float = 0.01, blocks: Blocks | None = None, max_rows: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """The priced trades that lie ``move`` or more from the anchor, which each UTC day starts at its first price.
+
+    However large the ``blocks`` are, Python holds only about ``max_rows`` trades at a time.
+    """
     band = _Band(1 - move, 1 + move)
     # Every group costs a call into Python, so small inputs get no more blocks than there are cores.
     blocks = blocks or Blocks.fit(trades.select(*TRADE_ORDER), trades.sparkSession.sparkContext.defaultParallelism)
-    by_block = (
+    blocked = (
         blocks.assign(trades, TRADE_ORDER)
         # Times pass through Arrow as numbers, because its timestamps would take on the session's zone.
         .withColumns({"day": period_index("event_ts", DAY), "event_ts": F.unix_micros("event_ts")})
         .select(*_GROUP, *TRADE_ORDER, "price")
-        .groupBy(*_GROUP)
     )
+    by_block = (_subdivided(blocked, max_rows) if blocks.rows_per_block > max_rows else blocked).groupBy(*_GROUP)
     anchors = (
         by_block.applyInArrow(lambda block: band.outcomes(block), _OUTCOME_SCHEMA)
         .repartition("symbol", "day")
@@ -61,6 +66,13 @@ def move_alerts(trades: DataFrame, move: float = 0.01, blocks: Blocks | None = N
     return alerts.withColumns({"event_ts": F.timestamp_micros("event_ts"), "direction": direction})
 
 
+def _subdivided(blocked: DataFrame, max_rows: int) -> DataFrame:
+    """Cut blocks into runs of ``max_rows``, by a sort that can spill. Row numbers have 31 bits."""
+    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*TRADE_ORDER)) - 1
+    run = F.call_function("div", place, F.lit(max_rows))
+    return blocked.withColumn(BLOCK, F.col(BLOCK) * (2**31 // max_rows + 1) + run)
+
+
 @dataclass(frozen=True)
 class _Band:
     """The three steps for one pair of factors, ``down`` and ``up``, around the anchor."""

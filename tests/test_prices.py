@@ -35,8 +35,8 @@ def test_move_alerts_equal_a_loop_over_each_day(spark, data):
     assert_rows(prices.price_move_alerts(spark, data), alerts_by_loop(sql_rows(data, IN_ORDER)))
 
 
-@pytest.mark.parametrize("blocks", [1, 13, 300])
-def test_move_alerts_do_not_depend_on_the_blocks(spark, blocks):
+@pytest.mark.parametrize(("blocks", "max_rows"), [(1, 10**6), (13, 10**6), (300, 10**6), (3, 50)])
+def test_move_alerts_do_not_depend_on_the_blocks(spark, blocks, max_rows):
     random = Random(8)
     paths = {
         "calm": accumulate((random.choice([-0.05, 0, 0.05]) for _ in range(3_000)), initial=100.0),
@@ -46,7 +46,8 @@ def test_move_alerts_do_not_depend_on_the_blocks(spark, blocks):
     steps = [(symbol, at(step // 3 * 100), price) for symbol, path in paths.items() for step, price in enumerate(path)]
     trades = [(number, *step) for number, step in enumerate(steps)]
     ticks = frame(spark, "trade_ticks", [tick(number, ts, price, symbol=name) for number, name, ts, price in trades])
-    assert_rows(move_alerts(ticks, blocks=Blocks.fit(ticks.select(*TRADE_ORDER), blocks)), alerts_by_loop(trades))
+    fitted = Blocks.fit(ticks.select(*TRADE_ORDER), blocks)
+    assert_rows(move_alerts(ticks, blocks=fitted, max_rows=max_rows), alerts_by_loop(trades))
 
 
 def test_moving_averages_equal_the_recurrence_over_minute_closes(spark, data):
