@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapemill.columns import TRADE_COLUMNS
 from tapemill.functions.time import HOUR
 from tapemill.market.trades import countable_trades
-from tapemill.plans.common import resumable_folders
+from tapemill.plans.common import archived_trades, resumable_folders
 from tapemill.plans.common_sql import COUNTABLE_TRADES, LAGGED_TRADES
 from tapemill.sources.replay import replay
 from tapemill.streaming import final, pairs
@@ -61,6 +61,35 @@ def stream_rollup_minute_final(
 CLOSED_MINUTE_BOUNDS_SQL = _CLOSED_WINDOW_BOUNDS.format(grain="minute")
 
 
+def stream_dropped_trades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, leg_hours: int = 24
+) -> DataFrame:
+    """Count the trades that the lateness limit has cost each symbol's final minutes.
+
+    It brings `stream_rollup_minute_final` up to date under the same ``out_dir`` and holds its table against the
+    archive. The minutes listed are those that a backfill would have to correct.
+    """
+    minutes = stream_rollup_minute_final(spark, data_dir, out_dir, leg_hours)
+    return final.dropped_trades(archived_trades(spark, data_dir), minutes)
+
+
+STREAM_DROPPED_TRADES_SQL = f"""
+WITH {COUNTABLE_TRADES},
+judged AS (
+    SELECT symbol, date_trunc('minute', event_ts) AS bucket_ts,
+           coalesce(bucket_ts + INTERVAL 2 MINUTE <= max(event_ts) OVER earlier_legs, false) AS late
+    FROM trades
+    WINDOW earlier_legs AS (
+        ORDER BY floor(epoch(received_at) / 86400) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT symbol, bucket_ts, count(*) FILTER (NOT late) AS counted, count(*) FILTER (late) AS dropped
+FROM judged
+GROUP BY ALL
+HAVING dropped > 0
+"""
+
+
 def stream_rollup_hour_chained(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, leg_hours: int = 24
 ) -> DataFrame:

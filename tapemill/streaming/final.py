@@ -1,15 +1,19 @@
 """Rollups with a lateness limit: each result is emitted once, and state is dropped as event time moves on.
 
-The functions take and return streams of countable trades, for `tapemill.streaming.runner.append_stream`. A trade
-that arrives more than ``lateness`` behind the newest one may be dropped.
+The rollups take streams of countable trades and return streams for `tapemill.streaming.runner.append_stream`. A
+trade that arrives more than ``lateness`` behind the newest one may be dropped; `dropped_trades` counts those.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapemill.columns import ROLLUP_KEY
+from tapemill.functions.time import MINUTE, micros_between
 from tapemill.functions.trades import summed_totals, trade_totals
+from tapemill.market.rollups import bucket
 
 LATENESS = "1 minute"
 
@@ -41,3 +45,22 @@ def closed_hours(trades: DataFrame, lateness: str = LATENESS) -> DataFrame:
         )
     )
     return _stamped_by_start(hours)
+
+
+def dropped_trades(trades: DataFrame, minutes: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The closed minutes that lack trades, with how many were ``counted`` and how many ``dropped``.
+
+    ``trades`` are all that the stream has read, and ``minutes`` all that `closed_minutes` has emitted for them.
+    Spark's own metric cannot tell this, because it counts late rows only after they have been partly added up.
+    """
+    closes_after = MINUTE + pd.Timedelta(lateness) // pd.Timedelta(microseconds=1)
+    newest = trades.agg(F.max("event_ts")).scalar()
+    counted = F.coalesce("total_trades", F.lit(0))
+    return (
+        trades.groupBy("symbol", bucket(MINUTE))
+        .count()
+        .where(micros_between("bucket_ts", newest) >= closes_after)
+        .join(minutes, list(ROLLUP_KEY), "left")
+        .select(*ROLLUP_KEY, counted.alias("counted"), (F.col("count") - counted).alias("dropped"))
+        .where("dropped > 0")
+    )

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import tapemill
 from tapemill.functions.time import HOUR
 from tapemill.plans import final_streams
 from tapemill.plans.catalog import PLANS
@@ -45,6 +50,22 @@ def test_trades_pair_up(request, results, folder):
     assert sql_rows(request.getfixturevalue(folder), WRONG_PAIRS_SQL, result=results[(folder,)].result()) == []
 
 
+def test_two_cores_drop_the_same_late_trades_as_eight(spark, sample_data, tmp_path):
+    name, saved = "stream_rollup_minute_final", str(tmp_path / "minutes")
+    command = [sys.executable, "-m", "tapemill", "--local", "2", "run", name, sample_data, "--save", saved]
+    with subprocess.Popen(command, cwd=Path(tapemill.__file__).parents[1]) as on_two_cores:
+        on_eight_cores = rows_of(PLANS[name](spark, sample_data))
+    assert on_two_cores.returncode == 0
+    assert_rows(spark.read.parquet(saved), on_eight_cores)
+
+
+def test_dropped_trades_are_counted_for_closed_minutes_only(spark, tmp_path):
+    punctual = [tick(1, at()), tick(2, at(180))]
+    next_day = [tick(number, at(second), received_at=at(days=1)) for number, second in enumerate([1, 2, 119, 120], 3)]
+    data = write_data(tmp_path / "data", {"trade_ticks": punctual + next_day})
+    assert_rows(final_streams.stream_dropped_trades(spark, data), [("A", at(), 1, 2), ("A", at(60), 0, 1)])
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Hands ticks to a fresh start of a job, and returns all that the job has emitted so far."""
