@@ -43,6 +43,11 @@ def free_names(rows: DataFrame, *wanted: str) -> list[str]:
     return [prefix + name for name in wanted]
 
 
+def has_repeats(rows: DataFrame, key: Column) -> bool:
+    """Whether two rows have the same ``key``, which may be null. Only the keys are read and shuffled."""
+    return not rows.groupBy(key.alias("key")).count().where("count > 1").isEmpty()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -37,7 +37,7 @@ from tapemill.llm.arrays import (
     spread,
     text_slices,
 )
-from tapemill.llm.frames import outcome_of, settle, text_of
+from tapemill.llm.frames import has_repeats, outcome_of, settle, text_of
 from tapemill.llm.run_length_index import RunLengthIndex
 
 MIN_LENGTH = 8
@@ -76,10 +76,13 @@ def remove_repeats(
     """
     if length < MIN_LENGTH:
         raise ValueError(f"repeats must be at least {MIN_LENGTH} bytes long")
+    doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1))
+    # Every anchor carries its document's variant through two shuffles, in which a constant takes no room.
+    variant = F.xxhash64(text_of(text_col)) if has_repeats(docs, doc) else F.lit(0).cast("bigint")
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("id"),
-        F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64(text_of(text_col)).alias("variant"),
+        doc.alias("doc"),
+        variant.alias("variant"),
         text_of(text_col).cast("binary").alias("text"),
     )
     novel = outcome_of(docs.sparkSession, lambda: _novel_stretches(texts.drop("id"), length, bucket_segments))
