@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapemill.llm.frames import outcome_of, settle, with_counts_before
+from tapemill.llm.frames import has_repeats, outcome_of, settle, with_counts_before
 from tapemill.llm.hilbert import Curves
 
 RESULT_COLUMNS = "query_id long, rank int, vec_id long, score double"
@@ -53,15 +53,14 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     indexed, asking = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
-    usual = indexed.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if usual is None:
-        return spark.createDataFrame([], RESULT_COLUMNS)
 
     def search() -> DataFrame:
         both = indexed.withColumn("indexed", F.lit(True)).unionByName(asking.withColumn("indexed", F.lit(False)))
-        fitting = both.where(F.size("vector") == usual.size)
-        entries = settle(fitting.withColumn("entry", F.monotonically_increasing_id()))
-        total = entries.where("indexed").count()
+        stored = settle(both.withColumns({"size": F.size("vector"), "entry": F.monotonically_increasing_id()}))
+        usual = stored.where("indexed").groupBy("size").count().orderBy(F.desc("count"), "size").first()
+        if usual is None:
+            return spark.createDataFrame([], RESULT_COLUMNS)
+        entries, total = stored.where(F.col("size") == usual.size).drop("size"), usual["count"]
         sample = _matrix(_draw(entries.where("indexed"), sample_vectors, seed))
         places = _places(entries, Curves(sample, curves, seed), total)
 
@@ -80,7 +79,9 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     typed = rows.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
-    return typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
+    named = typed.where(F.col("id").isNotNull())
+    usable = named.where(finite & F.exists("vector", lambda x: x != 0))
+    return usable.distinct() if has_repeats(named, F.col("id")) else usable
 
 
 def _draw(entries: DataFrame, count: int, seed: int) -> pa.Table:
