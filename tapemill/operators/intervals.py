@@ -90,5 +90,10 @@ def enclosing_segments(points: DataFrame, at: str, top_level: int) -> DataFrame:
     return levelled.withColumn("_segment", _coarse(F.col(at)))
 
 
+def segment_lies_before(position: Column) -> Column:
+    """Whether all numbers of a row's `SEGMENT` are less than ``position``."""
+    return F.col("_segment") < _coarse(position)
+
+
 def _coarse(position: Column) -> Column:
     return F.call_function("shiftright", position, F.col("_level"))

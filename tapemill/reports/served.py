@@ -1,7 +1,8 @@
 """The answers that the store could give when each request came, from only the writes made until then.
 
-A request is never compared with single writes. It asks about a few keys or key ranges, and these questions are
-scanned on one timeline with the writes, so the work does not multiply with the number of writes to a key.
+Nothing is shuffled once per request and key. Trade counts and prices are scanned on one timeline with the writes.
+For the other reports, each version of a row is served for a span of time, and meets the requests of that span in
+the task that writes or adds up their answers.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from tapemill.columns import MEASURES, QUOTE_PRICES, ROLLUP_KEY, WRITE_ORDER
 from tapemill.files.scratch import materialize
 from tapemill.functions.time import HOUR, MINUTE, floor_to, micros_between, period_index, shift
-from tapemill.functions.trades import sum_or_zero
-from tapemill.operators.blocks import Blocks
-from tapemill.operators.intervals import SEGMENT, enclosing_segments, tiling_segments
-from tapemill.operators.joins import as_of_join, scan_until, timeline_blocks
-from tapemill.operators.keyed import greatest_row, merge_by_key
-from tapemill.operators.scan import previous, running_max, running_total, scan
+from tapemill.functions.trades import sum_or_zero, summed_totals
+from tapemill.operators.blocks import in_blocks
+from tapemill.operators.intervals import SEGMENT, enclosing_segments, segment_lies_before, tiling_segments
+from tapemill.operators.joins import scan_until, timeline_blocks
+from tapemill.operators.scan import following, previous, running_max, running_total, scan
+from tapemill.operators.spans import span_join
 from tapemill.operators.windows import top_ranks
 from tapemill.reports.recent import DEFAULT_WATCHLIST, MAX_TOP
 from tapemill.reports.routes import asks_for, requests_for
@@ -27,45 +28,6 @@ from tapemill.store.write_logs import as_totals
 
 _REQUEST = ("request_id", "requested_at")
 _TIMES = {"probe_ts": "requested_at", "fact_ts": "written_at"}
-# How many whole hours each hourly report looks back.
-_HOURS_BACK = {"trades_6h": 6, "volume_6h": 6, "total_12h": 12}
-
-
-class RollupHistory:
-    """What a rollup table has held over time, prepared for lookups at the times of ``requests``.
-
-    Attributes:
-        versions: each key's totals from every ``written_at`` on at which it was written.
-        keys: each key's last version, and when it was ``first_written``.
-        blocks: the blocks of a time join of the requests with the writes.
-    """
-
-    def __init__(self, writes: DataFrame, requests: DataFrame):
-        standing = merge_by_key(writes, [*ROLLUP_KEY, "written_at"], greatest_row("write_id", *MEASURES))
-        widened = standing.withColumn("total_trades", F.col("total_trades").cast("bigint"))
-        self.versions = materialize(as_totals(widened, "written_at"))
-        rules = greatest_row("written_at", *MEASURES), lambda: [F.min("written_at").alias("first_written")]
-        self.keys = materialize(merge_by_key(self.versions, ROLLUP_KEY, *rules))
-        self.blocks = timeline_blocks(requests, "requested_at", writes, "written_at")
-
-    def as_seen(self, lookups: DataFrame) -> DataFrame:
-        """Take requests joined with `keys` back to the version that each request saw, if the key existed by then.
-
-        Most keys have had their last write before they are asked for, and only the others enter the time join.
-        """
-        existing = lookups.where(F.col("first_written") <= F.col("requested_at"))
-        final = F.col("written_at") <= F.col("requested_at")
-        key, version = F.struct(*ROLLUP_KEY).alias("key"), ("written_at", *MEASURES)
-        changing = existing.where(~final).drop(*version).select("*", key)
-        earlier = as_of_join(changing, self.versions.select(key, *version), "key", blocks=self.blocks, **_TIMES)
-        return existing.where(final).unionByName(earlier.drop("key"))
-
-    def count_changes(self) -> DataFrame:
-        """The ``change`` that each version made to its key's number of trades."""
-        blocked = Blocks.fit(self.versions.select("written_at")).assign(self.versions, ["written_at"])
-        paired = scan(blocked, ROLLUP_KEY, ["written_at"], before=previous(F.col("total_trades")))
-        change = F.col("total_trades") - F.coalesce("before", F.lit(0))
-        return materialize(paired.select(*ROLLUP_KEY, "written_at", change.alias("change")))
 
 
 def served_answers(
@@ -81,7 +43,7 @@ def served_answers(
     ``age_us`` is the time since the newest write behind a row, and null if there was none. Sums over nothing are
     0, and the columns that a route does not have are null.
     """
-    minutes, hours = RollupHistory(minute_writes, requests), RollupHistory(hour_writes, requests)
+    minutes, hours = materialize(_versions(minute_writes)), _versions(hour_writes)
     watched = watchlists.where(F.col("list_name") == list_name).select("symbol")
     answers = (
         _trade_counts(requests_for(requests, "trade_count"), minutes),
@@ -94,45 +56,83 @@ def served_answers(
     return together.select("request_id", *ROLLUP_KEY, "rank", *MEASURES, *QUOTE_PRICES, age)
 
 
-def _trade_counts(asked: DataFrame, minutes: RollupHistory) -> DataFrame:
+def _versions(writes: DataFrame) -> DataFrame:
+    """Each write's totals, when they were ``replaced_at``, if ever, and their ``change`` to the key's trades.
+
+    A write that is repeated or loses a tie is replaced at its own instant, so no request sees it.
+    """
+    trades = F.coalesce("total_trades", F.lit(0))
+    # Inside a struct, even a null symbol is a key that can be scanned.
+    keyed = writes.where(F.col("written_at").isNotNull() & F.col("bucket_ts").isNotNull()).withColumns(
+        {"symbol": F.struct("symbol"), "total_trades": F.col("total_trades").cast("bigint")}
+    )
+    scans = {"before": previous(trades), "replaced_at": following(F.col("written_at"))}
+    paired = scan(in_blocks(keyed, WRITE_ORDER), ["bucket_ts", "symbol"], [*WRITE_ORDER, *MEASURES], **scans)
+    changed = paired.withColumns({"symbol": F.col("symbol.symbol"), "change": trades - F.coalesce("before", F.lit(0))})
+    return as_totals(changed, "written_at", "replaced_at", "change")
+
+
+def _served(versions: DataFrame, since: Column, until: Column) -> DataFrame:
+    """The versions that stood while a report showed their key, each with its own part of that span of time."""
+    span = F.greatest("written_at", since).alias("since"), F.least("replaced_at", until).alias("until")
+    return versions.select(*ROLLUP_KEY, *MEASURES, "written_at", *span).where(F.col("since") < F.col("until"))
+
+
+def _as_seen(asked: DataFrame, served: DataFrame) -> DataFrame:
+    """Each request with every version that was being served at its time."""
+    return span_join(asked, served, probe_ts="requested_at", start="since", end="until")
+
+
+def _trade_counts(asked: DataFrame, minutes: DataFrame) -> DataFrame:
     """Sum each range of minutes from the running totals of a segment tree, in steps logarithmic in its length."""
     own = _half_minute(F.col("bucket_ts"))
-    first, last = (bound or 0 for bound in minutes.keys.agg(F.min(own), F.max(own)).first())
+    first, last = (bound or 0 for bound in minutes.agg(F.min(own), F.max(own)).first())
     top_level = (last - first + 1).bit_length() - 1
     running, segment = 2 * period_index("requested_at", MINUTE), F.struct("symbol", *SEGMENT).alias("segment")
     start = F.greatest(running - 2 * F.col("n").cast("bigint"), F.lit(first))
-    end = F.least(running - 1, F.lit(last + 1))
+    end = F.least(_range_end("requested_at"), F.lit(last + 1))
 
     ranges = asked.withColumns({"start": start, "end": end})
     probes = materialize(tiling_segments(ranges, "start", "end", top_level).select(*_REQUEST, "symbol", segment))
-    changes = (
-        enclosing_segments(minutes.count_changes().withColumn("at", own), "at", top_level)
-        .select(segment, "written_at", "change")
-        .join(materialize(probes.select("segment").distinct()), "segment", "left_semi")
-    )
+    changes = _segment_changes(minutes.withColumn("at", own), top_level).select(segment, "written_at", "change")
+    blocks = timeline_blocks(probes, "requested_at", changes, "written_at")
     scans = {"trades": running_total(F.col("change")), "written": running_max(F.col("written_at"))}
     return (
-        scan_until(probes, changes, "segment", blocks=minutes.blocks, **_TIMES, **scans)
+        scan_until(probes, changes, "segment", blocks=blocks, **_TIMES, **scans)
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(*_REQUEST, "symbol")
         .agg(sum_or_zero("trades").alias("total_trades"), F.max("written").alias("newest_write"))
     )
 
 
+def _segment_changes(minutes: DataFrame, top_level: int) -> DataFrame:
+    """The changes to each segment's number of trades.
+
+    No request asks for a segment before it is over, so all writes until then count as one change, which is added
+    up before the shuffle. A write stays a row of its own only on the levels for which it came late.
+    """
+    changes = enclosing_segments(minutes, "at", top_level).select("symbol", *SEGMENT, "written_at", "change")
+    late = segment_lies_before(_range_end("written_at"))
+    totals = F.max("written_at").alias("written_at"), F.sum("change").alias("change")
+    return changes.where(late).unionByName(materialize(changes.where(~late).groupBy("symbol", *SEGMENT).agg(*totals)))
+
+
+def _range_end(ts: str) -> Column:
+    """The first `_half_minute` that is too recent to be counted at ``ts``."""
+    return 2 * period_index(ts, MINUTE) - 1
+
+
 def _half_minute(ts: Column) -> Column:
     """Numbers the start of each minute and the rest of it, so that a range can end on the very start of one."""
     return 2 * period_index(ts, MINUTE) + (ts != floor_to(ts, MINUTE)).cast("int")
 
 
-def _top_volumes(asked: DataFrame, minutes: RollupHistory, watched: DataFrame) -> DataFrame:
+def _top_volumes(asked: DataFrame, minutes: DataFrame, watched: DataFrame) -> DataFrame:
     """Volumes are added key by key, because running differences of doubles would leave noise that breaks ties."""
-    asked = asked.withColumn("hour", period_index("requested_at", HOUR))
-    first, last = (F.lit(bound or 0) for bound in asked.agg(F.min("hour"), F.max("hour")).first())
-    since = F.greatest(period_index("first_written", HOUR), first)
-    until = F.least(period_index("bucket_ts", HOUR) + 1, last)
-    keys = minutes.keys.join(watched, "symbol", "left_semi").where(since <= until)
-    lookups = asked.join(materialize(keys.withColumn("hour", F.explode(F.sequence(since, until)))), "hour")
-    seen = minutes.as_seen(lookups.where(F.col("bucket_ts") > shift(floor_to("requested_at", MINUTE), -HOUR)))
+    # A row drops out with the first minute that starts an hour or more after its stamp.
+    dropped_at = floor_to(shift("bucket_ts", HOUR + MINUTE - 1), MINUTE)
+    served = _served(minutes.join(watched, "symbol", "left_semi"), F.col("written_at"), dropped_at)
+    seen = _as_seen(asked, served)
 
     listed = asked.withColumn("symbols", watched.agg(F.collect_set("symbol")).scalar())
     volumes = (
@@ -157,25 +157,24 @@ def _prices(asked: DataFrame, writes: DataFrame) -> DataFrame:
     return seen.select(*_REQUEST, "symbol", *prices, F.col("newest.written_at").alias("newest_write"))
 
 
-def _hourly_reports(requests: DataFrame, hours: RollupHistory) -> DataFrame:
-    route, hours_back = F.col("route"), F.col("hours_back")
-    calls = (F.when(asks_for(name), F.struct(F.lit(name), F.lit(back))) for name, back in _HOURS_BACK.items())
-    asked = requests.select(*_REQUEST, F.inline(F.array(F.coalesce(*calls))).alias("route", "hours_back"))
-    running = period_index("requested_at", HOUR)
-    reaching = asked.withColumn("hour", F.explode(F.sequence(running - hours_back, running - 1)))
-    lookups = reaching.join(hours.keys.withColumn("hour", period_index("bucket_ts", HOUR)), "hour")
-    seen = hours.as_seen(lookups).withColumnRenamed("written_at", "newest_write")
+def _hourly_reports(requests: DataFrame, hours: DataFrame) -> DataFrame:
+    """An hour's rows are shown from its end on, for twelve hours in the market's totals and for six by symbol."""
+    hour_end = shift(floor_to("bucket_ts", HOUR), HOUR)
+    for_twelve = materialize(_served(hours, hour_end, shift(hour_end, 12 * HOUR)))
+    for_six = for_twelve.withColumn("until", F.least("until", shift(hour_end, 6 * HOUR)))
 
-    by_symbol = seen.where(route != "total_12h").select(
+    for_trades, for_volume = asks_for("trades_6h"), asks_for("volume_6h")
+    asked = requests.where(for_trades | for_volume).select(*_REQUEST, for_trades.alias("for_trades"))
+    by_symbol = _as_seen(asked, for_six).select(
         *_REQUEST,
         *ROLLUP_KEY,
-        F.when(route == "trades_6h", F.col("total_trades")).alias("total_trades"),
-        F.when(route == "volume_6h", F.col("trades_volume")).alias("trades_volume"),
-        "newest_write",
+        F.when(F.col("for_trades"), F.col("total_trades")).alias("total_trades"),
+        F.when(~F.col("for_trades"), F.col("trades_volume")).alias("trades_volume"),
+        F.col("written_at").alias("newest_write"),
     )
     market = (
-        seen.where(route == "total_12h")
+        _as_seen(requests_for(requests, "total_12h"), for_twelve)
         .groupBy(*_REQUEST, "bucket_ts")
-        .agg(*(F.sum(name).alias(name) for name in MEASURES), F.max("newest_write").alias("newest_write"))
+        .agg(*summed_totals(), F.max("written_at").alias("newest_write"))
     )
     return by_symbol.unionByName(market, allowMissingColumns=True)

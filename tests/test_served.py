@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from tapemill.plans.requests import REQUEST_SERVED_ANSWERS_SQL, request_served_answers
-from tests.support import assert_matches_sql, assert_rows, at, write_data
+from tests.support import assert_matches_sql, assert_rows, at, shuffled_rows, write_data
 
 
 def answer(request_id, symbol=None, *, hour=None, rank=None, trades=None, volume=None, buy=None, sell=None, age=None):
@@ -91,3 +93,33 @@ def test_early_late_tied_and_repeated_writes_give_the_answers_of_the_sql(spark,
     }
     folder = write_data(tmp_path, tables)
     assert_matches_sql(request_served_answers(spark, folder), folder, REQUEST_SERVED_ANSWERS_SQL)
+
+
+@pytest.mark.parametrize("path", ["/transactions/6-hours", "/total/12-hours", "/trades/hour/4"])
+def test_a_later_replay_does_not_shuffle_each_request_once_per_key(spark, tmp_path, path):
+    def replayed(keys):
+        writes = [(key, written_at) for written_at in (at(hours=6), at(hours=9)) for key in keys]
+        return [(number, *key, number, number / 4, written_at) for number, (key, written_at) in enumerate(writes)]
+
+    hours = [(f"S{symbol}", at(hours=hour)) for symbol in range(40) for hour in range(1, 6)]
+    minutes = [(f"S{symbol}", at(hours=5, minutes=minute)) for symbol in range(4) for minute in range(10, 60)]
+    requests = [(number, at(number / 10, hours=6), path) for number in range(2_000)]
+    tables = {
+        "api_requests": requests,
+        "minute_writes": replayed(minutes),
+        "hour_writes": replayed(hours),
+        "watchlists": [("default", f"S{symbol}") for symbol in range(4)],
+    }
+    folder = write_data(tmp_path, tables)
+    result = request_served_answers(spark, folder)
+    assert_matches_sql(result, folder, REQUEST_SERVED_ANSWERS_SQL)
+    assert 0 < shuffled_rows(result) < len(requests) * len(hours) / 10
+
+
+def test_timely_writes_are_added_up_before_they_are_shuffled_to_the_trade_counts(spark, tmp_path):
+    writes = [(second, "A", at(minutes=second // 60), second % 60 + 1, 1.0, at(second)) for second in range(3_840)]
+    requests = [(n, at(minutes=64), f"/A/trades/{n}") for n in range(65)]
+    folder = write_data(tmp_path, {"api_requests": requests, "minute_writes": writes})
+    result = request_served_answers(spark, folder)
+    assert_matches_sql(result, folder, REQUEST_SERVED_ANSWERS_SQL)
+    assert 0 < shuffled_rows(result) < len(writes) / 2
