book_best_prices: shuffle each minute once for its price lookup

Symptom: book_best_prices shuffled 176 MB to process 13 MB of book changes (800,000 rows).
Evidence: covering_max copied each minute to 11 segment levels before its join; that stage read 60 MB and wrote 26 MB.
Fix: Deal minutes and segments out by their 1,024-minute segment, and copy to the levels only after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 363 -> 347 s, shuffle 1.13 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 786 -> 753 s, shuffle 4.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 368 -> 407 s, shuffle 1.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -51,15 +51,28 @@ def covering_max(
     Positions are whole numbers; points that nothing covers give no row. As in a segment tree, each interval is
     cut into aligned segments whose lengths are powers of two, and each point looks up the one segment per level
     that holds it. Segments are aggregated before the join, so no point ever meets a single interval.
+
+    All segments of a point lie within its longest one. Both sides are dealt out by that one, so a point is shuffled
+    once and not once per level, and its matches combine before they leave their task.
     """
+    # Runs of points spread less evenly than single lookups. Twice the tasks keep the fullest one small all the same.
+    tasks = 2 * int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_longest_segment(rows: DataFrame, position: Column) -> DataFrame:
+        task = F.pmod(F.hash(key, F.shiftright(position.cast("bigint"), _TOP_LEVEL)), F.lit(tasks))
+        # After a plain repartition by only some of its keys, the join would shuffle again.
+        return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
     segments = (
         tiling_segments(intervals, start, end, _TOP_LEVEL)
         .groupBy(key, *SEGMENT)
         .agg(*(F.max(name).alias(name) for name in values))
     )
+    segment_start = F.call_function("shiftleft", F.col("_segment"), F.col("_level"))
+    # Spark sizes the lookups by their points alone, and without the hint might broadcast them.
     return (
-        enclosing_segments(points.select(key, at), at, _TOP_LEVEL)
-        .join(segments, [key, *SEGMENT])
+        enclosing_segments(by_longest_segment(points.select(key, at), F.col(at)), at, _TOP_LEVEL)
+        .join(by_longest_segment(segments, segment_start).hint("merge"), [key, *SEGMENT, "_task"])
         .groupBy(key, at)
         .agg(*(F.max(name).alias(name) for name in values))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapemill.functions.time import DAY, HOUR, MINUTE, SECOND, floor_moment
 from tapemill.operators.intervals import covering_max, merge_spans
 from tapemill.operators.windows import lagged, sliding_hours, trailing, with_reached_hours
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, shuffled_rows
 
 _random = Random(4)
 SERIES = [
@@ -62,6 +62,25 @@ def test_covering_max_finds_the_best_interval_over_each_point(spark):
     assert_rows(covered, [(*point, max(values)) for point, values in over.items() if values])
 
 
+def test_covering_max_ignores_null_keys_and_positions_and_repeated_points(spark):
+    intervals = [("a", 0, 5, 1), ("a", 0, 5, 1), ("a", 4, 9, None)]
+    intervals += [("a", None, 9, 7), ("a", 0, None, 7), (None, 0, 9, 7)]
+    points = frame(spark, "key string, x int", [("a", 4), ("a", 4), ("a", 8), ("a", 9), ("a", None), (None, 4)])
+    for rows, expected in [(intervals, [("a", 4, 1), ("a", 8, None)]), ([], [])]:
+        spans = frame(spark, "key string, a bigint, z bigint, value int", rows)
+        assert_rows(covering_max(spans, points, "key", start="a", end="z", at="x", values=["value"]), expected)
+
+
+def test_covering_max_does_not_shuffle_a_point_for_every_level(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    intervals = frame(session, "key string, a bigint, z bigint, value int", [("a", 0, 5_000, 1), ("a", 3, 4_990, 2)])
+    points = frame(session, "key string, x bigint", [("a", x) for x in range(5_000)])
+    covered = covering_max(intervals, points, "key", start="a", end="z", at="x", values=["value"])
+    assert len(covered.collect()) == 5_000
+    assert shuffled_rows(covered) < 3 * 5_000
+
+
 @pytest.mark.parametrize(("reach", "until"), [(HOUR, 0), (HOUR, 1), (DAY + HOUR, HOUR)])
 def test_trailing_windows_reach_across_midnight(series, reach, until):
     def seen(key, ts):
