book_best_prices: shuffle the changes of quiet levels only once

Symptom: book_best_prices shuffled level changes twice, first by level and minute and then by level.
Evidence: The first of those shuffles wrote 40 MB, and merging before it only cut 800,000 rows to 685,808.
Fix: Send quiet levels straight to ranges of symbol and level. Busy ones, whose rows merging at least halves, still merge first, so no task gets a hot level whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 363 -> 347 s, shuffle 1.13 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 786 -> 753 s, shuffle 4.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 368 -> 407 s, shuffle 1.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -19,6 +19,7 @@ from tapemill.operators.blocks import in_day_blocks
 from tapemill.operators.intervals import covering_max
 from tapemill.operators.keyed import greatest, merge_by_key
 from tapemill.operators.scan import running_max, running_total, scan
+from tapemill.operators.skew import split_by_repeats
 from tapemill.operators.windows import top_ranks
 
 LEVEL_KEY = ("symbol", "level_id")
@@ -77,7 +78,10 @@ def best_prices_by_minute(deltas: DataFrame) -> DataFrame:
     sizes are then a running total of what enters and leaves, and the best price is the best stretch that covers
     the minute. Sell prices are negated meanwhile, so that best means greatest on both sides.
     """
-    stretches = materialize(_stretches(deltas))
+    quiet, busy = split_by_repeats(deltas, LEVEL_KEY, period_index("event_ts", MINUTE))
+    # Merging a minute's changes before they travel costs a second shuffle, which only busy levels repay. Ranges
+    # keep a symbol's quiet levels in neighbouring tasks, so their rows combine well in the aggregations that follow.
+    stretches = materialize(_stretches(quiet.repartitionByRange(*LEVEL_KEY)).unionByName(_stretches(busy)))
     sizes, prices = ("buy_size", "sell_size"), ("bid", "negated_ask")
     is_last = F.col("until").isNull()
     minutes = (
@@ -112,7 +116,8 @@ def _stretches(deltas: DataFrame) -> DataFrame:
     changes = level_states(deltas).withColumn("minute", period_index("deleted.event_ts", MINUTE))
     # After this aggregation even the busiest level has one row per minute, which a window can hold.
     by_minute = merge_by_key(changes, ("minute", *LEVEL_KEY), NEWEST_FIELDS).select("minute", *LEVEL_KEY, *_values())
-    history = Window.partitionBy(*LEVEL_KEY).orderBy("minute")
+    # This is the order in which the aggregation leaves its rows, so those that stay in their task need no new sort.
+    history = Window.partitionBy(*reversed(LEVEL_KEY)).orderBy("minute")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = by_minute.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in STATE_FIELDS})
 

@@ -13,6 +13,8 @@ ROWS_PER_TILE = 2_000
 
 # A key that is just at the limit is expected to have this many rows in the sample.
 _SAMPLED_AT_LIMIT = 20
+# A crowded key can hide among the others of its bucket only while it is a small part of a task.
+_BUCKETS_PER_TASK = 8
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
@@ -25,6 +27,21 @@ def crowded_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFram
     return materialize(counts.where(F.col("count") > max_rows * fraction).drop("count"))
 
 
+def split_by_repeats(rows: DataFrame, key: Sequence[str], within: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of the quiet keys and of the busy ones, which grouping by key and ``within`` would at least halve.
+
+    Every key is whole in one part. Keys are judged together, by estimates for a few hash buckets per task, so nothing
+    grows with their number. That reads ``rows`` once more. Callers use the parts to choose a way, never a result.
+    """
+    count = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(count))
+    groups = F.approx_count_distinct(F.xxhash64(*key, within), rsd=0.1)
+    judged = rows.groupBy(bucket.alias("bucket")).agg((F.count("*") < 2 * groups).alias("is_quiet"))
+    quiet = {row.bucket for row in judged.where("is_quiet").collect()}
+    busy = set(range(count)) - quiet
+    return rows.where(bucket.isin(quiet)), rows.where(bucket.isin(busy))
+
+
 def tiled_outer_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], row_id: str, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
