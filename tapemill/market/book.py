book_best_prices: add up each symbol's minutes only once

Symptom: book_best_prices scanned and shuffled its level history three times to get the same minutes.
Evidence: The running totals, their day summaries and the price lookup each had their own exchange by symbol and minute.
Fix: Store the minute totals once for all three, keyed by minute number alone, and derive the timestamp where it is used.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 363 -> 347 s, shuffle 1.13 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 786 -> 753 s, shuffle 4.85 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.90 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 368 -> 407 s, shuffle 1.08 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -84,16 +84,15 @@ def best_prices_by_minute(deltas: DataFrame) -> DataFrame:
     stretches = materialize(_stretches(quiet.repartitionByRange(*LEVEL_KEY)).unionByName(_stretches(busy)))
     sizes, prices = ("buy_size", "sell_size"), ("bid", "negated_ask")
     is_last = F.col("until").isNull()
-    minutes = (
-        stretches.groupBy("symbol", "minute")
-        .agg(
+    minutes = materialize(
+        stretches.groupBy("symbol", "minute").agg(
             *(F.sum(name).alias(f"{name}_change") for name in sizes),
             *(F.max(F.when(is_last, F.col(name))).alias(f"final_{name}") for name in prices),
         )
-        .withColumn("bucket_ts", period_start(F.col("minute"), MINUTE))
     )
+    bucket_ts = period_start(F.col("minute"), MINUTE)
     running = scan(
-        in_day_blocks(minutes, "bucket_ts"),
+        in_day_blocks(minutes.withColumn("bucket_ts", bucket_ts), "bucket_ts").drop("bucket_ts"),
         ["symbol"],
         ["minute"],
         **{name: running_total(F.col(f"{name}_change")) for name in sizes},
@@ -104,7 +103,7 @@ def best_prices_by_minute(deltas: DataFrame) -> DataFrame:
     )
     return running.join(passing, ["symbol", "minute"], "left").select(
         "symbol",
-        "bucket_ts",
+        bucket_ts.alias("bucket_ts"),
         F.greatest("lasting_bid", "bid").alias("best_buy"),
         (-F.greatest("lasting_negated_ask", "negated_ask")).alias("best_sell"),
         *sizes,

@@ -9,7 +9,7 @@ from tapemill.files.scratch import materialize
 from tapemill.market import book
 from tapemill.operators.skew import split_by_repeats
 from tapemill.plans.quotes import BOOK_BEST_PRICES_SQL, book_best_prices
-from tests.support import assert_matches_sql, assert_rows, at, frame, shuffled_rows, write_data
+from tests.support import assert_matches_sql, assert_rows, at, frame, physical_plan, shuffled_rows, write_data
 
 # All changes are made up for these tests.
 QUIET = [
@@ -75,3 +75,9 @@ def test_a_split_by_repeats_keeps_every_row_and_every_key_whole(spark):
     quiet, busy = split_by_repeats(frame(spark, "key int, step int", once + often), ["key"], F.col("step"))
     assert_rows(quiet, once)
     assert_rows(busy, often)
+
+
+def test_the_minutes_are_added_up_only_once(spark, stored):
+    result = book.best_prices_by_minute(frame(spark, "book_deltas", numbered(ODD)))
+    plans = [physical_plan(rows) for rows in (*stored, result)]
+    assert sum(plan.count("partial_sum(buy_size#") for plan in plans) == 1
